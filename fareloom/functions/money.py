@@ -28,12 +28,12 @@ def mean_of(total: Column, count: Column) -> Column:
     Dividing the exact sum gives the same bits on every run, and a mean that equals a price
     compares equal to it.
     """
-    return F.try_divide(total, count).cast("double")
+    return _quotient(total, count).cast("double")
 
 
 def mean_in_cents(total: Column, count: Column) -> Column:
     """A mean from an exact sum, rounded half up to cents; null for no rows."""
-    return F.try_divide(total, count).cast(MONEY)
+    return _quotient(total, count).cast(MONEY)
 
 
 def mean_price(name: str = "price") -> Column:
@@ -54,3 +54,8 @@ def clip(value: Column, low: float, high: float) -> Column:
 def deal_verdict(price: Column, optimal_price: Column) -> Column:
     """A ticket is a good deal only strictly below the optimal price; null if either is unknown."""
     return F.when(price < optimal_price, "Good Deal").when(price >= optimal_price, "Not a Good Deal")
+
+
+def _quotient(total: Column, count: Column) -> Column:
+    """Sixteen decimal places. Each ``sum`` widens a decimal, and a wider dividend would leave fewer."""
+    return F.try_divide(total.cast("decimal(24,2)"), count)

@@ -11,7 +11,6 @@ from fareloom.jobs import gold, silver
 from fareloom.jobs.lake import Lake
 from fareloom.operators.joins import union_batches
 from fareloom.schema import HISTORY_YEARS
-from fareloom.sources.bronze import LineReader, read_lines
 from fareloom.sources.lookups import Lookups
 
 log = logging.getLogger(__name__)
@@ -24,7 +23,7 @@ def run_all_layers(
     lookups: Lookups,
     routes: Sequence[str] | None = None,
     years: Sequence[int] = HISTORY_YEARS,
-    read: LineReader = read_lines,
+    route_folders: str | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
     """Take the given routes and years from bronze files to the export, and return the run's log.
@@ -35,7 +34,7 @@ def run_all_layers(
     """
     run_id = run_id or uuid.uuid4().hex
     layers = [
-        ("cumulative", lambda: silver.consolidate(lake, routes, years, read), [lake.cumulative, lake.quarantine]),
+        ("cumulative", lambda: silver.consolidate(lake, routes, years, route_folders), [lake.cumulative, lake.quarantine]),
         ("verified", lambda: silver.verify_responses(lake, lake.cumulative.read(routes), routes), [lake.verified]),
         ("enriched", lambda: silver.build_enriched(lake, lookups, routes), [lake.enriched]),
         ("star", lambda: gold.build_gold(lake, lookups.airports, routes), [lake.fact]),

@@ -14,7 +14,7 @@ from fareloom.operators.quality import judge_routes, keep_passed
 from fareloom.operators.responses import flatten_quotes, parse_lines, reprice_fares
 from fareloom.schema import HISTORY_YEARS, QUOTE_FIELDS, ROUTE_LABEL
 from fareloom.session import run_together
-from fareloom.sources.bronze import LINE_KEY, LineReader, read_lines
+from fareloom.sources.bronze import LINE_KEY, read_lines, read_route_folders
 from fareloom.sources.lookups import Lookups
 from fareloom.sources.scratch import materialize, scratch_folder
 from fareloom.sources.tables import Table, read_table, route_columns
@@ -38,10 +38,19 @@ def store_responses(lake: Lake, lines: DataFrame, require_data: bool = False) ->
 
 
 def consolidate(
-    lake: Lake, routes: Sequence[str] | None = None, years: Sequence[int] = HISTORY_YEARS, read: LineReader = read_lines
+    lake: Lake,
+    routes: Sequence[str] | None = None,
+    years: Sequence[int] = HISTORY_YEARS,
+    route_folders: str | None = None,
 ) -> None:
-    """Merge the monthly bronze files of the given routes and years into their cumulative history."""
-    store_responses(lake, read(lake.spark, lake.bronze, routes, years))
+    """Merge the monthly bronze files of the given routes and years into their cumulative history.
+
+    ``route_folders`` names files that another tool landed, to load in place of the lake's own.
+    """
+    if route_folders:
+        store_responses(lake, read_route_folders(lake.spark, route_folders, routes, years))
+    else:
+        store_responses(lake, read_lines(lake.spark, lake.bronze, routes, years))
 
 
 def verify_quotes(lake: Lake, quotes: DataFrame, routes: Sequence[str] | None = None) -> None:
@@ -70,11 +79,11 @@ def build_verified(
     lake: Lake,
     routes: Sequence[str] | None = None,
     years: Sequence[int] = HISTORY_YEARS,
-    read: LineReader = read_lines,
+    route_folders: str | None = None,
     reprice_seed: int | None = None,
 ) -> None:
     """Take the given routes and years from bronze files to the verified table."""
-    consolidate(lake, routes, years, read)
+    consolidate(lake, routes, years, route_folders)
     verify_responses(lake, lake.cumulative.read(routes), routes, reprice_seed)
 
 

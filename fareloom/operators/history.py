@@ -7,6 +7,7 @@ from fareloom.functions.conditions import all_present, is_known_class
 from fareloom.functions.dates import month_start
 from fareloom.functions.money import mean_of, mean_price
 from fareloom.operators.joins import join_by_key
+from fareloom.operators.responses import unpivot_fares
 from fareloom.schema import FARES, ROUTE, ROUTE_CLASS, ROUTE_CLASS_MONTH, ROUTE_DATE, TRIP
 
 
@@ -20,6 +21,16 @@ def is_dated() -> Column:
     return is_priced() & all_present("booking_date")
 
 
+def quotes_as_observations(quotes: DataFrame, booking_date: Column) -> DataFrame:
+    """Wide quotes, such as the flight fact, as a history to train on.
+
+    A quote does not say when it was on offer, so the caller gives a column or a fixed date.
+    Equal offers get equal ids and so count once.
+    """
+    offers = unpivot_fares(quotes.withColumn("booking_date", booking_date), [*ROUTE_DATE, "booking_date"])
+    return offers.withColumn("observation_id", F.xxhash64(*offers.columns))
+
+
 def priced_history(observations: DataFrame, *extra: str) -> DataFrame:
     """Each usable observation once: its id, trip and price, and only the ``extra`` columns asked for."""
     return observations.where(is_priced()).select("observation_id", *TRIP, *extra, "price").distinct()

@@ -99,7 +99,7 @@ def observed_booking_curve(observations: DataFrame) -> DataFrame:
         .groupBy(*key)
         .agg(
             F.sum("rows").alias("observations"),
-            F.sum(F.col("price") * F.col("rows")).cast("decimal(24,2)").alias("price_total"),
+            F.sum(F.col("price") * F.col("rows")).alias("price_total"),
             F.max(F.when(holds_lower_median(), F.col("price"))).alias("median_price"),
         )
         .withColumn("avg_price", mean_in_cents(F.col("price_total"), F.col("observations")))

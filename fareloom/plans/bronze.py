@@ -11,6 +11,11 @@ from fareloom.operators import paging, response_audits
 from fareloom.sources.inputs import Inputs
 
 
+def request_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that an ingestion would make: each watched route and date once."""
+    return paging.request_grid(Inputs(spark, data_dir).table("watched_routes"))
+
+
 def ingest_fares_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the recorded answers for every watched route and date, and report each request's outcome."""
     data = Inputs(spark, data_dir)

@@ -2,12 +2,14 @@
 
 from fareloom.plans.shared_sql import DOCUMENTS, VERIFIED, YEARS, json_string, real_date
 
-INGEST_FARES_TO_BRONZE = """
-WITH RECURSIVE requests AS (
-    SELECT DISTINCT origin, destination,
-        CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS departure_date
-    FROM watched_routes WHERE origin IS NOT NULL AND destination IS NOT NULL AND start_date <= end_date
-), answers AS (
+REQUEST_GRID = """
+SELECT DISTINCT origin, destination,
+    CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS departure_date
+FROM watched_routes WHERE origin IS NOT NULL AND destination IS NOT NULL AND start_date <= end_date
+"""
+
+INGEST_FARES_TO_BRONZE = f"""
+WITH RECURSIVE requests AS ({REQUEST_GRID}), answers AS (
     SELECT * FROM api_calls WHERE http_status = 200 AND attempt_no <= 11
     QUALIFY row_number() OVER (PARTITION BY origin, destination, departure_date, page_no ORDER BY attempt_no, call_id) = 1
 ), chain AS (
@@ -89,7 +91,8 @@ FROM checks GROUP BY ALL
 
 RESPONSE_SCHEMA_DRIFT = rf"""
 WITH {DOCUMENTS}, nodes AS (
-    SELECT folder_year, line_id, regexp_replace(substr(node.fullkey, 3), '\[[0-9]+\]', '[]', 'g') AS json_path,
+    SELECT folder_year, line_id,
+        regexp_replace(replace(substr(node.fullkey, 3), '"', ''), '\[[0-9]+\]', '[]', 'g') AS json_path,
         CASE WHEN node.type = 'VARCHAR' THEN 'string' WHEN node.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
             ELSE lower(node.type) END AS json_type
     FROM documents, LATERAL json_tree(document) node WHERE node.fullkey <> '$'

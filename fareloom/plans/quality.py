@@ -7,7 +7,7 @@ from fareloom.jobs.lake import Lake
 from fareloom.jobs.silver import verify_quotes
 from fareloom.operators import cleansing, outliers, quality
 from fareloom.operators.joins import join_by_key
-from fareloom.schema import ROUTE
+from fareloom.schema import QUOTE_FIELDS, ROUTE
 from fareloom.sources.inputs import Inputs
 
 
@@ -19,6 +19,11 @@ def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_by_key(lake.gate_report.read(), saved, ROUTE).fillna(0, "saved_rows")
 
 
+def route_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's number of quotes and its nulls in every other quote field, not only in the fares."""
+    return quality.null_counts(Inputs(spark, data_dir).quotes, [name for name in QUOTE_FIELDS if name not in ROUTE])
+
+
 def duplicate_departure_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route dates that occur more than once, telling plain copies from conflicting prices."""
     return quality.duplicate_keys(Inputs(spark, data_dir).quotes)

@@ -36,6 +36,12 @@ SELECT * EXCLUDE (reason), CASE WHEN reason IS NULL THEN 'passed' ELSE 'failed'
 FROM judged
 """
 
+ROUTE_NULL_COUNTS = f"""
+SELECT origin, destination, count(*) AS total_rows,
+    {", ".join(f"count(*) - count({name}) AS null_{name}" for name in QUOTE_FIELDS.split(", ")[2:])}
+FROM fare_quotes GROUP BY origin, destination
+"""
+
 DUPLICATE_DEPARTURE_KEYS = f"""
 SELECT origin, destination, departure_date, count(*) AS row_count, count(DISTINCT quote_id) AS quote_ids,
     count(DISTINCT [{FARES}]) AS fare_versions, fare_versions > 1 AS is_conflict,

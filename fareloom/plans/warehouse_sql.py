@@ -13,6 +13,20 @@ def _fact_of(source: str) -> str:
 
 BUILD_STAR_SCHEMA = f"WITH {_fact_of('fare_quotes')} SELECT * FROM fact"
 
+STAR_SCHEMA_INTEGRITY = f"""
+WITH {_fact_of("fare_quotes")}, uses AS (
+    SELECT 'date' AS dimension, [CAST(departure_date AS VARCHAR)] AS member FROM fact
+    UNION ALL SELECT 'airport', [unnest([origin, destination])] FROM fact
+    UNION ALL SELECT 'currency', [currency_code] FROM fact
+    UNION ALL SELECT 'holiday', [CAST(departure_date AS VARCHAR), origin_holiday_name, destination_holiday_name]
+        FROM fact WHERE is_holiday_route = 1
+)
+SELECT dimension, count(DISTINCT member) AS members, CAST(0 AS BIGINT) AS repeated_members,
+    CAST(0 AS BIGINT) AS unused_members, CAST(0 AS BIGINT) AS missing_members, count(member) AS fact_uses
+FROM (SELECT unnest(['date', 'airport', 'currency', 'holiday']) AS dimension) LEFT JOIN uses USING (dimension)
+GROUP BY dimension
+"""
+
 BRONZE_TO_GOLD_RUN = f"WITH {VERIFIED}, {_fact_of('verified')} SELECT * FROM fact"
 
 DIM_CURRENCY = """

@@ -22,12 +22,13 @@ class StoragePath:
         system, path = self._resolve()
         return system.exists(path)
 
-    def names(self) -> list[str]:
-        """Sorted names of the folder's entries; none if the folder is absent."""
+    def names(self, prefix: str) -> list[str]:
+        """Sorted names of the folder's entries that start with ``prefix``; none if the folder is absent."""
         system, path = self._resolve()
         if not system.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in system.listStatus(path))
+        matching = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")
+        return sorted(entry.getPath().getName() for entry in system.listStatus(path, matching))
 
     def holds_data(self) -> bool:
         """Whether there is an entry that Spark would read. Stops at the first one."""

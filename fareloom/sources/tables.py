@@ -39,11 +39,12 @@ def select_routes(rows: DataFrame, routes: Sequence[str] | None) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, routes: Sequence[str] | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read the given routes of a route table, or of any table in a format that Spark has."""
+    """Read the given routes of a route table, of a folder's latest version, or of any table that Spark can load."""
     table = RouteTable(spark, path)
     if table.exists():
         return table.read(routes)
-    return select_routes(Table(spark, path, fmt).read(), routes)
+    latest = Versions(spark, path).latest()
+    return select_routes(Table(spark, latest.path if latest else path, fmt).read(), routes)
 
 
 class Table:
@@ -237,13 +238,13 @@ class Versions:
         self._folder = StoragePath(spark, path)
 
     def latest(self) -> StoragePath | None:
-        versions = (self._folder / name for name in reversed(self._names()))
+        versions = (self._folder / name for name in reversed(self._folder.names(self._PREFIX)))
         return next((version for version in versions if (version / self._MARKER).exists()), None)
 
     @contextmanager
     def new(self) -> Iterator[StoragePath]:
         """A place for the next version, which becomes the latest if the block succeeds."""
-        names = self._names()
+        names = self._folder.names(self._PREFIX)
         number = int(names[-1].removeprefix(self._PREFIX)) + 1 if names else 1
         version = self._folder / f"{self._PREFIX}{number:06d}"
         yield version
@@ -260,6 +261,3 @@ class Versions:
         if version is None:
             raise FileNotFoundError(f"no finished version in {self._folder.path}")
         return self._folder.spark.read.parquet(version.path)
-
-    def _names(self) -> list[str]:
-        return [name for name in self._folder.names() if name.startswith(self._PREFIX)]

@@ -1,6 +1,7 @@
 """Helpers shared by the tests: running DuckDB SQL, comparing tables and building small inputs."""
 
 import datetime
+import json
 import math
 import os
 from decimal import Decimal
@@ -108,3 +109,25 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
 
     tuples = [tuple(map(plain, row)) for row in rows.select(*(columns or rows.columns)).collect()]
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
+
+
+def response(*dates: str, route: str = "LHR-CDG", amounts: tuple = ("55.10", "160.00", "240.50", "410.99")) -> str:
+    """A made-up answer of the price service, with one quote per date."""
+    origin, destination = route.split("-")
+    shared = {"currencyCode": "EUR", "oneWay": True, "origin": {"iataCode": origin}, "destination": {"iataCode": destination}}
+    metrics = [{"amount": amount} for amount in amounts]
+    return json.dumps({"data": [shared | {"departureDate": date, "priceMetrics": metrics} for date in dates]})
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan that ran, after adaptive execution."""
+    rows._jdf.queryExecution().toRdd().count()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+def stop(*args, **kwargs):
+    raise Stop
