@@ -27,7 +27,8 @@ def as_array(value: Column) -> Column:
 
 
 def as_string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """Of all JSON types, only a string can be cast to bytes."""
+    return value.try_cast("binary").cast("string")
 
 
 def as_boolean(value: Column) -> Column:
@@ -36,5 +37,5 @@ def as_boolean(value: Column) -> Column:
 
 def as_amount_text(value: Column) -> Column:
     """A string as it is, or the digits of a number that was written without an exponent."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("STRING", "BIGINT", "DECIMAL"), value.try_cast("string"))
+    is_plain_number = F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL")
+    return F.coalesce(as_string(value), F.when(is_plain_number, value.try_cast("string")))

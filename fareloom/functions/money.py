@@ -14,7 +14,8 @@ def parse_amount(text: Column) -> Column:
 
 
 def to_cents(price: Column) -> Column:
-    return (price * 100).cast("bigint")
+    """Exact, since twelve digits fit a double, and much cheaper than multiplying decimals."""
+    return F.rint(price.cast("double") * 100).cast("bigint")
 
 
 def from_cents(cents: Column) -> Column:
@@ -25,22 +26,36 @@ def mean_of(total: Column, count: Column) -> Column:
     """An unrounded mean from an exact sum; null for no rows.
 
     Spark's ``avg`` keeps only six places of a decimal, and a sum of doubles depends on row order.
-    Dividing the exact sum gives the same bits on every run, and a mean that equals a price
-    compares equal to it.
+    Dividing the exact sum gives the same bits on every run.
     """
     return _quotient(total, count).cast("double")
 
 
-def mean_in_cents(total: Column, count: Column) -> Column:
+def rounded_mean(total: Column, count: Column) -> Column:
     """A mean from an exact sum, rounded half up to cents; null for no rows."""
     return _quotient(total, count).cast(MONEY)
 
 
+def mean_cents(price: Column) -> Column:
+    """Aggregate: the unrounded mean in cents. Doubles add whole cents exactly, in any order, up to 2^53."""
+    return F.avg(to_cents(price))
+
+
+def relative_change(price: Column, mean: Column) -> Column:
+    """``price / mean - 1`` for a mean in cents: exactly 0 at the mean, and null if the mean is 0."""
+    return F.try_divide(to_cents(price) - mean, mean)
+
+
 def mean_price(name: str = "price") -> Column:
     """Aggregate: the unrounded mean of a money column."""
     return mean_of(F.sum(name), F.count(name))
 
 
+def lower_median(name: str) -> Column:
+    """Aggregate: the exact middle value as a double, the lower for an even count. Holds its group in memory."""
+    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY double({name}))")
+
+
 def fare_of_class(fare_class: Column) -> Column:
     """The fare column of a wide quote that ``fare_class`` names; null for an unknown class."""
     return F.coalesce(*(F.when(fare_class == name, F.col(fare)) for name, fare in FARE_COLUMNS.items()))

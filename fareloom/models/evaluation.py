@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareloom.models.features import FEATURES
-from fareloom.models.forest import FareModels, ForestSettings, fit_forests, training_cells
-from fareloom.operators.joins import join_by_key, union_batches
+from fareloom.models.forest import CELL, FareModels, ForestSettings, fit_forests, training_cells
+from fareloom.operators.joins import broadcast_if_small, join_by_key, union_batches
 from fareloom.operators.tickets import with_later_price
 from fareloom.session import run_together
-from fareloom.sources.scratch import materialize
+from fareloom.sources.files import StoragePath
+from fareloom.sources.scratch import materialize, scratch_folder
 
-YEAR_CELL = ("fare_class", *FEATURES, "dep_year")
+YEAR_CELL = (*CELL, "dep_year")
 FEATURE_LABELS = {"dep_month": "month"}
 
 
@@ -26,23 +27,26 @@ def backtest_by_year(
     Labels are measured within a month, so no test row influences a training row. Forests are run
     once per cell, and the test rows then meet their predictions in one join.
     """
-    cells = materialize(training_cells(labelled, "dep_year"))
-
-    def forecasts(year: int) -> DataFrame:
-        earlier = cells.where(F.col("dep_year") < year)
-        [models] = fit_forests(earlier, [settings])
-        return _with_baseline(models.predict(cells.where(F.col("dep_year") == year).select(*YEAR_CELL)), earlier)
-
-    predicted = union_batches(run_together(labelled.sparkSession, (partial(forecasts, year) for year in test_years)))
-    tested = join_by_key(labelled.where(F.col("dep_year").isin(list(test_years))), predicted, YEAR_CELL, "inner")
-    return tested.groupBy("fare_class", F.col("dep_year").alias("test_year")).agg(
-        F.max("train_rows").alias("train_rows"),
-        F.count("*").alias("test_rows"),
-        _mae("baseline").alias("baseline_mae"),
-        _rmse("baseline").alias("baseline_rmse"),
-        _mae("predicted_change").alias("mae"),
-        _rmse("predicted_change").alias("rmse"),
-    )
+    spark = labelled.sparkSession
+    with scratch_folder(spark) as scratch:
+        rows, cells = _stored_rows_and_cells(labelled, scratch)
+
+        def forecasts(year: int) -> DataFrame:
+            earlier = cells.where(F.col("dep_year") < year)
+            [models] = fit_forests(earlier, [settings])
+            return _with_baseline(models.predict(cells.where(F.col("dep_year") == year).select(*YEAR_CELL)), earlier)
+
+        predicted = union_batches(run_together(spark, (partial(forecasts, year) for year in test_years)))
+        tested = _with_predictions(rows.where(F.col("dep_year").isin(list(test_years))), predicted, scratch)
+        errors = tested.groupBy("fare_class", F.col("dep_year").alias("test_year")).agg(
+            F.max("train_rows").alias("train_rows"),
+            F.count("*").alias("test_rows"),
+            _mae("baseline").alias("baseline_mae"),
+            _rmse("baseline").alias("baseline_rmse"),
+            _mae("predicted_change").alias("mae"),
+            _rmse("predicted_change").alias("rmse"),
+        )
+        return materialize(errors)
 
 
 def choose_depths(
@@ -55,24 +59,16 @@ def choose_depths(
 
     Returns the errors per class and depth, and each class's best model; ties go to the shallower.
     """
-    cells = materialize(training_cells(labelled, "dep_year"))
     held_out = F.col("dep_year") >= validation_year
-    candidates = fit_forests(cells.where(~held_out), [replace(settings, max_depth=depth) for depth in depths])
-    by_depth = dict(zip(depths, candidates))
-
-    predicted = cells.where(held_out).select(*YEAR_CELL)
-    for depth, models in by_depth.items():
-        predicted = models.predict(predicted, f"depth_{depth}")
-    tested = join_by_key(labelled.where(held_out), _with_baseline(predicted, cells.where(~held_out)), YEAR_CELL, "inner")
-    errors = (F.struct(F.lit(depth).alias("max_depth"), _mae(f"depth_{depth}").alias("validation_mae")) for depth in depths)
-    by_error = Window.partitionBy("fare_class").orderBy("validation_mae", "max_depth")
-    report = materialize(
-        tested.groupBy("fare_class")
-        .agg(F.count("*").alias("validation_rows"), _mae("baseline").alias("baseline_mae"), F.array(*errors).alias("errors"))
-        .select("*", F.inline("errors"))
-        .select("fare_class", "max_depth", "validation_rows", "baseline_mae", "validation_mae")
-        .withColumn("is_best", F.row_number().over(by_error) == 1)
-    )
+    with scratch_folder(labelled.sparkSession) as scratch:
+        rows, cells = _stored_rows_and_cells(labelled, scratch)
+        earlier = cells.where(~held_out)
+        by_depth = dict(zip(depths, fit_forests(earlier, [replace(settings, max_depth=depth) for depth in depths])))
+        predicted = cells.where(held_out).select(*YEAR_CELL)
+        for depth, models in by_depth.items():
+            predicted = models.predict(predicted, f"depth_{depth}")
+        tested = _with_predictions(rows.where(held_out), _with_baseline(predicted, earlier), scratch)
+        report = materialize(_depth_report(tested, depths))
     one_per_class = report.where("is_best").select("fare_class", "max_depth").collect()
     return report, FareModels({name: by_depth[depth].pipelines[name] for name, depth in one_per_class})
 
@@ -96,6 +92,31 @@ def verdicts_in_hindsight(verdicts: DataFrame, observations: DataFrame) -> DataF
     return judged.select("request_id", "price", "optimal_price", "verdict", "later_price", right.alias("verdict_right"))
 
 
+def _stored_rows_and_cells(labelled: DataFrame, scratch: StoragePath) -> tuple[DataFrame, DataFrame]:
+    """Forests are fitted on cells but absolute errors need the rows, so both are stored to label only once."""
+    rows = materialize(labelled.select(*YEAR_CELL, "pct_change"), scratch)
+    return rows, materialize(training_cells(rows, "dep_year"), scratch)
+
+
+def _with_predictions(rows: DataFrame, predicted_cells: DataFrame, scratch: StoragePath) -> DataFrame:
+    return join_by_key(rows, broadcast_if_small(materialize(predicted_cells, scratch)), YEAR_CELL, "inner")
+
+
+def _depth_report(tested: DataFrame, depths: Sequence[int]) -> DataFrame:
+    errors = [
+        F.struct(F.lit(depth).alias("max_depth"), _mae(f"depth_{depth}").alias("validation_mae")) for depth in depths
+    ]
+    classes = tested.groupBy("fare_class").agg(
+        F.count("*").alias("validation_rows"), _mae("baseline").alias("baseline_mae"), F.array(errors).alias("errors")
+    )
+    by_error = Window.partitionBy("fare_class").orderBy("validation_mae", "max_depth")
+    return (
+        classes.select("*", F.inline("errors"))
+        .select("fare_class", "max_depth", "validation_rows", "baseline_mae", "validation_mae")
+        .withColumn("is_best", F.row_number().over(by_error) == 1)
+    )
+
+
 def _with_baseline(predicted: DataFrame, trained_on: DataFrame) -> DataFrame:
     """Keep the classes that had training rows, adding their ``train_rows`` and mean label as ``baseline``."""
     one_per_class = trained_on.groupBy("fare_class").agg(

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fareloom.functions.conditions import is_known_class
 from fareloom.functions.dates import date_parts, lead_days
 from fareloom.functions.hashing import keyed_draw
-from fareloom.operators.history import priced_history, with_pct_change
+from fareloom.operators.history import priced_rows, with_pct_change
 from fareloom.operators.holidays import with_holiday_flag
+from fareloom.operators.joins import join_by_key
 from fareloom.sources.lookups import Lookups
 
 SEED = 42
@@ -32,7 +33,7 @@ def with_trip_features(tickets: DataFrame, lookups: Lookups) -> DataFrame:
 
 def labelled_history(observations: DataFrame, lookups: Lookups) -> DataFrame:
     """Each usable observation of the four classes once, with its features and the label ``pct_change``."""
-    history = priced_history(observations.where(is_known_class()), "booking_date")
+    history = priced_rows(observations.where(is_known_class()), "booking_date")
     return with_trip_features(with_pct_change(history), lookups)
 
 
@@ -45,35 +46,34 @@ def with_data_split(
     return rows.withColumn("data_split", F.when(in_training, "train").otherwise("test"))
 
 
-def feature_statistics(rows: DataFrame, weight: Column) -> DataFrame:
-    """Per class, each feature's ``mean_<feature>`` and ``scale_<feature>``, counting a row ``weight`` times.
+def feature_statistics(cells: DataFrame) -> DataFrame:
+    """Per class, ``mean_<feature>`` and ``scale_<feature>`` from combinations of features that stand for ``rows`` rows.
 
     The scale is the population deviation after missing values have taken the mean, or 1 if that
     is 0. Features are whole numbers and are summed exactly, so a constant one gives exactly 0.
     Both are null for a feature without known values.
     """
-    statistics = []
+    rows = F.col("rows").cast("decimal(14,0)")
+    statistics = [F.count("*").alias("cells")]
     for name in FEATURES:
-        value = F.col(name).cast("bigint")
-        known, total, squares = (
-            F.sum(term.cast("decimal(28,0)"))
-            for term in (F.when(value.isNotNull(), weight), weight * value, (weight * value).cast("decimal(19,0)") * value)
-        )
-        variance = F.try_divide((known * squares - total * total).cast("double"), known.cast("double") * F.sum(weight))
+        value = F.col(name).cast("decimal(7,0)")
+        known, total, squares = F.sum(F.when(value.isNotNull(), rows)), F.sum(rows * value), F.sum(rows * value * value)
+        spread = (known * squares - total * total).cast("double")
+        variance = F.try_divide(spread, known.cast("double") * F.sum("rows"))
         statistics += [
             F.try_divide(total.cast("double"), known.cast("double")).alias(f"mean_{name}"),
             F.when(variance == 0, 1.0).otherwise(F.sqrt(variance)).alias(f"scale_{name}"),
         ]
-    return rows.groupBy("fare_class").agg(*statistics)
+    return cells.groupBy("fare_class").agg(*statistics)
 
 
 def standardize_features(rows: DataFrame, is_train: Column) -> DataFrame:
     """Keep the rows of the four classes and add their scaled features, from training rows' statistics only."""
     rows = rows.where(is_known_class())
     cells = rows.groupBy("fare_class", *FEATURES).agg(F.count_if(is_train).alias("rows"))
-    at_most_four = F.broadcast(feature_statistics(cells, F.col("rows")))
+    at_most_four = F.broadcast(feature_statistics(cells))
     scaled = {
         target: (F.coalesce(name, f"mean_{name}") - F.col(f"mean_{name}")) / F.col(f"scale_{name}")
         for name, target in SCALED_FEATURES.items()
     }
-    return rows.join(at_most_four, "fare_class", "left").withColumns(scaled).select(*rows.columns, *scaled)
+    return join_by_key(rows, at_most_four, ["fare_class"]).withColumns(scaled).select(*rows.columns, *scaled)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.conditions import all_present, first_reason
 from fareloom.functions.dates import date_parts, lead_days, month_start, nearest_horizon
-from fareloom.functions.money import clip, deal_verdict, mean_of
+from fareloom.functions.money import clip, deal_verdict, mean_of, relative_change
 from fareloom.models.forest import FareModels
 from fareloom.operators.cleansing import ticket_faults
 from fareloom.operators.history import base_price_lookup, pooled_mean, price_totals, priced_history
@@ -149,10 +149,10 @@ def observed_optimal_prices(observations: DataFrame, lookups: Lookups, rules: Fo
     history = priced_history(observations).withColumn("month_start", month_start())
     months = price_totals(history, *ROUTE_CLASS_MONTH).select(
         *ROUTE_CLASS_MONTH,
-        mean_of(F.col("price_total"), F.col("observations")).alias("month_mean"),
+        mean_of(F.col("price_total") * 100, F.col("observations")).alias("mean_cents"),
         pooled_mean(*ROUTE_CLASS, F.month("month_start")).alias("base_price"),
     )
-    change = F.col("price").cast("double") / F.col("month_mean") - 1
+    change = relative_change(F.col("price"), F.col("mean_cents"))
     return with_holiday_flag(join_by_key(history, months, ROUTE_CLASS_MONTH), lookups).select(
         "observation_id",
         change.alias("pct_change"),

@@ -9,23 +9,25 @@ Each tree's bootstrap sample is drawn over cells.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.models.features import FEATURES, SEED, feature_statistics
+from fareloom.models.mllib import Forest, ForestRegressor, load_pipeline
 from fareloom.schema import FARE_CLASSES
 from fareloom.session import run_together
 from fareloom.sources.tables import Versions
 
-# Bootstrap samples depend on partitioning, so it is fixed to give the same forest on any cluster.
-CELL_PARTITIONS = 4
+# Bootstrap samples depend on partitioning, so it follows the data alone, to give the same forest on any cluster.
+CELLS_PER_TASK = 8000
+CELL = ("fare_class", *FEATURES)
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,7 @@ class FareModels:
 
     pipelines: Mapping[str, PipelineModel]
 
-    def forest(self, fare_class: str) -> RandomForestRegressionModel:
+    def forest(self, fare_class: str) -> Forest:
         return self.pipelines[fare_class].stages[-1]
 
     def predict(self, rows: DataFrame, name: str = "predicted_change") -> DataFrame:
@@ -70,7 +72,7 @@ class FareModels:
         if version is None:
             raise FileNotFoundError(f"no saved models in {folder}")
         names = [name for name in FARE_CLASSES if (version / name).exists()]
-        loaded = run_together(spark, (partial(PipelineModel.load, (version / name).path) for name in names))
+        loaded = run_together(spark, (partial(load_pipeline, spark, (version / name).path) for name in names))
         return cls(dict(zip(names, loaded)))
 
 
@@ -80,7 +82,7 @@ def training_cells(labelled: DataFrame, *extra: str) -> DataFrame:
     Labels are summed as decimals, so the cells, and with them the forests, do not depend on row order.
     """
     label = F.col("pct_change").cast("decimal(22,9)")
-    return labelled.groupBy("fare_class", *FEATURES, *extra).agg(F.count("*").alias("rows"), F.sum(label).alias("label_total"))
+    return labelled.groupBy(*CELL, *extra).agg(F.count("*").alias("rows"), F.sum(label).alias("label_total"))
 
 
 def fit_forests(cells: DataFrame, candidates: Sequence[ForestSettings] = (ForestSettings(),)) -> list[FareModels]:
@@ -90,7 +92,7 @@ def fit_forests(cells: DataFrame, candidates: Sequence[ForestSettings] = (Forest
     """
     spark = cells.sparkSession
     known = cells.where(F.col("fare_class").isin(*FARE_CLASSES))
-    classes = sorted(feature_statistics(known, F.col("rows")).collect())
+    classes = sorted(feature_statistics(known).collect())
     fits = [partial(_fit_class, cells, statistics, settings) for settings in candidates for statistics in classes]
     fitted = iter(run_together(spark, fits))
     return [FareModels({statistics.fare_class: next(fitted) for statistics in classes}) for _ in candidates]
@@ -100,12 +102,12 @@ def _fit_class(cells: DataFrame, statistics: Row, settings: ForestSettings) -> P
     preparation = _preparation(statistics)
     weighted = (
         cells.where(F.col("fare_class") == statistics.fare_class)
-        .repartition(CELL_PARTITIONS, *FEATURES)
+        .repartition(math.ceil(statistics.cells / CELLS_PER_TASK), *FEATURES)
         .groupBy(*FEATURES)
         .agg(F.sum("rows").alias("weight"), (F.sum("label_total").cast("double") / F.sum("rows")).alias("label"))
         .sortWithinPartitions(*FEATURES)
     )
-    forest = RandomForestRegressor(
+    forest = ForestRegressor(
         featuresCol="_features",
         predictionCol="_prediction",
         weightCol="weight",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.conditions import all_present, first_reason, is_known_class
 from fareloom.functions.dates import month_start
-from fareloom.functions.money import mean_in_cents
+from fareloom.functions.money import rounded_mean
 from fareloom.functions.routes import clean_airport_code, clean_fare_class
 from fareloom.operators.joins import broadcast_if_small, join_by_key
 from fareloom.operators.ordered import first_per_key, last_per_key
@@ -55,13 +55,13 @@ def impute_fares(quotes: DataFrame) -> DataFrame:
     )
     route = Window.partitionBy(*ROUTE)
     everywhere = months.agg(
-        F.struct(*(mean_in_cents(F.sum(f"sum_{fare}"), F.sum(f"count_{fare}")).alias(fare) for fare in FARES))
+        F.struct(*(rounded_mean(F.sum(f"sum_{fare}"), F.sum(f"count_{fare}")).alias(fare) for fare in FARES))
     )
 
     def stand_in(fare: str) -> Column:
         total, count = F.col(f"sum_{fare}"), F.col(f"count_{fare}")
-        in_month = F.when(all_present("month_start"), mean_in_cents(total, count))
-        on_route = mean_in_cents(F.sum(total).over(route), F.sum(count).over(route))
+        in_month = F.when(all_present("month_start"), rounded_mean(total, count))
+        on_route = rounded_mean(F.sum(total).over(route), F.sum(count).over(route))
         return F.coalesce(in_month, on_route, f"everywhere.{fare}").alias(f"mean_{fare}")
 
     means = months.withColumn("everywhere", everywhere.scalar()).select(*ROUTE, "month_start", *map(stand_in, FARES))

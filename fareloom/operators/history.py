@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.conditions import all_present, is_known_class
 from fareloom.functions.dates import month_start
-from fareloom.functions.money import mean_of, mean_price
-from fareloom.operators.joins import join_by_key
+from fareloom.functions.money import mean_cents, mean_of, mean_price, relative_change
 from fareloom.operators.responses import unpivot_fares
+from fareloom.operators.skew import distinct_with_group_totals
 from fareloom.schema import FARES, ROUTE, ROUTE_CLASS, ROUTE_CLASS_MONTH, ROUTE_DATE, TRIP
 
 
@@ -31,9 +31,14 @@ def quotes_as_observations(quotes: DataFrame, booking_date: Column) -> DataFrame
     return offers.withColumn("observation_id", F.xxhash64(*offers.columns))
 
 
+def priced_rows(observations: DataFrame, *extra: str) -> DataFrame:
+    """The usable observations, copies included: id, trip and price, and only the ``extra`` columns asked for."""
+    return observations.where(is_priced()).select("observation_id", *TRIP, *extra, "price")
+
+
 def priced_history(observations: DataFrame, *extra: str) -> DataFrame:
-    """Each usable observation once: its id, trip and price, and only the ``extra`` columns asked for."""
-    return observations.where(is_priced()).select("observation_id", *TRIP, *extra, "price").distinct()
+    """Each usable observation once."""
+    return priced_rows(observations, *extra).distinct()
 
 
 def dated_history(observations: DataFrame) -> DataFrame:
@@ -73,28 +78,29 @@ def monthly_averages(observations: DataFrame) -> DataFrame:
     )
 
 
-def with_pct_change(history: DataFrame) -> DataFrame:
-    """Add ``pct_change``: the price's deviation from the mean of its route, class and month.
+def with_pct_change(observations: DataFrame) -> DataFrame:
+    """Each distinct row with ``pct_change``, its price's deviation from the mean of its route, class and month.
 
-    ``history`` must hold no copies. Rows that are not usable get null and do not count in a mean.
+    Rows that are not usable get null and do not count in a mean.
     """
-    rows = history.withColumns({"month_start": month_start(), "_usable": F.when(is_priced(), F.col("price"))})
-    means = rows.groupBy(*ROUTE_CLASS_MONTH).agg(mean_price("_usable").alias("_mean"))
-    change = F.col("_usable").cast("double") / F.col("_mean") - 1
-    return join_by_key(rows, means, ROUTE_CLASS_MONTH).select(*history.columns, change.alias("pct_change"))
+    rows = observations.withColumn("month_start", month_start())
+    usable = F.when(is_priced(), F.col("price"))
+    totalled = distinct_with_group_totals(rows, ROUTE_CLASS_MONTH, {"_mean": mean_cents(usable)})
+    change = relative_change(usable, F.col("_mean"))
+    return totalled.select(*observations.columns, change.alias("pct_change"))
 
 
 def quote_deviations(quotes: DataFrame) -> DataFrame:
     """Each quote's four fares as deviations from the means of its route and departure month."""
     key = [*ROUTE, "month_start"]
-    rows = quotes.select("quote_id", *ROUTE_DATE, *FARES).distinct().withColumn("month_start", month_start())
-    means = rows.groupBy(*key).agg(*(mean_price(fare).alias(f"mean_{fare}") for fare in FARES))
+    rows = quotes.select("quote_id", *ROUTE_DATE, *FARES, month_start().alias("month_start"))
+    totals = {f"mean_{fare}": mean_cents(F.col(fare)) for fare in FARES}
 
     def deviation(fare: str) -> Column:
-        mean = F.when(all_present(*key), F.col(f"mean_{fare}"))
-        return F.try_divide(F.col(fare).cast("double") - mean, mean).alias(f"pct_change_{fare}")
+        change = relative_change(F.col(fare), F.col(f"mean_{fare}"))
+        return F.when(all_present(*key), change).alias(f"pct_change_{fare}")
 
-    return join_by_key(rows, means, key).select("quote_id", *ROUTE_DATE, *map(deviation, FARES))
+    return distinct_with_group_totals(rows, key, totals).select("quote_id", *ROUTE_DATE, *map(deviation, FARES))
 
 
 def base_price_lookup(observations: DataFrame) -> DataFrame:

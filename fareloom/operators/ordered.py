@@ -1,4 +1,4 @@
-"""Order-dependent results without sorting a whole group in one task.
+"""Order-dependent results without sorting an unbounded group in one task.
 
 A window partitioned by route puts the busiest route into a single task. These operators first
 reduce a group, or cut it into blocks, so that every window covers a bounded number of rows.
@@ -6,10 +6,11 @@ reduce a group, or cut it into blocks, so that every window covers a bounded num
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fareloom.operators.joins import join_by_key
+from fareloom.operators.skew import split_by_group_size
 
 # A band holds at most 100,000 distinct prices in cents.
 PRICE_BAND_WIDTH = 1000
@@ -25,46 +26,26 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *ext
     return _extreme_per_key(F.max, rows, key, order, extras)
 
 
-def _extreme_per_key(
-    pick: Callable[[Column], Column],
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    extras: Sequence[Column],
+def distinct_with_preceding_max(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], block: Column, value: str, name: str
 ) -> DataFrame:
-    """An aggregate, so each task reduces its own rows before the shuffle.
+    """Each distinct row with the largest ``value`` among its key's earlier rows; null on the first.
 
-    An extra aggregate that is named like an input column replaces that column.
+    A large group is cut by ``block``, which must never fall as ``order`` rises. Blocks are sorted
+    separately, each starting from the maximum of those before it. Keys and blocks must not be null.
     """
-    others = [name for name in rows.columns if name not in (*key, *order)]
-    picked = rows.groupBy(*key).agg(pick(F.struct(*order, *others)).alias("_row"), *extras)
-    direct = [name for name in picked.columns if name != "_row"]
-    names = dict.fromkeys([*rows.columns, *direct])
-    return picked.select(*(name if name in direct else f"_row.{name}" for name in names))
-
-
-def with_preceding_max(
-    rows: DataFrame, key: Sequence[str], block: Column, order: Sequence[str], value: str, name: str
-) -> DataFrame:
-    """Add the largest ``value`` among the key's earlier rows; null on its first row.
+    groups = split_by_group_size(rows, key)
+    small = groups.small.distinct().withColumn(name, F.max(value).over(_rows_before(groups.key, order)))
 
-    ``block`` cuts a key's rows into stretches that are sorted separately and must never fall as
-    ``order`` rises. Each block starts from the maximum of the blocks before it. Keys and blocks
-    must not be null.
-    """
-    rows = rows.withColumn("_block", block)
-    earlier_blocks = _rows_before(key, ["_block"])
+    blocks = groups.large.distinct().withColumn("_block", block)
     carried = (
-        rows.groupBy(*key, "_block")
+        blocks.groupBy(*key, "_block")
         .agg(F.max(value).alias("_carried"))
-        .withColumn("_carried", F.max("_carried").over(earlier_blocks))
+        .withColumn("_carried", F.max("_carried").over(_rows_before(key, ["_block"])))
     )
     in_block = F.max(value).over(_rows_before([*key, "_block"], order))
-    return (
-        rows.join(carried, [*key, "_block"], "left")
-        .withColumn(name, F.greatest("_carried", in_block))
-        .drop("_block", "_carried")
-    )
+    large = blocks.join(carried, [*key, "_block"], "left").withColumn(name, F.greatest("_carried", in_block))
+    return small.unionByName(large.drop("_block", "_carried")).select(*rows.columns, name)
 
 
 def with_price_ranks(histogram: DataFrame, key: Sequence[str], price: str = "price") -> DataFrame:
@@ -73,7 +54,7 @@ def with_price_ranks(histogram: DataFrame, key: Sequence[str], price: str = "pri
     The running sum is taken within price bands and then across them, so neither window grows
     with the number of observations. Keys and prices must not be null.
     """
-    banded = histogram.withColumn("_band", F.floor(F.col(price).cast("double") / PRICE_BAND_WIDTH))
+    banded = histogram.withColumn("_band", F.coalesce(F.floor(F.col(price).cast("double") / PRICE_BAND_WIDTH), F.lit(0)))
     bands = (
         banded.groupBy(*key, "_band")
         .agg(F.sum("rows").alias("rows"))
@@ -86,7 +67,7 @@ def with_price_ranks(histogram: DataFrame, key: Sequence[str], price: str = "pri
     )
     in_band = F.sum("rows").over(_rows_before([*key, "_band"], [price]))
     return (
-        join_by_key(banded, bands, [*key, "_band"])
+        banded.join(bands, [*key, "_band"], "left")
         .withColumn("rows_below", F.coalesce("_below_band", F.lit(0)) + F.coalesce(in_band, F.lit(0)))
         .drop("_band", "_below_band")
     )
@@ -98,10 +79,9 @@ def holds_lower_median() -> Column:
     return (below * 2 < total) & ((below + F.col("rows")) * 2 >= total)
 
 
-def lower_median(rows: DataFrame, key: Sequence[str], price: Column, name: str) -> DataFrame:
-    """Each key's exact middle ``price`` as ``name``, with its number of rows as ``key_rows``."""
-    histogram = rows.groupBy(*key, price.alias(name)).agg(F.count("*").alias("rows"))
-    return with_price_ranks(histogram, key, name).where(holds_lower_median()).select(*key, name, "key_rows")
+def histogram_median(histogram: DataFrame, key: Sequence[str], price: str) -> DataFrame:
+    """The one row of each key's histogram that holds its exact middle ``price``, with ``key_rows``."""
+    return with_price_ranks(histogram, key, price).where(holds_lower_median()).drop("rows", "rows_below")
 
 
 def with_lowest_as_of(
@@ -114,12 +94,8 @@ def with_lowest_as_of(
     events, and a window is no longer than the calendar. Events must have no null key or day.
     """
     asked = probes.where(F.col(day).isNotNull()).select(*key, day, F.lit(True).alias("_asked"))
-    timeline = (
-        events.select(*key, day, value)
-        .unionByName(asked, allowMissingColumns=True)
-        .groupBy(*key, day)
-        .agg(F.min(value).alias(value), F.max("_asked").alias("_asked"))
-    )
+    merged = events.select(*key, day, value).unionByName(asked, allowMissingColumns=True)
+    timeline = _aggregate_by_sorting(merged, [*key, day], F.min(value).alias(value), F.max("_asked").alias("_asked"))
     if after:
         reach = _rows_before(key, [F.desc(day)])
     else:
@@ -128,5 +104,28 @@ def with_lowest_as_of(
     return join_by_key(probes, answers, [*key, day])
 
 
-def _rows_before(key: Sequence[str], order: Sequence[Column | str]):
+def _extreme_per_key(
+    pick: Callable[[Column], Column],
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    extras: Sequence[Column],
+) -> DataFrame:
+    """An aggregate, so each task reduces its own rows before the shuffle.
+
+    An extra aggregate that is named like an input column replaces that column.
+    """
+    others = [name for name in rows.columns if name not in (*key, *order)]
+    picked = _aggregate_by_sorting(rows, key, pick(F.struct(*order, *others)).alias("_row"), *extras)
+    direct = [name for name in picked.columns if name != "_row"]
+    names = dict.fromkeys([*rows.columns, *direct])
+    return picked.select(*(name if name in direct else f"_row.{name}" for name in names))
+
+
+def _aggregate_by_sorting(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Spark aggregates structs by sorting on the key. A leading hash lets it compare numbers instead of text."""
+    return rows.groupBy(F.xxhash64(*key).alias("_hash"), *key).agg(*aggregates).drop("_hash")
+
+
+def _rows_before(key: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

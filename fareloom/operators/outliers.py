@@ -2,21 +2,25 @@
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareloom.functions.conditions import all_present
 from fareloom.functions.dates import month_start
-from fareloom.functions.money import to_cents
-from fareloom.operators.history import priced_history
-from fareloom.operators.joins import join_by_key, union_batches
-from fareloom.operators.ordered import lower_median
+from fareloom.functions.money import lower_median, to_cents
+from fareloom.operators.history import priced_rows
+from fareloom.operators.joins import broadcast_if_small, join_by_key, union_batches
+from fareloom.operators.ordered import histogram_median
+from fareloom.operators.skew import split_by_group_size
 from fareloom.schema import MONEY, ROUTE_CLASS, ROUTE_CLASS_MONTH
 from fareloom.sources.scratch import materialize, scratch_folder
 
 # How many of a group's lowest and of its highest distinct prices one pass of trimming looks at.
-TAIL_PRICES = 500
+TAIL_PRICES = 1000
 _TRIMMED = "settled boolean, steps int, lowest bigint, highest bigint, kept_rows bigint, base_price double"
+_TRIMMED_GROUP = (*ROUTE_CLASS, "group_rows", "kept_rows", "rounds", "base_price")
 
 
 def median_outliers(
@@ -27,50 +31,86 @@ def median_outliers(
     Far means more than ``deviations`` times the median distance from that median, and also more
     than a share of the median itself, so that a month of near-equal prices raises no alarm.
     """
-    rows = priced_history(observations).select("observation_id", *ROUTE_CLASS, month_start().alias("month_start"), "price")
-    medians = lower_median(rows, ROUTE_CLASS_MONTH, F.col("price"), "median_price")
-    centred = join_by_key(rows, medians.where(F.col("key_rows") >= min_rows), ROUTE_CLASS_MONTH, "inner").drop("key_rows")
+    rows = priced_rows(observations).withColumn("month_start", month_start()).where(all_present("month_start"))
+    groups = split_by_group_size(rows.select("observation_id", *ROUTE_CLASS_MONTH, "price"), ROUTE_CLASS_MONTH)
+    key = groups.key
     distance = F.abs(F.col("price") - F.col("median_price")).cast(MONEY)
-    spreads = lower_median(centred, ROUTE_CLASS_MONTH, distance, "median_deviation")
-    far = centred.where(distance > F.col("median_price") * F.lit(min_share_of_median).cast("decimal(10,6)"))
+
+    month = Window.partitionBy(*key)
+    small = (
+        groups.small.distinct()
+        .withColumns({"median_price": lower_median("price").over(month).cast(MONEY), "key_rows": F.count("*").over(month)})
+        .withColumn("median_deviation", distance)
+        .withColumn("median_deviation", lower_median("median_deviation").over(month).cast(MONEY))
+    )
+
+    large = groups.large.distinct()
+    prices = large.groupBy(*key, "price").agg(F.count("*").alias("rows"))
+    medians = histogram_median(prices, key, "price").select(*key, F.col("price").alias("median_price"))
+    distances = groups.join_large(prices, medians).withColumn("median_deviation", distance).drop("price")
+    large = groups.join_large(large, histogram_median(distances, key, "median_deviation"))
+
+    share = F.lit(min_share_of_median).cast("decimal(10,6)")
+    is_far = (distance > F.col("median_deviation") * deviations) & (distance > F.col("median_price") * share)
+    direction = F.when(F.col("price") < F.col("median_price"), "low").otherwise("high")
     return (
-        join_by_key(far, spreads, ROUTE_CLASS_MONTH, "inner")
-        .where(distance > F.col("median_deviation") * deviations)
-        .select(
-            "observation_id",
-            "price",
-            "median_price",
-            "median_deviation",
-            F.when(F.col("price") < F.col("median_price"), "low").otherwise("high").alias("direction"),
-        )
+        small.unionByName(large)
+        .where((F.col("key_rows") >= min_rows) & is_far)
+        .select("observation_id", "price", "median_price", "median_deviation", direction.alias("direction"))
     )
 
 
 def trimmed_means(observations: DataFrame, deviations: int = 3, tail_prices: int = TAIL_PRICES) -> DataFrame:
     """Per route and class, the mean price after dropping outliers again and again until none is left.
 
-    Trimming only ever takes prices off the two ends. So one Spark pass gives each group its
-    count, sum and sum of squares plus a bounded tail from each end, from which many trimming
-    steps follow exactly. Only a group that uses up a tail needs another pass.
+    An outlier lies more than ``deviations`` standard deviations from the mean of the prices still
+    kept. A small group is trimmed within its task, and a large one in passes over its histogram.
+    """
+    rows = priced_rows(observations).select("observation_id", *ROUTE_CLASS, to_cents(F.col("price")).alias("cents"))
+    groups = split_by_group_size(rows, ROUTE_CLASS)
+
+    @F.pandas_udf(_TRIMMED)
+    def trim(price_lists: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_trim_prices(deviations, prices) for prices in price_lists])
+
+    trimmed = (
+        groups.small.distinct()
+        .groupBy(*groups.key)
+        .agg(F.count("*").alias("group_rows"), F.collect_list("cents").alias("prices"))
+        .select(*ROUTE_CLASS, "group_rows", trim("prices").alias("trimmed"))
+        .select("*", "trimmed.*", F.col("trimmed.steps").alias("rounds"))
+        .select(*_TRIMMED_GROUP)
+    )
+    if groups.large_count:
+        trimmed = trimmed.union(_trim_in_passes(groups.large.distinct(), deviations, tail_prices))
+    dropped = (F.col("group_rows") - F.col("kept_rows")).alias("dropped_rows")
+    return trimmed.select(*ROUTE_CLASS, "kept_rows", dropped, "rounds", "base_price")
+
+
+def _trim_in_passes(rows: DataFrame, deviations: int, tail_prices: int) -> DataFrame:
+    """Trim groups of any size.
+
+    Trimming only ever takes prices off the two ends. So a pass gives each group its count, sum
+    and sum of squares plus a bounded tail from each end, from which many trimming steps follow
+    exactly. Only a group that uses up a tail needs another pass.
     """
     histogram = (
-        priced_history(observations)
-        .groupBy(*ROUTE_CLASS, to_cents(F.col("price")).alias("cents"))
+        rows.groupBy(*ROUTE_CLASS, "cents")
         .agg(F.count("*").alias("rows"))
         .withColumns({"rounds": F.lit(0), "group_rows": F.lit(None).cast("bigint")})
     )
     settled = []
-    with scratch_folder(observations.sparkSession) as scratch:
+    with scratch_folder(rows.sparkSession) as scratch:
         while True:
-            groups = materialize(_trimming_pass(histogram, deviations, tail_prices))
-            settled.append(groups.where("settled"))
-            limits = groups.where(~F.col("settled")).select(*ROUTE_CLASS, "rounds", "group_rows", "lowest", "highest")
+            histogram = materialize(histogram, scratch)
+            trimmed = materialize(_trimming_pass(histogram, deviations, tail_prices))
+            settled.append(trimmed.where("settled").select(*_TRIMMED_GROUP))
+            limits = trimmed.where(~F.col("settled")).select(*ROUTE_CLASS, "rounds", "group_rows", "lowest", "highest")
             if limits.isEmpty():
-                break
-            rest = join_by_key(histogram.drop("rounds", "group_rows"), limits, ROUTE_CLASS, "inner")
-            histogram = materialize(rest.where("cents BETWEEN lowest AND highest").drop("lowest", "highest"), scratch)
-    dropped = (F.col("group_rows") - F.col("kept_rows")).alias("dropped_rows")
-    return union_batches(settled).select(*ROUTE_CLASS, "kept_rows", dropped, "rounds", "base_price")
+                return union_batches(settled)
+            prices = histogram.select(*ROUTE_CLASS, "cents", "rows")
+            rest = join_by_key(prices, broadcast_if_small(limits), ROUTE_CLASS, "inner")
+            histogram = rest.where("cents BETWEEN lowest AND highest")
 
 
 def _trimming_pass(histogram: DataFrame, deviations: int, tail_prices: int) -> DataFrame:
@@ -103,6 +143,12 @@ def _trimming_pass(histogram: DataFrame, deviations: int, tail_prices: int) -> D
     )
 
 
+def _trim_prices(deviations: int, prices: np.ndarray) -> dict:
+    cents, rows = np.unique(prices, return_counts=True)
+    exact = cents.astype(object)
+    return _trim_group(deviations, len(prices), exact @ rows, exact**2 @ rows, cents, rows, cents[::-1], rows[::-1])
+
+
 def _trim_group(deviations, size, total, squares, low_cents, low_rows, high_cents, high_rows) -> dict:
     """Trim one group as far as its tails allow, in whole numbers so that a price on the limit stays."""
     size, total, squares = int(size), int(total), int(squares)

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.conditions import all_present
@@ -11,6 +11,8 @@ from fareloom.schema import ROUTE, ROUTE_CLASS, TRIP
 
 # A sketch of 2^14 hashes is exact up to that many values and has a standard error of 0.8% beyond.
 LOG_SKETCH_ENTRIES = 14
+SKETCHES = ("routes", "trips")
+TASKS_PER_MERGE = 1000
 
 
 def fare_quartiles(observations: DataFrame, rank_error: float = 0.001) -> DataFrame:
@@ -35,24 +37,22 @@ def monthly_trip_sketches(observations: DataFrame) -> DataFrame:
     """
     return (
         observations.where(all_present(*TRIP))
-        .groupBy(month_start().alias("month_start"))
+        .groupBy(month_start().alias("month_start"), _task_group())
         .agg(
             F.count("*").alias("row_count"),
             F.theta_sketch_agg(F.xxhash64(*ROUTE), LOG_SKETCH_ENTRIES).alias("routes"),
             F.theta_sketch_agg(F.xxhash64(*TRIP), LOG_SKETCH_ENTRIES).alias("trips"),
         )
+        .transform(_merged_sketches, "month_start")
     )
 
 
 def distinct_trips_by_period(sketches: DataFrame) -> DataFrame:
     """Merge monthly sketches into estimates for each month, each year and 'all'."""
     periods = F.array(F.date_format("month_start", "yyyy-MM"), F.date_format("month_start", "yyyy"), F.lit("all"))
-    estimates = (
-        F.theta_sketch_estimate(F.theta_union_agg(name, LOG_SKETCH_ENTRIES)).alias(f"approx_{name}")
-        for name in ("routes", "trips")
-    )
-    by_period = sketches.withColumn("period_label", F.explode(periods)).groupBy("period_label")
-    return by_period.agg(F.sum("row_count").alias("row_count"), *estimates)
+    merged = _merged_sketches(sketches.withColumn("period_label", F.explode(periods)), "period_label")
+    estimates = (F.theta_sketch_estimate(name).alias(f"approx_{name}") for name in SKETCHES)
+    return merged.select("period_label", "row_count", *estimates)
 
 
 def frequent_routes(requests: DataFrame, share: float = 0.005) -> DataFrame:
@@ -62,11 +62,30 @@ def frequent_routes(requests: DataFrame, share: float = 0.005) -> DataFrame:
     cutting halfway between the two bounds meets both, in one pass and in any row order.
     """
     counters, candidates = math.ceil(20 / share), math.ceil(2 / share)
-    top = F.call_function("approx_top_k", F.to_json(F.struct(*ROUTE)), F.lit(candidates), F.lit(counters))
-    summary = requests.where(all_present(*ROUTE)).agg(top.alias("top"), F.count("*").alias("total_requests"))
+    partial = F.call_function("approx_top_k_accumulate", F.to_json(F.struct(*ROUTE)), F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    summary = (
+        requests.where(all_present(*ROUTE))
+        .groupBy(_task_group())
+        .agg(partial.alias("sketch"), F.count("*").alias("requests"))
+        .agg(
+            F.call_function("approx_top_k_estimate", merged, F.lit(candidates)).alias("top"),
+            F.sum("requests").alias("total_requests"),
+        )
+    )
     return (
         summary.select(F.inline("top"), "total_requests")
         .where(F.col("count") >= F.col("total_requests") * (0.75 * share))
         .withColumn("route", F.from_json("item", "origin string, destination string"))
         .select("route.*", F.col("count").alias("approx_requests"), "total_requests")
     )
+
+
+def _task_group() -> Column:
+    """Sketches are merged in two steps, so that no task has to take in those of all others."""
+    return F.floor(F.spark_partition_id() / TASKS_PER_MERGE).alias("task_group")
+
+
+def _merged_sketches(sketches: DataFrame, by: str) -> DataFrame:
+    unions = (F.theta_union_agg(name, LOG_SKETCH_ENTRIES).alias(name) for name in SKETCHES)
+    return sketches.groupBy(by).agg(F.sum("row_count").alias("row_count"), *unions)

@@ -4,16 +4,17 @@ No operator here pairs a request with all observations of its route: the history
 first, and each request then looks up a fixed number of rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareloom.functions.conditions import all_present, is_known_class
 from fareloom.functions.dates import lead_days, nearest_horizon
-from fareloom.functions.money import deal_verdict, fare_of_class, mean_in_cents
+from fareloom.functions.money import deal_verdict, fare_of_class, rounded_mean
 from fareloom.operators.cleansing import NEWEST_LAST, distinct_tickets, newest_quotes
 from fareloom.operators.history import dated_history, is_dated, price_totals
 from fareloom.operators.joins import join_by_key
 from fareloom.operators.ordered import first_per_key, with_lowest_as_of, with_price_ranks
+from fareloom.operators.skew import split_by_group_size
 from fareloom.schema import FARES, MONEY, ROUTE, ROUTE_CLASS, ROUTE_DATE, TRIP
 
 
@@ -41,19 +42,30 @@ def with_later_price(tickets: DataFrame, observations: DataFrame) -> DataFrame:
 def price_percentiles(requests: DataFrame, observations: DataFrame) -> DataFrame:
     """The exact rank of each ticket's price among all prices seen for its route and class.
 
-    Requested prices enter the history's histogram with no weight, so one running sum ranks them.
+    Requested prices are sorted in among the observed ones without counting, so one running count
+    ranks them. For a large group that count runs over its histogram instead of its rows.
     """
     key = [*ROUTE_CLASS, "price"]
-    tickets = requests.where(all_present("price")).select("request_id", *key).distinct()
-    seen = observations.where(F.col("price") > 0).select("observation_id", *key).distinct()
-    histogram = (
-        seen.unionByName(requests.select(*key), allowMissingColumns=True)
-        .where(all_present(*key))
-        .groupBy(*key)
-        .agg(F.count("observation_id").alias("rows"))
-    )
+    tickets = requests.where(all_present("price")).select("request_id", *key)
+    seen = observations.where((F.col("price") > 0) & all_present(*key)).select("observation_id", *key)
+    groups = split_by_group_size(seen.unionByName(tickets, allowMissingColumns=True), ROUTE_CLASS)
+    is_ticket, observed = all_present("request_id"), F.count("observation_id")
+
+    by_price = Window.partitionBy(*groups.key).orderBy("price")
+    at_price = observed.over(Window.partitionBy(*groups.key, "price"))
+    ranks = {
+        "key_rows": observed.over(by_price.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        "rows_below": observed.over(by_price) - at_price,
+        "rows": at_price,
+    }
+    small = groups.small.distinct().withColumns(ranks).where(is_ticket)
+
+    large = groups.large.distinct()
+    histogram = large.where(all_present(*key)).groupBy(*key).agg(observed.alias("rows"))
+    large = join_by_key(large.where(is_ticket), with_price_ranks(histogram, ROUTE_CLASS), key)
+
     counts = {"key_rows": "history_count", "rows_below": "cheaper_count", "rows": "equal_count"}
-    ranked = join_by_key(tickets, with_price_ranks(histogram, ROUTE_CLASS), key).select(
+    ranked = small.unionByName(large).select(
         "request_id", *(F.coalesce(source, F.lit(0)).alias(name) for source, name in counts.items())
     )
     rank = F.col("cheaper_count") + F.col("equal_count") / 2
@@ -63,7 +75,7 @@ def price_percentiles(requests: DataFrame, observations: DataFrame) -> DataFrame
 def historical_verdicts(requests: DataFrame, observations: DataFrame) -> DataFrame:
     """Judge each ticket against the mean price of its route and class at the nearest horizon with history."""
     points = price_totals(dated_history(observations), *ROUTE_CLASS, nearest_horizon(lead_days()).alias("horizon"))
-    point = F.struct("horizon", mean_in_cents(F.col("price_total"), F.col("observations")).alias("mean"))
+    point = F.struct("horizon", rounded_mean(F.col("price_total"), F.col("observations")).alias("mean"))
     curves = points.groupBy(*ROUTE_CLASS).agg(F.collect_list(point).alias("one_per_horizon"))
     by_distance = F.transform(
         "one_per_horizon", lambda point: F.struct(F.abs(point["horizon"] - lead_days()), point.alias("point"))

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.conditions import all_present, is_known_class
 from fareloom.functions.dates import lead_days, month_start, nearest_horizon
-from fareloom.functions.money import mean_in_cents, mean_of
+from fareloom.functions.money import lower_median, mean_of, rounded_mean
 from fareloom.operators.history import (
     daily_lows,
-    dated_history,
     is_dated,
     is_priced,
     monthly_averages,
@@ -22,6 +21,7 @@ from fareloom.operators.history import (
 )
 from fareloom.operators.holidays import enrich_holidays, with_holiday_offset
 from fareloom.operators.ordered import holds_lower_median, with_price_ranks
+from fareloom.operators.skew import split_by_group_size
 from fareloom.schema import FARE_COLUMNS, FARES, MONEY, ROUTE, ROUTE_CLASS, ROUTE_CLASS_MONTH, ROUTE_DATE, TRIP
 from fareloom.sources.lookups import Lookups
 
@@ -88,22 +88,28 @@ def yearly_comparison(observations: DataFrame, base_year: int = 2019) -> DataFra
 def observed_booking_curve(observations: DataFrame) -> DataFrame:
     """Mean and exact median price per route, class and horizon, with the cheapest horizon marked."""
     key = [*ROUTE_CLASS, "horizon_days"]
-    history = dated_history(observations.where(lead_days() >= 0))
-    histogram = (
-        history.withColumn("horizon_days", nearest_horizon(lead_days()))
-        .groupBy(*key, "price")
-        .agg(F.count("*").alias("rows"))
+    rows = observations.where(is_dated() & (lead_days() >= 0)).withColumn("horizon_days", nearest_horizon(lead_days()))
+    groups = split_by_group_size(rows.where(all_present(*key)).select("observation_id", *key, "price"), key)
+    small = (
+        groups.small.distinct()
+        .groupBy(*groups.key)
+        .agg(
+            F.count("*").alias("observations"),
+            F.sum("price").alias("price_total"),
+            lower_median("price").cast(MONEY).alias("median_price"),
+        )
     )
-    points = (
-        with_price_ranks(histogram, key)
+    large = (
+        with_price_ranks(groups.large.distinct().groupBy(*key, "price").agg(F.count("*").alias("rows")), key)
         .groupBy(*key)
         .agg(
             F.sum("rows").alias("observations"),
             F.sum(F.col("price") * F.col("rows")).alias("price_total"),
             F.max(F.when(holds_lower_median(), F.col("price"))).alias("median_price"),
         )
-        .withColumn("avg_price", mean_in_cents(F.col("price_total"), F.col("observations")))
     )
+    points = small.select(large.columns).union(large)
+    points = points.withColumn("avg_price", rounded_mean(F.col("price_total"), F.col("observations")))
     by_price = Window.partitionBy(*ROUTE_CLASS).orderBy("avg_price", "horizon_days")
     return points.select(
         *key,

@@ -9,7 +9,7 @@ from fareloom.jobs import training
 from fareloom.jobs.lake import Lake
 from fareloom.models import evaluation
 from fareloom.models.curve_clusters import cluster_routes
-from fareloom.models.features import FEATURES, labelled_history, with_data_split, with_trip_features
+from fareloom.models.features import FEATURES, labelled_history, with_trip_features
 from fareloom.models.forecast import Forecaster
 from fareloom.models.forest import FareModels
 from fareloom.operators.cleansing import distinct_tickets
@@ -20,7 +20,7 @@ def train_fare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save one forest per fare class, and return every observation's label and prediction."""
     data = Inputs(spark, data_dir)
     models = training.train_models(data.observations, data.lookups, Lake.new(spark).models)
-    predicted = models.predict(with_data_split(labelled_history(data.observations, data.lookups)))
+    predicted = training.predict_history(models, data.observations, data.lookups)
     return predicted.select("observation_id", "fare_class", "data_split", "pct_change", "predicted_change")
 
 

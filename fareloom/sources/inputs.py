@@ -70,8 +70,12 @@ class Inputs:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """Raw service responses, with the route, year and month they were filed under."""
-        return self.table("bronze_lines")
+        """Raw service responses, with the route, year and month they were filed under.
+
+        JSON compresses so well that a small file is a lot of parsing, so it is spread over all cores.
+        """
+        lines, cores = self.table("bronze_lines"), self.spark.sparkContext.defaultParallelism
+        return lines.repartition(cores) if lines.rdd.getNumPartitions() * 2 < cores else lines
 
     @cached_property
     def responses(self) -> DataFrame:

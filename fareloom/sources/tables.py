@@ -16,7 +16,6 @@ from fareloom.functions.routes import route_label
 from fareloom.operators.joins import join_by_key, without_keys
 from fareloom.schema import ROUTE, ROUTE_LABEL
 from fareloom.sources.files import OwnFolder, StoragePath
-from fareloom.sources.scratch import materialize, scratch_folder
 
 BUCKET = "bucket"
 BUCKETS_SETTING = "spark.fareloom.buckets"
@@ -39,7 +38,7 @@ def select_routes(rows: DataFrame, routes: Sequence[str] | None) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, routes: Sequence[str] | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read the given routes of a route table, of a folder's latest version, or of any table that Spark can load."""
+    """Read the given routes of a bucketed table, of a folder's latest version, or of any table that Spark can load."""
     table = RouteTable(spark, path)
     if table.exists():
         return table.read(routes)
@@ -134,18 +133,23 @@ class BucketedTable:
         """Rewrite the buckets that the load touches as ``combine(stored, load)``; a new table takes the load.
 
         The new buckets are first written in full beside the table and only then swapped in. If
-        the swap is cut short, the next write finishes it, so untouched rows are never lost.
+        the swap is cut short, the next write finishes it, so untouched rows are never lost. The
+        load is read more than once, so it must be repeatable.
         """
         if not self._prepare(rows):
             self._write(rows, self.path)
             return
-        with scratch_folder(self.spark) as scratch:
-            load = materialize(rows, scratch)
-            touched = self._buckets_of(load)
-            if not touched:
-                return
-            staged = OwnFolder.create(self._staging, "buckets")
-            self._write(combine(self._read_buckets(touched), load), staged.path)
+        touched = self._buckets_of(rows)
+        if not touched:
+            return
+        staged = OwnFolder.create(self._staging, "buckets")
+        try:
+            self._write(combine(self._read_buckets(touched), rows), staged.path)
+            if not set(staged.names(BUCKET)) <= {f"{BUCKET}={bucket}" for bucket in touched}:
+                raise RuntimeError(f"the load for {self.path} changed while it was being read")
+        except Exception:
+            staged.remove()
+            raise
         self._pending_file.write_text(staged.name)
         self._finish_swap()
         staged.remove()
@@ -207,10 +211,11 @@ class RouteTable(BucketedTable):
 
     def read(self, routes: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given ``AAA-BBB`` routes, or of all routes."""
-        if routes is None:
-            return super().read()
-        buckets = self._stored_layout()["buckets"]
-        return select_routes(self._read_buckets({zlib.crc32(label.encode()) % buckets for label in routes}), routes)
+        layout = self._stored_layout()
+        if routes is None or tuple(layout["by"]) != route_columns(self._schema().names):
+            return select_routes(super().read(), routes)
+        buckets = {zlib.crc32(label.encode()) % layout["buckets"] for label in routes}
+        return select_routes(self._read_buckets(buckets), routes)
 
     def read_routes_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of every route that occurs in ``rows``."""

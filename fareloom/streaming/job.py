@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fareloom.sources.scratch import materialize, scratch_folder
 from fareloom.sources.tables import BucketedTable, RouteTable
 
 # No row is ever too late, so state only grows; RocksDB keeps it on disk instead of on the heap.
@@ -16,6 +17,7 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -40,8 +42,16 @@ class StreamJob:
     def upsert(self, name: str, aggregate: DataFrame, key: Sequence[str], by: Sequence[str]) -> StreamJob:
         """Keep the table ``name`` equal to a streaming aggregate, writing the groups that change."""
         table = self.table(name, by)
-        writer = aggregate.writeStream.outputMode("update")
-        return self._add(name, writer.foreachBatch(lambda changed, _: table.upsert(changed, key)))
+
+        def write(changed: DataFrame, _: int) -> None:
+            if not table.exists():
+                table.append(changed)
+                return
+            # An upsert reads its load several times, and each reading would update the state again.
+            with scratch_folder(self.spark) as scratch:
+                table.upsert(materialize(changed, scratch), key)
+
+        return self._add(name, aggregate.writeStream.outputMode("update").foreachBatch(write))
 
     def each_batch(self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamJob:
         """Call ``handle(rows, batch_id)`` for each batch. After a stop it may get the last batch again."""

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from fareloom.functions.dates import month_start
 from fareloom.functions.money import mean_of, mean_price
 from fareloom.operators.history import is_dated, is_priced, price_totals
-from fareloom.operators.joins import join_by_key
-from fareloom.operators.ordered import last_per_key, with_preceding_max
-from fareloom.schema import MONEY, ROUTE_CLASS, ROUTE_CLASS_MONTH, TICKET, TRIP
+from fareloom.operators.ordered import distinct_with_preceding_max, last_per_key
+from fareloom.schema import MONEY, ROUTE_CLASS, ROUTE_CLASS_MONTH, TRIP
+from fareloom.sources.scratch import materialize, scratch_folder
 from fareloom.sources.tables import BucketedTable
 from fareloom.streaming.job import StreamJob
 
@@ -40,25 +40,12 @@ def alert_on_price_drops(observations: DataFrame, folder: str, drop_percent: int
     """
     job = StreamJob(observations.sparkSession, folder)
     board, alerts = job.table("price_board", by=["departure_date"]), job.table("alerts", by=["booking_date"])
-    offer = F.struct(*NEWEST_LAST, "price")
 
     def raise_alerts(batch: DataFrame, _: int) -> None:
-        # A busy trip is cut into the hours in which its rows were received.
-        hour = F.unix_date(F.to_date("received_at")) * 24 + F.hour("received_at")
-        rows = batch.distinct().withColumn("offer", offer)
-        rows = with_preceding_max(rows, TRIP, hour, ["received_at", "observation_id"], "offer", "previous")
-        if board.exists():
-            rows = join_by_key(rows, board.read_buckets_of(batch).select(*TRIP, offer.alias("posted")), TRIP)
-            rows = rows.withColumn("previous", F.greatest("previous", "posted"))
-        previous_price = F.col("previous.price")
-        dropped = (F.col("offer") > F.col("previous")) & (F.col("price") * 100 <= previous_price * (100 - drop_percent))
-        raised = rows.where(dropped).select(
-            "observation_id",
-            *TICKET,
-            previous_price.alias("previous_price"),
-            (previous_price - F.col("price")).cast(MONEY).alias("price_drop"),
-        )
-        alerts.append_new(raised, ["booking_date", "observation_id"])
+        posted = board.read_buckets_of(batch) if board.exists() else batch.limit(0)
+        with scratch_folder(job.spark) as scratch:
+            raised = materialize(_price_drops(batch, posted, drop_percent), scratch)
+            alerts.append_new(raised, ["booking_date", "observation_id"])
         _post_to_board(board, batch)
 
     return job.each_batch("alerts", _offers(observations), raise_alerts)
@@ -100,6 +87,28 @@ def _offers(observations: DataFrame) -> DataFrame:
     return observations.where(is_dated()).select(*TRIP, "observation_id", "booking_date", "price", "received_at")
 
 
+def _price_drops(batch: DataFrame, posted: DataFrame, drop_percent: int) -> DataFrame:
+    """The batch's offers that are newer than all before them, posted ones included, and cheaper by enough."""
+    offer = F.struct(*NEWEST_LAST, "price").alias("offer")
+    # A busy trip is cut into the hours in which its rows were received, after a block for its posted row.
+    hour = F.unix_date(F.to_date("received_at")) * 24 + F.hour("received_at")
+    rows = batch.select(*TRIP, offer, hour.alias("hour")).union(posted.select(*TRIP, offer, F.lit(-(2**31))))
+    in_order = ["hour", "offer.received_at", "offer.observation_id"]
+    price, previous_price = F.col("offer.price"), F.col("previous.price")
+    return (
+        distinct_with_preceding_max(rows, TRIP, in_order, F.col("hour"), "offer", "previous")
+        .where((F.col("offer") > F.col("previous")) & (price * 100 <= previous_price * (100 - drop_percent)))
+        .select(
+            "offer.observation_id",
+            *TRIP,
+            "offer.booking_date",
+            price,
+            previous_price.alias("previous_price"),
+            (previous_price - price).cast(MONEY).alias("price_drop"),
+        )
+    )
+
+
 def _post_to_board(board: BucketedTable, offers: DataFrame) -> None:
     def per_trip(rows: DataFrame) -> DataFrame:
         extremes = F.min("lowest_price").alias("lowest_price"), F.max("highest_price").alias("highest_price")

@@ -11,6 +11,7 @@ from fareloom.operators.star import with_airport_names
 from fareloom.schema import FARES, QUOTE_FIELDS, ROUTE, ROUTE_DATE
 from fareloom.sources.bronze import LINE_KEY
 from fareloom.sources.lookups import Lookups
+from fareloom.sources.scratch import materialize, scratch_folder
 from fareloom.streaming.job import StreamJob
 
 
@@ -34,7 +35,7 @@ def track_route_quality(quotes: DataFrame, folder: str) -> StreamJob:
 
     A date is repeated from its second-earliest fetch on, and a late row can move that time back.
     So ``route_dates`` keeps a fixed-size summary per route and date that can absorb rows in any
-    order, and the status of the routes in a batch is derived from it.
+    order, and the status is derived afresh from the buckets that a batch has changed.
     """
     job = StreamJob(quotes.sparkSession, folder)
     dates, status = job.table("route_dates"), job.table("route_status")
@@ -44,8 +45,10 @@ def track_route_quality(quotes: DataFrame, folder: str) -> StreamJob:
             already_counted = stored.where(F.col("batch_id") >= batch_id)
             return _merged_dates(stored.unionByName(without_keys(load, already_counted, ROUTE_DATE)))
 
-        dates.merge(_merged_dates(_as_date_summaries(batch, batch_id)), absorb)
-        status.replace_routes(_route_status(dates.read_routes_of(batch)))
+        with scratch_folder(job.spark) as scratch:
+            arrived = materialize(_merged_dates(_as_date_summaries(batch, batch_id)), scratch)
+            dates.merge(arrived, absorb)
+            status.replace_routes(materialize(_route_status(dates.read_buckets_of(arrived)), scratch))
 
     return job.each_batch("route_status", quotes.select(*ROUTE_DATE, *FARES, "fetched_at"), update)
 

@@ -55,7 +55,9 @@ def match_cheaper_offers(requests: DataFrame, observations: DataFrame, folder: s
     def match(batch: DataFrame, batch_id: int) -> None:
         events.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         reach = F.explode(F.sequence(F.col("day") - within_days, F.col("day") + within_days))
-        nearby = events.read_buckets_of(batch.select("day").distinct().select(reach.alias("day")))
+        days = batch.select("day").distinct().select(reach.alias("day")).distinct()
+        # There are no more days than the calendar has.
+        nearby = events.read_buckets_of(days).join(F.broadcast(days), "day", "left_semi")
         found = _first_cheaper_per_day(nearby, F.col("batch_id") == batch_id, within_days)
         matches.merge(earliest(found), lambda stored, new: earliest(stored.unionByName(new)))
 

@@ -1,9 +1,11 @@
 """Helpers shared by the tests: running DuckDB SQL, comparing tables and building small inputs."""
 
 import datetime
+import importlib.util
 import json
 import math
 import os
+from collections.abc import Callable
 from decimal import Decimal
 
 import duckdb
@@ -19,6 +21,14 @@ def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def sql_of(query: Callable) -> str | None:
+    """The SQL that stands beside a named query, if there is any."""
+    module = f"{query.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), query.__name__.upper(), None)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with each input table of ``data_dir`` as a view."""
     with duckdb.connect() as connection:

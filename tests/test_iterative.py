@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fareloom.models.fare_index import fit_fare_index
 from fareloom.operators.connections import cheapest_chains
 from fareloom.operators.history import priced_history
-from fareloom.operators.ordered import lower_median
+from fareloom.operators.ordered import histogram_median
 from fareloom.operators.outliers import trimmed_means
 from fareloom.schema import ROUTE_CLASS
 from tests.support import make_table, rows_of
@@ -28,8 +28,9 @@ def trim_by_hand(prices: list[Fraction]) -> tuple:
         kept, steps = within, steps + 1
 
 
-@pytest.mark.parametrize("tail_prices", [4, 500])
-def test_trimming_matches_brute_force_whatever_the_tail_length(spark, small, tail_prices):
+@pytest.mark.parametrize(("large_group_rows", "tail_prices"), [(0, 4), (0, 500), (10**6, 500)])
+def test_trimming_matches_brute_force_for_small_and_large_groups(spark, small, settings, large_group_rows, tail_prices):
+    settings({"spark.fareloom.largeGroupRows": large_group_rows})
     special = {
         "on the limit": [100] * 9 + [200],
         "past the limit": [100] * 10 + [200],
@@ -111,5 +112,6 @@ def test_medians_are_exact_across_price_bands(spark):
     draw = random.Random(5)
     groups = {f"G{size}": [draw.randrange(-3, 12) * 500 for _ in range(size)] for size in range(1, 30)}
     rows = make_table(spark, "fare_observations", [{"origin": key, "price": price} for key in groups for price in groups[key]])
-    found = {row.origin: row.median for row in lower_median(rows, ["origin"], F.col("price"), "median").collect()}
+    histogram = rows.groupBy("origin", "price").agg(F.count("*").alias("rows"))
+    found = {row.origin: row.price for row in histogram_median(histogram, ["origin"], "price").collect()}
     assert found == {key: sorted(prices)[(len(prices) - 1) // 2] for key, prices in groups.items()}

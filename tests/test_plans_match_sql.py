@@ -1,17 +1,9 @@
 """Every named query that has SQL gives the same rows as that SQL, on sample and on awkward tables."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from fareloom.plans.catalog import named_queries
-from tests.support import assert_same_rows, run_sql
-
-
-def sql_of(query) -> str | None:
-    module = f"{query.__module__}_sql"
-    return getattr(importlib.import_module(module), query.__name__.upper(), None) if importlib.util.find_spec(module) else None
+from tests.support import assert_same_rows, run_sql, sql_of
 
 
 @pytest.mark.parametrize("tables", ["small", "awkward"])
