@@ -18,7 +18,7 @@ from fareloom.jobs.current_fares import merge_latest_quotes
 from fareloom.jobs.full_run import run_all_layers
 from fareloom.jobs.ingest import ingest_fares
 from fareloom.jobs.lake import Lake
-from fareloom.models.forecast import ForecastRules
+from fareloom.models.forecast import Forecaster, ForecastRules
 from fareloom.models.forest import ForestSettings
 from fareloom.operators.history import quotes_as_observations
 from fareloom.operators.holidays import builtin_lookups
@@ -29,11 +29,12 @@ from fareloom.schema import HISTORY_YEARS, TICKET
 from fareloom.session import build_session
 from fareloom.sources.inputs import SCHEMAS, Inputs
 from fareloom.sources.jdbc import Database
+from fareloom.sources.literals import literal_table
 from fareloom.sources.lookups import Lookups
 from fareloom.sources.price_service import HttpPriceClient, fetch_pages
 from fareloom.sources.tables import read_table
 from fareloom.streaming import prices, quotes, requests
-from fareloom.streaming.feeds import arriving_files
+from fareloom.streaming.feeds import arriving_files, arriving_lines
 
 BUILTIN_HOLIDAY_YEARS = range(2000, 2051)
 
@@ -74,7 +75,7 @@ OPTIONS = {
     "optimal": {"choices": ["cheapest", "nearest"], "default": "cheapest", "help": "which horizon's price to beat"},
     "ticket": {"required": True, "nargs": 6, "metavar": ("FROM", "TO", "DEPARTURE", "CLASS", "BOOKED", "PRICE")},
     "job": {"required": True, "choices": list(STREAM_JOBS)},
-    "inbox": {"required": True, "nargs": "+", "help": "folder of arriving Parquet files for each feed"},
+    "inbox": {"required": True, "nargs": "+", "help": "each feed's folder of Parquet files, or the bronze folder"},
     "folder": {"required": True, "help": "folder for the job's tables and checkpoints"},
     "every": {"help": "keep running at this interval, such as '1 minute' (default: catch up and stop)"},
     "name": {"required": True, "choices": list(named_queries()), "metavar": "NAME", "help": "see the list command"},
@@ -161,7 +162,7 @@ def check_ticket(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show one ticket's forecast prices and its verdict."""
     typed = dict(zip(TICKET, args.ticket))
     dates = {name: datetime.date.fromisoformat(typed[name]) for name in ("departure_date", "booking_date")}
-    ticket = spark.createDataFrame([typed | dates | {"price": Decimal(typed["price"])}], SCHEMAS["deal_requests"])
+    ticket = literal_table(spark, SCHEMAS["deal_requests"], [typed | dates | {"price": Decimal(typed["price"])}])
     forecaster = _forecaster(spark, args)
     forecaster.curves(ticket).drop("request_id").orderBy("horizon_days").show()
     return forecaster.verdicts(ticket).select("price", "optimal_price", "best_horizon", "verdict", "reason")
@@ -174,7 +175,10 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         raise SystemExit(f"--inbox needs one folder for each of {feeds}")
     static = {"lookups": _lookups, "forecaster": _forecaster}
     needed = {name: make(spark, args) for name, make in static.items() if name in inspect.signature(define).parameters}
-    streams = (arriving_files(spark, inbox, SCHEMAS[feed]) for inbox, feed in zip(args.inbox, feeds))
+    streams = (
+        arriving_lines(spark, inbox) if feed == "bronze_lines" else arriving_files(spark, inbox, SCHEMAS[feed])
+        for inbox, feed in zip(args.inbox, feeds)
+    )
     job = define(*streams, folder=args.folder, **needed)
     if args.every:
         job.start(args.every)
@@ -251,7 +255,7 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _input(spark, args.history, "fare_observations", "received_at")
 
 
-def _forecaster(spark: SparkSession, args: argparse.Namespace):
+def _forecaster(spark: SparkSession, args: argparse.Namespace) -> Forecaster:
     rules = ForecastRules(optimal=args.optimal)
     return training.saved_forecaster(args.models, _history(spark, args), _lookups(spark, args), rules)
 

@@ -18,8 +18,8 @@ def is_missing(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value)
 
 
-def is_object(value: Column) -> Column:
-    return value.try_cast("map<string,variant>").isNotNull()
+def as_object(value: Column) -> Column:
+    return value.try_cast("map<string,variant>")
 
 
 def as_array(value: Column) -> Column:

@@ -12,6 +12,7 @@ from fareloom.jobs.lake import Lake
 from fareloom.operators.joins import union_batches
 from fareloom.schema import HISTORY_YEARS
 from fareloom.sources.lookups import Lookups
+from fareloom.sources.tables import RouteTable
 
 log = logging.getLogger(__name__)
 
@@ -33,34 +34,44 @@ def run_all_layers(
     run skips the layers that it had finished.
     """
     run_id = run_id or uuid.uuid4().hex
-    layers = [
-        ("cumulative", lambda: silver.consolidate(lake, routes, years, route_folders), [lake.cumulative, lake.quarantine]),
-        ("verified", lambda: silver.verify_responses(lake, lake.cumulative.read(routes), routes), [lake.verified]),
-        ("enriched", lambda: silver.build_enriched(lake, lookups, routes), [lake.enriched]),
-        ("star", lambda: gold.build_gold(lake, lookups.airports, routes), [lake.fact]),
-        # A quote's own airports can differ from the label it was filed under, and the fact goes by the airports.
-        ("export", lambda: gold.export_fact(lake, None if routes is None else lake.enriched.read(routes)), [lake.export]),
-    ]
+
+    def cumulative() -> list[RouteTable]:
+        silver.consolidate(lake, routes, years, route_folders)
+        return [lake.cumulative, lake.quarantine]
+
+    def verified() -> list[RouteTable]:
+        silver.verify_responses(lake, lake.cumulative.read(routes))
+        return [lake.verified]
+
+    def enriched() -> list[RouteTable]:
+        silver.build_enriched(lake, lookups, routes)
+        return [lake.enriched]
+
+    def star() -> list[RouteTable]:
+        gold.build_gold(lake, lookups.airports, routes)
+        return [lake.fact]
+
+    def export() -> list[RouteTable]:
+        # The fact goes by a quote's own airports, which can differ from the label it was filed under.
+        gold.export_fact(lake, changed=None if routes is None else lake.enriched.read(routes))
+        return [lake.export]
+
     finished = _entries(lake, run_id).agg(F.collect_set("layer")).first()[0] if lake.run_log.exists() else []
-    for layer, build, tables in layers:
-        if layer in finished:
-            log.info("run %s: the %s layer is already finished", run_id, layer)
-            continue
-        log.info("run %s: building the %s layer", run_id, layer)
-        build()
-        counts = (
-            table.read(routes).agg(
-                F.lit(run_id).alias("run_id"),
-                F.lit(layer).alias("layer"),
-                F.lit(table.path.rpartition("/")[2]).alias("table_name"),
-                F.count("*").alias("row_count"),
-                F.current_timestamp().alias("finished_at"),
-            )
-            for table in tables
-        )
-        lake.run_log.append(union_batches(counts))
+    for layer in (cumulative, verified, enriched, star, export):
+        if layer.__name__ in finished:
+            log.info("run %s: the %s layer is already finished", run_id, layer.__name__)
+        else:
+            log.info("run %s: building the %s layer", run_id, layer.__name__)
+            counts = union_batches(_row_count(table, routes) for table in layer())
+            about = {"run_id": F.lit(run_id), "layer": F.lit(layer.__name__), "finished_at": F.current_timestamp()}
+            lake.run_log.append(counts.withColumns(about))
     return _entries(lake, run_id)
 
 
+def _row_count(table: RouteTable, routes: Sequence[str] | None) -> DataFrame:
+    name = table.path.rpartition("/")[2]
+    return table.read(routes).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+
+
 def _entries(lake: Lake, run_id: str) -> DataFrame:
     return lake.run_log.read(RUN_LOG_SCHEMA).where(F.col("run_id") == run_id)

@@ -15,6 +15,7 @@ from fareloom.operators.responses import flatten_quotes, parse_lines, reprice_fa
 from fareloom.schema import HISTORY_YEARS, QUOTE_FIELDS, ROUTE_LABEL
 from fareloom.session import run_together
 from fareloom.sources.bronze import LINE_KEY, read_lines, read_route_folders
+from fareloom.sources.literals import literal_table
 from fareloom.sources.lookups import Lookups
 from fareloom.sources.scratch import materialize, scratch_folder
 from fareloom.sources.tables import Table, read_table, route_columns
@@ -33,7 +34,10 @@ def store_responses(lake: Lake, lines: DataFrame, require_data: bool = False) ->
         parsed = materialize(parse_lines(lines).withColumn("payload", F.when(~kept, F.col("payload"))), scratch)
         responses = parsed.where(kept).select(*LINE_KEY, "quote_list")
         rejects = parsed.where(~kept).select(*LINE_KEY, "reason", "payload")
-        writes = [lambda: lake.cumulative.replace_routes(responses), lambda: lake.quarantine.append_new(rejects, LINE_KEY)]
+        writes = [
+            lambda: lake.cumulative.replace_routes(responses),
+            lambda: lake.quarantine.append_new(rejects, LINE_KEY),
+        ]
         run_together(lake.spark, writes)
 
 
@@ -53,26 +57,24 @@ def consolidate(
         store_responses(lake, read_lines(lake.spark, lake.bronze, routes, years))
 
 
-def verify_quotes(lake: Lake, quotes: DataFrame, routes: Sequence[str] | None = None) -> None:
+def verify_quotes(lake: Lake, quotes: DataFrame) -> None:
     """Judge each route's batch, record the verdicts, and append the clean batches to the verified table.
 
     Dates that a route already has are left as they are, so a rerun adds nothing. ``quotes`` is read
-    twice, to judge and to store, and must give the same rows both times.
+    to judge and again to store, and must give the same rows each time.
     """
     route = route_columns(quotes.columns)
     lake.gate_report.replace_routes(judge_routes(quotes, route))
-    accepted = keep_passed(quotes, lake.gate_report.read(routes), route)
+    accepted = keep_passed(quotes, lake.gate_report.read(), route)
     lake.verified.append_new(accepted, [*route, "departure_date"])
 
 
-def verify_responses(
-    lake: Lake, responses: DataFrame, routes: Sequence[str] | None = None, reprice_seed: int | None = None
-) -> None:
+def verify_responses(lake: Lake, responses: DataFrame, reprice_seed: int | None = None) -> None:
     """Flatten nested responses and verify them. With ``reprice_seed``, made-up fares replace the real ones."""
     quotes = flatten_quotes(responses, ROUTE_LABEL).select(*ROUTE_LABEL, *QUOTE_FIELDS)
     if reprice_seed is not None:
         quotes = reprice_fares(quotes, [*ROUTE_LABEL, "departure_date"], reprice_seed)
-    verify_quotes(lake, quotes, routes)
+    verify_quotes(lake, quotes)
 
 
 def build_verified(
@@ -84,10 +86,12 @@ def build_verified(
 ) -> None:
     """Take the given routes and years from bronze files to the verified table."""
     consolidate(lake, routes, years, route_folders)
-    verify_responses(lake, lake.cumulative.read(routes), routes, reprice_seed)
+    verify_responses(lake, lake.cumulative.read(routes), reprice_seed)
 
 
-def build_enriched(lake: Lake, lookups: Lookups, routes: Sequence[str] | None = None, source: str | None = None) -> None:
+def build_enriched(
+    lake: Lake, lookups: Lookups, routes: Sequence[str] | None = None, source: str | None = None
+) -> None:
     """Append the verified rows that the enriched table lacks, with their holidays.
 
     Rows are compared with their number of copies, so repeats survive and a rerun adds nothing.
@@ -115,4 +119,4 @@ def merge_years(lake: Lake, years: Sequence[int], schema: StructType) -> tuple[D
     if missing:
         log.warning("no cumulative table for %s; merging the other years", missing)
     found = [table.read() for year, table in tables.items() if year not in missing]
-    return union_batches(found or [lake.spark.createDataFrame([], schema)]), missing
+    return union_batches(found or [literal_table(lake.spark, schema)]), missing

@@ -13,6 +13,7 @@ from fareloom.operators.joins import broadcast_if_small, join_by_key, union_batc
 from fareloom.operators.tickets import with_later_price
 from fareloom.session import run_together
 from fareloom.sources.files import StoragePath
+from fareloom.sources.literals import literal_table
 from fareloom.sources.scratch import materialize, scratch_folder
 
 YEAR_CELL = (*CELL, "dep_year")
@@ -76,12 +77,12 @@ def choose_depths(
 def feature_importances(spark: SparkSession, models: FareModels) -> DataFrame:
     """Each feature's share of the squared error that a class's forest removes, ranked within the class."""
     shares = [
-        (fare_class, FEATURE_LABELS.get(feature, feature), float(share))
+        {"fare_class": fare_class, "feature": FEATURE_LABELS.get(feature, feature), "importance": share}
         for fare_class in models.pipelines
         for feature, share in zip(FEATURES, models.forest(fare_class).featureImportances.toArray())
     ]
     by_share = Window.partitionBy("fare_class").orderBy(F.desc("importance"), "feature")
-    table = spark.createDataFrame(shares, "fare_class string, feature string, importance double")
+    table = literal_table(spark, "fare_class string, feature string, importance double", shares)
     return table.withColumn("importance_rank", F.row_number().over(by_share))
 
 

@@ -50,7 +50,8 @@ def fit_fare_index(observations: DataFrame) -> DataFrame:
     by_month = F.map_from_arrays(F.lit(months), F.lit(indexes))
     weights = F.transform("cells", lambda cell: cell["observations"] * by_month[F.unix_date(cell["month_start"])])
     level = _array_sum(F.col("cells.price_total")) / _array_sum(weights)
-    return series.withColumn("level", level).select(*ROUTE_CLASS, "level", F.inline("cells")).select(
+    levelled = series.withColumn("level", level).select(*ROUTE_CLASS, "level", F.inline("cells"))
+    return levelled.select(
         *ROUTE_CLASS,
         "month_start",
         "observations",
@@ -113,7 +114,8 @@ def _measure(series: DataFrame, months: np.ndarray, log_indexes: np.ndarray) ->
         "cells.observations",
         F.col("cells.price_total").cast("array<double>").alias("totals"),
     )
-    summed = arrays.mapInArrow(sum_partition, "position bigint, value double").groupBy("position").sum("value").toArrow()
+    per_task = arrays.mapInArrow(sum_partition, "position bigint, value double")
+    summed = per_task.groupBy("position").sum("value").toArrow()
     sums = np.zeros((size + 1, size))
     sums.flat[summed.column(0).to_numpy()] = summed.column(1).to_numpy()
     ties = sums[:size]

@@ -45,8 +45,8 @@ class ForecastRules:
 class Forecaster:
     """Forecasts and judges tickets, batch or streaming, by joining them to two lookups.
 
-    ``changes`` holds the models' answer for every kind of departure, and ``base_prices`` the
-    price level of each route, class and calendar month. No model is run per ticket.
+    ``changes`` holds the models' answer for each of the 672 kinds of departure, and ``base_prices``
+    the price level of each route, class and calendar month. No model is run per ticket.
     """
 
     changes: DataFrame
@@ -101,7 +101,8 @@ class Forecaster:
         key = [*ROUTE_CLASS, "dep_month"]
         priced = join_by_key(described, self.base_prices.select(*key, "base_price"), key)
         faults = ticket_faults() | {"no_history": F.isnull("base_price"), "no_model": F.isnull("cheapest")}
-        return priced.join(F.broadcast(self.changes), list(DEPARTURE_KIND), "left").withColumn("reason", first_reason(faults))
+        forecast = priced.join(F.broadcast(self.changes), list(DEPARTURE_KIND), "left")
+        return forecast.withColumn("reason", first_reason(faults))
 
 
 def change_curves(spark: SparkSession, models: FareModels, rules: ForecastRules) -> DataFrame:
@@ -144,7 +145,9 @@ def expand_horizons(tickets: DataFrame, lookups: Lookups, horizons: Sequence[int
     )
 
 
-def observed_optimal_prices(observations: DataFrame, lookups: Lookups, rules: ForecastRules = ForecastRules()) -> DataFrame:
+def observed_optimal_prices(
+    observations: DataFrame, lookups: Lookups, rules: ForecastRules = ForecastRules()
+) -> DataFrame:
     """The forecast formula applied to each observation's real deviation instead of a predicted one."""
     history = priced_history(observations).withColumn("month_start", month_start())
     months = price_totals(history, *ROUTE_CLASS_MONTH).select(

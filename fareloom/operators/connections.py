@@ -1,5 +1,7 @@
 """Covering a route with separate economy tickets through other airports."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +11,12 @@ from fareloom.functions.money import from_cents, to_cents
 from fareloom.operators.history import is_priced
 from fareloom.operators.joins import join_by_key
 from fareloom.operators.ordered import first_per_key
-from fareloom.schema import MONEY, ROUTE, ROUTE_DATE
+from fareloom.schema import MONEY, ROUTE
 from fareloom.sources.scratch import materialize, scratch_folder
 
 MARKET = ("departure_date", "currency_code")
 LEG = (*ROUTE, "month_start")
+MIN_HUB_LEGS = 32
 
 
 def cheaper_connections(quotes: DataFrame) -> DataFrame:
@@ -53,7 +56,7 @@ def cheaper_connections(quotes: DataFrame) -> DataFrame:
     closing = legs.withColumnsRenamed({"origin": "closing_from", "destination": "closing_to"})
     pairs = (
         candidates.join(closing, [*MARKET, "closing_from", "closing_to"])
-        .select(*ROUTE_DATE, "currency_code", "direct_fare", via, (F.col("near_fare") + F.col("fare")).alias("via_fare"))
+        .select(*ROUTE, *MARKET, "direct_fare", via, (F.col("near_fare") + F.col("fare")).alias("via_fare"))
         .where(F.col("via_fare") < F.col("direct_fare"))
     )
     return first_per_key(pairs, [*ROUTE, *MARKET], ["via_fare", "via_airport"]).withColumns(
@@ -61,46 +64,89 @@ def cheaper_connections(quotes: DataFrame) -> DataFrame:
     )
 
 
-def cheapest_chains(observations: DataFrame) -> DataFrame:
+def cheapest_chains(observations: DataFrame, min_hub_legs: int = MIN_HUB_LEGS) -> DataFrame:
     """For each route and month, the lowest total of any chain of economy legs, and its fewest legs.
 
     Shortest paths from every origin and month are relaxed together, one leg per step, until no
     chain improves. Only chains that improved in the last step are extended, and only while they
-    could still undercut a leg of their origin, so the search stays close to each origin instead
-    of covering all pairs of airports. Every step is written to shared storage.
+    could still undercut a direct fare. Every step is written to shared storage.
+
+    Extending every chain that reaches a hub would pair all its arrivals with all its departures.
+    So a chain from any other airport stops at its first hub, and is completed at the end from
+    that hub's own chains, just for the destinations that are asked for.
     """
     usable = is_priced() & (F.col("fare_class") == "Economy") & (F.col("origin") != F.col("destination"))
     fares = observations.where(usable).groupBy(*ROUTE, month_start().alias("month_start"))
     with scratch_folder(observations.sparkSession) as scratch:
-        legs = materialize(fares.agg(to_cents(F.min("price")).alias("cents")), scratch)
-        onward = legs.select(F.col("origin").alias("stop"), "destination", "month_start", F.col("cents").alias("extra"))
-        chains = materialize(_direct_chains(legs), scratch)
-        length = 1
-        while not (frontier := chains.where((F.col("legs") == length) & (F.col("cents") < F.col("reach")))).isEmpty():
-            length += 1
-            longer = (
-                frontier.withColumnRenamed("destination", "stop")
-                .join(onward, ["stop", "month_start"])
-                .select(*LEG, (F.col("cents") + F.col("extra")).alias("cents"), F.lit(length).alias("legs"), "reach", "dearest")
-                .where(F.col("cents") < F.col("dearest"))
-            )
-            chains = materialize(first_per_key(chains.unionByName(longer), LEG, ["cents", "legs"]), scratch)
-        best = legs.withColumnRenamed("cents", "direct").join(chains, list(LEG))
-        return materialize(best.select(*LEG, from_cents(best.direct).alias("direct_fare"), from_cents(best.cents).alias("best_fare"), "legs"))
-
-
-def _direct_chains(legs: DataFrame) -> DataFrame:
-    """Each leg as a chain of length one, with the two bounds of its origin and month.
+        lowest = materialize(fares.agg(to_cents(F.min("price")).alias("cents")), scratch)
+        chains = legs = materialize(_with_search_bounds(lowest, min_hub_legs), scratch)
+        may_go_on = (F.col("cents") < F.col("reach")) & (F.col("from_hub") | ~F.col("at_hub"))
+        for length in count(1):
+            frontier = chains.where((F.col("legs") == length) & may_go_on)
+            if frontier.isEmpty():
+                break
+            known = chains.unionByName(_extended(frontier, legs))
+            chains = materialize(first_per_key(known, LEG, ["cents", "legs"]), scratch)
+        return materialize(_best_per_leg(legs, chains))
+
+
+def _with_search_bounds(legs: DataFrame, min_hub_legs: int) -> DataFrame:
+    """Each leg as a chain of length one, with whether its ends are hubs and with its origin's two bounds.
 
     A chain is of no use once it costs as much as the origin's ``dearest`` leg. It is not worth
-    extending from ``reach`` on, where even the cheapest way into any of the origin's
-    destinations would bring it up to that destination's direct fare.
+    extending from ``reach`` on, where even the cheapest way into any of the origin's destinations
+    would bring it up to that destination's direct fare. A hub searches on behalf of all origins,
+    so it takes the month's widest bounds. A month of m legs has at most the square root of m hubs.
     """
     arrival, departure = ["destination", "month_start"], ["origin", "month_start"]
     cheapest_in = legs.groupBy(*arrival).agg(F.min("cents").alias("last_leg"))
-    bounds = (
+    origins = (
         join_by_key(legs, cheapest_in, arrival)
         .groupBy(*departure)
-        .agg(F.max(F.col("cents") - F.col("last_leg")).alias("reach"), F.max("cents").alias("dearest"))
+        .agg(
+            F.count("*").alias("degree"),
+            F.max(F.col("cents") - F.col("last_leg")).alias("reach"),
+            F.max("cents").alias("dearest"),
+        )
+    )
+    bounds = ("reach", "dearest")
+    months = origins.groupBy("month_start").agg(
+        F.sum("degree").alias("month_legs"), *(F.max(bound).alias(f"month_{bound}") for bound in bounds)
+    )
+    is_hub = F.col("degree") >= F.greatest(F.sqrt("month_legs"), F.lit(min_hub_legs))
+    origins = join_by_key(origins, months, ["month_start"]).select(
+        *departure,
+        is_hub.alias("from_hub"),
+        *(F.when(is_hub, F.col(f"month_{bound}")).otherwise(F.col(bound)).alias(bound) for bound in bounds),
+    )
+    hubs = origins.select(*departure, "from_hub").toDF(*arrival, "at_hub")
+    bounded = join_by_key(join_by_key(legs, origins, departure), hubs, arrival)
+    return bounded.fillna(False, "at_hub").withColumn("legs", F.lit(1))
+
+
+def _extended(chains: DataFrame, legs: DataFrame) -> DataFrame:
+    onward = legs.select(*LEG, "cents", "at_hub").toDF("stop", "destination", "month_start", "extra", "at_hub")
+    return (
+        chains.drop("at_hub")
+        .withColumnRenamed("destination", "stop")
+        .join(onward, ["stop", "month_start"])
+        .withColumns({"cents": F.col("cents") + F.col("extra"), "legs": F.col("legs") + 1})
+        .where(F.col("cents") < F.col("dearest"))
+        .select(chains.columns)
+    )
+
+
+def _best_per_leg(legs: DataFrame, chains: DataFrame) -> DataFrame:
+    """Each leg's best chain: one found directly, or one to a hub followed by the hub's own."""
+    direct = legs.select(*LEG, from_cents(F.col("cents")).alias("direct_fare"))
+    totals = [*LEG, "cents", "legs"]
+    to_hub = chains.where(F.col("at_hub") & ~F.col("from_hub")).select(totals)
+    from_hub = chains.where("from_hub").select(totals).withColumnRenamed("origin", "hub")
+    through_hub = (
+        direct.join(to_hub.toDF("origin", "hub", "month_start", "first_cents", "first_legs"), ["origin", "month_start"])
+        .join(from_hub, ["hub", "destination", "month_start"])
+        .withColumns({name: F.col(f"first_{name}") + F.col(name) for name in ("cents", "legs")})
     )
-    return join_by_key(legs, bounds, departure).withColumn("legs", F.lit(1))
+    found = direct.join(chains.select(totals), list(LEG))
+    best = first_per_key(found.union(through_hub.select(found.columns)), LEG, ["cents", "legs"])
+    return best.select(*LEG, "direct_fare", from_cents(F.col("cents")).alias("best_fare"), "legs")

@@ -52,9 +52,9 @@ def holiday_calendar(rules: DataFrame, years: Iterable[int], extra_dates: DataFr
 
 
 def builtin_lookups(spark: SparkSession, years: Iterable[int]) -> Lookups:
-    """The built-in airports with their countries' holidays in ``years``, stored so that their size is known."""
+    """The built-in airports with their countries' holidays in ``years``, worked out once."""
     holidays = holiday_calendar(builtin_holiday_rules(spark), years)
-    return Lookups(materialize(builtin_airports(spark).coalesce(1)), materialize(holidays))
+    return Lookups(builtin_airports(spark), materialize(holidays))
 
 
 def airport_calendar(lookups: Lookups) -> DataFrame:

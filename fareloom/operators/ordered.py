@@ -54,7 +54,9 @@ def with_price_ranks(histogram: DataFrame, key: Sequence[str], price: str = "pri
     The running sum is taken within price bands and then across them, so neither window grows
     with the number of observations. Keys and prices must not be null.
     """
-    banded = histogram.withColumn("_band", F.coalesce(F.floor(F.col(price).cast("double") / PRICE_BAND_WIDTH), F.lit(0)))
+    band = F.floor(F.col(price).cast("double") / PRICE_BAND_WIDTH)
+    # With a band that cannot be null, Spark adds no filter to one side of the join and computes the histogram once.
+    banded = histogram.withColumn("_band", F.coalesce(band, F.lit(0)))
     bands = (
         banded.groupBy(*key, "_band")
         .agg(F.sum("rows").alias("rows"))

@@ -39,7 +39,8 @@ def median_outliers(
     month = Window.partitionBy(*key)
     small = (
         groups.small.distinct()
-        .withColumns({"median_price": lower_median("price").over(month).cast(MONEY), "key_rows": F.count("*").over(month)})
+        .withColumn("key_rows", F.count("*").over(month))
+        .withColumn("median_price", lower_median("price").over(month).cast(MONEY))
         .withColumn("median_deviation", distance)
         .withColumn("median_deviation", lower_median("median_deviation").over(month).cast(MONEY))
     )

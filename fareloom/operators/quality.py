@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareloom.functions.conditions import all_present, first_reason
-from fareloom.operators.joins import join_by_key
+from fareloom.operators.joins import broadcast_if_small, join_by_key
 from fareloom.schema import FARE_COLUMNS, FARES, QUOTE_FIELDS, ROUTE, ROUTE_DATE
 
 
@@ -58,7 +58,8 @@ def judge_routes(
 
 def keep_passed(quotes: DataFrame, report: DataFrame, route: Sequence[str] = ROUTE) -> DataFrame:
     """All rows of the routes that passed, and none of the others."""
-    return join_by_key(quotes, report.where(F.col("status") == "passed").select(*route), route, "left_semi")
+    passed = report.where(F.col("status") == "passed").select(*route)
+    return join_by_key(quotes, broadcast_if_small(passed), route, "left_semi")
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ROUTE) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.conditions import all_present, first_reason
 from fareloom.functions.dates import parse_date
-from fareloom.functions.json_values import as_array, as_boolean, as_string, is_missing, is_object, member
+from fareloom.functions.json_values import as_array, as_boolean, as_object, as_string, is_missing, member
 from fareloom.functions.routes import THREE_CAPITALS
 from fareloom.operators.responses import flatten_quotes, parse_lines, with_document
 from fareloom.schema import FARES, HISTORY_YEARS
@@ -91,14 +91,16 @@ def check_quote_members(lines: DataFrame) -> DataFrame:
     def is_code(text: Column) -> Column:
         return text.rlike(THREE_CAPITALS)
 
-    airport = (lambda value: F.when(is_object(value), value), lambda place: is_code(as_string(member(place, "iataCode"))))
+    def has_code(place: Column) -> Column:
+        return is_code(as_string(place["iataCode"]))
+
     # For each member: how to read it as its proper type, and when that value is valid.
     expected = {
         "currencyCode": (as_string, is_code),
         "departureDate": (as_string, lambda text: parse_date(text).isNotNull()),
         "oneWay": (as_boolean, lambda flag: flag.isNotNull()),
-        "origin": airport,
-        "destination": airport,
+        "origin": (as_object, has_code),
+        "destination": (as_object, has_code),
         "priceMetrics": (as_array, lambda metrics: F.array_size(metrics) >= len(FARES)),
     }
 

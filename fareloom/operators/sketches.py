@@ -15,7 +15,7 @@ SKETCHES = ("routes", "trips")
 TASKS_PER_MERGE = 1000
 
 
-def fare_quartiles(observations: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def fare_quartiles(observations: DataFrame, rank_error: float = 0.004) -> DataFrame:
     """Exact extremes and approximate quartiles of the prices of each route and class."""
     quartiles = F.percentile_approx("price", [0.25, 0.5, 0.75], math.ceil(1 / rank_error))
     return (
@@ -68,6 +68,8 @@ def frequent_routes(requests: DataFrame, share: float = 0.005) -> DataFrame:
         requests.where(all_present(*ROUTE))
         .groupBy(_task_group())
         .agg(partial.alias("sketch"), F.count("*").alias("requests"))
+        # Grouping by a constant gives no row for no input, where merging no sketches at all would fail.
+        .groupBy(F.lit("all"))
         .agg(
             F.call_function("approx_top_k_estimate", merged, F.lit(candidates)).alias("top"),
             F.sum("requests").alias("total_requests"),

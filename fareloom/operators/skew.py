@@ -16,6 +16,7 @@ from fareloom.operators.joins import join_by_key
 GROUP = "_group"
 LARGE_GROUP_SETTING = "spark.fareloom.largeGroupRows"
 LARGE_GROUP_ROWS = 2_000_000
+TRIVIAL_GROUP_ROWS = 500
 MAX_LISTED_GROUPS = 10_000
 
 
@@ -41,7 +42,7 @@ class Groups:
 def split_by_group_size(rows: DataFrame, key: Sequence[str]) -> Groups:
     """Count the rows of each key, in one job that shuffles only counts, and split on the result.
 
-    A group is large if it exceeds an even share of a shuffle's partitions, or
+    A group is large if it has more rows than a shuffle partition gets on average, or than
     ``spark.fareloom.largeGroupRows``. If too many are large to list, all groups count as large.
     """
     settings = rows.sparkSession.conf
@@ -49,7 +50,7 @@ def split_by_group_size(rows: DataFrame, key: Sequence[str]) -> Groups:
     largest = rows.rollup(GROUP).count().orderBy(F.desc("count")).limit(MAX_LISTED_GROUPS + 1)
     counts = dict(zip(*largest.toArrow().to_pydict().values()))
     even_share = counts.pop(None, 0) / int(settings.get("spark.sql.shuffle.partitions"))
-    limit = min(even_share, int(settings.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS))))
+    limit = min(max(even_share, TRIVIAL_GROUP_ROWS), int(settings.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS))))
     large = [group for group, count in counts.items() if count > limit]
     is_large = F.col(GROUP).isin(large) if len(large) < MAX_LISTED_GROUPS else F.lit(True)
     return Groups(rows.where(~is_large).repartition(GROUP), rows.where(is_large), (GROUP, *key), len(large))

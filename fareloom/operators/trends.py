@@ -28,7 +28,8 @@ from fareloom.sources.lookups import Lookups
 
 def lowest_fares_by_class(observations: DataFrame) -> DataFrame:
     """One row per route and date with each class's lowest price and the cost of an upgrade."""
-    lows = (F.min(F.when(F.col("fare_class") == name, F.col("price"))).alias(fare) for name, fare in FARE_COLUMNS.items())
+    fare_class, price = F.col("fare_class"), F.col("price")
+    lows = (F.min(F.when(fare_class == name, price)).alias(fare) for name, fare in FARE_COLUMNS.items())
     wide = observations.where(is_priced() & is_known_class()).groupBy(*ROUTE_DATE).agg(*lows)
     return wide.withColumns(
         {

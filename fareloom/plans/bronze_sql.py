@@ -11,7 +11,8 @@ FROM watched_routes WHERE origin IS NOT NULL AND destination IS NOT NULL AND sta
 INGEST_FARES_TO_BRONZE = f"""
 WITH RECURSIVE requests AS ({REQUEST_GRID}), answers AS (
     SELECT * FROM api_calls WHERE http_status = 200 AND attempt_no <= 11
-    QUALIFY row_number() OVER (PARTITION BY origin, destination, departure_date, page_no ORDER BY attempt_no, call_id) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY origin, destination, departure_date, page_no ORDER BY attempt_no, call_id) = 1
 ), chain AS (
     SELECT * FROM answers WHERE page_no = 1
     UNION ALL
@@ -85,7 +86,8 @@ WITH {DOCUMENTS}, checks AS (
     UNION ALL {_member_check("priceMetrics", "ARRAY", "json_array_length(quote, '$.priceMetrics') >= 4")}
 )
 SELECT folder_year, field_name, count(*) AS checked, count(*) FILTER (found = 'NULL') AS missing,
-    count(*) FILTER (found NOT IN ('NULL', wanted)) AS mistyped, count(*) FILTER (found = wanted AND NOT valid) AS invalid
+    count(*) FILTER (found NOT IN ('NULL', wanted)) AS mistyped,
+    count(*) FILTER (found = wanted AND NOT valid) AS invalid
 FROM checks GROUP BY ALL
 """
 

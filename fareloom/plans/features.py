@@ -19,7 +19,8 @@ def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation's side of a repeatable 80/20 split."""
-    return features.with_data_split(Inputs(spark, data_dir).observations.select("observation_id", "fare_class").distinct())
+    observations = Inputs(spark, data_dir).observations
+    return features.with_data_split(observations.select("observation_id", "fare_class").distinct())
 
 
 def impute_and_scale_features(spark: SparkSession, data_dir: str, first_test_year: int = 2024) -> DataFrame:

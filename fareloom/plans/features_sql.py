@@ -4,7 +4,8 @@ from fareloom.plans.shared_sql import CLASSES, MONTHLY, PRICED, TICKETS, with_ho
 
 _FEATURES = """features AS (
     SELECT *, CAST(departure_date - booking_date AS INTEGER) AS days_until_departure,
-        CAST(month(departure_date) AS INTEGER) AS dep_month, CAST(dayofweek(departure_date) + 1 AS INTEGER) AS day_of_week,
+        CAST(month(departure_date) AS INTEGER) AS dep_month,
+        CAST(dayofweek(departure_date) + 1 AS INTEGER) AS day_of_week,
         CAST(year(departure_date) AS INTEGER) AS dep_year, is_holiday_route AS holiday_flag
     FROM enriched
 )"""
@@ -44,7 +45,8 @@ FROM centred
 EXPAND_REQUEST_HORIZONS = f"""
 WITH {TICKETS}, {with_holidays("tickets")}, {_FEATURES},
     windows AS (SELECT *, unnest([0, 15, 45, 60, 90]) AS horizon_days FROM features WHERE departure_date IS NOT NULL)
-SELECT request_id, horizon_days, departure_date - horizon_days AS window_date, window_date >= booking_date AS still_ahead,
+SELECT request_id, horizon_days, departure_date - horizon_days AS window_date,
+    window_date >= booking_date AS still_ahead,
     dep_month, day_of_week, holiday_flag
 FROM windows
 """

@@ -9,9 +9,9 @@ from fareloom.jobs import training
 from fareloom.jobs.lake import Lake
 from fareloom.models import evaluation
 from fareloom.models.curve_clusters import cluster_routes
-from fareloom.models.features import FEATURES, labelled_history, with_trip_features
+from fareloom.models.features import labelled_history, with_trip_features
 from fareloom.models.forecast import Forecaster
-from fareloom.models.forest import FareModels
+from fareloom.models.forest import CELL, FareModels
 from fareloom.operators.cleansing import distinct_tickets
 from fareloom.sources.inputs import Inputs
 
@@ -28,7 +28,7 @@ def predict_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's predicted change at its own lead time, from the fitted models and from their stored copies."""
     data, folder = Inputs(spark, data_dir), Lake.new(spark).models
     fitted = training.train_models(data.observations, data.lookups, folder)
-    rows = with_trip_features(distinct_tickets(data.requests), data.lookups).select("request_id", "fare_class", *FEATURES)
+    rows = with_trip_features(distinct_tickets(data.requests), data.lookups).select("request_id", *CELL)
     return FareModels.load(spark, folder).predict(fitted.predict(rows), "reloaded_change")
 
 

@@ -25,7 +25,9 @@ def verified_to_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.enriched.read().drop("fetched_at")
 
 
-def holiday_calendar_from_rules(spark: SparkSession, data_dir: str, years: Iterable[int] = range(2019, 2026)) -> DataFrame:
+def holiday_calendar_from_rules(
+    spark: SparkSession, data_dir: str, years: Iterable[int] = range(2019, 2026)
+) -> DataFrame:
     """The holidays of the countries that publish rules instead of dates."""
     return holidays.holiday_calendar(Inputs(spark, data_dir).table("holiday_rules"), years)
 

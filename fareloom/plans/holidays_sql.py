@@ -15,7 +15,8 @@ WITH years AS (
     SELECT CAST(unnest(['2019-04-21', '2020-04-12', '2021-04-04', '2022-04-17', '2023-04-09', '2024-03-31',
         '2025-04-20']) AS DATE) AS easter, year(easter) AS y
 ), days AS (
-    SELECT y, easter, CAST(unnest(generate_series(make_date(y, 1, 1), make_date(y, 12, 31), INTERVAL 1 DAY)) AS DATE) AS d
+    SELECT y, easter,
+        CAST(unnest(generate_series(make_date(y, 1, 1), make_date(y, 12, 31), INTERVAL 1 DAY)) AS DATE) AS d
     FROM years
 ), dates AS (
     SELECT DISTINCT country_code, holiday_name, d + CASE WHEN rule_kind = 'easter' THEN easter_offset
@@ -32,7 +33,8 @@ FROM dates WHERE holiday_date IS NOT NULL GROUP BY ALL
 
 ROUTE_HOLIDAY_CALENDAR = f"""
 WITH route_days AS (
-    SELECT *, CAST(unnest(generate_series(DATE '2025-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS departure_date
+    SELECT *,
+        CAST(unnest(generate_series(DATE '2025-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS departure_date
     FROM (SELECT DISTINCT origin, destination FROM fare_quotes WHERE origin IS NOT NULL AND destination IS NOT NULL)
 ), {with_holidays("route_days")}
 SELECT origin, destination, departure_date AS holiday_date, origin_holiday_name, destination_holiday_name, holiday_name

@@ -40,7 +40,8 @@ WITH {PRICED}
 SELECT origin, destination, departure_date, min(price) FILTER (fare_class = 'Economy') AS economy,
     min(price) FILTER (fare_class = 'PremiumEconomy') AS premium_economy,
     min(price) FILTER (fare_class = 'Business') AS business, min(price) FILTER (fare_class = 'First') AS first_class,
-    CAST(count(DISTINCT fare_class) AS INTEGER) AS classes_offered, CAST(business AS DOUBLE) / economy AS business_multiple
+    CAST(count(DISTINCT fare_class) AS INTEGER) AS classes_offered,
+    CAST(business AS DOUBLE) / economy AS business_multiple
 FROM priced WHERE fare_class IN {CLASSES} GROUP BY origin, destination, departure_date
 """
 

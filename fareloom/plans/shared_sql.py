@@ -57,7 +57,8 @@ def json_string(path: str) -> str:
 def rounded_mean(column: str, over: str = "") -> str:
     """A mean rounded half away from zero to cents, in whole numbers."""
     cents, count = f"CAST(sum({column}) {over} * 100 AS HUGEINT)", f"count({column}) {over}"
-    return f"CAST(CAST(sign({cents}) * ((2 * abs({cents}) + {count}) // (2 * {count})) AS BIGINT) * 0.01 AS DECIMAL(12, 2))"
+    nearest = f"sign({cents}) * ((2 * abs({cents}) + {count}) // (2 * {count}))"
+    return f"CAST(CAST({nearest} AS BIGINT) * 0.01 AS DECIMAL(12, 2))"
 
 
 def with_holidays(source: str) -> str:

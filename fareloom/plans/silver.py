@@ -28,8 +28,8 @@ def bronze_to_verified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reprice_and_verify(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Verify and store nested responses with their real fares replaced by made-up ones."""
-    lake = Lake.new(spark)
-    silver.verify_responses(lake, select_lines(Inputs(spark, data_dir).responses, years=HISTORY_YEARS), reprice_seed=seed)
+    lake, nested = Lake.new(spark), Inputs(spark, data_dir).responses
+    silver.verify_responses(lake, select_lines(nested, years=HISTORY_YEARS), reprice_seed=seed)
     return lake.verified.read()
 
 

@@ -27,7 +27,8 @@ def stream_bronze_to_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enrich_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving quote once, with its holiday and airport names."""
     data = Inputs(spark, data_dir)
-    return _backfilled(data, partial(quotes.enrich_arriving_quotes, lookups=data.lookups), "fare_quotes").read("enriched")
+    job = _backfilled(data, partial(quotes.enrich_arriving_quotes, lookups=data.lookups), "fare_quotes")
+    return job.read("enriched")
 
 
 def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,8 @@ def stream_score_deal_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict for each ticket as it is submitted, from models saved beforehand."""
     data = Inputs(spark, data_dir)
     forecaster = saved_forecaster(trained_model_folder(data), data.observations, data.lookups)
-    return _backfilled(data, partial(requests.score_arriving_requests, forecaster=forecaster), "deal_requests").read("verdicts")
+    job = _backfilled(data, partial(requests.score_arriving_requests, forecaster=forecaster), "deal_requests")
+    return job.read("verdicts")
 
 
 def _backfilled(data: Inputs, define: Callable[..., StreamJob], *tables: str) -> StreamJob:

@@ -26,7 +26,8 @@ WITH numbered AS (
     FROM fare_quotes
 ), routes AS (
     SELECT origin, destination, count(*) AS total_rows, count(*) FILTER (date_no = 2) AS duplicate_dates,
-        count(*) FILTER ({LACKS_FARE}) AS incomplete_rows, min(fetched_at) FILTER (date_no > 1 OR {LACKS_FARE}) AS failed_at
+        count(*) FILTER ({LACKS_FARE}) AS incomplete_rows,
+        min(fetched_at) FILTER (date_no > 1 OR {LACKS_FARE}) AS failed_at
     FROM numbered GROUP BY ALL
 )
 SELECT * EXCLUDE (failed_at), CASE WHEN duplicate_dates + incomplete_rows = 0 THEN 'passed' ELSE 'failed' END AS status,
@@ -72,7 +73,8 @@ FROM delivered GROUP BY ALL
 
 STREAM_CHEAPER_FARE_MATCHES = f"""
 WITH {TICKETS}
-SELECT request_id, observation_id, received_at, o.price AS offer_price, CAST(t.price - o.price AS DECIMAL(12, 2)) AS saving
+SELECT request_id, observation_id, received_at, o.price AS offer_price,
+    CAST(t.price - o.price AS DECIMAL(12, 2)) AS saving
 FROM tickets t JOIN fare_observations o USING ({TRIP})
 WHERE o.price > 0 AND o.price < t.price AND received_at > submitted_at AND received_at <= submitted_at + INTERVAL 7 DAY
 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at, observation_id) = 1

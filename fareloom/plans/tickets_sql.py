@@ -18,7 +18,8 @@ SELECT request_id, price, horizon_days, optimal_price, verdict FROM tickets LEFT
 
 REQUEST_MARKET_PRICE = f"""
 WITH {TICKETS}
-SELECT request_id, observation_id, o.price AS market_price, CAST(t.booking_date - o.booking_date AS INTEGER) AS age_days,
+SELECT request_id, observation_id, o.price AS market_price,
+    CAST(t.booking_date - o.booking_date AS INTEGER) AS age_days,
     t.price < o.price AS below_market
 FROM tickets t LEFT JOIN fare_observations o ON o.origin = t.origin AND o.destination = t.destination
     AND o.departure_date = t.departure_date AND o.fare_class = t.fare_class

@@ -63,7 +63,8 @@ WITH {_fact_of("fare_quotes")}, prices AS (
     FROM fact LEFT JOIN airports ON iata_code = origin
     WHERE origin IS NOT NULL AND departure_date IS NOT NULL AND currency_code IS NOT NULL
 )
-SELECT currency_code, fare_class, CAST(3 - bit_count(grouping(dep_year, country_code, origin)) AS INTEGER) AS detail_level,
+SELECT currency_code, fare_class,
+    CAST(3 - bit_count(grouping(dep_year, country_code, origin)) AS INTEGER) AS detail_level,
     dep_year, country_code, origin, count(*) AS price_count, min(price) AS min_price, max(price) AS max_price,
     avg(price) AS avg_price, avg(price) FILTER (holiday_name IS NOT NULL) AS holiday_avg_price
 FROM prices WHERE price IS NOT NULL GROUP BY currency_code, fare_class, ROLLUP (dep_year, country_code, origin)

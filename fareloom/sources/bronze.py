@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fareloom.operators.joins import without_keys
 from fareloom.sources.files import StoragePath
+from fareloom.sources.literals import literal_table
 from fareloom.sources.tables import select_routes
 
 LINE_KEY = ("line_id", "route_label", "folder_year", "folder_month")
@@ -59,10 +60,14 @@ def read_lines(
     Absent folders give no rows, and a record that was damaged on disk is skipped.
     """
     if not StoragePath(spark, folder).holds_data():
-        return spark.createDataFrame([], LINES_SCHEMA)
+        return literal_table(spark, LINES_SCHEMA)
     records = spark.read.schema(FILE_SCHEMA).option("mode", "DROPMALFORMED").json(folder)
-    lines = records.withColumnsRenamed({"year": "folder_year", "month": "folder_month"})
-    return select_lines(lines.select(*LINE_KEY, "payload"), routes, years, months)
+    return select_lines(as_lines(records), routes, years, months)
+
+
+def as_lines(records: DataFrame) -> DataFrame:
+    """Records of ``FILE_SCHEMA`` as lines."""
+    return records.withColumnsRenamed({"year": "folder_year", "month": "folder_month"}).select(*LINE_KEY, "payload")
 
 
 def read_route_folders(
@@ -78,7 +83,7 @@ def read_route_folders(
     of one file share their ``line_id``.
     """
     if not StoragePath(spark, folder).holds_data():
-        return spark.createDataFrame([], LINES_SCHEMA)
+        return literal_table(spark, LINES_SCHEMA)
     text = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True).text(folder)
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     lines = text.where(path.rlike(ROUTE_FOLDER)).select(

@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareloom.sources.literals import literal_table
+
 AIRPORTS_SCHEMA = "iata_code string, airport_name string, country_code string"
 HOLIDAY_DATES_SCHEMA = "country_code string, holiday_date date, holiday_name string"
 HOLIDAY_RULES_SCHEMA = """rule_id bigint, country_code string, holiday_name string, rule_kind string,
@@ -73,7 +75,8 @@ BUILTIN_HOLIDAYS = (
 
 
 def builtin_airports(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(BUILTIN_AIRPORTS), AIRPORTS_SCHEMA)
+    names = ("iata_code", "airport_name", "country_code")
+    return literal_table(spark, AIRPORTS_SCHEMA, (dict(zip(names, airport)) for airport in BUILTIN_AIRPORTS))
 
 
 def builtin_holiday_rules(spark: SparkSession) -> DataFrame:
@@ -83,4 +86,4 @@ def builtin_holiday_rules(spark: SparkSession) -> DataFrame:
         for country in countries.split()
     ]
     numbered = [{"rule_id": number, **rule} for number, rule in enumerate(rules, 1)]
-    return spark.createDataFrame(numbered, HOLIDAY_RULES_SCHEMA)
+    return literal_table(spark, HOLIDAY_RULES_SCHEMA, numbered)

@@ -161,7 +161,11 @@ class BucketedTable:
         """Get the table ready to take ``rows`` and tell whether it existed before."""
         if not self.exists():
             buckets = self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism
-            self._layout = {"by": self._bucket_columns(rows), "buckets": int(buckets), "schema": rows.schema.jsonValue()}
+            self._layout = {
+                "by": self._bucket_columns(rows),
+                "buckets": int(buckets),
+                "schema": rows.schema.jsonValue(),
+            }
             self._layout_file.write_text(json.dumps(self._layout))
             return False
         stored = {field.name: field.dataType.simpleString() for field in self._schema()}

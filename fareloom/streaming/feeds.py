@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fareloom.sources.bronze import FILE_SCHEMA, as_lines
 from fareloom.sources.files import StoragePath
 from fareloom.streaming.job import StreamJob
 
@@ -16,6 +17,12 @@ def arriving_files(spark: SparkSession, folder: str, schema: StructType | str, f
     return spark.readStream.schema(schema).options(**options).format(fmt).load(folder)
 
 
+def arriving_lines(spark: SparkSession, bronze_folder: str) -> DataFrame:
+    """The raw lines that ingestion lands in a bronze folder, which must hold a first load already."""
+    reader = spark.readStream.schema(FILE_SCHEMA).options(mode="DROPMALFORMED", maxBytesPerTrigger=MAX_BATCH_BYTES)
+    return as_lines(reader.json(bronze_folder))
+
+
 class Replay:
     """A stored table that arrives again, in ``deliveries`` parts of about equal size in order of time.
 

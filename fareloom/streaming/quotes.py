@@ -18,7 +18,8 @@ from fareloom.streaming.job import StreamJob
 def flatten_arriving_lines(lines: DataFrame, folder: str) -> StreamJob:
     """Append the quotes of raw lines to ``quotes``, and unreadable lines to ``quarantine``."""
     parsed = parse_lines(lines)
-    quotes = flatten_quotes(parsed, ["line_id", "route_label"]).select("line_id", "quote_no", "route_label", *QUOTE_FIELDS)
+    flat = flatten_quotes(parsed, ["line_id", "route_label"])
+    quotes = flat.select("line_id", "quote_no", "route_label", *QUOTE_FIELDS)
     unreadable = parsed.where(~F.col("is_response")).select(*LINE_KEY, "reason", "payload")
     return StreamJob(lines.sparkSession, folder).append("quotes", quotes).append("quarantine", unreadable)
 

@@ -19,10 +19,16 @@ DEPARTURES = [f"2024-02-{number}" for number in (20, 24, 25, 26, 28, 29)] * 2 +
     None,
 ]
 LEADS = [-1, 0, 7, 8, 30, 31, 52, 53, 75, 76, 200, None]
-PRICES = ["100.00"] * 5 + ["90.00", "90.01", "81.00", "99.99", "100.01", "45.00", "0.01", "0.00", "-5.00", "5000.00", None]
+PRICES = [
+    *["100.00"] * 5,
+    *("90.00", "90.01", "81.00", "99.99", "100.01", "45.00", "0.01", "0.00", "-5.00", "5000.00", None),
+]
 FETCHES = ["2025-01-05", "2025-02-28 23:59:59", "2025-03-01", "2025-03-31 23:59:59.999999", "2025-04-01", "2025-05-01"]
 CURRENCIES = ["EUR"] * 8 + ["eur", "GBP", "", None]
-AMOUNTS = ["55.1", "160", "240.505", "0.004", "-3.005", "9999999999.99", "9999999999.995", "n/a", "", "83,52", "1e2", " 5", None]
+AMOUNTS = [
+    *("55.1", "160", "240.505", "0.004", "-3.005", "9999999999.99"),
+    *("9999999999.995", "n/a", "", "83,52", "1e2", " 5", None),
+]
 DATE_TEXTS = ["2024-02-29", "2023-02-29", "2024-2-3", "29/02/2024", "2024-02-03T10:00", " 2024-02-03", "", None]
 BROKEN_LINES = [
     *("", "  ", "\t", "<html>busy</html>", "null", "7", '"text"', '[{"data":[]}]', "{'data':[]}", '{"data":[{"a":1'),
@@ -106,12 +112,17 @@ def _raw_quote(draw: random.Random, origin: str, destination: str, date: str, fa
     def usually(value, *odd):
         return draw.choice(odd) if draw.random() < faults else value
 
-    metrics = [usually({"amount": usually(amount, *AMOUNTS, True, [1])}, None, 5, {}) for amount in ("50.005", 150, 250.5, "400")]
+    metrics = [
+        usually({"amount": usually(amount, *AMOUNTS, True, [1])}, None, 5, {})
+        for amount in ("50.005", 150, 250.5, "400")
+    ]
     members = {
         "currencyCode": draw.choice(["EUR"] * 6 + ["eur", "EURO", 978, None, {"code": "EUR"}]),
         "departureDate": usually(date, *DATE_TEXTS, 20240229),
         "oneWay": draw.choice([True, True, False, "true", 1, None]),
-        "origin": draw.choice([{"iataCode": origin}] * 8 + [origin, None, {}, {"iataCode": 5}, {"iataCode": "aaa"}, []]),
+        "origin": draw.choice(
+            [{"iataCode": origin}] * 8 + [origin, None, {}, {"iataCode": 5}, {"iataCode": "aaa"}, []]
+        ),
         "destination": {"iataCode": destination},
         "priceMetrics": usually(metrics + draw.choice([[], [{"amount": "x"}]]), metrics[:2], [], None, "none", {}),
     }
@@ -122,12 +133,18 @@ def _lines(draw: random.Random) -> list[dict]:
     lines = []
     for label, faults in {"AAA-BBB": 0, "BBB-AAA": 0, "aaa-BBB": 0, "AAA-CCC": 0.3, "CCC-DDD": 0.02, "": 0}.items():
         dates = (str(day("2024-02-20") + datetime.timedelta(number)) for number in range(1000))
-        answers = [[_raw_quote(draw, label[:3], label[4:], next(dates), faults) for _ in range(draw.randint(1, 3))] for _ in range(30)]
+        answers = [
+            [_raw_quote(draw, label[:3], label[4:], next(dates), faults) for _ in range(draw.randint(1, 3))]
+            for _ in range(30)
+        ]
         payloads = [json.dumps({"data": quotes}) for quotes in answers] + BROKEN_LINES + QUOTELESS_LINES
         for payload in payloads:
             filed = {"folder_year": draw.choice([2019, 2020, 2023, 2024]), "folder_month": draw.randint(1, 12)}
             lines.append({"route_label": label, "payload": payload, "fetched_at": draw.choice(FETCHES), **filed})
-    return lines + [{"route_label": "OLD-OLD", "folder_year": 2020, "payload": "{}"}, {"route_label": "BAD-BAD", "payload": ""}]
+    return lines + [
+        {"route_label": "OLD-OLD", "folder_year": 2020, "payload": "{}"},
+        {"route_label": "BAD-BAD", "payload": ""},
+    ]
 
 
 def _nested_response(draw: random.Random) -> dict:
@@ -138,7 +155,9 @@ def _nested_response(draw: random.Random) -> dict:
             "oneway": draw.choice([True, None]),
             "origin": draw.choice([{"iatacode": draw.choice(CODES)}, None]),
             "destination": {"iatacode": draw.choice(CODES)},
-            "pricemetrics": [draw.choice([{"amount": draw.choice(AMOUNTS)}] * 5 + [None]) for _ in range(draw.randint(0, 5))] or None,
+            "pricemetrics": [
+                draw.choice([{"amount": draw.choice(AMOUNTS)}] * 5 + [None]) for _ in range(draw.randint(0, 5))
+            ] or None,
         }
 
     quotes = [draw.choice([quote()] * 9 + [None]) for _ in range(draw.randint(0, 3))]

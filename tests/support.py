@@ -12,9 +12,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from fareloom.sources.inputs import SCHEMAS
+from fareloom.sources.literals import literal_table
 
 
 def data_folder(scale: str) -> str:
@@ -65,7 +65,13 @@ def day(text: str) -> datetime.date:
 _PARSERS = {T.DateType: day, T.TimestampNTZType: datetime.datetime.fromisoformat, T.DecimalType: Decimal}
 
 _ROUTE = {"origin": "LHR", "destination": "CDG"}
-_TICKET = {**_ROUTE, "departure_date": "2024-07-10", "booking_date": "2024-06-25", "fare_class": "Economy", "price": 100}
+_TICKET = {
+    **_ROUTE,
+    "departure_date": "2024-07-10",
+    "booking_date": "2024-06-25",
+    "fare_class": "Economy",
+    "price": 100,
+}
 _FILED = {"route_label": "LHR-CDG", "folder_year": 2024, "folder_month": 7, "fetched_at": "2025-01-01"}
 _USUAL_ROWS = {
     "fare_observations": {**_TICKET, "received_at": "2024-06-25 12:00"},
@@ -108,7 +114,7 @@ def make_table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
 
     filled = ({schema[0].name: number, **_USUAL_ROWS.get(name, {}), **row} for number, row in enumerate(rows, 1))
     typed = [{field.name: value(field, row) for field in schema} for row in filled]
-    return spark.createDataFrame(pa.Table.from_pylist(typed, to_arrow_schema(schema)), schema)
+    return literal_table(spark, schema, typed)
 
 
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -124,7 +130,12 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
 def response(*dates: str, route: str = "LHR-CDG", amounts: tuple = ("55.10", "160.00", "240.50", "410.99")) -> str:
     """A made-up answer of the price service, with one quote per date."""
     origin, destination = route.split("-")
-    shared = {"currencyCode": "EUR", "oneWay": True, "origin": {"iataCode": origin}, "destination": {"iataCode": destination}}
+    shared = {
+        "currencyCode": "EUR",
+        "oneWay": True,
+        "origin": {"iataCode": origin},
+        "destination": {"iataCode": destination},
+    }
     metrics = [{"amount": amount} for amount in amounts]
     return json.dumps({"data": [shared | {"departureDate": date, "priceMetrics": metrics} for date in dates]})
 
@@ -141,3 +152,11 @@ class Stop(Exception):
 
 def stop(*args, **kwargs):
     raise Stop
+
+
+def folders_opened(rows: DataFrame) -> int:
+    """How many partition folders the scan of a plan without shuffles reads."""
+    fresh = rows.select("*")
+    fresh.collect()
+    scan = fresh._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numPartitions").value()

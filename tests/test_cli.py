@@ -3,6 +3,7 @@
 import pytest
 
 from fareloom import cli
+from fareloom.sources.bronze import land_lines
 from fareloom.sources.jdbc import embedded_database
 from fareloom.sources.tables import read_table
 from tests.support import make_table, response, rows_of
@@ -46,6 +47,16 @@ def test_a_continuous_job_catches_up_and_stops(spark, stored, tmp_path):
     assert rows_of(board, "price", "lowest_price") == [("90.00", "80.00")]
 
 
+def test_landed_lines_are_flattened_continuously(spark, lake, tmp_path):
+    for month in (7, 8):
+        line = {"folder_month": month, "payload": response(f"2024-0{month}-01")}
+        land_lines(make_table(spark, "bronze_lines", [line, line | {"payload": ""}]), lake.bronze)
+        cli.main(["stream", "--job", "flatten", "--inbox", lake.bronze, "--folder", str(tmp_path / "job")])
+    quotes, quarantine = (read_table(spark, str(tmp_path / "job" / name)) for name in ("quotes", "quarantine"))
+    assert rows_of(quotes, "departure_date") == [("2024-07-01",), ("2024-08-01",)]
+    assert rows_of(quarantine, "folder_year", "folder_month") == [(2024, 7), (2024, 8)]
+
+
 def test_named_queries_are_listed_and_run(small, capsys):
     cli.main(["list"])
     assert "holiday_departures: The quoted departures" in capsys.readouterr().out

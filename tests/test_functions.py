@@ -21,7 +21,9 @@ def test_amounts_are_plain_decimals_rounded_half_up(spark):
 
 def test_only_real_iso_dates_parse(spark):
     expected = {"2024-02-29": "2024-02-29"}
-    expected |= dict.fromkeys(["2023-02-29", "2024-2-3", "2024-02", "03/02/2024", "2024-02-03 10:00", "0000-01-01", None])
+    expected |= dict.fromkeys(
+        ["2023-02-29", "2024-2-3", "2024-02", "03/02/2024", "2024-02-03 10:00", "0000-01-01", None]
+    )
     assert applied(spark, dates.parse_date, list(expected)) == expected
 
 

@@ -31,8 +31,12 @@ def test_an_airport_has_its_countrys_calendar(lookups):
 
 
 def test_extra_dates_share_a_row_with_rules(spark):
-    rules = make_table(spark, "holiday_rules", [{"rule_kind": "fixed", "rule_month": 12, "rule_day": 31, "sunday_shift": 1}])
-    extra = make_table(spark, "holiday_dates", [{"country_code": "GB", "holiday_date": "2024-01-01", "holiday_name": "Eve"}])
+    rules = make_table(
+        spark, "holiday_rules", [{"rule_kind": "fixed", "rule_month": 12, "rule_day": 31, "sunday_shift": 1}]
+    )
+    extra = make_table(
+        spark, "holiday_dates", [{"country_code": "GB", "holiday_date": "2024-01-01", "holiday_name": "Eve"}]
+    )
     assert rows_of(holiday_calendar(rules, [2023], extra)) == [("GB", "2024-01-01", "Eve; Feast", 2)]
 
 

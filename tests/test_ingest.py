@@ -94,7 +94,9 @@ def test_the_client_signs_in_once_and_again_when_refused():
         return b'{"meta":{"links":{"next":"more"}}}' if len(calls) == 1 else b'{"data":['
 
     # The addresses, credentials and tokens are made up for the test.
-    client = HttpPriceClient("https://prices.invalid/q", "https://prices.invalid/token", "some-id", "some-secret", send=send)
+    client = HttpPriceClient(
+        "https://prices.invalid/q", "https://prices.invalid/token", "some-id", "some-secret", send=send
+    )
     request = ("LHR", "CDG", day("2024-07-10"))
     assert client(*request, 1).has_next
     with pytest.raises(HTTPError):
@@ -103,5 +105,7 @@ def test_the_client_signs_in_once_and_again_when_refused():
 
     assert calls[0][0] == "https://prices.invalid/q?origin=LHR&destination=CDG&departureDate=2024-07-10&page=1"
     assert [token for _, token in calls] == ["Bearer token-1", "Bearer token-1", "Bearer token-2"]
-    assert sign_ins == [{"grant_type": "client_credentials", "client_id": "some-id", "client_secret": "some-secret"}] * 2
+    assert sign_ins == [
+        {"grant_type": "client_credentials", "client_id": "some-id", "client_secret": "some-secret"}
+    ] * 2
     assert "some-secret" not in repr(client)

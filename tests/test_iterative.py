@@ -65,22 +65,23 @@ def chains_by_hand(observations) -> list[tuple]:
     return sorted(result)
 
 
-def test_cheapest_chains_match_all_pairs_shortest_paths(spark, awkward):
+@pytest.mark.parametrize("min_hub_legs", [1, 1000])
+def test_cheapest_chains_match_all_pairs_shortest_paths(spark, awkward, min_hub_legs):
     draw = random.Random(3)
     legs = [
         {
-            "origin": f"R{draw.randrange(14)}",
-            "destination": f"R{draw.randrange(14)}",
+            "origin": f"R{draw.randrange(draw.choice([3, 30]))}",
+            "destination": f"R{draw.randrange(30)}",
             "departure_date": draw.choice(["2024-05-01", "2024-05-31", "2024-06-01"]),
             "price": draw.choice([10, 10, 20, 30, 50, 90, 200]),
         }
-        for _ in range(160)
+        for _ in range(360)
     ]
     legs += [{"origin": f"L{stop}", "destination": f"L{stop + 1}", "price": 1} for stop in range(9)]
     legs += [{"origin": "L0", "destination": "L9", "price": "9.01"}]
-    legs += [{"origin": f"T{start}", "destination": f"T{end}", "price": end - start} for start, end in ((0, 1), (1, 8), (0, 8))]
+    legs += [{"origin": f"T{a}", "destination": f"T{b}", "price": b - a} for a, b in ((0, 1), (1, 8), (0, 8))]
     observations = awkward.observations.union(make_table(spark, "fare_observations", legs))
-    found = rows_of(cheapest_chains(observations))
+    found = rows_of(cheapest_chains(observations, min_hub_legs))
     assert found == chains_by_hand(observations)
     assert {("L0", "L9", "2024-07-01", "9.01", "9.00", 9), ("T0", "T8", "2024-07-01", "8.00", "8.00", 1)} <= set(found)
 
@@ -102,7 +103,9 @@ def test_the_fare_index_recovers_exact_factors_through_weak_links(spark):
         price = (10 + len(route)) * 3 ** (month % 7)
         return [{"origin": route, "departure_date": f"2024-{month:02d}-15", "price": price}] * rows
 
-    chained = [row for month in range(1, 10) for step in (0, 1) for row in cell("x" * month, month + step, 400 ** (month % 2))]
+    chained = [
+        row for month in range(1, 10) for step in (0, 1) for row in cell("x" * month, month + step, 400 ** (month % 2))
+    ]
     apart = cell("apart", 11, 2) + cell("apart", 12, 1) + [{"origin": "alone", "departure_date": "2019-01-01"}]
     for row in fit_fare_index(make_table(spark, "fare_observations", chained + apart)).collect():
         assert row.expected_price == pytest.approx(row.avg_price, rel=1e-6)
@@ -111,7 +114,9 @@ def test_the_fare_index_recovers_exact_factors_through_weak_links(spark):
 def test_medians_are_exact_across_price_bands(spark):
     draw = random.Random(5)
     groups = {f"G{size}": [draw.randrange(-3, 12) * 500 for _ in range(size)] for size in range(1, 30)}
-    rows = make_table(spark, "fare_observations", [{"origin": key, "price": price} for key in groups for price in groups[key]])
+    rows = make_table(
+        spark, "fare_observations", [{"origin": key, "price": price} for key in groups for price in groups[key]]
+    )
     histogram = rows.groupBy("origin", "price").agg(F.count("*").alias("rows"))
     found = {row.origin: row.price for row in histogram_median(histogram, ["origin"], "price").collect()}
     assert found == {key: sorted(prices)[(len(prices) - 1) // 2] for key, prices in groups.items()}

@@ -14,7 +14,7 @@ from fareloom.plans.silver import reprice_and_verify
 from fareloom.plans.silver_sql import FLATTEN_RESPONSES
 from fareloom.schema import FARES, ROUTE_DATE
 from fareloom.sources.bronze import land_lines, read_lines, read_route_folders
-from tests.support import Stop, assert_same_rows, make_table, response, rows_of, run_sql, stop
+from tests.support import Stop, assert_same_rows, folders_opened, make_table, response, rows_of, run_sql, stop
 
 # The cut-off line is made up for the test.
 LINES = [
@@ -52,8 +52,7 @@ def test_landed_lines_come_back_unchanged(spark, lake, awkward):
 def test_only_the_chosen_bronze_folders_are_opened(spark, landed):
     december = read_lines(spark, landed.bronze, years=[2024, 2031], months=[12])
     assert [line.route_label for line in december.collect()] == ["LHR-AMS"]
-    scan = december._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numPartitions").value() == 1
+    assert folders_opened(december) == 1
 
 
 def test_a_lake_without_bronze_files_gives_empty_tables(lake):
@@ -100,7 +99,9 @@ def test_the_gate_reports_the_first_failure_of_each_route(spark):
         "two undated": [{"departure_date": None}, {"departure_date": None, "one_way": False}],
         "gaps": [{"business": None, "first_class": None}],
     }
-    quotes = make_table(spark, "fare_quotes", [row | {"origin": name} for name, rows in batches.items() for row in rows])
+    quotes = make_table(
+        spark, "fare_quotes", [row | {"origin": name} for name, rows in batches.items() for row in rows]
+    )
     assert dict(rows_of(judge_routes(quotes), "origin", "reason")) == {
         "clean": None,
         "copy": "duplicate_rows",
@@ -180,7 +181,9 @@ def test_an_export_that_differs_from_the_fact_is_reported(spark, lake, lookups,
     gold.export_fact(lake)
     assert spark.read.parquet(lake.export.path).drop("bucket").dtypes == lake.fact.read().dtypes
     copy = lake.export.replace_routes
-    monkeypatch.setattr(lake.export, "replace_routes", lambda fact: copy(fact.withColumn("currency_code", F.lit("eur"))))
+    monkeypatch.setattr(
+        lake.export, "replace_routes", lambda fact: copy(fact.withColumn("currency_code", F.lit("eur")))
+    )
     with pytest.raises(gold.ReconciliationError, match="LHR-CDG"):
         gold.export_fact(lake)
 

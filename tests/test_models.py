@@ -42,7 +42,13 @@ def planted(spark):
     rows = []
     for _ in range(4000):
         departure, lead = day("2022-01-01") + datetime.timedelta(draw.randrange(1095)), draw.randrange(91)
-        rows.append({"departure_date": departure, "booking_date": departure - datetime.timedelta(lead), "price": 1200 - 4 * lead})
+        rows.append(
+            {
+                "departure_date": departure,
+                "booking_date": departure - datetime.timedelta(lead),
+                "price": 1200 - 4 * lead,
+            }
+        )
     return make_table(spark, "fare_observations", rows + [{"fare_class": "First", "departure_date": "2024-01-01"}])
 
 
@@ -67,7 +73,9 @@ def test_every_class_beats_its_mean_on_held_out_rows(medium, models):
     assert set(rows.fare_class) == set(FARE_CLASSES)
     for fare_class, own in rows.groupby("fare_class"):
         train, test = own[own.data_split == "train"], own[own.data_split == "test"]
-        error, baseline = ((test["pct_change"] - guess).abs().mean() for guess in (test.predicted_change, train["pct_change"].mean()))
+        error, baseline = (
+            (test["pct_change"] - guess).abs().mean() for guess in (test.predicted_change, train["pct_change"].mean())
+        )
         assert error < 0.9 * baseline
         assert own.predicted_change.between(own["pct_change"].min(), own["pct_change"].max()).all()
         assert own.groupby(list(FEATURES), dropna=False).predicted_change.nunique().max() == 1
@@ -90,7 +98,9 @@ def test_lead_time_is_the_most_important_feature(spark, models):
 
 def test_training_ignores_row_order_and_copies(planted, lookups):
     rows = labelled_history(planted, lookups)
-    fits = (training.fit_models(history, lookups, FEW_TREES) for history in (planted, planted.union(planted).repartition(7)))
+    fits = (
+        training.fit_models(history, lookups, FEW_TREES) for history in (planted, planted.union(planted).repartition(7))
+    )
     first, second = (rows_of(models.predict(rows), "observation_id", "predicted_change") for models in fits)
     assert first == second
 
@@ -102,7 +112,7 @@ def test_a_missing_feature_takes_the_training_mean(planted, lookups):
     missing, average = (
         models.predict(rows.withColumn("days_until_departure", F.lit(days).cast("double"))) for days in (None, mean)
     )
-    assert rows_of(missing, "observation_id", "predicted_change") == rows_of(average, "observation_id", "predicted_change")
+    assert rows_of(missing.drop("days_until_departure")) == rows_of(average.drop("days_until_departure"))
 
 
 def test_one_undated_row_or_none_is_enough_to_train(spark, lookups, tmp_path):
@@ -118,7 +128,9 @@ def test_one_undated_row_or_none_is_enough_to_train(spark, lookups, tmp_path):
 
 def test_a_backtest_sees_only_earlier_years(planted, lookups):
     labelled = labelled_history(planted, lookups)
-    report = {row.test_year: row for row in evaluation.backtest_by_year(labelled, [2022, 2023, 2024], FEW_TREES).collect()}
+    report = {
+        row.test_year: row for row in evaluation.backtest_by_year(labelled, [2022, 2023, 2024], FEW_TREES).collect()
+    }
     rows = labelled.where("fare_class = 'Economy'").toPandas().rename(columns={"pct_change": "label"})
     assert sorted(report) == [2023, 2024]
     for year, row in report.items():
@@ -126,7 +138,9 @@ def test_a_backtest_sees_only_earlier_years(planted, lookups):
         assert (row.fare_class, row.train_rows, row.test_rows) == ("Economy", len(train), len(test))
         assert row.baseline_mae == pytest.approx((test - train.mean()).abs().mean())
         assert row.mae <= row.rmse < row.baseline_rmse / 2
-    flipped = labelled.withColumn("pct_change", F.col("pct_change") * F.when(F.col("dep_year") == 2024, -1).otherwise(1))
+    flipped = labelled.withColumn(
+        "pct_change", F.col("pct_change") * F.when(F.col("dep_year") == 2024, -1).otherwise(1)
+    )
     [unchanged] = evaluation.backtest_by_year(flipped, [2023], FEW_TREES).collect()
     assert unchanged.mae == pytest.approx(report[2023].mae, rel=1e-12)
 
@@ -166,13 +180,15 @@ def test_forecasts_and_verdicts_by_hand(spark, lookups):
     assert on_holiday == pytest.approx({0: 150, 15: 85, 45: 85, 60: 110, 90: 120})
 
     nearest = Forecaster.of(models, history, lookups, ForecastRules(optimal="nearest")).verdicts(tickets)
-    assert rows_of(nearest.where("request_id = 2"), "optimal_price", "best_horizon", "verdict") == [(100, 60, "Good Deal")]
+    assert rows_of(nearest.where("request_id = 2"), "optimal_price", "best_horizon", "verdict") == [
+        (100, 60, "Good Deal")
+    ]
 
 
 def test_looked_up_forecasts_equal_running_the_model_on_each_ticket(medium, models, model_folder):
     tickets = distinct_tickets(medium.requests)
     curves = Forecaster.of(models, medium.observations, medium.lookups).curves(tickets)
-    described = with_trip_features(tickets, medium.lookups).drop("fare_class", "holiday_flag").join(curves, "request_id")
+    described = with_trip_features(tickets, medium.lookups).join(curves, ["request_id", "fare_class", "holiday_flag"])
     direct = models.predict(described.withColumn("days_until_departure", F.col("horizon_days")), "direct").toPandas()
     assert len(direct) > 10_000 and (direct.direct == direct.predicted_change).all()
     scored = training.score_requests(medium.requests, model_folder, medium.observations, medium.lookups)
@@ -190,7 +206,9 @@ def test_hindsight_matches_brute_force(awkward):
     expected = {}
     for ticket in verdicts.where("reason IS NULL").collect():
         same_trip = offers[tuple(ticket[name] for name in TRIP)]
-        later = min((o.price for o in same_trip if ticket.booking_date < o.booking_date <= o.departure_date), default=None)
+        later = min(
+            (o.price for o in same_trip if ticket.booking_date < o.booking_date <= o.departure_date), default=None
+        )
         expected[ticket.request_id] = (later, later and (ticket.verdict == "Good Deal") == (later >= ticket.price))
     found = evaluation.verdicts_in_hindsight(verdicts, awkward.observations).collect()
     assert {row.request_id: (row.later_price, row.verdict_right) for row in found} == expected

@@ -1,15 +1,34 @@
 """Every named query that has SQL gives the same rows as that SQL, on sample and on awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fareloom.plans.catalog import named_queries
 from tests.support import assert_same_rows, run_sql, sql_of
 
 
+@pytest.fixture(scope="module")
+def folders(small, awkward):
+    return {"small": small.folder, "awkward": awkward.folder}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Run the selected queries a few at a time, since one alone is too small to keep the cores busy."""
+
+    def run(query, tables):
+        return query(spark, folders[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["query"], case["tables"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small", "awkward"])
 @pytest.mark.parametrize("query", list(filter(sql_of, named_queries().values())), ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, tables):
-    folder = request.getfixturevalue(tables).folder
-    expected = run_sql(sql_of(query), folder)
+def test_query_matches_its_sql(results, folders, query, tables):
+    expected = run_sql(sql_of(query), folders[tables])
     assert expected.num_rows or tables == "small"
-    assert_same_rows(query(spark, folder), expected)
+    assert_same_rows(results[query, tables].result(), expected)

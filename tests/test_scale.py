@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareloom.operators import joins, skew
-from fareloom.operators.connections import cheaper_connections
+from fareloom.operators.connections import cheaper_connections, cheapest_chains
 from fareloom.operators.holidays import enrich_holidays
 from fareloom.operators.responses import parse_lines
 from fareloom.plans import features, holidays, prices, quality, silver, streams, tickets
@@ -18,7 +18,9 @@ NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 @pytest.fixture
 def lopsided(spark):
     """A third of the rows have the key 0."""
-    return spark.range(0, 300_000, numPartitions=16).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 1000).otherwise(0))
+    return spark.range(0, 300_000, numPartitions=16).withColumn(
+        "key", F.when(F.col("id") % 3 > 0, F.col("id") % 1000).otherwise(0)
+    )
 
 
 def test_enrichment_reads_three_columns_and_needs_no_shuffle_or_python(spark, small, settings):
@@ -105,14 +107,14 @@ def test_a_join_to_an_aggregate_splits_its_hot_partition(lopsided, settings):
 
 
 def test_a_hub_does_not_pair_all_its_arrivals_and_departures(spark):
-    """All pairs would be 2.5 billion rows."""
-    spoke = F.col("id").cast("string")
-    legs = F.array(
-        F.struct(spoke.alias("origin"), F.lit("hub").alias("destination"), F.lit(10).alias("economy")),
-        F.struct(F.lit("hub").alias("origin"), spoke.alias("destination"), F.lit(10).alias("economy")),
-        F.struct(spoke.alias("origin"), (F.col("id") + 1).cast("string").alias("destination"), F.lit(50).alias("economy")),
-    )
-    quotes = spark.range(50_000).select(
-        F.inline(legs), F.lit("2024-07-10").cast("date").alias("departure_date"), F.lit("EUR").alias("currency_code")
+    """Each spoke has a cheap leg to and from the hub and a dear one to the next. All pairs would be 2.5 billion."""
+    legs = "struct(string(id), 'hub', 10), struct('hub', string(id), 10), struct(string(id), string(id + 1), 50)"
+    fares = spark.range(50_000).selectExpr(
+        f"inline(array({legs})) AS (origin, destination, price)",
+        "DATE '2024-07-10' AS departure_date",
+        "'EUR' AS currency_code",
+        "'Economy' AS fare_class",
     )
-    assert cheaper_connections(quotes).where("via_airport = 'hub' AND saving = 30").count() == 49_999
+    one_stop = cheaper_connections(fares.withColumnRenamed("price", "economy"))
+    assert one_stop.where("via_airport = 'hub' AND saving = 30").count() == 49_999
+    assert cheapest_chains(fares).where("legs = 2 AND best_fare = 20").count() == 49_999

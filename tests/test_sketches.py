@@ -35,13 +35,18 @@ def test_small_trip_counts_are_exact(spark, awkward):
     for trip in rows_of(awkward.observations.select(*TRIP).dropna()):
         for label in (trip[2][:7], trip[2][:4], "all"):
             periods[label].append(trip)
-    expected = [(label, len(trips), len({trip[:2] for trip in trips}), len(set(trips))) for label, trips in periods.items()]
+    expected = [
+        (label, len(trips), len({trip[:2] for trip in trips}), len(set(trips))) for label, trips in periods.items()
+    ]
     assert rows_of(approx_distinct_trips(spark, awkward.folder)) == sorted(expected)
 
 
 def test_large_trip_counts_are_close_and_ignore_order_and_repeats(spark):
     trips = spark.range(200_000).selectExpr(
-        "string(id div 4) AS origin", "'CDG' AS destination", "make_date(2024, 1 + id % 4, 1) AS departure_date", "'' AS fare_class"
+        "string(id div 4) AS origin",
+        "'CDG' AS destination",
+        "make_date(2024, 1 + id % 4, 1) AS departure_date",
+        "'' AS fare_class",
     )
 
     def estimates(rows):

@@ -64,7 +64,12 @@ def scrambled(rows: DataFrame) -> list[DataFrame]:
     [
         (quotes.track_route_quality, "fare_quotes", "route_status", streams_sql.STREAM_QUALITY_GATE),
         (prices.keep_price_board, "fare_observations", "price_board", streams_sql.STREAM_LATEST_FARES),
-        (prices.keep_monthly_averages, "fare_observations", "monthly_averages", streams_sql.STREAM_MONTHLY_AVERAGE_FARE),
+        (
+            prices.keep_monthly_averages,
+            "fare_observations",
+            "monthly_averages",
+            streams_sql.STREAM_MONTHLY_AVERAGE_FARE,
+        ),
         (prices.summarise_weeks, "fare_observations", "weeks", streams_sql.STREAM_WEEKLY_FEED_WINDOWS),
     ],
     ids=["route_status", "price_board", "monthly_averages", "weeks"],
@@ -98,7 +103,9 @@ def test_either_feed_may_run_ahead_of_the_other(awkward, deliver, drain_with_a_s
 def test_an_offer_matches_from_just_after_the_request_to_exactly_seven_days(spark, deliver):
     times = ["2024-06-25 12:00", "2024-06-25 12:00:00.000001", "2024-07-02 12:00", "2024-07-02 12:00:00.000001"]
     asked = make_table(spark, "deal_requests", [{"origin": time} for time in times])
-    offered = make_table(spark, "fare_observations", [{"origin": time, "received_at": time, "price": 99} for time in times])
+    offered = make_table(
+        spark, "fare_observations", [{"origin": time, "received_at": time, "price": 99} for time in times]
+    )
     job = deliver(requests.match_cheaper_offers, asked, offered)
     job.drain()
     assert rows_of(job.read("matches"), "request_id", "saving") == [(2, "1.00"), (3, "1.00")]
@@ -113,7 +120,9 @@ def test_redelivered_quotes_are_enriched_once(awkward, deliver):
 
 def test_a_running_job_picks_up_new_files_and_quarantines_unreadable_lines(spark, deliver):
     # The broken lines are made up for the test.
-    first, second = (make_table(spark, "bronze_lines", [{"payload": text}, {"payload": "{}"}]) for text in ("", '{"data":['))
+    first, second = (
+        make_table(spark, "bronze_lines", [{"payload": text}, {"payload": "{}"}]) for text in ("", '{"data":[')
+    )
     job = deliver(quotes.flatten_arriving_lines, first)
     running = job.start("100 milliseconds")
     try:

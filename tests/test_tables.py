@@ -8,7 +8,7 @@ from fareloom.jobs.current_fares import add_new_departures, merge_latest_quotes
 from fareloom.schema import ROUTE, ROUTE_DATE
 from fareloom.sources.scratch import materialize, scratch_folder, shared_folder
 from fareloom.sources.tables import BucketedTable, RouteTable, Table, Versions, read_table
-from tests.support import Stop, assert_same_rows, make_table, rows_of
+from tests.support import Stop, assert_same_rows, folders_opened, make_table, rows_of
 
 # Routes that a folder name could not tell apart.
 LOOKALIKES = ["LHR", "lhr", "LHR ", "", None, "a/b=c:d"]
@@ -62,7 +62,7 @@ def test_reading_a_route_opens_one_bucket(spark, lake, small):
     origin, destination = small.quotes.dropna().select(*ROUTE).first()
     route = read_table(spark, lake.verified.path, [f"{origin}-{destination}"])
     assert_same_rows(route, small.quotes.where((F.col("origin") == origin) & (F.col("destination") == destination)))
-    assert route._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numPartitions").value() == 1
+    assert folders_opened(route) == 1
     assert lake.verified.read([]).isEmpty()
 
 
