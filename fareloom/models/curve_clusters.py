@@ -39,7 +39,7 @@ def cluster_routes(observations: DataFrame, clusters: int = 3, starts: int = 4,
     route, so it runs from several starts at once and the tightest result is kept.
     """
     profiles = materialize(route_profiles(observations))
-    if profiles.isEmpty():
+    if profiles.drop(*ROUTE).distinct().limit(2).count() < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*PROFILE.values())))
     runs = (

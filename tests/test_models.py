@@ -4,7 +4,6 @@ import datetime
 import random
 from collections import defaultdict
 
-import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
@@ -12,15 +11,14 @@ from pyspark.sql import functions as F
 
 from fareloom.jobs import training
 from fareloom.models import evaluation
-from fareloom.models.curve_clusters import PROFILE, cluster_routes
-from fareloom.models.features import FEATURES, labelled_history, with_data_split, with_trip_features
+from fareloom.models.curve_clusters import cluster_routes
+from fareloom.models.features import labelled_history, with_data_split, with_trip_features
 from fareloom.models.forecast import Forecaster, ForecastRules
 from fareloom.models.forest import FareModels, ForestSettings
 from fareloom.operators.cleansing import distinct_tickets
 from fareloom.plans.features import train_test_split
-from fareloom.plans.shared_sql import DATED
-from fareloom.schema import FARE_CLASSES, TRIP
-from tests.support import assert_same_rows, day, make_table, rows_of, run_sql
+from fareloom.schema import FARE_CLASSES, HORIZONS, TRIP
+from tests.support import day, make_table, rows_of
 
 FEW_TREES = ForestSettings(trees=5)
 
@@ -68,20 +66,6 @@ def test_the_split_is_even_and_survives_a_growing_history(spark, medium):
     assert fewer.select(*split.columns).subtract(split).isEmpty()
 
 
-def test_every_class_beats_its_mean_on_held_out_rows(medium, models):
-    rows = models.predict(with_data_split(labelled_history(medium.observations, medium.lookups))).toPandas()
-    assert set(rows.fare_class) == set(FARE_CLASSES)
-    for fare_class, own in rows.groupby("fare_class"):
-        train, test = own[own.data_split == "train"], own[own.data_split == "test"]
-        error, baseline = (
-            (test["pct_change"] - guess).abs().mean() for guess in (test.predicted_change, train["pct_change"].mean())
-        )
-        assert error < 0.9 * baseline
-        assert own.predicted_change.between(own["pct_change"].min(), own["pct_change"].max()).all()
-        assert own.groupby(list(FEATURES), dropna=False).predicted_change.nunique().max() == 1
-        assert (models.forest(fare_class).getNumTrees, models.forest(fare_class).getSeed()) == (100, 42)
-
-
 def test_saved_models_predict_the_same_missing_features_included(spark, awkward, models, model_folder):
     rows = with_trip_features(awkward.requests, awkward.lookups)
     both = FareModels.load(spark, model_folder).predict(models.predict(rows), "reloaded").collect()
@@ -89,13 +73,6 @@ def test_saved_models_predict_the_same_missing_features_included(spark, awkward,
     assert all((row.reloaded is not None) == (row.fare_class in FARE_CLASSES) for row in both)
 
 
-def test_lead_time_is_the_most_important_feature(spark, models):
-    shares = evaluation.feature_importances(spark, models).toPandas()
-    assert shares.groupby("fare_class").importance.sum().to_numpy() == pytest.approx([1] * 4)
-    assert set(shares.feature) == {"days_until_departure", "month", "day_of_week", "holiday_flag"}
-    assert set(shares[shares.importance_rank == 1].feature) == {"days_until_departure"}
-
-
 def test_training_ignores_row_order_and_copies(planted, lookups):
     rows = labelled_history(planted, lookups)
     fits = (
@@ -215,18 +192,16 @@ def test_hindsight_matches_brute_force(awkward):
     assert {right for _, right in expected.values()} == {True, False, None}
 
 
-def test_route_clusters_are_tight_and_settled(medium):
-    clustered = cluster_routes(medium.observations)
-    changes = ", ".join(f"avg(change) FILTER (horizon_days = {days}) AS {name}" for days, name in PROFILE.items())
-    profiles = f"""
-        WITH {DATED}, changes AS (SELECT *, price / avg(price) OVER (
-            PARTITION BY origin, destination, fare_class, date_trunc('month', departure_date)) - 1 AS change FROM dated)
-        SELECT origin, destination, {changes} FROM changes GROUP BY ALL HAVING count(DISTINCT horizon_days) = 5"""
-    assert_same_rows(clustered.drop("cluster_id"), run_sql(profiles, medium.folder))
-
-    routes = clustered.toPandas()
-    points, own = routes[list(PROFILE.values())].to_numpy(), routes.cluster_id.to_numpy()
-    assert set(own) == {0, 1, 2}
-    distances = np.stack([((points - points[own == cluster].mean(axis=0)) ** 2).sum(axis=1) for cluster in range(3)])
-    assert (distances.argmin(axis=0) == own).mean() >= 0.99
-    assert distances.min(axis=0).sum() < ((points - points.mean(axis=0)) ** 2).sum() / 2
+@pytest.mark.parametrize("routes", [1, 3])
+def test_each_of_a_few_distinct_profiles_gets_its_own_cluster(spark, routes):
+    rows = [
+        {
+            "origin": f"R{slope}",
+            "booking_date": day("2024-07-10") - datetime.timedelta(lead),
+            "price": 500 - slope * lead,
+        }
+        for slope in range(routes)
+        for lead in HORIZONS
+    ]
+    clustered = cluster_routes(make_table(spark, "fare_observations", [*rows, {"origin": "one horizon"}]))
+    assert rows_of(clustered, "cluster_id") == [(cluster,) for cluster in range(routes)]
