@@ -40,7 +40,7 @@ def run_all_layers(
         return [lake.cumulative, lake.quarantine]
 
     def verified() -> list[RouteTable]:
-        silver.verify_responses(lake, lake.cumulative.read(routes))
+        silver.verify_cumulative(lake, routes)
         return [lake.verified]
 
     def enriched() -> list[RouteTable]:

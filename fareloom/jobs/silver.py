@@ -18,7 +18,7 @@ from fareloom.sources.bronze import LINE_KEY, read_lines, read_route_folders
 from fareloom.sources.literals import literal_table
 from fareloom.sources.lookups import Lookups
 from fareloom.sources.scratch import materialize, scratch_folder
-from fareloom.sources.tables import Table, read_table, route_columns
+from fareloom.sources.tables import RouteTable, Table, read_table, route_columns
 
 log = logging.getLogger(__name__)
 
@@ -57,24 +57,31 @@ def consolidate(
         store_responses(lake, read_lines(lake.spark, lake.bronze, routes, years))
 
 
-def verify_quotes(lake: Lake, quotes: DataFrame) -> None:
+def verify_quotes(lake: Lake, quotes: DataFrame, read_from: RouteTable | None = None) -> None:
     """Judge each route's batch, record the verdicts, and append the clean batches to the verified table.
 
     Dates that a route already has are left as they are, so a rerun adds nothing. ``quotes`` is read
-    to judge and again to store, and must give the same rows each time.
+    to judge and again to store, and must give the same rows each time. Naming the table that they
+    were ``read_from`` saves a first load its shuffle.
     """
     route = route_columns(quotes.columns)
     lake.gate_report.replace_routes(judge_routes(quotes, route))
     accepted = keep_passed(quotes, lake.gate_report.read(), route)
-    lake.verified.append_new(accepted, [*route, "departure_date"])
+    if lake.verified.exists():
+        lake.verified.append_new(accepted, [*route, "departure_date"])
+    else:
+        lake.verified.create(accepted, like=read_from)
 
 
-def verify_responses(lake: Lake, responses: DataFrame, reprice_seed: int | None = None) -> None:
-    """Flatten nested responses and verify them. With ``reprice_seed``, made-up fares replace the real ones."""
+def quotes_to_verify(responses: DataFrame, reprice_seed: int | None = None) -> DataFrame:
+    """Nested responses as flat quotes under their label. With ``reprice_seed``, their fares are made up."""
     quotes = flatten_quotes(responses, ROUTE_LABEL).select(*ROUTE_LABEL, *QUOTE_FIELDS)
-    if reprice_seed is not None:
-        quotes = reprice_fares(quotes, [*ROUTE_LABEL, "departure_date"], reprice_seed)
-    verify_quotes(lake, quotes)
+    return quotes if reprice_seed is None else reprice_fares(quotes, [*ROUTE_LABEL, "departure_date"], reprice_seed)
+
+
+def verify_cumulative(lake: Lake, routes: Sequence[str] | None = None, reprice_seed: int | None = None) -> None:
+    """Take the given routes from the cumulative table to the verified one."""
+    verify_quotes(lake, quotes_to_verify(lake.cumulative.read(routes), reprice_seed), read_from=lake.cumulative)
 
 
 def build_verified(
@@ -86,7 +93,7 @@ def build_verified(
 ) -> None:
     """Take the given routes and years from bronze files to the verified table."""
     consolidate(lake, routes, years, route_folders)
-    verify_responses(lake, lake.cumulative.read(routes), reprice_seed)
+    verify_cumulative(lake, routes, reprice_seed)
 
 
 def build_enriched(
@@ -97,10 +104,12 @@ def build_enriched(
     Rows are compared with their number of copies, so repeats survive and a rerun adds nothing.
     ``source`` names another table to enrich in place of the lake's verified one.
     """
-    pending = read_table(lake.spark, source or lake.verified.path, routes)
+    verified = RouteTable(lake.spark, source) if source else lake.verified
+    rows = read_table(lake.spark, verified.path, routes)
     if lake.enriched.exists():
-        pending = missing_copies(pending, lake.enriched.read(routes))
-    lake.enriched.append(enrich_holidays(pending, lookups))
+        lake.enriched.append(enrich_holidays(missing_copies(rows, lake.enriched.read(routes)), lookups))
+    else:
+        lake.enriched.create(enrich_holidays(rows, lookups), like=verified if verified.exists() else None)
 
 
 def store_yearly_histories(lake: Lake, responses: DataFrame) -> None:

@@ -15,112 +15,124 @@ from fareloom.schema import ROUTE_CLASS
 from fareloom.sources.scratch import materialize
 
 # The fit ends when a step would move no monthly index by more than this fraction.
-TOLERANCE = 1e-6
-MAX_STEPS = 200
+TOLERANCE = 1e-7
+MAX_STEPS = 1000
 MAX_LOG_STEP = 2.0
-# Newton's equations have one unknown per month; this allows a history of over 300 years.
-MAX_MONTHS = 4000
+COUPLED_MONTHS = 600
 SERIES_PER_BLOCK = 1000
 
 
 class Balance(NamedTuple):
-    """By how much each month's expected total exceeds its real one, and how that changes with the log indexes."""
+    """Each month's ``expected`` and ``real`` price total, and how the busiest months' totals follow their indexes."""
 
-    excess: np.ndarray
+    expected: np.ndarray
+    real: np.ndarray
     curvature: np.ndarray
 
 
-def fit_fare_index(observations: DataFrame) -> DataFrame:
+def fit_fare_index(observations: DataFrame, coupled_months: int = COUPLED_MONTHS) -> DataFrame:
     """Each route, class and month with its ``expected_price``: a route level times a monthly index.
 
     Levels and indexes are such that expected and real prices add up alike for every route and
     class and for every month. Given the indexes, each level follows directly, so Newton's method
     runs on the indexes alone. A step is one narrow pass over the routes; it needs a handful of
-    them where alternating between levels and indexes can need thousands.
+    them where alternating between levels and indexes can need thousands. Only the
+    ``coupled_months`` busiest months share one system of equations, so stray dates cannot blow it
+    up; any others are rescaled on their own in each step.
     """
     cells = price_totals(priced_history(observations), *ROUTE_CLASS, month_start().alias("month_start"))
-    one_per_month = F.collect_list(F.struct("month_start", "observations", "price_total"))
+    month_no = (F.year("month_start") * 12 + F.month("month_start")).alias("month_no")
+    one_per_month = F.collect_list(F.struct(month_no, "month_start", "observations", "price_total"))
     series = materialize(cells.groupBy(*ROUTE_CLASS).agg(one_per_month.alias("cells")))
-    all_months = series.select(F.inline("cells")).agg(F.collect_set(F.unix_date("month_start")))
-    months = np.sort(np.array(all_months.first()[0], dtype=np.int32))
-    if len(months) > MAX_MONTHS:
-        raise ValueError(f"departures fall in {len(months)} different months; clean the dates first")
-
-    indexes = np.exp(_solve_log_indexes(series, months))
-    by_month = F.map_from_arrays(F.lit(months), F.lit(indexes))
-    weights = F.transform("cells", lambda cell: cell["observations"] * by_month[F.unix_date(cell["month_start"])])
-    level = _array_sum(F.col("cells.price_total")) / _array_sum(weights)
-    levelled = series.withColumn("level", level).select(*ROUTE_CLASS, "level", F.inline("cells"))
-    return levelled.select(
+    volumes = series.select(F.inline("cells")).groupBy("month_no").sum("observations").collect()
+    months = np.array([month for month, _ in sorted(volumes, key=lambda row: (-row[1], row[0]))] or [0])
+
+    indexes = np.zeros(np.ptp(months) + 1)
+    indexes[months - months.min()] = np.exp(_solve_log_indexes(series, months, min(coupled_months, len(months))))
+    all_indexes = F.lit(indexes)
+
+    def index_of(month: Column) -> Column:
+        return F.get(all_indexes, month - int(months.min()))
+
+    weights = F.transform("cells", lambda cell: cell["observations"] * index_of(cell["month_no"]))
+    levelled = series.withColumn("level", _array_sum(F.col("cells.price_total")) / _array_sum(weights))
+    return levelled.select(*ROUTE_CLASS, "level", F.inline("cells")).select(
         *ROUTE_CLASS,
         "month_start",
         "observations",
         mean_of(F.col("price_total"), F.col("observations")).alias("avg_price"),
-        (F.col("level") * by_month[F.unix_date("month_start")]).alias("expected_price"),
+        (F.col("level") * index_of(F.col("month_no"))).alias("expected_price"),
     )
 
 
-def _solve_log_indexes(series: DataFrame, months: np.ndarray) -> np.ndarray:
+def _solve_log_indexes(series: DataFrame, months: np.ndarray, coupled: int) -> np.ndarray:
     log_indexes = np.zeros(len(months))
     if len(months) < 2:
         return log_indexes
-    balance = _measure(series, months, log_indexes)
+    balance = _measure(series, months, coupled, log_indexes)
     damping = 1.0
     for _ in range(MAX_STEPS):
-        step = _newton_step(balance.curvature, balance.excess)
+        step = _step(balance)
         longest = np.abs(step).max()
         if longest < TOLERANCE:
             return log_indexes + step
         trial = log_indexes + step * damping * min(1.0, MAX_LOG_STEP / longest)
-        measured = _measure(series, months, trial)
-        # Accept a step if the same equations ask for a shorter one afterwards; else try half of it.
-        if np.linalg.norm(_newton_step(balance.curvature, measured.excess)) < np.linalg.norm(step):
+        measured = _measure(series, months, coupled, trial)
+        # A step that overshoots the balance by much is tried again at half its length.
+        if step @ (measured.expected - measured.real) < abs(step @ (balance.expected - balance.real)) / 2:
             log_indexes, balance, damping = trial, measured, 1.0
         else:
             damping /= 2
     raise ArithmeticError(f"the fare index did not settle in {MAX_STEPS} steps")
 
 
-def _newton_step(curvature: np.ndarray, excess: np.ndarray) -> np.ndarray:
+def _step(balance: Balance) -> np.ndarray:
     """Least squares, since a common factor of connected months is free; scaled, since months differ in size."""
-    diagonal = np.diag(curvature)
-    scale = np.divide(1.0, np.sqrt(diagonal), out=np.zeros_like(diagonal), where=diagonal > 0)
-    return -scale * np.linalg.lstsq(curvature * np.outer(scale, scale), excess * scale, rcond=1e-12)[0]
+    expected, real, curvature = balance
+    coupled = len(curvature)
+    scale = 1 / np.sqrt(expected[:coupled])
+    sizes, directions = np.linalg.eigh(curvature * np.outer(scale, scale))
+    sizes, directions = sizes[sizes > 1e-12], directions[:, sizes > 1e-12]
+    newton = scale * (directions @ ((real - expected)[:coupled] * scale @ directions / sizes))
+    return np.concatenate([newton, np.log(real[coupled:] / expected[coupled:])])
 
 
-def _measure(series: DataFrame, months: np.ndarray, log_indexes: np.ndarray) -> Balance:
-    """Sum over all routes how far each month is from balance and how strongly months are tied together."""
-    size, indexes = len(months), np.exp(log_indexes)
+def _measure(series: DataFrame, months: np.ndarray, coupled: int, log_indexes: np.ndarray) -> Balance:
+    """One pass over all routes, in which each task adds up its own before the shuffle."""
+    size, indexes, by_number = len(months), np.exp(log_indexes), np.argsort(months)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((size + 1, size))
+        sums = np.zeros(2 * size + coupled**2)
         for batch in batches:
             for start in range(0, batch.num_rows, SERIES_PER_BLOCK):
-                days, counts, totals = batch.slice(start, SERIES_PER_BLOCK).columns
-                route = np.repeat(np.arange(len(days)), days.value_lengths())
-                month = np.searchsorted(months, days.flatten())
-                real, shares = np.zeros((2, len(days), size))
-                real[route, month] = totals.flatten()
-                shares[route, month] = counts.flatten().to_numpy() * indexes[month]
-                shares /= shares.sum(axis=1, keepdims=True)
-                expected = shares * real.sum(axis=1, keepdims=True)
-                sums[:size] += expected.T @ shares
-                sums[size] += (expected - real).sum(axis=0)
+                block = batch.slice(start, SERIES_PER_BLOCK)
+                numbers, counts, totals = (column.flatten().to_numpy() for column in block.columns)
+                route = np.repeat(np.arange(block.num_rows), block.column(0).value_lengths())
+                month = by_number[np.searchsorted(months, numbers, sorter=by_number)]
+                sums += _block_sums(route, month, counts * indexes[month], totals, size, coupled)
         used = np.flatnonzero(sums)
-        yield pa.record_batch({"position": used, "value": sums.flat[used]})
+        yield pa.record_batch({"position": used, "value": sums[used]})
 
-    arrays = series.select(
-        F.transform("cells.month_start", F.unix_date).alias("days"),
-        "cells.observations",
-        F.col("cells.price_total").cast("array<double>").alias("totals"),
+    totals = F.col("cells.price_total").cast("array<double>").alias("totals")
+    per_task = series.select("cells.month_no", "cells.observations", totals).mapInArrow(
+        sum_partition, "position bigint, value double"
     )
-    per_task = arrays.mapInArrow(sum_partition, "position bigint, value double")
-    summed = per_task.groupBy("position").sum("value").toArrow()
-    sums = np.zeros((size + 1, size))
-    sums.flat[summed.column(0).to_numpy()] = summed.column(1).to_numpy()
-    ties = sums[:size]
-    np.fill_diagonal(ties, 0)
-    return Balance(excess=sums[size], curvature=np.diag(ties.sum(axis=1)) - ties)
+    positions, values = per_task.groupBy("position").sum("value").toArrow().columns
+    expected, real, ties = np.split(np.bincount(positions, values, 2 * size + coupled**2), [size, 2 * size])
+    return Balance(expected, real, np.diag(expected[:coupled]) - ties.reshape(coupled, coupled))
+
+
+def _block_sums(
+    route: np.ndarray, month: np.ndarray, weights: np.ndarray, real: np.ndarray, size: int, coupled: int
+) -> np.ndarray:
+    """From some routes' cells: expected and real totals per month, and how much those routes tie months together."""
+    shares = weights / np.bincount(route, weights)[route]
+    route_totals = np.bincount(route, real)
+    dense, is_coupled = np.zeros((len(route_totals), coupled)), month < coupled
+    dense[route[is_coupled], month[is_coupled]] = shares[is_coupled]
+    ties = (dense.T * route_totals) @ dense
+    expected = shares * route_totals[route]
+    return np.concatenate([np.bincount(month, expected, size), np.bincount(month, real, size), ties.ravel()])
 
 
 def _array_sum(values: Column) -> Column:

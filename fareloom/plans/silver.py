@@ -29,7 +29,7 @@ def bronze_to_verified(spark: SparkSession, data_dir: str) -> DataFrame:
 def reprice_and_verify(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Verify and store nested responses with their real fares replaced by made-up ones."""
     lake, nested = Lake.new(spark), Inputs(spark, data_dir).responses
-    silver.verify_responses(lake, select_lines(nested, years=HISTORY_YEARS), reprice_seed=seed)
+    silver.verify_quotes(lake, silver.quotes_to_verify(select_lines(nested, years=HISTORY_YEARS), seed))
     return lake.verified.read()
 
 

@@ -3,6 +3,8 @@
 Parquet has no transactions, so each table must have one writer at a time.
 """
 
+from __future__ import annotations
+
 import json
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -115,15 +117,33 @@ class BucketedTable:
         self._finish_swap()
         return self._read_buckets(self._buckets_of(rows))
 
+    def create(self, rows: DataFrame, like: BucketedTable | None = None) -> None:
+        """Start the table with its first load.
+
+        Rows that were derived one by one from the table ``like`` are grouped by its buckets
+        already. The new table then takes over those buckets, and nothing is shuffled.
+        """
+        if self.exists():
+            raise FileExistsError(f"there is a table at {self.path} already")
+        if like is None:
+            buckets = self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism
+            layout = {"by": self._bucket_columns(rows), "buckets": int(buckets)}
+        else:
+            layout = like._stored_layout()
+        self._layout = layout | {"schema": rows.schema.jsonValue()}
+        self._layout_file.write_text(json.dumps(self._layout))
+        self._write(rows, self.path, regroup=like is None)
+
     def append(self, rows: DataFrame) -> None:
-        self._prepare(rows)
-        self._write(rows, self.path)
+        if self.exists():
+            self._prepare(rows)
+            self._write(rows, self.path)
+        else:
+            self.create(rows)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet. The key includes ``by``; null keys are equal."""
-        if self._prepare(rows):
-            rows = without_keys(rows, self.read_buckets_of(rows), key)
-        self._write(rows, self.path)
+        self.append(without_keys(rows, self.read_buckets_of(rows), key) if self.exists() else rows)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace the stored rows that share a key with ``rows`` and add the rest. The key includes ``by``."""
@@ -136,9 +156,10 @@ class BucketedTable:
         the swap is cut short, the next write finishes it, so untouched rows are never lost. The
         load is read more than once, so it must be repeatable.
         """
-        if not self._prepare(rows):
-            self._write(rows, self.path)
+        if not self.exists():
+            self.create(rows)
             return
+        self._prepare(rows)
         touched = self._buckets_of(rows)
         if not touched:
             return
@@ -157,22 +178,11 @@ class BucketedTable:
     def _bucket_columns(self, rows: DataFrame) -> Sequence[str]:
         return self._by
 
-    def _prepare(self, rows: DataFrame) -> bool:
-        """Get the table ready to take ``rows`` and tell whether it existed before."""
-        if not self.exists():
-            buckets = self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism
-            self._layout = {
-                "by": self._bucket_columns(rows),
-                "buckets": int(buckets),
-                "schema": rows.schema.jsonValue(),
-            }
-            self._layout_file.write_text(json.dumps(self._layout))
-            return False
+    def _prepare(self, rows: DataFrame) -> None:
         stored = {field.name: field.dataType.simpleString() for field in self._schema()}
         if dict(rows.dtypes) != stored:
             raise ValueError(f"{self.path} has columns {stored}, but the load has {dict(rows.dtypes)}")
         self._finish_swap()
-        return True
 
     def _finish_swap(self) -> None:
         staged = self._pending_file.read_text()
@@ -181,15 +191,15 @@ class BucketedTable:
             writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
             self._pending_file.write_text("")
 
-    def _write(self, rows: DataFrame, path: str) -> None:
+    def _write(self, rows: DataFrame, path: str, regroup: bool = True) -> None:
         bucketed = rows.select(*self._schema().names, self._bucket().alias(BUCKET))
-        self._sorted_writer(bucketed.hint("rebalance", BUCKET)).mode("append").parquet(path)
+        self._sorted_writer(bucketed.hint("rebalance", BUCKET) if regroup else bucketed).mode("append").parquet(path)
 
     def _sorted_writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.sortWithinPartitions(BUCKET, *self._layout["by"]).write.partitionBy(BUCKET)
 
     def _buckets_of(self, rows: DataFrame) -> list[int]:
-        return rows.agg(F.collect_set(self._bucket())).first()[0]
+        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
 
     def _read_buckets(self, buckets: Iterable[int]) -> DataFrame:
         return self._scan(self.path).where(F.col(BUCKET).isin(sorted(buckets))).drop(BUCKET)

@@ -15,7 +15,7 @@ from fareloom.operators.joins import join_by_key
 from fareloom.operators.ordered import first_per_key
 from fareloom.schema import TICKET, TRIP
 from fareloom.session import run_together
-from fareloom.sources.scratch import materialize
+from fareloom.sources.scratch import materialize, scratch_folder
 from fareloom.streaming.job import StreamJob
 
 MICROS_PER_DAY = 86_400_000_000
@@ -58,8 +58,9 @@ def match_cheaper_offers(requests: DataFrame, observations: DataFrame, folder: s
         days = batch.select("day").distinct().select(reach.alias("day")).distinct()
         # There are no more days than the calendar has.
         nearby = events.read_buckets_of(days).join(F.broadcast(days), "day", "left_semi")
-        found = _first_cheaper_per_day(nearby, F.col("batch_id") == batch_id, within_days)
-        matches.merge(earliest(found), lambda stored, new: earliest(stored.unionByName(new)))
+        found = earliest(_first_cheaper_per_day(nearby, F.col("batch_id") == batch_id, within_days))
+        with scratch_folder(job.spark) as scratch:
+            matches.merge(materialize(found, scratch), lambda stored, new: earliest(stored.unionByName(new)))
 
     asks = _as_events(requests, "request_id", "submitted_at", is_offer=False)
     offers = _as_events(observations, "observation_id", "received_at", is_offer=True)

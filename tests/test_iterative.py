@@ -98,6 +98,14 @@ def test_the_fare_index_balances_every_route_and_month(request, tables):
     assert (movement.max() / movement.min()).max() == pytest.approx(1)
 
 
+def test_months_beyond_those_solved_together_reach_the_same_fit(awkward):
+    together, apart = (
+        {row[:4]: row.expected_price for row in fit_fare_index(awkward.observations, coupled_months).collect()}
+        for coupled_months in (100, 3)
+    )
+    assert apart == pytest.approx(together, rel=1e-5)
+
+
 def test_the_fare_index_recovers_exact_factors_through_weak_links(spark):
     def cell(route, month, rows):
         price = (10 + len(route)) * 3 ** (month % 7)

@@ -73,6 +73,23 @@ def test_a_table_keeps_its_bucket_count(spark, lake, quotes, settings):
     assert_same_rows(lake.verified.read(), quotes)
 
 
+def test_a_table_derived_from_another_takes_over_its_buckets(lake, quotes, settings):
+    lake.verified.create(quotes)
+    settings({"spark.fareloom.buckets": 7})
+    lake.enriched.create(lake.verified.read().drop("economy"), like=lake.verified)
+    assert_same_rows(lake.enriched.read(["lhr-CDG"]), quotes.where("origin = 'lhr'").drop("economy"))
+    assert len(lake.enriched.read().inputFiles()) == len(lake.verified.read().inputFiles())
+    with pytest.raises(FileExistsError):
+        lake.verified.create(quotes)
+
+
+def test_a_load_that_changes_between_readings_replaces_nothing(lake, quotes):
+    lake.verified.create(quotes)
+    with pytest.raises(RuntimeError, match="changed while"):
+        lake.verified.merge(quotes.where("origin = 'LHR'"), lambda stored, load: quotes.limit(6))
+    assert_same_rows(lake.verified.read(), quotes)
+
+
 def test_a_load_with_other_columns_is_refused(lake, quotes):
     with pytest.raises(FileNotFoundError):
         lake.verified.read()
