@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fareloom.functions.routes import route_label
 from fareloom.jobs import gold, silver, training
 from fareloom.jobs.current_fares import merge_latest_quotes
 from fareloom.jobs.full_run import run_all_layers
@@ -20,19 +21,20 @@ from fareloom.jobs.ingest import ingest_fares
 from fareloom.jobs.lake import Lake
 from fareloom.models.forecast import Forecaster, ForecastRules
 from fareloom.models.forest import ForestSettings
+from fareloom.operators.cleansing import conform_quotes
 from fareloom.operators.history import quotes_as_observations
 from fareloom.operators.holidays import builtin_lookups
 from fareloom.operators.paging import recorded_pages
 from fareloom.operators.quality import schema_problems
 from fareloom.plans.catalog import named_queries
-from fareloom.schema import HISTORY_YEARS, TICKET
+from fareloom.schema import HISTORY_YEARS, ROUTE, TICKET
 from fareloom.session import build_session
 from fareloom.sources.inputs import SCHEMAS, Inputs
 from fareloom.sources.jdbc import Database
 from fareloom.sources.literals import literal_table
 from fareloom.sources.lookups import Lookups
 from fareloom.sources.price_service import HttpPriceClient, fetch_pages
-from fareloom.sources.tables import read_table
+from fareloom.sources.tables import read_table, select_routes
 from fareloom.streaming import prices, quotes, requests
 from fareloom.streaming.feeds import arriving_files, arriving_lines
 
@@ -59,12 +61,14 @@ OPTIONS = {
     "reprice-seed": {"type": int, "help": "replace the real fares by made-up ones drawn with this seed"},
     "lookups": {"help": "folder with airports.parquet and holiday_dates.parquet (default: five built-in airports)"},
     "run-id": {"help": "name of the run; that of a stopped run resumes it"},
-    "watches": {"required": True, "help": "table of routes and date ranges to ask for"},
+    "watches": {"help": "table of routes and date ranges to ask for"},
+    "dates": {"nargs": 2, "type": datetime.date.fromisoformat, "help": "first and last departure for --routes"},
     "calls": {"help": "table of recorded calls to answer from, in place of a live service"},
     "prices-url": {"help": "address of the live service"},
     "token-url": {"help": "its sign-in address; set FARELOOM_CLIENT_ID and FARELOOM_CLIENT_SECRET"},
     "connections": {"type": int, "default": 8, "help": "connections open at once (default: %(default)s)"},
-    "quotes": {"required": True, "help": "table of refetched quotes"},
+    "quotes": {"required": True, "help": "table of flat quotes"},
+    "format": {"default": "parquet", "help": "any format that the session can read (default: %(default)s)"},
     "jdbc-url": {"required": True, "help": "database; set FARELOOM_DB_USER and FARELOOM_DB_PASSWORD if it needs them"},
     "table": {"required": True, "help": "database table"},
     "history": {"help": "table of price observations, or of wide quotes with --as-of"},
@@ -95,8 +99,7 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         service = partial(fetch_pages, fetch=client, connections=args.connections)
     else:
         raise SystemExit("give --calls, or both --prices-url and --token-url")
-    log = ingest_fares(Lake(spark, args.lake), _input(spark, args.watches, "watched_routes", "watch_id"), service)
-    return log.groupBy("status", "error").count()
+    return ingest_fares(Lake(spark, args.lake), _watches(spark, args), service).groupBy("status", "error").count()
 
 
 def verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -106,6 +109,14 @@ def verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return lake.gate_report.read(args.routes).groupBy("status", "reason").count()
 
 
+def import_quotes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Check flat quotes from another tool, and store the clean routes as verified."""
+    lake = Lake(spark, args.lake)
+    imported = conform_quotes(read_table(spark, args.quotes, fmt=args.format))
+    silver.verify_quotes(lake, imported.select(route_label().alias("route_label"), "*"))
+    return lake.gate_report.read().groupBy("status", "reason").count()
+
+
 def enrich(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add holidays to the verified quotes."""
     silver.build_enriched(Lake(spark, args.lake), _lookups(spark, args), args.routes)
@@ -193,8 +204,9 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 COMMANDS: dict[Command, str] = {
-    ingest: "lake watches calls prices-url token-url connections",
+    ingest: "lake watches routes dates calls prices-url token-url connections",
     verify: "lake routes years route-folders reprice-seed",
+    import_quotes: "lake quotes format",
     enrich: "lake routes lookups",
     star: "lake routes lookups",
     export: "lake routes",
@@ -247,6 +259,16 @@ def _input(spark: SparkSession, path: str, table: str, *unneeded: str) -> DataFr
     return rows.select(*expected.names)
 
 
+def _watches(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.watches:
+        return select_routes(_input(spark, args.watches, "watched_routes", "watch_id"), args.routes)
+    if not (args.routes and args.dates and all(route.count("-") == 1 for route in args.routes)):
+        raise SystemExit("give --watches, or both --routes (as AAA-BBB) and --dates")
+    names = (*ROUTE, "start_date", "end_date")
+    watches = (dict(zip(names, [*route.split("-"), *args.dates])) for route in args.routes)
+    return literal_table(spark, SCHEMAS["watched_routes"], watches)
+
+
 def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if not (args.history and args.models):
         raise SystemExit("give --history and --models")

@@ -65,7 +65,7 @@ def run_all_layers(
             counts = union_batches(_row_count(table, routes) for table in layer())
             about = {"run_id": F.lit(run_id), "layer": F.lit(layer.__name__), "finished_at": F.current_timestamp()}
             lake.run_log.append(counts.withColumns(about))
-    return _entries(lake, run_id)
+    return _entries(lake, run_id).orderBy("finished_at")
 
 
 def _row_count(table: RouteTable, routes: Sequence[str] | None) -> DataFrame:

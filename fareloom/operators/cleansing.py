@@ -6,17 +6,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareloom.functions.conditions import all_present, first_reason, is_known_class
-from fareloom.functions.dates import month_start
+from fareloom.functions.dates import month_start, parse_date
 from fareloom.functions.money import rounded_mean
 from fareloom.functions.routes import clean_airport_code, clean_fare_class
 from fareloom.operators.joins import broadcast_if_small, join_by_key
 from fareloom.operators.ordered import first_per_key, last_per_key
-from fareloom.schema import FARES, QUOTE_FIELDS, ROUTE, ROUTE_CLASS, ROUTE_DATE, TICKET, TRIP
+from fareloom.schema import FARE_COLUMNS, FARES, MONEY, QUOTE_FIELDS, ROUTE, ROUTE_CLASS, ROUTE_DATE, TICKET, TRIP
 
 QUOTE_DEFAULTS = {"currency_code": "EUR", "one_way": True}
 NEWEST_LAST = ("fetched_at", "quote_id")
 
 
+def conform_quotes(quotes: DataFrame) -> DataFrame:
+    """The nine quote fields of a table that spells or types them differently, such as one from another tool.
+
+    Names match whatever their case and underscores, and a fare may be named after its class.
+    Dates may be text and fares any number; a value that does not convert becomes null.
+    """
+
+    def spelling(name: str) -> str:
+        return name.replace("_", "").lower()
+
+    given = {spelling(FARE_COLUMNS.get(name, name)): name for name in quotes.columns}
+    if absent := [field for field in QUOTE_FIELDS if spelling(field) not in given]:
+        raise ValueError(f"the quotes have no column for {absent}")
+    renamed = quotes.select(*(F.col(given[spelling(field)]).alias(field) for field in QUOTE_FIELDS))
+    return renamed.withColumns(
+        {
+            "departure_date": parse_date(F.col("departure_date").cast("string")),
+            "one_way": F.col("one_way").try_cast("boolean"),
+            **{fare: F.col(fare).try_cast(MONEY) for fare in FARES},
+        }
+    )
+
+
 def cheapest_offers(observations: DataFrame, key: Sequence[str] = TRIP) -> DataFrame:
     """One priced row per key: the cheapest, then the earliest booked, then the lowest id."""
     offers = observations.where(all_present("price")).select(

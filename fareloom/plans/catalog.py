@@ -5,9 +5,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareloom.plans import bronze, features, forecasts, holidays, prices, quality, silver, streams, tickets, warehouse
+from fareloom.plans import (
+    bronze,
+    features,
+    forecasts,
+    holidays,
+    loads,
+    prices,
+    quality,
+    silver,
+    streams,
+    tickets,
+    warehouse,
+)
 
-MODULES = (bronze, silver, quality, holidays, warehouse, prices, tickets, features, forecasts, streams)
+MODULES = (bronze, silver, quality, loads, holidays, warehouse, prices, tickets, features, forecasts, streams)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -1,37 +1,22 @@
-"""The results of ``_checks.plans.loads`` in DuckDB SQL."""
+"""The results of ``fareloom.plans.loads`` in DuckDB SQL."""
 
 from fareloom.plans.shared_sql import QUOTE_FIELDS, with_holidays
 
-_LOADS = """loads AS (
+LOADS = """loads AS (
     SELECT *, CASE WHEN fetched_at < TIMESTAMP '2025-04-01' THEN 1 ELSE 2 END AS load_no FROM fare_quotes
 )"""
-_PER_KEY = "PARTITION BY origin, destination, departure_date"
+PER_ROUTE_DATE = "PARTITION BY origin, destination, departure_date"
 
 OVERWRITE_RELOADED_ROUTES = f"""
-WITH {_LOADS}
+WITH {LOADS}
 SELECT quote_id, {QUOTE_FIELDS}, load_no FROM loads
 QUALIFY load_no = max(load_no) OVER (PARTITION BY origin, destination)
 """
 
-APPEND_NEW_DEPARTURES = f"""
-WITH {_LOADS}
-SELECT quote_id, {QUOTE_FIELDS}, load_no FROM loads
-QUALIFY row_number() OVER ({_PER_KEY} ORDER BY load_no, fetched_at, quote_id) = 1
-"""
-
-APPEND_WITH_NEW_COLUMNS = f"""
-WITH {_LOADS}
-SELECT DISTINCT quote_id, origin, destination, departure_date, economy, business,
-    CASE WHEN load_no = 2 THEN currency_code END AS currency_code,
-    CASE WHEN load_no = 2 THEN premium_economy END AS premium_economy,
-    CASE WHEN load_no = 2 THEN first_class END AS first_class
-FROM loads
-"""
-
 UPSERT_LATEST_QUOTES = f"""
-SELECT *, min(fetched_at) OVER ({_PER_KEY}) AS first_fetched_at FROM fare_quotes
+SELECT *, min(fetched_at) OVER ({PER_ROUTE_DATE}) AS first_fetched_at FROM fare_quotes
 WHERE origin IS NOT NULL AND destination IS NOT NULL AND departure_date IS NOT NULL
-QUALIFY row_number() OVER ({_PER_KEY} ORDER BY fetched_at DESC, quote_id DESC) = 1
+QUALIFY row_number() OVER ({PER_ROUTE_DATE} ORDER BY fetched_at DESC, quote_id DESC) = 1
 """
 
 DIM_DATE = """
@@ -48,7 +33,7 @@ SELECT iata_code, coalesce(airport_name, 'Unknown') AS airport_name FROM codes L
 
 # The holiday dimension without its two key columns, whose values are free.
 HOLIDAY_MEMBERS = f"""
-WITH {_LOADS}, {with_holidays("loads")}
+WITH {LOADS}, {with_holidays("loads")}
 SELECT departure_date AS holiday_date, origin_holiday_name, destination_holiday_name, holiday_name,
     min(load_no) AS load_no
 FROM enriched WHERE holiday_name IS NOT NULL GROUP BY ALL

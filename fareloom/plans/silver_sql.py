@@ -34,6 +34,16 @@ SELECT response_id, quote_no, quote.origin.iatacode AS origin, quote.destination
 FROM quotes
 """
 
+# The repriced table without its fares, which are drawn at random.
+QUOTES_ACCEPTED_AFTER_REPRICING = f"""
+WITH flat AS (
+    SELECT route_label, origin, destination, departure_date, currency_code, one_way
+    FROM ({FLATTEN_RESPONSES}) JOIN nested_responses USING (response_id) WHERE folder_year IN {YEARS}
+)
+SELECT * FROM flat
+WHERE route_label NOT IN (SELECT route_label FROM flat GROUP BY route_label, departure_date HAVING count(*) > 1)
+"""
+
 FARES_LONG = f"""
 SELECT quote_id, origin, destination, departure_date, currency_code,
     unnest(list_value{CLASSES}) AS fare_class, unnest([{FARES}]) AS price

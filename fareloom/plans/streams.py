@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fareloom.jobs.training import saved_forecaster
 from fareloom.plans.forecasts import trained_model_folder
 from fareloom.session import run_together
-from fareloom.sources.inputs import ARRIVAL_TIMES, Inputs
+from fareloom.sources.inputs import Inputs
 from fareloom.sources.scratch import new_folder, scratch_folder
 from fareloom.streaming import prices, quotes, requests
 from fareloom.streaming.feeds import Replay, backfill
@@ -74,8 +74,6 @@ def stream_score_deal_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _backfilled(data: Inputs, define: Callable[..., StreamJob], *tables: str) -> StreamJob:
     with scratch_folder(data.spark) as scratch:
-        replays = run_together(
-            data.spark, (partial(Replay, data.table(name), ARRIVAL_TIMES[name], scratch / name) for name in tables)
-        )
+        replays = run_together(data.spark, (partial(Replay, data, name, scratch / name) for name in tables))
         job = define(*(replay.stream for replay in replays), folder=new_folder(data.spark, "stream").path)
         return backfill(job, *replays)

@@ -41,6 +41,11 @@ class StoragePath:
                 return True
         return False
 
+    def size(self) -> int:
+        """Bytes in the file, or in all files under the folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def make_folder(self) -> None:
         system, path = self._resolve()
         system.mkdirs(path)

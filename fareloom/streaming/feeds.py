@@ -1,20 +1,27 @@
 """Stream sources: a folder into which files arrive, and the replay of a stored table through one."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareloom.sources.bronze import FILE_SCHEMA, as_lines
 from fareloom.sources.files import StoragePath
+from fareloom.sources.inputs import ARRIVAL_TIMES, Inputs
 from fareloom.streaming.job import StreamJob
 
 MAX_BATCH_BYTES = 256 * 1024**3
+MIN_REPLAY_PARTS = 3
 
 
-def arriving_files(spark: SparkSession, folder: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
-    """The files that appear anywhere under ``folder``, oldest first. A backlog is cut into batches."""
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MAX_BATCH_BYTES}
-    return spark.readStream.schema(schema).options(**options).format(fmt).load(folder)
+def arriving_files(
+    spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int | None = MAX_BATCH_BYTES
+) -> DataFrame:
+    """The Parquet files that appear anywhere under ``folder``, oldest first, at most ``batch_bytes`` at a time."""
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(folder)
 
 
 def arriving_lines(spark: SparkSession, bronze_folder: str) -> DataFrame:
@@ -24,24 +31,28 @@ def arriving_lines(spark: SparkSession, bronze_folder: str) -> DataFrame:
 
 
 class Replay:
-    """A stored table that arrives again, in ``deliveries`` parts of about equal size in order of time.
+    """An input table that arrives again in order of time, in parts of about one batch each.
 
     This backfills a continuous job from history with the code that will then keep it current.
+    The parts are written to ``folder``.
     """
 
-    def __init__(self, rows: DataFrame, time_column: str, folder: StoragePath, deliveries: int = 3):
+    def __init__(self, data: Inputs, table: str, folder: StoragePath):
+        rows, time = data.table(table), F.col(ARRIVAL_TIMES[table])
+        parts = max(MIN_REPLAY_PARTS, math.ceil(StoragePath(data.spark, data.path(table)).size() / MAX_BATCH_BYTES))
+        cuts = F.percentile_approx(time, [part / parts for part in range(1, parts)], 20 * parts)
+        ends = rows.agg(cuts.cast("array<string>")).first()[0] or []
+
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
-        shares = [part / deliveries for part in range(1, deliveries + 1)]
-        ends = rows.agg(F.percentile_approx(time_column, shares, 100).cast("array<string>")).first()[0] or []
-        part = sum(((F.col(time_column) > end).cast("int") for end in ends), F.lit(0))
-        rows.withColumn("part", part).write.partitionBy("part").parquet(self._waiting.path)
-        self._parts = [name for name in map("part={}".format, range(deliveries)) if (self._waiting / name).exists()]
+        rows.withColumn("part", _part_number(time, ends)).write.partitionBy("part").parquet(self._waiting.path)
+        self._parts = sorted(self._waiting.names("part="), key=lambda name: int(name.removeprefix("part=")))
         if self._parts:
             self._inbox.make_folder()
         else:
             # One empty batch lets a job create its tables.
             rows.write.parquet(self._inbox.path)
-        self.stream = arriving_files(rows.sparkSession, self._inbox.path, rows.schema)
+        # The files within a part are in no order of time, so a part must not be cut into batches.
+        self.stream = arriving_files(data.spark, self._inbox.path, rows.schema, batch_bytes=None)
 
     @property
     def finished(self) -> bool:
@@ -62,3 +73,12 @@ def backfill(job: StreamJob, *replays: Replay) -> StreamJob:
         job.drain()
         if all(replay.finished for replay in replays):
             return job
+
+
+def _part_number(time: Column, ends: Sequence[str], first: int = 0) -> Column:
+    """How many of the sorted ``ends`` lie before ``time``, by bisection."""
+    if not ends:
+        return F.lit(first)
+    middle = len(ends) // 2
+    later = _part_number(time, ends[middle + 1 :], first + middle + 1)
+    return F.when(time <= ends[middle], _part_number(time, ends[:middle], first)).otherwise(later)

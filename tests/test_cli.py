@@ -20,9 +20,8 @@ def stored(spark, tmp_path):
 
 def test_from_watched_routes_to_a_verdict(spark, lake, stored, tmp_path, capsys):
     dates = ["2024-07-12", "2024-07-13", "2024-07-14"]
-    watches = stored("watched_routes", [{"start_date": dates[0], "end_date": dates[-1]}])
     calls = stored("api_calls", [{"departure_date": date, "payload": response(date)} for date in dates])
-    cli.main(["ingest", "--lake", lake.root, "--watches", watches, "--calls", calls])
+    cli.main(["ingest", "--lake", lake.root, "--routes", "LHR-CDG", "--dates", dates[0], dates[-1], "--calls", calls])
     for command in ("verify", "enrich", "star", "export"):
         cli.main([command, "--lake", lake.root, "--routes", "LHR-CDG"])
     with embedded_database(spark) as database:
@@ -40,6 +39,19 @@ def test_from_watched_routes_to_a_verdict(spark, lake, stored, tmp_path, capsys)
     assert rows_of(spark.read.parquet(output), "request_id", "verdict") == [(1, "Good Deal"), (2, "Not a Good Deal")]
 
 
+def test_quotes_from_another_tool_are_renamed_typed_and_checked(spark, lake, tmp_path):
+    spark.sql(
+        """SELECT * FROM VALUES
+            ('EUR', '2024-07-14', 'CDG', true, 'LHR', 55.1D, 160D, 240.5D, 410.99D),
+            ('EUR', '2024-07-14', 'AMS', true, 'LHR', double('NaN'), 160D, 240.5D, 410.99D)
+        AS q(CurrencyCode, Departure_Date, Destination, OneWay, Origin, Economy, PremiumEconomy, Business, First)"""
+    ).write.orc(str(tmp_path / "other"))
+    cli.main(["import-quotes", "--lake", lake.root, "--quotes", str(tmp_path / "other"), "--format", "orc"])
+    assert rows_of(lake.verified.read()) == [
+        ("LHR-CDG", "LHR", "CDG", "2024-07-14", "EUR", True, "55.10", "160.00", "240.50", "410.99")
+    ]
+
+
 def test_a_continuous_job_catches_up_and_stops(spark, stored, tmp_path):
     inbox = stored("fare_observations", [{"price": 90}, {"price": 80, "booking_date": "2024-01-01"}, {"origin": "AMS"}])
     cli.main(["stream", "--job", "price-board", "--inbox", inbox, "--folder", str(tmp_path / "job")])

@@ -10,8 +10,10 @@ from fareloom.jobs.full_run import run_all_layers
 from fareloom.operators.holidays import enrich_holidays
 from fareloom.operators.quality import judge_routes
 from fareloom.operators.responses import PRICE_BANDS, flatten_quotes, parse_lines, reprice_fares
+from fareloom.plans.loads import dim_holiday
+from fareloom.plans.loads_sql import HOLIDAY_MEMBERS
 from fareloom.plans.silver import reprice_and_verify
-from fareloom.plans.silver_sql import FLATTEN_RESPONSES
+from fareloom.plans.silver_sql import QUOTES_ACCEPTED_AFTER_REPRICING
 from fareloom.schema import FARES, ROUTE_DATE
 from fareloom.sources.bronze import land_lines, read_lines, read_route_folders
 from tests.support import Stop, assert_same_rows, folders_opened, make_table, response, rows_of, run_sql, stop
@@ -165,6 +167,16 @@ def test_holiday_keys_never_change_or_collide(spark, lake, lookups):
     assert both == [*first, (first[0][0] + 1, 2, None)] == load("LHR-CDG", "LHR-AMS")
 
 
+@pytest.mark.parametrize("tables", ["small", "awkward"])
+def test_the_holiday_dimension_holds_each_member_of_two_loads_once(spark, request, tables):
+    folder = request.getfixturevalue(tables).folder
+    dimension = dim_holiday(spark, folder)
+    assert_same_rows(dimension.drop("holiday_key", "key_after_first_load"), run_sql(HOLIDAY_MEMBERS, folder))
+    rows = dimension.collect()
+    assert len({row.holiday_key for row in rows} - {None}) == len(rows)
+    assert all(row.key_after_first_load == (row.holiday_key if row.load_no == 1 else None) for row in rows)
+
+
 def test_the_integrity_check_sees_repeated_and_missing_members(spark, lake, lookups):
     def enriched(**quote):
         return enrich_holidays(make_table(spark, "fare_quotes", [quote]), lookups)
@@ -200,15 +212,8 @@ def test_missing_years_are_reported_and_the_rest_merged_unchanged(lake, awkward)
 @pytest.mark.parametrize("tables", ["small", "awkward"])
 def test_repricing_accepts_exactly_the_routes_without_a_repeated_date(spark, request, tables):
     folder = request.getfixturevalue(tables).folder
-    expected = f"""
-        WITH quotes AS (
-            SELECT route_label, origin, destination, departure_date, currency_code, one_way
-            FROM ({FLATTEN_RESPONSES}) JOIN nested_responses USING (response_id)
-            WHERE folder_year IN (2019, 2022, 2023, 2024))
-        SELECT * FROM quotes WHERE route_label NOT IN (
-            SELECT route_label FROM quotes GROUP BY route_label, departure_date HAVING count(*) > 1)"""
     verified = reprice_and_verify(spark, folder)
-    assert_same_rows(verified.drop(*FARES), run_sql(expected, folder))
+    assert_same_rows(verified.drop(*FARES), run_sql(QUOTES_ACCEPTED_AFTER_REPRICING, folder))
     assert verified.dropna(subset=list(FARES)).count() == verified.count()
 
 
