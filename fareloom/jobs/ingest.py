@@ -25,7 +25,8 @@ def ingest_fares(lake: Lake, watches: DataFrame, service: PriceService) -> DataF
     """
     requests = request_grid(watches)
     if lake.request_log.exists():
-        requests = without_keys(requests, lake.request_log.read().where(F.col("status") == "complete"), ROUTE_DATE)
+        logged = lake.request_log.read_buckets_of(requests)
+        requests = without_keys(requests, logged.where(F.col("status") == "complete"), ROUTE_DATE)
     with scratch_folder(lake.spark) as scratch:
         pages = materialize(service(requests), scratch)
         outcomes = materialize(request_outcomes(requests, pages), scratch)

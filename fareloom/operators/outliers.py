@@ -150,8 +150,21 @@ def _trim_prices(deviations: int, prices: np.ndarray) -> dict:
     return _trim_group(deviations, len(prices), exact @ rows, exact**2 @ rows, cents, rows, cents[::-1], rows[::-1])
 
 
-def _trim_group(deviations, size, total, squares, low_cents, low_rows, high_cents, high_rows) -> dict:
-    """Trim one group as far as its tails allow, in whole numbers so that a price on the limit stays."""
+def _trim_group(
+    deviations: int,
+    size: int,
+    total: int,
+    squares: int,
+    low_cents: np.ndarray,
+    low_rows: np.ndarray,
+    high_cents: np.ndarray,
+    high_rows: np.ndarray,
+) -> dict:
+    """Trim one group as far as its tails allow. Each tail lists prices and their rows from the outside in.
+
+    A price stays if ``|size * price - total|`` is at most ``reach``. That is the limit around the
+    mean, multiplied out to whole numbers so that a price exactly on it is never lost to rounding.
+    """
     size, total, squares = int(size), int(total), int(squares)
     lowest, highest = int(low_cents[0]), int(high_cents[0])
     steps = 0

@@ -23,6 +23,10 @@ BUCKET = "bucket"
 BUCKETS_SETTING = "spark.fareloom.buckets"
 
 
+class UnfinishedLoadError(RuntimeError):
+    """A table's buckets are being replaced, so reading it now could miss rows."""
+
+
 def route_columns(columns: Sequence[str]) -> tuple[str, ...]:
     """What identifies a row's route: the label it was filed under, or else its two airports."""
     return ROUTE_LABEL if "route_label" in columns else ROUTE
@@ -110,7 +114,7 @@ class BucketedTable:
         return self._layout is not None
 
     def read(self) -> DataFrame:
-        return self._scan(self.path).drop(BUCKET)
+        return self._whole().drop(BUCKET)
 
     def read_buckets_of(self, rows: DataFrame) -> DataFrame:
         """For the table's writer: the stored rows of every bucket that ``rows`` fall into."""
@@ -202,7 +206,12 @@ class BucketedTable:
         return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
 
     def _read_buckets(self, buckets: Iterable[int]) -> DataFrame:
-        return self._scan(self.path).where(F.col(BUCKET).isin(sorted(buckets))).drop(BUCKET)
+        return self._whole().where(F.col(BUCKET).isin(sorted(buckets))).drop(BUCKET)
+
+    def _whole(self) -> DataFrame:
+        if self._pending_file.read_text():
+            raise UnfinishedLoadError(f"a load of {self.path} is under way or was stopped; let it finish or repeat it")
+        return self._scan(self.path)
 
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(self._schema().add(BUCKET, "integer")).parquet(path)

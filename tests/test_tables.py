@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from fareloom.jobs.current_fares import add_new_departures, merge_latest_quotes
 from fareloom.schema import ROUTE, ROUTE_DATE
 from fareloom.sources.scratch import materialize, scratch_folder, shared_folder
-from fareloom.sources.tables import BucketedTable, RouteTable, Table, Versions, read_table
+from fareloom.sources.tables import BucketedTable, RouteTable, Table, UnfinishedLoadError, Versions, read_table
 from tests.support import Stop, assert_same_rows, folders_opened, make_table, rows_of
 
 # Routes that a folder name could not tell apart.
@@ -51,7 +51,9 @@ def test_a_swap_that_is_cut_short_is_finished_by_the_next_write(spark, lake, quo
         patch.setattr(BucketedTable, "_finish_swap", stop_with_the_old_buckets_emptied)
         lake.verified.replace_routes(reloaded)
     others = quotes.where(~F.col("origin").isin("LHR", "lhr").eqNullSafe(True))
-    assert lake.verified.read().count() < others.count()
+    assert spark.read.parquet(lake.verified.path).count() < others.count()
+    with pytest.raises(UnfinishedLoadError):
+        lake.verified.read()
 
     RouteTable(spark, lake.verified.path).replace_routes(reloaded)
     assert_same_rows(lake.verified.read(), others.union(reloaded))
