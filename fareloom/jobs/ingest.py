@@ -25,7 +25,7 @@ def ingest_fares(lake: Lake, watches: DataFrame, service: PriceService) -> DataF
     """
     requests = request_grid(watches)
     if lake.request_log.exists():
-        logged = lake.request_log.read_buckets_of(requests)
+        logged = lake.request_log.read_candidates(requests)
         requests = without_keys(requests, logged.where(F.col("status") == "complete"), ROUTE_DATE)
     with scratch_folder(lake.spark) as scratch:
         pages = materialize(service(requests), scratch)

@@ -61,7 +61,7 @@ def stream_weekly_feed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cheaper_fare_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the first cheaper offer for its trip within a week of asking."""
     job = _backfilled(Inputs(spark, data_dir), requests.match_cheaper_offers, "deal_requests", "fare_observations")
-    return job.read("matches").drop("asked_day")
+    return job.read("matches")
 
 
 def stream_score_deal_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,8 +116,8 @@ class BucketedTable:
     def read(self) -> DataFrame:
         return self._whole().drop(BUCKET)
 
-    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
-        """For the table's writer: the stored rows of every bucket that ``rows`` fall into."""
+    def read_candidates(self, rows: DataFrame) -> DataFrame:
+        """For the table's writer: the part of the table that can hold the same ``by`` values as ``rows``."""
         self._finish_swap()
         return self._read_buckets(self._buckets_of(rows))
 
@@ -147,7 +147,7 @@ class BucketedTable:
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet. The key includes ``by``; null keys are equal."""
-        self.append(without_keys(rows, self.read_buckets_of(rows), key) if self.exists() else rows)
+        self.append(without_keys(rows, self.read_candidates(rows), key) if self.exists() else rows)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace the stored rows that share a key with ``rows`` and add the rest. The key includes ``by``."""
@@ -243,7 +243,7 @@ class RouteTable(BucketedTable):
     def read_routes_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of every route that occurs in ``rows``."""
         route = self._stored_layout()["by"]
-        return join_by_key(self.read_buckets_of(rows), rows.select(*route).distinct(), route, "left_semi")
+        return join_by_key(self.read_candidates(rows), rows.select(*route).distinct(), route, "left_semi")
 
     def replace_routes(self, rows: DataFrame) -> None:
         """Replace all rows of each route that occurs in ``rows``; other routes keep theirs."""
@@ -253,6 +253,21 @@ class RouteTable(BucketedTable):
         return route_columns(rows.columns)
 
 
+class DateTable(BucketedTable):
+    """A table bucketed and sorted by a date, so that a load of recent days leaves the history alone."""
+
+    def __init__(self, spark: SparkSession, path: str, date: str):
+        super().__init__(spark, path, [date])
+        self._date = date
+
+    def read_candidates(self, rows: DataFrame) -> DataFrame:
+        """For the table's writer: the stored rows of exactly the dates in ``rows``, which the calendar bounds."""
+        self._finish_swap()
+        dates = rows.select(self._date).distinct().withColumn(BUCKET, self._bucket()).toArrow()
+        wanted = F.broadcast(self.spark.createDataFrame(dates).drop(BUCKET))
+        return join_by_key(self._read_buckets(set(dates[BUCKET].to_pylist())), wanted, [self._date], "left_semi")
+
+
 class Versions:
     """A folder of numbered versions, for results that are rebuilt whole, such as models.
 

@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fareloom.operators.joins import without_keys
 from fareloom.sources.scratch import materialize, scratch_folder
-from fareloom.sources.tables import BucketedTable, RouteTable
+from fareloom.sources.tables import BucketedTable, DateTable, RouteTable
 
-# No row is ever too late, so state only grows; RocksDB keeps it on disk instead of on the heap.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+ARRIVAL_DAY = "arrival_day"
 
 
 class StreamJob:
@@ -34,18 +28,18 @@ class StreamJob:
         self._readers: dict[str, Callable[[], DataFrame]] = {}
 
     def append(self, name: str, stream: DataFrame) -> StreamJob:
-        """Append the stream's rows to the table ``name``, exactly once."""
+        """Append every row of the stream to the table ``name``, exactly once."""
         path = f"{self.folder}/{name}"
         self._readers[name] = lambda: self.spark.read.schema(stream.schema).parquet(path)
         return self._add(name, stream.writeStream.format("parquet").option("path", path))
 
-    def upsert(self, name: str, aggregate: DataFrame, key: Sequence[str], by: Sequence[str]) -> StreamJob:
+    def upsert(self, name: str, aggregate: DataFrame, key: Sequence[str], date: str) -> StreamJob:
         """Keep the table ``name`` equal to a streaming aggregate, writing the groups that change."""
-        table = self.table(name, by)
+        table = self.date_table(name, date)
 
         def write(changed: DataFrame, _: int) -> None:
             if not table.exists():
-                table.append(changed)
+                table.create(changed)
                 return
             # An upsert reads its load several times, and each reading would update the state again.
             with scratch_folder(self.spark) as scratch:
@@ -57,23 +51,26 @@ class StreamJob:
         """Call ``handle(rows, batch_id)`` for each batch. After a stop it may get the last batch again."""
         return self._add(name, stream.writeStream.foreachBatch(handle))
 
-    def table(self, name: str, by: Sequence[str] | None = None) -> BucketedTable:
-        """A table for batches to merge into, bucketed by route unless ``by`` says otherwise."""
-        path = f"{self.folder}/{name}"
-        table = RouteTable(self.spark, path) if by is None else BucketedTable(self.spark, path, by)
+    def route_table(self, name: str) -> RouteTable:
+        table = RouteTable(self.spark, f"{self.folder}/{name}")
+        self._readers[name] = table.read
+        return table
+
+    def date_table(self, name: str, date: str) -> DateTable:
+        table = DateTable(self.spark, f"{self.folder}/{name}", date)
         self._readers[name] = table.read
         return table
 
     def read(self, name: str) -> DataFrame:
-        return self._readers[name]()
+        return self._readers[name]().drop(ARRIVAL_DAY, "batch_id")
 
     def start(self, interval: str = "1 minute") -> list[StreamingQuery]:
         """Run until stopped, looking for new input at every ``interval``."""
-        return self._start(processingTime=interval)
+        return [writer.trigger(processingTime=interval).start() for writer in self._writers]
 
     def drain(self) -> None:
         """Process everything that has arrived and stop."""
-        queries = self._start(availableNow=True)
+        queries = [writer.trigger(availableNow=True).start() for writer in self._writers]
         try:
             for query in queries:
                 query.awaitTermination()
@@ -85,19 +82,27 @@ class StreamJob:
         self._writers.append(writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}"))
         return self
 
-    def _start(self, **trigger) -> list[StreamingQuery]:
-        with _defaults_applied(self.spark, STATE_DEFAULTS):
-            return [writer.trigger(**trigger).start() for writer in self._writers]
-
-
-@contextmanager
-def _defaults_applied(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+
+def unseen_rows(batch: DataFrame, seen: DateTable, id_column: str) -> DataFrame:
+    """Each row of the batch once, unless ``seen`` has its id, however long ago it first came.
+
+    A copy keeps the ``arrival_day`` of its original, so only the batch's own days are searched.
+    ``dropDuplicates`` would keep every id in state for ever, and send all copies to one task.
+    """
+    fresh = batch.distinct()
+    return without_keys(fresh, seen.read_candidates(batch), [id_column]) if seen.exists() else fresh
+
+
+def add_batch_once(
+    table: BucketedTable, summaries: DataFrame, key: Sequence[str], batch_id: int, add: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Fold a batch's summaries into a table of running totals, even if the batch comes a second time.
+
+    ``add`` sums rows per key and keeps their highest ``batch_id``, which tells what is counted already.
+    """
+
+    def combine(stored: DataFrame, load: DataFrame) -> DataFrame:
+        counted = stored.where(F.col("batch_id") >= batch_id)
+        return add(stored.unionByName(without_keys(load, counted, key)))
+
+    table.merge(summaries, combine)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.dates import month_start
 from fareloom.functions.money import mean_of, mean_price
-from fareloom.operators.history import is_dated, is_priced, price_totals
+from fareloom.operators.history import is_dated, is_priced
 from fareloom.operators.ordered import distinct_with_preceding_max, last_per_key
-from fareloom.schema import MONEY, ROUTE_CLASS, ROUTE_CLASS_MONTH, TRIP
+from fareloom.schema import MONEY, ROUTE_CLASS_MONTH, TRIP
 from fareloom.sources.scratch import materialize, scratch_folder
-from fareloom.sources.tables import BucketedTable
-from fareloom.streaming.job import StreamJob
+from fareloom.sources.tables import DateTable
+from fareloom.streaming.job import ARRIVAL_DAY, StreamJob, add_batch_once, unseen_rows
 
 NEWEST_LAST = ("booking_date", "received_at", "observation_id")
 WEEK = ("week_start", "origin", "fare_class")
@@ -26,7 +26,7 @@ def keep_price_board(observations: DataFrame, folder: str) -> StreamJob:
     All three are extremes, so late rows, copies and repeated batches cannot spoil them.
     """
     job = StreamJob(observations.sparkSession, folder)
-    board = job.table("price_board", by=["departure_date"])
+    board = job.date_table("price_board", "departure_date")
     return job.each_batch("price_board", _offers(observations), lambda batch, _: _post_to_board(board, batch))
 
 
@@ -39,10 +39,10 @@ def alert_on_price_drops(observations: DataFrame, folder: str, drop_percent: int
     the two loses none.
     """
     job = StreamJob(observations.sparkSession, folder)
-    board, alerts = job.table("price_board", by=["departure_date"]), job.table("alerts", by=["booking_date"])
+    board, alerts = job.date_table("price_board", "departure_date"), job.date_table("alerts", "booking_date")
 
     def raise_alerts(batch: DataFrame, _: int) -> None:
-        posted = board.read_buckets_of(batch) if board.exists() else batch.limit(0)
+        posted = board.read_candidates(batch) if board.exists() else batch.limit(0)
         with scratch_folder(job.spark) as scratch:
             raised = materialize(_price_drops(batch, posted, drop_percent), scratch)
             alerts.append_new(raised, ["booking_date", "observation_id"])
@@ -52,12 +52,25 @@ def alert_on_price_drops(observations: DataFrame, folder: str, drop_percent: int
 
 
 def keep_monthly_averages(observations: DataFrame, folder: str) -> StreamJob:
-    """Keep the mean price of each route, class and month in ``monthly_averages``, counting each id once."""
-    fresh = observations.where(is_priced()).select("observation_id", *TRIP, "price").dropDuplicates(["observation_id"])
-    months = price_totals(fresh, *ROUTE_CLASS, month_start().alias("month_start"))
-    averages = months.withColumn("avg_price", mean_of(F.col("price_total"), F.col("observations")))
+    """Keep the mean price of each route, class and month in ``monthly_averages``, counting each id once.
+
+    A batch first records its unseen observations in ``counted`` and then adds those to the totals,
+    so it adds the same ones when it is repeated after a stop.
+    """
     job = StreamJob(observations.sparkSession, folder)
-    return job.upsert("monthly_averages", averages, ROUTE_CLASS_MONTH, by=["month_start"])
+    counted, averages = job.date_table("counted", ARRIVAL_DAY), job.date_table("monthly_averages", "month_start")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        counted.append(unseen_rows(batch, counted, "observation_id").withColumn("batch_id", F.lit(batch_id)))
+        fresh = counted.read_candidates(batch).where(F.col("batch_id") == batch_id)
+        totals = _summed_months(fresh.withColumns({"observations": F.lit(1), "price_total": F.col("price")}))
+        add_batch_once(averages, totals, ROUTE_CLASS_MONTH, batch_id, _summed_months)
+
+    arrivals = observations.where(is_priced()).withColumns(
+        {"month_start": month_start(), ARRIVAL_DAY: F.to_date("received_at")}
+    )
+    kept = ["observation_id", *ROUTE_CLASS_MONTH, "price", ARRIVAL_DAY]
+    return job.each_batch("monthly_averages", arrivals.select(kept), update)
 
 
 def summarise_weeks(observations: DataFrame, folder: str, grace_days: int = 7) -> StreamJob:
@@ -80,13 +93,22 @@ def summarise_weeks(observations: DataFrame, folder: str, grace_days: int = 7) -
         )
     )
     job = StreamJob(observations.sparkSession, folder)
-    return job.upsert("weeks", weeks, WEEK, by=["week_start"]).append("late_rows", rows.where(is_late))
+    return job.upsert("weeks", weeks, WEEK, "week_start").append("late_rows", rows.where(is_late))
 
 
 def _offers(observations: DataFrame) -> DataFrame:
     return observations.where(is_dated()).select(*TRIP, "observation_id", "booking_date", "price", "received_at")
 
 
+def _summed_months(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*ROUTE_CLASS_MONTH).agg(
+        F.sum("observations").alias("observations"),
+        F.sum("price_total").cast("decimal(22,2)").alias("price_total"),
+        mean_of(F.sum("price_total"), F.sum("observations")).alias("avg_price"),
+        F.max("batch_id").alias("batch_id"),
+    )
+
+
 def _price_drops(batch: DataFrame, posted: DataFrame, drop_percent: int) -> DataFrame:
     """The batch's offers that are newer than all before them, posted ones included, and cheaper by enough."""
     offer = F.struct(*NEWEST_LAST, "price").alias("offer")
@@ -109,7 +131,7 @@ def _price_drops(batch: DataFrame, posted: DataFrame, drop_percent: int) -> Data
     )
 
 
-def _post_to_board(board: BucketedTable, offers: DataFrame) -> None:
+def _post_to_board(board: DateTable, offers: DataFrame) -> None:
     def per_trip(rows: DataFrame) -> DataFrame:
         extremes = F.min("lowest_price").alias("lowest_price"), F.max("highest_price").alias("highest_price")
         return last_per_key(rows, TRIP, NEWEST_LAST, *extremes)

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.conditions import all_present
 from fareloom.operators.holidays import enrich_holidays
-from fareloom.operators.joins import without_keys
 from fareloom.operators.responses import flatten_quotes, parse_lines
 from fareloom.operators.star import with_airport_names
 from fareloom.schema import FARES, QUOTE_FIELDS, ROUTE, ROUTE_DATE
 from fareloom.sources.bronze import LINE_KEY
 from fareloom.sources.lookups import Lookups
 from fareloom.sources.scratch import materialize, scratch_folder
-from fareloom.streaming.job import StreamJob
+from fareloom.streaming.job import ARRIVAL_DAY, StreamJob, add_batch_once, unseen_rows
+
+ROUTE_HOLIDAY = ("is_holiday_route", "holiday_name")
 
 
 def flatten_arriving_lines(lines: DataFrame, folder: str) -> StreamJob:
@@ -26,9 +27,15 @@ def flatten_arriving_lines(lines: DataFrame, folder: str) -> StreamJob:
 
 def enrich_arriving_quotes(quotes: DataFrame, lookups: Lookups, folder: str) -> StreamJob:
     """Append each quote to ``enriched`` once, however late it comes again, with holiday and airport names."""
-    fresh = quotes.select("quote_id", *QUOTE_FIELDS).dropDuplicates(["quote_id"])
-    enriched = enrich_holidays(fresh, lookups).select(*fresh.columns, "is_holiday_route", "holiday_name")
-    return StreamJob(quotes.sparkSession, folder).append("enriched", with_airport_names(enriched, lookups.airports))
+    job = StreamJob(quotes.sparkSession, folder)
+    table = job.date_table("enriched", ARRIVAL_DAY)
+
+    def append(batch: DataFrame, _: int) -> None:
+        enriched = enrich_holidays(unseen_rows(batch, table, "quote_id"), lookups)
+        table.append(with_airport_names(enriched.select(*batch.columns, *ROUTE_HOLIDAY), lookups.airports))
+
+    arrivals = quotes.select("quote_id", *QUOTE_FIELDS, F.to_date("fetched_at").alias(ARRIVAL_DAY))
+    return job.each_batch("enriched", arrivals, append)
 
 
 def track_route_quality(quotes: DataFrame, folder: str) -> StreamJob:
@@ -39,17 +46,13 @@ def track_route_quality(quotes: DataFrame, folder: str) -> StreamJob:
     order, and the status is derived afresh from the buckets that a batch has changed.
     """
     job = StreamJob(quotes.sparkSession, folder)
-    dates, status = job.table("route_dates"), job.table("route_status")
+    dates, status = job.route_table("route_dates"), job.route_table("route_status")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        def absorb(stored: DataFrame, load: DataFrame) -> DataFrame:
-            already_counted = stored.where(F.col("batch_id") >= batch_id)
-            return _merged_dates(stored.unionByName(without_keys(load, already_counted, ROUTE_DATE)))
-
         with scratch_folder(job.spark) as scratch:
             arrived = materialize(_merged_dates(_as_date_summaries(batch, batch_id)), scratch)
-            dates.merge(arrived, absorb)
-            status.replace_routes(materialize(_route_status(dates.read_buckets_of(arrived)), scratch))
+            add_batch_once(dates, arrived, ROUTE_DATE, batch_id, _merged_dates)
+            status.replace_routes(materialize(_route_status(dates.read_candidates(arrived)), scratch))
 
     return job.each_batch("route_status", quotes.select(*ROUTE_DATE, *FARES, "fetched_at"), update)
 
@@ -63,7 +66,7 @@ def _as_date_summaries(quotes: DataFrame, batch_id: int) -> DataFrame:
         F.when(incomplete, F.col("fetched_at")).alias("incomplete_at"),
         F.col("fetched_at").alias("first_at"),
         F.when(F.lit(False), F.col("fetched_at")).alias("second_at"),
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        F.lit(batch_id).alias("batch_id"),
     )
 
 

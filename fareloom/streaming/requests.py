@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from fareloom.functions.money import from_cents, to_cents
 from fareloom.models.forecast import Forecaster
 from fareloom.operators.history import is_priced
-from fareloom.operators.joins import join_by_key
+from fareloom.operators.joins import broadcast_if_small, join_by_key
 from fareloom.operators.ordered import first_per_key
 from fareloom.schema import TICKET, TRIP
 from fareloom.session import run_together
 from fareloom.sources.scratch import materialize, scratch_folder
-from fareloom.streaming.job import StreamJob
+from fareloom.streaming.job import ARRIVAL_DAY, StreamJob, unseen_rows
 
 MICROS_PER_DAY = 86_400_000_000
 TRIP_DAY = (*TRIP, "day")
@@ -28,14 +28,19 @@ def score_arriving_requests(requests: DataFrame, forecaster: Forecaster, folder:
 
     The forecaster's lookups are computed once, here, so a batch neither runs a model nor reads the history.
     """
-    spark = requests.sparkSession
+    job = StreamJob(requests.sparkSession, folder)
+    verdicts = job.date_table("verdicts", ARRIVAL_DAY)
     changes, base_prices = run_together(
-        spark, [lambda: materialize(forecaster.changes), lambda: materialize(forecaster.base_prices)]
+        job.spark, [lambda: materialize(forecaster.changes), lambda: materialize(forecaster.base_prices)]
     )
-    tickets = requests.select("request_id", *TICKET).dropDuplicates(["request_id"])
-    judged = replace(forecaster, changes=changes, base_prices=base_prices).verdicts(tickets)
-    verdicts = judged.select("request_id", "price", F.isnull("reason").alias("scored"), "optimal_price", "verdict")
-    return StreamJob(spark, folder).append("verdicts", verdicts)
+    prepared = replace(forecaster, changes=changes, base_prices=broadcast_if_small(base_prices))
+
+    def append(batch: DataFrame, _: int) -> None:
+        judged = prepared.verdicts(unseen_rows(batch, verdicts, "request_id")).withColumn("scored", F.isnull("reason"))
+        verdicts.append(judged.select("request_id", "price", "scored", "optimal_price", "verdict", ARRIVAL_DAY))
+
+    arrivals = requests.select("request_id", *TICKET, F.to_date("submitted_at").alias(ARRIVAL_DAY))
+    return job.each_batch("verdicts", arrivals, append)
 
 
 def match_cheaper_offers(requests: DataFrame, observations: DataFrame, folder: str, within_days: int = 7) -> StreamJob:
@@ -47,17 +52,15 @@ def match_cheaper_offers(requests: DataFrame, observations: DataFrame, folder: s
     one, so either feed may run ahead by any amount.
     """
     job = StreamJob(requests.sparkSession, folder)
-    events, matches = job.table("events", by=["day"]), job.table("matches", by=["asked_day"])
+    events, matches = job.date_table("events", "day"), job.date_table("matches", ARRIVAL_DAY)
 
     def earliest(candidates: DataFrame) -> DataFrame:
         return first_per_key(candidates, ["request_id"], ["received_at", "observation_id"])
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        events.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        reach = F.explode(F.sequence(F.col("day") - within_days, F.col("day") + within_days))
-        days = batch.select("day").distinct().select(reach.alias("day")).distinct()
-        # There are no more days than the calendar has.
-        nearby = events.read_buckets_of(days).join(F.broadcast(days), "day", "left_semi")
+        events.append(batch.withColumn("batch_id", F.lit(batch_id)))
+        reach = F.explode(F.sequence(F.date_sub("day", within_days), F.date_add("day", within_days)))
+        nearby = events.read_candidates(batch.select("day").distinct().select(reach.alias("day")))
         found = earliest(_first_cheaper_per_day(nearby, F.col("batch_id") == batch_id, within_days))
         with scratch_folder(job.spark) as scratch:
             matches.merge(materialize(found, scratch), lambda stored, new: earliest(stored.unionByName(new)))
@@ -70,7 +73,7 @@ def match_cheaper_offers(requests: DataFrame, observations: DataFrame, folder: s
 def _as_events(rows: DataFrame, id_column: str, time_column: str, is_offer: bool) -> DataFrame:
     return rows.where(is_priced()).select(
         *TRIP,
-        F.unix_date(F.to_date(time_column)).alias("day"),
+        F.to_date(time_column).alias("day"),
         F.lit(is_offer).alias("is_offer"),
         F.col(id_column).alias("id"),
         F.timestamp_diff("microsecond", _epoch(), F.col(time_column)).alias("at"),
@@ -80,8 +83,8 @@ def _as_events(rows: DataFrame, id_column: str, time_column: str, is_offer: bool
 
 def _first_cheaper_per_day(events: DataFrame, is_new: Column, within_days: int) -> DataFrame:
     """For each request and day of its waiting period, that day's first cheaper offer after the request."""
-    last_day = F.when(F.col("is_offer"), F.col("day")).otherwise(F.col("day") + within_days)
-    spread = events.withColumn("day", F.explode(F.sequence("day", last_day)))
+    waits = F.explode(F.sequence(F.lit(0), F.when(F.col("is_offer"), 0).otherwise(within_days)))
+    spread = events.withColumn("waited", waits).withColumn("day", F.date_add("day", "waited"))
     promising = (
         spread.groupBy(*TRIP_DAY)
         .agg(
@@ -105,7 +108,7 @@ def _first_cheaper_per_day(events: DataFrame, is_new: Column, within_days: int)
         _from_micros("offered_at").alias("received_at"),
         from_cents(F.col("offer_cents")).alias("offer_price"),
         from_cents(F.col("asked_cents") - F.col("offer_cents")).alias("saving"),
-        F.to_date(_from_micros("asked_at")).alias("asked_day"),
+        F.to_date(_from_micros("asked_at")).alias(ARRIVAL_DAY),
     )
 
 

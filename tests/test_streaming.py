@@ -38,15 +38,16 @@ def deliver(spark, tmp_path):
 @pytest.fixture
 def drain_with_a_stop(monkeypatch):
     """Kill the job just after its first table has taken the batch, so that the batch comes again."""
-    merge = BucketedTable.merge
 
-    def merge_and_stop(*args, **kwargs):
-        merge(*args, **kwargs)
-        raise Stop
+    def drain(job: StreamJob, after: str = "merge") -> StreamJob:
+        write = getattr(BucketedTable, after)
+
+        def write_and_stop(*args, **kwargs):
+            write(*args, **kwargs)
+            raise Stop
 
-    def drain(job: StreamJob) -> StreamJob:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
-            patch.setattr(BucketedTable, "merge", merge_and_stop)
+            patch.setattr(BucketedTable, after, write_and_stop)
             job.drain()
         job.drain()
         return job
@@ -97,7 +98,7 @@ def test_either_feed_may_run_ahead_of_the_other(awkward, deliver, drain_with_a_s
     deliver(requests.match_cheaper_offers, asked[0].limit(0), offered[0]).drain()
     job = drain_with_a_stop(deliver(requests.match_cheaper_offers, asked[1], offered[1]))
     expected = run_sql(streams_sql.STREAM_CHEAPER_FARE_MATCHES, awkward.folder)
-    assert_same_rows(job.read("matches").drop("asked_day"), expected)
+    assert_same_rows(job.read("matches"), expected)
 
 
 def test_an_offer_matches_from_just_after_the_request_to_exactly_seven_days(spark, deliver):
@@ -111,10 +112,10 @@ def test_an_offer_matches_from_just_after_the_request_to_exactly_seven_days(spar
     assert rows_of(job.read("matches"), "request_id", "saving") == [(2, "1.00"), (3, "1.00")]
 
 
-def test_redelivered_quotes_are_enriched_once(awkward, deliver):
+def test_redelivered_quotes_are_enriched_once(awkward, deliver, drain_with_a_stop):
     for batch in (scrambled(awkward.quotes)[0], awkward.quotes):
         job = deliver(partial(quotes.enrich_arriving_quotes, lookups=awkward.lookups), batch)
-        job.drain()
+        drain_with_a_stop(job, after="append")
     assert_same_rows(job.read("enriched"), run_sql(streams_sql.STREAM_ENRICH_QUOTES, awkward.folder))
 
 
@@ -133,7 +134,6 @@ def test_a_running_job_picks_up_new_files_and_quarantines_unreadable_lines(spark
         for query in running:
             query.stop()
     assert rows_of(job.read("quarantine"), "reason") == [("blank",), ("corrupt",)]
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_streamed_verdicts_equal_batch_verdicts(awkward, deliver):
