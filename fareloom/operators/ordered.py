@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from fareloom.operators.joins import join_by_key
 from fareloom.operators.skew import split_by_group_size
 
-# A band holds at most 100,000 distinct prices in cents.
-PRICE_BAND_WIDTH = 1000
+# A band holds at most 10,000 distinct prices in cents.
+PRICE_BAND_WIDTH = 100
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *extras: Column) -> DataFrame:

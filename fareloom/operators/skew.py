@@ -47,11 +47,11 @@ def split_by_group_size(rows: DataFrame, key: Sequence[str]) -> Groups:
     """
     settings = rows.sparkSession.conf
     rows = rows.withColumn(GROUP, F.xxhash64(*key))
-    largest = rows.rollup(GROUP).count().orderBy(F.desc("count")).limit(MAX_LISTED_GROUPS + 1)
-    counts = dict(zip(*largest.toArrow().to_pydict().values()))
-    even_share = counts.pop(None, 0) / int(settings.get("spark.sql.shuffle.partitions"))
-    limit = min(max(even_share, TRIVIAL_GROUP_ROWS), int(settings.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS))))
-    large = [group for group, count in counts.items() if count > limit]
+    sizes = rows.groupBy(GROUP).count()
+    even_share = sizes.agg(F.sum("count") / int(settings.get("spark.sql.shuffle.partitions"))).scalar()
+    most_rows = int(settings.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS)))
+    limit = F.least(F.greatest(even_share, F.lit(TRIVIAL_GROUP_ROWS)), F.lit(most_rows))
+    large = [row[GROUP] for row in sizes.where(F.col("count") > limit).take(MAX_LISTED_GROUPS)]
     is_large = F.col(GROUP).isin(large) if len(large) < MAX_LISTED_GROUPS else F.lit(True)
     return Groups(rows.where(~is_large).repartition(GROUP), rows.where(is_large), (GROUP, *key), len(large))
 

@@ -58,7 +58,7 @@ def match_cheaper_offers(requests: DataFrame, observations: DataFrame, folder: s
         return first_per_key(candidates, ["request_id"], ["received_at", "observation_id"])
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        events.append(batch.withColumn("batch_id", F.lit(batch_id)))
+        events.append(batch.distinct().withColumn("batch_id", F.lit(batch_id)))
         reach = F.explode(F.sequence(F.date_sub("day", within_days), F.date_add("day", within_days)))
         nearby = events.read_candidates(batch.select("day").distinct().select(reach.alias("day")))
         found = earliest(_first_cheaper_per_day(nearby, F.col("batch_id") == batch_id, within_days))
@@ -97,7 +97,6 @@ def _first_cheaper_per_day(events: DataFrame, is_new: Column, within_days: int)
     swept = (
         join_by_key(spread, promising, TRIP_DAY, "left_semi")
         .select(F.to_json(F.struct(*TRIP_DAY)).alias("trip_day"), "is_offer", "id", "at", "cents")
-        .distinct()
         .repartition("trip_day")
         .sortWithinPartitions("trip_day", F.desc("at"), "is_offer", F.desc("id"))
         .mapInPandas(_sweep_backwards, ", ".join(f"{name} bigint" for name in MATCH_COLUMNS))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fareloom.models.fare_index import fit_fare_index
 from fareloom.operators.connections import cheapest_chains
 from fareloom.operators.history import priced_history
-from fareloom.operators.ordered import histogram_median
+from fareloom.operators.ordered import PRICE_BAND_WIDTH, histogram_median
 from fareloom.operators.outliers import trimmed_means
 from fareloom.schema import ROUTE_CLASS
 from tests.support import make_table, rows_of
@@ -121,7 +121,9 @@ def test_the_fare_index_recovers_exact_factors_through_weak_links(spark):
 
 def test_medians_are_exact_across_price_bands(spark):
     draw = random.Random(5)
-    groups = {f"G{size}": [draw.randrange(-3, 12) * 500 for _ in range(size)] for size in range(1, 30)}
+    groups = {
+        f"G{size}": [draw.randrange(-3, 12) * PRICE_BAND_WIDTH // 2 for _ in range(size)] for size in range(1, 30)
+    }
     rows = make_table(
         spark, "fare_observations", [{"origin": key, "price": price} for key in groups for price in groups[key]]
     )
