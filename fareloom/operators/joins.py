@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+# For a stored table this is its compressed size, which can be a small part of its size in memory.
+BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 COPIES_PER_CHUNK = 1000
 
 

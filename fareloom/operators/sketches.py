@@ -15,9 +15,10 @@ SKETCHES = ("routes", "trips")
 TASKS_PER_MERGE = 1000
 
 
-def fare_quartiles(observations: DataFrame, rank_error: float = 0.004) -> DataFrame:
+def fare_quartiles(observations: DataFrame, rank_error: float = 0.005) -> DataFrame:
     """Exact extremes and approximate quartiles of the prices of each route and class."""
-    quartiles = F.percentile_approx("price", [0.25, 0.5, 0.75], math.ceil(1 / rank_error))
+    # The sketch's answer can be off by up to twice the inverse of its accuracy.
+    quartiles = F.percentile_approx("price", [0.25, 0.5, 0.75], math.ceil(2 / rank_error))
     return (
         observations.where((F.col("price") > 0) & all_present(*ROUTE_CLASS))
         .groupBy(*ROUTE_CLASS)
