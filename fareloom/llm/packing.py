@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from fareloom.llm.batches import text_slices
-from fareloom.llm.columns import spare_name, text_of
+from fareloom.llm.columns import text_of
 from fareloom.llm.vocabularies import read_vocabulary
 from fareloom.sources.scratch import materialize
 
@@ -34,7 +34,8 @@ PIECE_FIELDS = "piece int, start bigint, length bigint, ids binary"
 
 REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED_WORD = 64
-LETTERS_THEN_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]*)([!-/:-@\[-`{-~]*)")
+# Latin letters, but for the dotted capital I, whose lower case ends in a mark.
+LETTERS_THEN_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]*)([!-/:-@\[-`{-~]*)")
 # Byte-level vocabularies write a printable byte as its Latin-1 character, and the others as U+0100 onwards.
 UNPRINTABLE = [code for code in range(256) if chr(code) == " " or not chr(code).isprintable()]
 BYTE_ALPHABET = "".join(chr(256 + UNPRINTABLE.index(code) if code in UNPRINTABLE else code) for code in range(256))
@@ -165,17 +166,16 @@ class SumOfSquares:
         self.arriving[gap] = (1 + 2 * count) * is_open
 
 
-def _place_shards(batches: Iterator[pa.RecordBatch], shard: str, shards: int, capacity: int):
+def _place_shards(batches: Iterator[pa.RecordBatch], shards: int, capacity: int) -> Iterator[pa.RecordBatch]:
     current, packer = None, None
     for batch in batches:
         places = np.empty((2, len(batch)), np.int64)
-        for row, (number, length) in enumerate(zip(batch[shard].to_pylist(), batch["length"].to_pylist())):
-            if number != current:
-                current, packer = number, SumOfSquares(capacity, int(capacity * CLOSED_GAP_SHARE))
+        for row, (shard, length) in enumerate(zip(batch["shard"].to_pylist(), batch["length"].to_pylist())):
+            if shard != current:
+                current, packer = shard, SumOfSquares(capacity, int(capacity * CLOSED_GAP_SHARE))
             sequence, offset = packer.place(length)
-            places[:, row] = sequence * shards + number, offset
-        placed = batch.drop_columns([shard]).append_column("sequence_id", pa.array(places[0]))
-        yield placed.append_column("offset", pa.array(places[1]))
+            places[:, row] = sequence * shards + shard, offset
+        yield pa.record_batch({"row": batch["row"], "sequence_id": places[0], "offset": places[1]})
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_PIECES) -> DataFrame:
@@ -186,15 +186,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int =
     partly filled sequence. Equal lengths go in stored order, repeated rows each get a place, and no
     rows give no rows. Other columns pass through, so drop ``ids`` first if only the layout is wanted.
     """
-    serial, shard = spare_name(pieces, "serial"), spare_name(pieces, "shard")
-    pieces = pieces.drop("sequence_id", "offset")
+    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), "length")
     # Once stored, the serial numbers are the same for every later attempt at a task.
-    stored = materialize(pieces.withColumn(serial, F.monotonically_increasing_id()))
+    stored = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
     shards = max(1, math.ceil(stored.count() / shard_pieces))
-    dealt = stored.withColumn(shard, F.pmod(F.xxhash64(serial), F.lit(shards))).repartition(shards, shard)
-    in_order = dealt.sortWithinPartitions(shard, F.desc("length"), serial).drop(serial)
-    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    return in_order.mapInArrow(partial(_place_shards, shard=shard, shards=shards, capacity=capacity), schema)
+    dealt = stored.withColumn("shard", F.pmod(F.xxhash64("serial"), F.lit(shards))).repartition(shards, "shard")
+    in_order = dealt.sortWithinPartitions("shard", F.desc("length"), "serial")
+    schema = StructType([stored.schema["row"], *StructType.fromDDL("sequence_id bigint, offset bigint")])
+    placed = in_order.mapInArrow(partial(_place_shards, shards=shards, capacity=capacity), schema)
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
