@@ -39,6 +39,22 @@ def without_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataF
     return join_by_key(rows, known.select(*key).distinct(), key, "left_anti")
 
 
+def with_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``wanted``. If that is a small stored table, they are not shuffled."""
+    return join_by_key(rows, broadcast_if_small(wanted.select(*key)), key, "left_semi")
+
+
+def differing_groups(rows: DataFrame, copy: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys whose rows are not the same in ``copy``, by count and checksum. Only totals per key are shuffled."""
+    # Hashing skips nulls, so nested values are hashed as JSON, and flags tell a value from one in the next column.
+    values = (F.to_json(name) if "<" in kind else F.col(name) for name, kind in rows.dtypes)
+    checksum = F.shiftright(F.xxhash64(*values, *map(F.isnull, rows.columns)), 24).cast("decimal(13,0)")
+    sides = (side.select(*key, F.lit(sign), checksum * sign) for side, sign in ((rows, 1), (copy, -1)))
+    totals = union_batches(side.toDF(*key, "_rows", "_checksum") for side in sides).groupBy(*key)
+    differs = (F.sum("_rows") != 0) | (F.sum("_checksum") != 0)
+    return totals.agg(differs.alias("_differs")).where("_differs").select(*key)
+
+
 def missing_copies(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """What ``stored`` lacks to hold every row as often as ``rows`` does.
 

@@ -104,11 +104,11 @@ def _trim_in_passes(rows: DataFrame, deviations: int, tail_prices: int) -> DataF
     with scratch_folder(rows.sparkSession) as scratch:
         while True:
             histogram = materialize(histogram, scratch)
-            trimmed = materialize(_trimming_pass(histogram, deviations, tail_prices))
+            trimmed = materialize(_trimming_pass(histogram, deviations, tail_prices), scratch)
             settled.append(trimmed.where("settled").select(*_TRIMMED_GROUP))
             limits = trimmed.where(~F.col("settled")).select(*ROUTE_CLASS, "rounds", "group_rows", "lowest", "highest")
             if limits.isEmpty():
-                return union_batches(settled)
+                return materialize(union_batches(settled))
             prices = histogram.select(*ROUTE_CLASS, "cents", "rows")
             rest = join_by_key(prices, broadcast_if_small(limits), ROUTE_CLASS, "inner")
             histogram = rest.where("cents BETWEEN lowest AND highest")

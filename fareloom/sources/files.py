@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import secrets
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def appender(rows: DataFrame) -> DataFrameWriter:
+    """A writer that appends these rows and nothing else.
+
+    Spark gathers finished tasks under ``_temporary/<attempt>`` and publishes all that it finds there.
+    The attempt is normally 0, so a job would also publish the tasks that a killed one left behind.
+    """
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1))
 
 
 @dataclass(frozen=True)
@@ -14,71 +25,83 @@ class StoragePath:
 
     spark: SparkSession
     path: str
+    within: StoragePath | None = field(default=None, compare=False, repr=False)
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return StoragePath(self.spark, f"{self.path.rstrip('/')}/{name}", self)
 
     def exists(self) -> bool:
-        system, path = self._resolve()
-        return system.exists(path)
+        return self._system.exists(self._place)
+
+    def absolute(self) -> str:
+        """The path from the root of its file system, without scheme or host."""
+        return self._system.makeQualified(self._place).toUri().getPath()
 
     def names(self, prefix: str) -> list[str]:
         """Sorted names of the folder's entries that start with ``prefix``; none if the folder is absent."""
-        system, path = self._resolve()
-        if not system.exists(path):
+        if not self.exists():
             return []
-        matching = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")
-        return sorted(entry.getPath().getName() for entry in system.listStatus(path, matching))
+        matching = self._hadoop("GlobFilter")(f"{prefix}*")
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._place, matching))
 
     def holds_data(self) -> bool:
-        """Whether there is an entry that Spark would read. Stops at the first one."""
-        system, path = self._resolve()
-        if not system.exists(path):
+        """Whether there is a file, at any depth, that Spark would read. Stops at the first one."""
+        if not self.exists():
             return False
-        entries = system.listStatusIterator(path)
+        entries = self._system.listStatusIterator(self._place)
         while entries.hasNext():
-            if not entries.next().getPath().getName().startswith(("_", ".")):
+            entry = entries.next()
+            name = entry.getPath().getName()
+            if not name.startswith(("_", ".")) and (entry.isFile() or (self / name).holds_data()):
                 return True
         return False
 
     def size(self) -> int:
         """Bytes in the file, or in all files under the folder."""
-        system, path = self._resolve()
-        return system.getContentSummary(path).getLength()
+        return self._system.getContentSummary(self._place).getLength()
 
     def make_folder(self) -> None:
-        system, path = self._resolve()
-        system.mkdirs(path)
+        self._system.mkdirs(self._place)
 
     def read_text(self) -> str:
         """Content of a small file; empty if the file is absent."""
-        system, path = self._resolve()
-        if not system.exists(path):
+        if not self.exists():
             return ""
-        stream = system.open(path)
+        stream = self._system.open(self._place)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        system, path = self._resolve()
-        stream = system.create(path, True)
+        """Create a small file. It is written under a hidden name first, so it appears whole or not at all."""
+        draft = StoragePath(self.spark, self.path.rpartition("/")[0], self) / f"_draft-{uuid.uuid4().hex}"
+        stream = self._system.create(draft._place, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        draft.move_to(self)
 
     def move_to(self, target: StoragePath) -> None:
-        system, path = self._resolve()
-        if not system.rename(path, target._resolve()[1]):
+        """Rename to a path that does not exist yet, making its parent folders if need be."""
+        self._system.mkdirs(target._place.getParent())
+        if not self._system.rename(self._place, target._place):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+    def _hadoop(self, class_name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+
+    @cached_property
+    def _place(self):
+        return self._hadoop("Path")(self.path)
+
+    @cached_property
+    def _system(self):
+        if self.within:
+            return self.within._system
         # The session's view includes storage credentials given through spark.conf.set.
-        settings = self.spark._jsparkSession.sessionState().newHadoopConf()
-        return path.getFileSystem(settings), path
+        return self._place.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
 
 class OwnFolder(StoragePath):
@@ -86,7 +109,7 @@ class OwnFolder(StoragePath):
 
     @classmethod
     def create(cls, parent: StoragePath, purpose: str) -> OwnFolder:
-        folder = cls(parent.spark, (parent / f"{purpose}-{uuid.uuid4().hex}").path)
+        folder = cls(parent.spark, (parent / f"{purpose}-{uuid.uuid4().hex}").path, parent)
         folder.make_folder()
         return folder
 
@@ -95,5 +118,7 @@ class OwnFolder(StoragePath):
         return self.path.rpartition("/")[2]
 
     def remove(self) -> None:
-        system, path = self._resolve()
-        system.delete(path, True)
+        self._system.delete(self._place, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._place)

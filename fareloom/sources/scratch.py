@@ -47,9 +47,12 @@ def materialize(rows: DataFrame, folder: StoragePath | None = None) -> DataFrame
     """Compute ``rows`` once, store them under ``folder`` and return the stored copy.
 
     Besides cutting the lineage, this gives the optimizer the true size of the result. Without
-    a folder, the copy goes to the checkpoint folder and stays there.
+    a folder, the copy goes to the checkpoint folder and is removed when the application ends.
     """
     spark = rows.sparkSession
-    target = (folder or shared_folder(spark)) / f"rows-{uuid.uuid4().hex}"
+    if folder is None:
+        folder = new_folder(spark, "result")
+        folder.remove_at_exit()
+    target = folder / f"rows-{uuid.uuid4().hex}"
     rows.write.parquet(target.path)
     return spark.read.schema(rows.schema).parquet(target.path)

@@ -1,6 +1,6 @@
-"""Stored tables: plain folders of Parquet files, written so that a stopped load can be repeated.
+"""Stored tables: plain folders of Parquet or ORC files, written so that a stopped load can be repeated.
 
-Parquet has no transactions, so each table must have one writer at a time.
+These formats have no transactions, so each table must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -9,22 +9,21 @@ import json
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareloom.functions.routes import route_label
-from fareloom.operators.joins import join_by_key, without_keys
+from fareloom.operators.joins import differing_groups, join_by_key, without_keys
 from fareloom.schema import ROUTE, ROUTE_LABEL
-from fareloom.sources.files import OwnFolder, StoragePath
+from fareloom.sources.files import OwnFolder, StoragePath, appender
+from fareloom.sources.layout import BUCKET, Layout, bucket_bytes, first_bucket_count
 
-BUCKET = "bucket"
-BUCKETS_SETTING = "spark.fareloom.buckets"
-
-
-class UnfinishedLoadError(RuntimeError):
-    """A table's buckets are being replaced, so reading it now could miss rows."""
+LAYOUT_FILE, PENDING_FILE, STAGING, REPLACED = "_layout.json", "_pending", "_staging", "_replaced"
+# Buckets are divided once they have grown to so many times their intended size.
+GROWTH_LIMIT = 4
 
 
 def route_columns(columns: Sequence[str]) -> tuple[str, ...]:
@@ -69,7 +68,7 @@ class Table:
         return (reader if schema is None else reader.schema(schema)).load(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        rows.write.format(self.fmt).option("mergeSchema", "true").mode("append").save(self.path)
+        appender(rows).format(self.fmt).option("mergeSchema", "true").save(self.path)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet. Null keys are equal."""
@@ -90,36 +89,39 @@ class Table:
 
 
 class BucketedTable:
-    """A table whose rows can be replaced, spread over ``bucket=N`` folders by a hash of ``by``.
+    """A table whose rows can be replaced, spread over the folders that ``Layout`` describes.
+
+    A load reads and rewrites only the folders it touches. The number of buckets follows the size of
+    the table, so a folder, and with it the cost of changing one key, stays about the same as it grows.
+    ``fmt`` is the format of a new table; a stored one knows its own.
 
-    A load reads and rewrites only the buckets it touches, while the number of folders stays fixed
-    however many values ``by`` takes. A hot bucket is written by many tasks. The number of buckets
-    is taken from ``spark.fareloom.buckets`` when the table is created, and is by default the
-    cluster's parallelism.
+    New folders are written once, beside the table, and then renamed into place. Those they replace are
+    kept under ``_replaced``, which nothing reads: give it an expiry rule.
     """
 
-    def __init__(self, spark: SparkSession, path: str, by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, by: Sequence[str] = (), fmt: str = "parquet"):
         self.spark = spark
         self.path = path
-        self._by = by
-        folder = StoragePath(spark, path)
-        self._layout_file = folder / "_layout.json"
-        self._pending_file = folder / "_pending"
-        self._staging = folder / "_staging"
-        self._layout: dict | None = None
+        self._by, self._fmt, self._date = by, fmt, None
+        self._root = StoragePath(spark, path)
 
     def exists(self) -> bool:
-        if self._layout is None:
-            self._layout = json.loads(self._layout_file.read_text() or "null")
-        return self._layout is not None
+        return (self._root / LAYOUT_FILE).exists() or (self._root / PENDING_FILE).exists()
+
+    def layout(self) -> Layout:
+        swap = self._pending_swap()
+        staged = (self._root / swap["staged"] / LAYOUT_FILE).read_text() if swap else ""
+        text = staged or (self._root / LAYOUT_FILE).read_text()
+        if not text:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return Layout.from_json(text)
 
     def read(self) -> DataFrame:
-        return self._whole().drop(BUCKET)
+        return self._read_folders(None)
 
     def read_candidates(self, rows: DataFrame) -> DataFrame:
-        """For the table's writer: the part of the table that can hold the same ``by`` values as ``rows``."""
-        self._finish_swap()
-        return self._read_buckets(self._buckets_of(rows))
+        """The rows of the folders that ``rows`` belong in."""
+        return self._read_folders(self._folders_of(rows))
 
     def create(self, rows: DataFrame, like: BucketedTable | None = None) -> None:
         """Start the table with its first load.
@@ -130,103 +132,127 @@ class BucketedTable:
         if self.exists():
             raise FileExistsError(f"there is a table at {self.path} already")
         if like is None:
-            buckets = self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism
-            layout = {"by": self._bucket_columns(rows), "buckets": int(buckets)}
+            by, buckets = self._by or route_columns(rows.columns), first_bucket_count(rows, bool(self._date))
+            layout = Layout(rows.schema, self._fmt, self._date, by, buckets)
         else:
-            layout = like._stored_layout()
-        self._layout = layout | {"schema": rows.schema.jsonValue()}
-        self._layout_file.write_text(json.dumps(self._layout))
-        self._write(rows, self.path, regroup=like is None)
+            layout = replace(like.layout(), schema=rows.schema, fmt=self._fmt)
+        (self._root / LAYOUT_FILE).write_text(layout.to_json())
+        layout.write(rows, self._root, regroup=like is None)
 
     def append(self, rows: DataFrame) -> None:
         if self.exists():
-            self._prepare(rows)
-            self._write(rows, self.path)
+            self._prepare(rows).write(rows, self._root)
         else:
             self.create(rows)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose key is not stored yet. The key includes ``by``; null keys are equal."""
+        """Append the rows whose key is not stored yet. The key decides a row's folder; null keys are equal."""
         self.append(without_keys(rows, self.read_candidates(rows), key) if self.exists() else rows)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Replace the stored rows that share a key with ``rows`` and add the rest. The key includes ``by``."""
-        self.merge(rows, lambda stored, load: without_keys(stored, load, key).unionByName(load))
+    def upsert(self, rows: DataFrame, key: Sequence[str], scope: DataFrame | None = None) -> None:
+        """Replace the stored rows that share a key with ``rows`` and add the rest. The key decides a row's folder.
+
+        ``scope`` may list more keys than ``rows`` has; their stored rows go without replacement.
+        """
+        scope = rows if scope is None else scope
+        self.merge(rows, lambda stored, load: without_keys(stored, scope, key).unionByName(load), scope)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the buckets that the load touches as ``combine(stored, load)``; a new table takes the load.
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], scope: DataFrame | None = None
+    ) -> None:
+        """Rewrite the folders that the load, or else ``scope``, touches as ``combine(stored, load)``.
 
-        The new buckets are first written in full beside the table and only then swapped in. If
-        the swap is cut short, the next write finishes it, so untouched rows are never lost. The
-        load is read more than once, so it must be repeatable.
+        A new table just takes the load. The load is read more than once, so it must be repeatable.
         """
         if not self.exists():
             self.create(rows)
             return
-        self._prepare(rows)
-        touched = self._buckets_of(rows)
+        layout = self._prepare(rows)
+        touched = self._folders_of(rows if scope is None else scope)
         if not touched:
             return
-        staged = OwnFolder.create(self._staging, "buckets")
-        try:
-            self._write(combine(self._read_buckets(touched), rows), staged.path)
-            if not set(staged.names(BUCKET)) <= {f"{BUCKET}={bucket}" for bucket in touched}:
+        with self._replacing(touched, layout) as staged:
+            layout.write(combine(self._read_folders(touched), rows), staged)
+            if not set(layout.folders(staged)) <= set(touched):
                 raise RuntimeError(f"the load for {self.path} changed while it was being read")
+            written = staged.size()
+        if written > GROWTH_LIMIT * bucket_bytes(self.spark) * len(touched):
+            self._divide_if_outgrown(layout)
+
+    def rewrite(self, fmt: str | None = None, buckets: int | None = None) -> None:
+        """Move the table to another format or number of buckets. It switches only once the copy has proved equal."""
+        self._finish_swap()
+        old = self.layout()
+        new = replace(old, fmt=fmt or old.fmt, buckets=buckets or old.buckets)
+        if new == old:
+            return
+        with self._replacing(old.folders(self._root), new) as staged:
+            new.write(self.read(), staged, regroup=new.buckets != old.buckets)
+            if differing := differing_groups(self.read(), new.read(staged), old.by).head():
+                raise RuntimeError(f"the rewritten {self.path} differs from the stored one at {differing}")
+            (staged / LAYOUT_FILE).write_text(new.to_json())
+
+    def _divide_if_outgrown(self, layout: Layout) -> None:
+        """The middle folder decides, since more buckets would not shrink that of one busy key."""
+        sizes = sorted((self._root / folder).size() for folder in layout.folders(self._root))
+        growth = sizes[(len(sizes) - 1) // 2] // bucket_bytes(self.spark)
+        if growth >= GROWTH_LIMIT and 2 * len(sizes) > layout.buckets:
+            self.rewrite(buckets=layout.buckets * growth)
+
+    def _prepare(self, rows: DataFrame) -> Layout:
+        self._finish_swap()
+        layout = self.layout()
+        stored = {field.name: field.dataType.simpleString() for field in layout.schema}
+        if dict(rows.dtypes) != stored:
+            raise ValueError(f"{self.path} has columns {stored}, but the load has {dict(rows.dtypes)}")
+        return layout
+
+    @contextmanager
+    def _replacing(self, folders: Sequence[str], layout: Layout) -> Iterator[StoragePath]:
+        """A place to write what replaces the given folders, all of them or none.
+
+        The load counts from the moment its note is written. If the renames after that are cut short,
+        readers take the waiting folders from where they are, and the next write finishes the job.
+        """
+        staged = OwnFolder.create(self._root / STAGING, "load")
+        try:
+            yield staged
         except Exception:
             staged.remove()
             raise
-        self._pending_file.write_text(staged.name)
+        filled = layout.folders(staged)
+        swap = {"staged": f"{STAGING}/{staged.name}", "filled": filled, "emptied": sorted({*folders} - {*filled})}
+        (self._root / PENDING_FILE).write_text(json.dumps(swap))
         self._finish_swap()
         staged.remove()
 
-    def _bucket_columns(self, rows: DataFrame) -> Sequence[str]:
-        return self._by
-
-    def _prepare(self, rows: DataFrame) -> None:
-        stored = {field.name: field.dataType.simpleString() for field in self._schema()}
-        if dict(rows.dtypes) != stored:
-            raise ValueError(f"{self.path} has columns {stored}, but the load has {dict(rows.dtypes)}")
-        self._finish_swap()
+    def _pending_swap(self) -> dict | None:
+        return json.loads((self._root / PENDING_FILE).read_text() or "null")
 
     def _finish_swap(self) -> None:
-        staged = self._pending_file.read_text()
-        if staged:
-            writer = self._sorted_writer(self._scan((self._staging / staged).path))
-            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
-            self._pending_file.write_text("")
-
-    def _write(self, rows: DataFrame, path: str, regroup: bool = True) -> None:
-        bucketed = rows.select(*self._schema().names, self._bucket().alias(BUCKET))
-        self._sorted_writer(bucketed.hint("rebalance", BUCKET) if regroup else bucketed).mode("append").parquet(path)
-
-    def _sorted_writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.sortWithinPartitions(BUCKET, *self._layout["by"]).write.partitionBy(BUCKET)
-
-    def _buckets_of(self, rows: DataFrame) -> list[int]:
-        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
-
-    def _read_buckets(self, buckets: Iterable[int]) -> DataFrame:
-        return self._whole().where(F.col(BUCKET).isin(sorted(buckets))).drop(BUCKET)
-
-    def _whole(self) -> DataFrame:
-        if self._pending_file.read_text():
-            raise UnfinishedLoadError(f"a load of {self.path} is under way or was stopped; let it finish or repeat it")
-        return self._scan(self.path)
-
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self._schema().add(BUCKET, "integer")).parquet(path)
-
-    def _schema(self) -> StructType:
-        return StructType.fromJson(self._stored_layout()["schema"])
-
-    def _bucket(self) -> Column:
-        layout = self._stored_layout()
-        return (F.crc32(F.concat_ws("-", *layout["by"]).cast("binary")) % layout["buckets"]).cast("int")
-
-    def _stored_layout(self) -> dict:
-        if not self.exists():
-            raise FileNotFoundError(f"no table at {self.path}")
-        return self._layout
+        if not (swap := self._pending_swap()):
+            return
+        staged, aside = self._root / swap["staged"], self._root / swap["staged"].replace(STAGING, REPLACED)
+        for name in (*swap["emptied"], *swap["filled"], LAYOUT_FILE):
+            old, new = self._root / name, staged / name
+            waiting = new.exists()
+            if (waiting or name in swap["emptied"]) and old.exists():
+                old.move_to(aside / name.replace("/", ","))
+            if waiting:
+                new.move_to(old)
+        (self._root / PENDING_FILE).move_to(aside / PENDING_FILE)
+
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        return sorted(folder for (folder,) in rows.select(self.layout().folder()).distinct().collect())
+
+    def _read_folders(self, folders: Iterable[str] | None) -> DataFrame:
+        layout, swap = self.layout(), self._pending_swap()
+        if not swap:
+            return layout.read(self._root, folders)
+        staged = self._root / swap["staged"]
+        current = {*layout.folders(self._root)} - {*layout.folders(staged), *swap["emptied"]}
+        in_place = layout.read(self._root, current if folders is None else current & {*folders})
+        return in_place.union(layout.read(staged, folders))
 
 
 class RouteTable(BucketedTable):
@@ -234,38 +260,45 @@ class RouteTable(BucketedTable):
 
     def read(self, routes: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given ``AAA-BBB`` routes, or of all routes."""
-        layout = self._stored_layout()
-        if routes is None or tuple(layout["by"]) != route_columns(self._schema().names):
+        layout = self.layout()
+        if routes is None or layout.date or tuple(layout.by) != route_columns(layout.schema.names):
             return select_routes(super().read(), routes)
-        buckets = {zlib.crc32(label.encode()) % layout["buckets"] for label in routes}
-        return select_routes(self._read_buckets(buckets), routes)
+        folders = {f"{BUCKET}={zlib.crc32(label.encode()) % layout.buckets}" for label in routes}
+        return select_routes(self._read_folders(folders), routes)
 
     def read_routes_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of every route that occurs in ``rows``."""
-        route = self._stored_layout()["by"]
+        route = self.layout().by
         return join_by_key(self.read_candidates(rows), rows.select(*route).distinct(), route, "left_semi")
 
-    def replace_routes(self, rows: DataFrame) -> None:
-        """Replace all rows of each route that occurs in ``rows``; other routes keep theirs."""
-        self.upsert(rows, route_columns(rows.columns))
-
-    def _bucket_columns(self, rows: DataFrame) -> Sequence[str]:
-        return route_columns(rows.columns)
+    def replace_routes(self, rows: DataFrame, loaded: DataFrame | None = None) -> None:
+        """Replace all rows of each route that occurs in ``rows``, or else in ``loaded``; other routes keep theirs."""
+        self.upsert(rows, route_columns(rows.columns), loaded)
 
 
 class DateTable(BucketedTable):
-    """A table bucketed and sorted by a date, so that a load of recent days leaves the history alone."""
+    """A table with a folder for each month of a date, so that a load of recent days leaves the history alone."""
 
-    def __init__(self, spark: SparkSession, path: str, date: str):
-        super().__init__(spark, path, [date])
+    def __init__(self, spark: SparkSession, path: str, date: str, by: Sequence[str] = ROUTE, fmt: str = "parquet"):
+        super().__init__(spark, path, by, fmt)
         self._date = date
 
-    def read_candidates(self, rows: DataFrame) -> DataFrame:
-        """For the table's writer: the stored rows of exactly the dates in ``rows``, which the calendar bounds."""
-        self._finish_swap()
-        dates = rows.select(self._date).distinct().withColumn(BUCKET, self._bucket()).toArrow()
-        wanted = F.broadcast(self.spark.createDataFrame(dates).drop(BUCKET))
-        return join_by_key(self._read_buckets(set(dates[BUCKET].to_pylist())), wanted, [self._date], "left_semi")
+    def read_days_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of exactly the dates in ``rows``, which the calendar bounds."""
+        month = self.layout().month_folder().alias("folder")
+        days = rows.select(self._date).distinct().select(self._date, month).toArrow()
+        stored = self._read_folders(self._folders_in({*days["folder"].to_pylist()}))
+        if days.num_rows and not days[self._date].null_count:
+            # The range is redundant, but it lets the scan skip the files of other days.
+            numbers = days[self._date].cast("int32").to_pylist()
+            first, last = (F.date_from_unix_date(F.lit(pick(numbers))) for pick in (min, max))
+            stored = stored.where(F.col(self._date).between(first, last))
+        wanted = F.broadcast(self.spark.createDataFrame(days).select(self._date))
+        return join_by_key(stored, wanted, [self._date], "left_semi")
+
+    def _folders_in(self, months: Iterable[str]) -> list[str]:
+        buckets = range(self.layout().buckets)
+        return [f"{month}/{BUCKET}={bucket}" for month in months for bucket in buckets]
 
 
 class Versions:

@@ -5,8 +5,10 @@ import importlib.util
 import json
 import math
 import os
+import shutil
 from collections.abc import Callable
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -154,6 +156,20 @@ def stop(*args, **kwargs):
     raise Stop
 
 
+def data_files(folder: str) -> set[Path]:
+    """The files that a reader of the folder sees, relative to it. A rewritten file has a new name."""
+    files = (file.relative_to(folder) for file in Path(folder).rglob("part-*"))
+    return {file for file in files if not any(part.startswith("_") for part in file.parts)}
+
+
+def as_if_killed_before_commit(folder: str, files: set[Path] | None = None) -> None:
+    """Put a write's files back where Spark leaves finished tasks when its process dies before the job ends."""
+    for file in files or data_files(folder):
+        target = Path(folder, "_temporary/0/task_202501010000000000_0001_m_000000", file)
+        target.parent.mkdir(parents=True, exist_ok=True)
+        shutil.move(Path(folder, file), target)
+
+
 def folders_opened(rows: DataFrame) -> int:
     """How many partition folders the scan of a plan without shuffles reads."""
     fresh = rows.select("*")

@@ -1,3 +1,4 @@
+from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareloom.jobs.current_fares import add_new_departures, merge_latest_quotes
+from fareloom.jobs.migration import convert_tables
 from fareloom.schema import ROUTE, ROUTE_DATE
+from fareloom.sources.files import StoragePath
+from fareloom.sources.layout import BUCKET_BYTES_SETTING, BUCKETS_SETTING, Layout
 from fareloom.sources.scratch import materialize, scratch_folder, shared_folder
-from fareloom.sources.tables import BucketedTable, RouteTable, Table, UnfinishedLoadError, Versions, read_table
-from tests.support import Stop, assert_same_rows, folders_opened, make_table, rows_of
+from fareloom.sources.tables import DateTable, RouteTable, Table, Versions, read_table
+from tests.support import Stop, assert_same_rows, data_files, folders_opened, make_table, rows_of
 
 # Routes that a folder name could not tell apart.
 LOOKALIKES = ["LHR", "lhr", "LHR ", "", None, "a/b=c:d"]
@@ -36,27 +40,83 @@ def test_replacing_a_route_leaves_its_lookalikes(spark, lake, quotes):
     assert not list(Path(lake.verified.path, "_staging").iterdir())
 
 
-def test_a_swap_that_is_cut_short_is_finished_by_the_next_write(spark, lake, quotes, monkeypatch):
-    lake.verified.replace_routes(quotes)
-    reloaded = make_table(spark, "fare_quotes", [{"origin": origin, "economy": 1} for origin in ("LHR", "lhr")])
+@pytest.fixture
+def stopped_after_renames(monkeypatch):
+    """Kill the block's write after so many renames. The first is that of the note which commits it."""
+
+    @contextmanager
+    def stopped(renames: int):
+        move, allowed = StoragePath.move_to, iter(range(renames))
+
+        def move_or_stop(source, target):
+            if next(allowed, None) is None:
+                raise Stop
+            move(source, target)
+
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            patch.setattr(StoragePath, "move_to", move_or_stop)
+            yield
 
-    def stop_with_the_old_buckets_emptied(table):
-        staged = Path(table.path, "_pending")
-        if staged.exists():
-            for bucket in Path(table.path, "_staging", staged.read_text()).glob("bucket=*"):
-                quotes.limit(0).write.mode("overwrite").parquet(f"{table.path}/{bucket.name}")
-            raise Stop
+    return stopped
 
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(BucketedTable, "_finish_swap", stop_with_the_old_buckets_emptied)
+
+@pytest.mark.parametrize("renames", [0, 1, 2, 3])
+def test_a_load_that_is_cut_short_shows_whole_or_not_at_all(spark, lake, quotes, stopped_after_renames, renames):
+    lake.verified.replace_routes(quotes)
+    reloaded = make_table(spark, "fare_quotes", [{"origin": origin, "economy": 1} for origin in ("LHR", "lhr", "")])
+    replaced = quotes.where(~F.col("origin").isin("LHR", "lhr", "").eqNullSafe(True)).union(reloaded)
+    with stopped_after_renames(renames):
         lake.verified.replace_routes(reloaded)
-    others = quotes.where(~F.col("origin").isin("LHR", "lhr").eqNullSafe(True))
-    assert spark.read.parquet(lake.verified.path).count() < others.count()
-    with pytest.raises(UnfinishedLoadError):
-        lake.verified.read()
+    assert_same_rows(lake.verified.read(), replaced if renames else quotes)
 
     RouteTable(spark, lake.verified.path).replace_routes(reloaded)
-    assert_same_rows(lake.verified.read(), others.union(reloaded))
+    assert_same_rows(spark.read.parquet(lake.verified.path).drop("bucket"), replaced)
+
+
+def test_a_load_of_one_day_writes_one_month_once(spark, tmp_path, monkeypatch):
+    days = spark.sql("SELECT explode(sequence(DATE '2022-01-01', DATE '2024-12-31')) AS day, 'A' AS origin, 1 AS fare")
+    table = DateTable(spark, str(tmp_path), "day", ["origin"])
+    table.create(days)
+    before, writes, write = data_files(table.path), [], Layout.write
+    monkeypatch.setattr(Layout, "write", lambda *arguments: writes.append(write(*arguments)))
+    table.upsert(days.where("day = '2023-05-17'").withColumn("fare", F.lit(2)), ["day", "origin"])
+    assert [file.parts[0] for file in before ^ data_files(table.path)] == ["month=2023-05"] * 2
+    assert (len(before), len(writes)) == (36, 1)
+    assert rows_of(table.read().groupBy("fare").count()) == [(1, 1095), (2, 1)]
+
+
+def test_buckets_follow_the_size_of_the_table(spark, lake, small, settings):
+    settings({BUCKET_BYTES_SETTING: 2000, BUCKETS_SETTING: 1})
+    lake.verified.create(small.quotes.limit(1))
+    lake.verified.replace_routes(small.quotes)
+    assert lake.verified.layout().buckets > 8
+    assert_same_rows(lake.verified.read_routes_of(small.quotes), small.quotes)
+
+    spark.conf.unset(BUCKETS_SETTING)
+    lake.enriched.create(small.quotes)
+    assert lake.enriched.layout().buckets == -(-Path(small.path("fare_quotes")).stat().st_size // 2000)
+
+
+def test_a_move_to_orc_survives_a_stop_and_takes_further_loads(spark, lake, awkward, stopped_after_renames):
+    lake.cumulative.create(awkward.responses)
+    with stopped_after_renames(5):
+        convert_tables([lake.cumulative], "parquet", "orc")
+    expected = sorted(awkward.responses.collect())
+    assert sorted(lake.cumulative.read().collect()) == expected
+    convert_tables([RouteTable(spark, lake.cumulative.path)], "parquet", "orc")
+    lake.cumulative.replace_routes(awkward.responses.where("route_label < 'R3'"))
+    assert {file.suffix for file in data_files(lake.cumulative.path)} == {".orc"}
+    assert sorted(lake.cumulative.read().collect()) == expected
+
+
+def test_a_rewrite_that_loses_a_row_does_not_switch(lake, quotes, monkeypatch):
+    lake.verified.create(quotes)
+    write = Layout.write
+    monkeypatch.setattr(Layout, "write", lambda own, rows, root, **_: write(own, rows.where("quote_id > 1"), root))
+    with pytest.raises(RuntimeError, match="differs"):
+        lake.verified.rewrite(fmt="orc")
+    assert lake.verified.layout().fmt == "parquet"
+    assert_same_rows(lake.verified.read(), quotes)
 
 
 def test_reading_a_route_opens_one_bucket(spark, lake, small):
