@@ -2,26 +2,40 @@
 
 from pyspark.sql import SparkSession
 
+from fareloom.sources.exports import RouteExport
 from fareloom.sources.scratch import new_folder
-from fareloom.sources.tables import RouteTable, Table, Versions
+from fareloom.sources.tables import DateTable, RouteTable, Table, Versions
 
 
 class Lake:
-    """The tables under one root folder: raw in bronze, validated in silver, modelled in gold."""
+    """The tables under one root folder: raw in bronze, validated in silver, modelled in gold.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``fmt`` is the file format of the route and date tables that do not exist yet.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root
 
+        def by_route(name: str) -> RouteTable:
+            return RouteTable(spark, f"{root}/{name}", fmt=fmt)
+
+        def by_departure(name: str) -> DateTable:
+            return DateTable(spark, f"{root}/{name}", "departure_date", fmt=fmt)
+
         self.bronze = f"{root}/bronze/responses"
-        self.request_log = RouteTable(spark, f"{root}/bronze/request_log")
-
-        self.cumulative = RouteTable(spark, f"{root}/silver/cumulative")
-        self.quarantine = RouteTable(spark, f"{root}/silver/quarantine")
-        self.gate_report = RouteTable(spark, f"{root}/silver/gate_report")
-        self.verified = RouteTable(spark, f"{root}/silver/verified")
-        self.enriched = RouteTable(spark, f"{root}/silver/enriched")
-        self.current_fares = RouteTable(spark, f"{root}/silver/current_fares")
+        self.request_log = by_departure("bronze/request_log")
+        self.file_log = by_route("bronze/file_log")
+
+        self.cumulative = by_route("silver/cumulative")
+        self.quarantine = by_route("silver/quarantine")
+        self.flat = by_route("silver/flat")
+        self.gate_report = by_route("silver/gate_report")
+        self.verified = by_route("silver/verified")
+        self.enriched = by_route("silver/enriched")
+        self.holiday_corrections = by_route("silver/holiday_corrections")
+        self.holiday_calendar = Versions(spark, f"{root}/silver/holiday_calendar")
+        self.current_fares = by_departure("silver/current_fares")
         self.keyless_quotes = Table(spark, f"{root}/silver/keyless_quotes")
         self.yearly_histories = f"{root}/silver/yearly"
 
@@ -29,8 +43,9 @@ class Lake:
         self.dim_airport = Table(spark, f"{root}/gold/dim_airport")
         self.dim_holiday = Table(spark, f"{root}/gold/dim_holiday")
         self.dim_currency = Table(spark, f"{root}/gold/dim_currency")
-        self.fact = RouteTable(spark, f"{root}/gold/fact_flight")
-        self.export = RouteTable(spark, f"{root}/gold/fact_flight_export")
+        self.fact = by_route("gold/fact_flight")
+        self.export = RouteExport(spark, f"{root}/gold/fact_flight_export")
+        self.verdicts = Versions(spark, f"{root}/gold/verdicts")
         self.currency_usage = Versions(spark, f"{root}/gold/currency_usage")
         self.trip_sketches = Versions(spark, f"{root}/gold/trip_sketches")
         self.training_history = Versions(spark, f"{root}/gold/training_history")

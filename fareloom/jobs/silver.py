@@ -7,35 +7,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fareloom.functions.dates import month_start
 from fareloom.jobs.lake import Lake
 from fareloom.operators.holidays import enrich_holidays
-from fareloom.operators.joins import missing_copies, union_batches
+from fareloom.operators.joins import differing_groups, missing_copies, union_batches, with_keys
 from fareloom.operators.quality import judge_routes, keep_passed
-from fareloom.operators.responses import flatten_quotes, parse_lines, reprice_fares
+from fareloom.operators.responses import flatten_quotes, parse_lines, quote_count, reprice_fares
 from fareloom.schema import HISTORY_YEARS, QUOTE_FIELDS, ROUTE_LABEL
 from fareloom.session import run_together
-from fareloom.sources.bronze import LINE_KEY, read_lines, read_route_folders
+from fareloom.sources.bronze import LINE_KEY, read_lines, with_origin
 from fareloom.sources.literals import literal_table
 from fareloom.sources.lookups import Lookups
+from fareloom.sources.route_folders import RouteFolders
 from fareloom.sources.scratch import materialize, scratch_folder
 from fareloom.sources.tables import RouteTable, Table, read_table, route_columns
 
 log = logging.getLogger(__name__)
 
 
-def store_responses(lake: Lake, lines: DataFrame, require_data: bool = False) -> None:
-    """Parse raw lines once, and send each to the cumulative table or to the quarantine.
+def store_responses(lake: Lake, lines: DataFrame, require_data: bool = False, loaded: DataFrame | None = None) -> None:
+    """Parse raw lines once, and send each to the cumulative table or, with its raw text, to the quarantine.
 
     A line is kept if it is one well-formed JSON object, or with ``require_data`` only if it also
-    has a data array. The kept lines replace the stored history of their routes.
+    has a data array. The history of every route in the lines, or else in ``loaded``, is replaced by
+    its kept lines, even if there are none.
     """
     kept = F.isnull("reason") if require_data else F.col("is_response")
     with scratch_folder(lake.spark) as scratch:
-        parsed = materialize(parse_lines(lines).withColumn("payload", F.when(~kept, F.col("payload"))), scratch)
-        responses = parsed.where(kept).select(*LINE_KEY, "quote_list")
-        rejects = parsed.where(~kept).select(*LINE_KEY, "reason", "payload")
+        judged = parse_lines(with_origin(lines)).withColumn("payload", F.when(~kept, F.col("payload")))
+        parsed = materialize(judged, scratch)
+        responses = parsed.where(kept).select(*LINE_KEY, "quote_list", "file")
+        rejects = parsed.where(~kept).select(*LINE_KEY, "reason", "payload", "file")
         writes = [
-            lambda: lake.cumulative.replace_routes(responses),
+            lambda: lake.cumulative.replace_routes(responses, parsed if loaded is None else loaded),
             lambda: lake.quarantine.append_new(rejects, LINE_KEY),
         ]
         run_together(lake.spark, writes)
@@ -45,32 +49,49 @@ def consolidate(
     lake: Lake,
     routes: Sequence[str] | None = None,
     years: Sequence[int] = HISTORY_YEARS,
-    route_folders: str | None = None,
+    route_folders: RouteFolders | None = None,
 ) -> None:
     """Merge the monthly bronze files of the given routes and years into their cumulative history.
 
     ``route_folders`` names files that another tool landed, to load in place of the lake's own.
+    Each of those is entered in the file log, with the reason if it was not loaded.
     """
-    if route_folders:
-        store_responses(lake, read_route_folders(lake.spark, route_folders, routes, years))
-    else:
+    if route_folders is None:
         store_responses(lake, read_lines(lake.spark, lake.bronze, routes, years))
+        return
+    with scratch_folder(lake.spark) as scratch:
+        files, lines = route_folders.read(lake.spark, routes, years, scratch)
+        files = materialize(files, scratch)
+        store_responses(lake, lines, loaded=files.where(F.col("status") == "loaded"))
+        lake.file_log.upsert(files, [*ROUTE_LABEL, "file"])
+
+
+def account_for_files(lake: Lake) -> DataFrame:
+    """The file log, with the responses, skipped lines and quotes that the stored tables hold of each file."""
+    counts = ["responses", "skipped_lines", "quotes"]
+    kept = lake.cumulative.read().select("file", F.lit(1), F.lit(0), quote_count())
+    lines = kept.union(lake.quarantine.read().select("file", F.lit(0), F.lit(1), F.lit(0))).toDF("file", *counts)
+    totals = lines.groupBy("file").agg(*(F.sum(name).alias(name) for name in counts))
+    return lake.file_log.read().join(totals, "file", "left").fillna(0, counts)
 
 
 def verify_quotes(lake: Lake, quotes: DataFrame, read_from: RouteTable | None = None) -> None:
     """Judge each route's batch, record the verdicts, and append the clean batches to the verified table.
 
-    Dates that a route already has are left as they are, so a rerun adds nothing. ``quotes`` is read
-    to judge and again to store, and must give the same rows each time. Naming the table that they
+    Dates that a route already has are left as they are, so a rerun adds nothing. The quotes are
+    worked out once, so exactly the rows that were judged are stored. Naming the table that they
     were ``read_from`` saves a first load its shuffle.
     """
     route = route_columns(quotes.columns)
-    lake.gate_report.replace_routes(judge_routes(quotes, route))
-    accepted = keep_passed(quotes, lake.gate_report.read(), route)
-    if lake.verified.exists():
-        lake.verified.append_new(accepted, [*route, "departure_date"])
-    else:
-        lake.verified.create(accepted, like=read_from)
+    with scratch_folder(lake.spark) as scratch:
+        quotes = materialize(quotes, scratch)
+        verdicts = materialize(judge_routes(quotes, route), scratch)
+        lake.gate_report.replace_routes(verdicts)
+        accepted = keep_passed(quotes, verdicts, route)
+        if lake.verified.exists():
+            lake.verified.append_new(accepted, [*route, "departure_date"])
+        else:
+            lake.verified.create(accepted, like=read_from)
 
 
 def quotes_to_verify(responses: DataFrame, reprice_seed: int | None = None) -> DataFrame:
@@ -88,7 +109,7 @@ def build_verified(
     lake: Lake,
     routes: Sequence[str] | None = None,
     years: Sequence[int] = HISTORY_YEARS,
-    route_folders: str | None = None,
+    route_folders: RouteFolders | None = None,
     reprice_seed: int | None = None,
 ) -> None:
     """Take the given routes and years from bronze files to the verified table."""
@@ -101,15 +122,22 @@ def build_enriched(
 ) -> None:
     """Append the verified rows that the enriched table lacks, with their holidays.
 
-    Rows are compared with their number of copies, so repeats survive and a rerun adds nothing.
-    ``source`` names another table to enrich in place of the lake's verified one.
+    Totals show which months of which routes have changed. Only their rows are compared, with their
+    number of copies, so repeats survive and a rerun adds nothing. ``source`` names another table to
+    enrich in place of the lake's verified one.
     """
     verified = RouteTable(lake.spark, source) if source else lake.verified
     rows = read_table(lake.spark, verified.path, routes)
-    if lake.enriched.exists():
-        lake.enriched.append(enrich_holidays(missing_copies(rows, lake.enriched.read(routes)), lookups))
-    else:
+    if not lake.enriched.exists():
         lake.enriched.create(enrich_holidays(rows, lookups), like=verified if verified.exists() else None)
+        return
+    key = [*route_columns(rows.columns), "_month"]
+    sides = [side.withColumn("_month", month_start()) for side in (rows, lake.enriched.read(routes))]
+    with scratch_folder(lake.spark) as scratch:
+        changed = materialize(differing_groups(*sides, key), scratch)
+        if not changed.isEmpty():
+            lacking = missing_copies(*(with_keys(side, changed, key).drop("_month") for side in sides))
+            lake.enriched.append(enrich_holidays(lacking, lookups))
 
 
 def store_yearly_histories(lake: Lake, responses: DataFrame) -> None:

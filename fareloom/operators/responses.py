@@ -33,7 +33,11 @@ def with_document(lines: DataFrame) -> DataFrame:
 
     Spark's parser stops after the first value and ignores what follows. Parsing the payload as
     the first element of an array that must end with the payload's own hash rules that out.
+
+    A response that repeats a member name is still JSON, and its last value counts. Spark offers that
+    only as a session setting, so it is switched on here, whoever built the session.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64("payload")
     sealed = F.concat(F.lit("["), "payload", F.lit(","), seal.cast("string"), F.lit("]"))
     parts = F.col("_parts")
@@ -47,14 +51,16 @@ def with_document(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add to each raw line ``is_response``, its nested ``quote_list``, and a ``reason`` if it has none.
 
-    ``is_response`` says that the line is one well-formed JSON object. The reasons are 'blank',
-    'corrupt', 'service_error' and 'no_data'; an empty data array is a usable answer.
+    ``is_response`` says that the line is one well-formed JSON object. The reasons are 'damaged_record',
+    'blank', 'corrupt', 'service_error' and 'no_data'; an empty data array is a usable answer.
     """
-    document = F.col("document")
+    damaged = F.col("damaged") if "damaged" in lines.columns else F.lit(False)
+    document = F.when(~damaged, F.col("document"))
     data = F.try_variant_get(document, "$.data", DATA_SCHEMA)
     parsed = _computed_once(with_document(lines), "quote_list", F.transform(data, _typed_quote))
     reason = first_reason(
         {
+            "damaged_record": damaged,
             "blank": F.col("payload").rlike(r"(?U)\A\s*\z"),
             "corrupt": document.isNull(),
             "service_error": ~json.is_missing(json.member(document, "errors")),

@@ -32,7 +32,7 @@ def quarantine_corrupt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store usable responses apart from blank, corrupt and error lines, and return those rejects."""
     lake = Lake.new(spark)
     store_responses(lake, Inputs(spark, data_dir).lines, require_data=True)
-    return lake.quarantine.read()
+    return lake.quarantine.read().drop("file")
 
 
 def missing_month_folders(spark: SparkSession, data_dir: str) -> DataFrame:

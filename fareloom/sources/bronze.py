@@ -1,7 +1,7 @@
 """The bronze layer: raw service responses in JSON-lines files, unchanged and unvalidated.
 
-Both readers return *lines*: ``line_id``, ``route_label``, ``folder_year``, ``folder_month`` and
-the response text as ``payload``.
+Readers return *lines*: ``line_id``, ``route_label``, ``folder_year``, ``folder_month``, the response
+text as ``payload``, the ``file`` it was read from, and whether its record was ``damaged`` on disk.
 """
 
 from collections.abc import Sequence
@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.operators.joins import without_keys
-from fareloom.sources.files import StoragePath
+from fareloom.sources.files import StoragePath, appender
 from fareloom.sources.literals import literal_table
 from fareloom.sources.tables import select_routes
 
 LINE_KEY = ("line_id", "route_label", "folder_year", "folder_month")
-LINES_SCHEMA = "line_id bigint, route_label string, folder_year int, folder_month int, payload string"
-FILE_SCHEMA = "line_id bigint, route_label string, payload string, year int, month int"
-
-# Year, route and month of a file under <anything>2024/route=LHR-CDG/month=07/. A colon may stand for "=".
-ROUTE_FOLDER = r"(?i)([0-9]{4})/route[=:]([^/]+)/month[=:]([0-9]{1,2})/[^/]+\z"
+LINES_SCHEMA = """line_id bigint, route_label string, folder_year int, folder_month int, payload string,
+    file string, damaged boolean"""
+RECORD_SCHEMA = "struct<line_id: bigint, route_label: string, payload: string>"
+TEXT_SCHEMA = "value string, year int, month int"
+LABEL_IN_RECORD = r'\A\{"line_id":-?[0-9]+,"route_label":"([^"\\]+)"'
 
 
 def land_lines(lines: DataFrame, folder: str) -> None:
@@ -36,7 +36,7 @@ def land_lines(lines: DataFrame, folder: str) -> None:
         F.col("folder_year").alias("year"),
         F.lpad(F.col("folder_month").cast("string"), 2, "0").alias("month"),
     )
-    records.hint("rebalance", "year", "month").write.partitionBy("year", "month").mode("append").json(folder)
+    appender(records.hint("rebalance", "year", "month")).partitionBy("year", "month").json(folder)
 
 
 def land_new_lines(lines: DataFrame, folder: str) -> None:
@@ -55,45 +55,39 @@ def read_lines(
     years: Sequence[int] | None = None,
     months: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Read landed lines in one scan that opens only the chosen years and months.
+    """Read every landed line in one scan that opens only the chosen years and months. Absent folders give no rows.
 
-    Absent folders give no rows, and a record that was damaged on disk is skipped.
+    A damaged line whose route cannot be told is returned for any choice of routes.
     """
     if not StoragePath(spark, folder).holds_data():
         return literal_table(spark, LINES_SCHEMA)
-    records = spark.read.schema(FILE_SCHEMA).option("mode", "DROPMALFORMED").json(folder)
-    return select_lines(as_lines(records), routes, years, months)
-
-
-def as_lines(records: DataFrame) -> DataFrame:
-    """Records of ``FILE_SCHEMA`` as lines."""
-    return records.withColumnsRenamed({"year": "folder_year", "month": "folder_month"}).select(*LINE_KEY, "payload")
+    lines = select_lines(as_lines(spark.read.schema(TEXT_SCHEMA).text(folder)), None, years, months)
+    return lines if routes is None else lines.where(F.col("route_label").isin(list(routes)) | F.isnull("route_label"))
+
+
+def as_lines(text: DataFrame) -> DataFrame:
+    """Rows of ``TEXT_SCHEMA`` as lines. One that is no whole record is ``damaged`` and has its raw text as payload."""
+    # In brackets, anything after the first record is an error instead of being ignored.
+    parsed = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), f"array<{RECORD_SCHEMA}>")
+    rows = text.select("*", F.col("_metadata.file_path").alias("file"), F.explode(F.array(parsed)).alias("records"))
+    record = F.get("records", 0)
+    whole = (F.array_size("records") == 1) & record["line_id"].isNotNull() & record["payload"].isNotNull()
+    legible_label = F.nullif(F.regexp_extract("value", LABEL_IN_RECORD, 1), F.lit(""))
+    return rows.select(
+        F.when(whole, record["line_id"]).otherwise(F.xxhash64("file", "value")).alias("line_id"),
+        F.when(whole, record["route_label"]).otherwise(legible_label).alias("route_label"),
+        F.col("year").alias("folder_year"),
+        F.col("month").alias("folder_month"),
+        F.when(whole, record["payload"]).otherwise(F.col("value")).alias("payload"),
+        "file",
+        (~whole).alias("damaged"),
+    )
 
 
-def read_route_folders(
-    spark: SparkSession,
-    folder: str,
-    routes: Sequence[str] | None = None,
-    years: Sequence[int] | None = None,
-    months: Sequence[int] | None = None,
-) -> DataFrame:
-    """Read bare responses that another tool filed by year, route and month.
-
-    Files outside such folders, and files that cannot be decompressed, are skipped. Equal lines
-    of one file share their ``line_id``.
-    """
-    if not StoragePath(spark, folder).holds_data():
-        return literal_table(spark, LINES_SCHEMA)
-    text = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True).text(folder)
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    lines = text.where(path.rlike(ROUTE_FOLDER)).select(
-        F.xxhash64("_metadata.file_name", "value").alias("line_id"),
-        F.regexp_extract(path, ROUTE_FOLDER, 2).alias("route_label"),
-        F.regexp_extract(path, ROUTE_FOLDER, 1).try_cast("int").alias("folder_year"),
-        F.regexp_extract(path, ROUTE_FOLDER, 3).try_cast("int").alias("folder_month"),
-        F.col("value").alias("payload"),
-    )
-    return select_lines(lines, routes, years, months)
+def with_origin(lines: DataFrame) -> DataFrame:
+    """Lines that came from a table rather than from files have no ``file`` and are not ``damaged``."""
+    absent = {"file": F.lit(None).cast("string"), "damaged": F.lit(False)}
+    return lines.withColumns({name: value for name, value in absent.items() if name not in lines.columns})
 
 
 def select_lines(

@@ -19,6 +19,7 @@ SCHEMAS = {
         fetched_at timestamp_ntz""",
     "bronze_lines": """line_id bigint, route_label string, folder_year int, folder_month int,
         fetched_at timestamp_ntz, payload string""",
+    "bronze_files": "file_id bigint, folder_path string, file_text string",
     "nested_responses": """response_id bigint, route_label string, folder_year int, fetched_at timestamp_ntz,
         quote_list array<struct<currencycode: string, departuredate: string, oneway: boolean,
             origin: struct<iatacode: string>, destination: struct<iatacode: string>,

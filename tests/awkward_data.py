@@ -39,6 +39,11 @@ QUOTELESS_LINES = [
     *('{"errors":[{"status":429}]}', '{"errors":null}', '{"errors":false}', '{"data":[],"errors":[1]}'),
     r'{"note":"a \"quoted\": 1, {text} \\","v2":[[1,"x"],[null,true]],"é":{"deep":{"er":[{"still":0}]}}}',
 ]
+FOLDERS = [
+    *["raw/fares-2024/route:AAA-BBB/Month=02", "raw/fares-2019/route:a b+%41é/Month=12"] * 5,
+    *("raw/fares-2020/route:AAA-BBB/Month=02", "raw/fares-2024/route:/Month=02", "raw/fares-2024/route:AAA-BBB"),
+    *(f"raw/fares-2024/route:AAA-BBB/{month}" for month in ("Month=2", "Month=13", "month=02", "Month=02/_old")),
+]
 HOLIDAYS = [
     ("XA", "2024-02-25", "Feast"),
     ("XB", "2024-02-25", "Fair; Fête"),
@@ -64,6 +69,7 @@ def write_awkward_tables(spark: SparkSession, folder: str, seed: int = 7) -> Non
         "holiday_rules": [_rule(draw) for _ in range(300)],
         "holiday_dates": [dict(zip(("country_code", "holiday_date", "holiday_name"), row)) for row in HOLIDAYS],
         "airports": [dict(zip(("iata_code", "airport_name", "country_code"), row)) for row in AIRPORTS],
+        "bronze_files": [_file(draw) for _ in range(80)],
     }
     for name, rows in tables.items():
         make_table(spark, name, rows).coalesce(2).write.parquet(f"{folder}/{name}.parquet")
@@ -147,6 +153,12 @@ def _lines(draw: random.Random) -> list[dict]:
     ]
 
 
+def _file(draw: random.Random) -> dict:
+    lines = draw.choices([*BROKEN_LINES, *QUOTELESS_LINES, *['{"data":[{},null,3]}'] * 9], k=draw.randint(0, 5))
+    text = draw.choice(["\n", "\r\n", "\r"]).join(lines)
+    return {"folder_path": draw.choice(FOLDERS), "file_text": draw.choice([text] * 7 + [None])}
+
+
 def _nested_response(draw: random.Random) -> dict:
     def quote():
         return {

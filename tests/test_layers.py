@@ -2,11 +2,14 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fareloom.jobs import gold, silver
 from fareloom.jobs.full_run import run_all_layers
+from fareloom.jobs.lake import Lake
+from fareloom.operators import star
 from fareloom.operators.holidays import enrich_holidays
 from fareloom.operators.quality import judge_routes
 from fareloom.operators.responses import PRICE_BANDS, flatten_quotes, parse_lines, reprice_fares
@@ -15,8 +18,21 @@ from fareloom.plans.loads_sql import HOLIDAY_MEMBERS
 from fareloom.plans.silver import reprice_and_verify
 from fareloom.plans.silver_sql import QUOTES_ACCEPTED_AFTER_REPRICING
 from fareloom.schema import FARES, ROUTE_DATE
-from fareloom.sources.bronze import land_lines, read_lines, read_route_folders
-from tests.support import Stop, assert_same_rows, folders_opened, make_table, response, rows_of, run_sql, stop
+from fareloom.sources.bronze import land_lines, land_new_lines, read_lines
+from fareloom.sources.route_folders import RouteFolders
+from tests.support import (
+    Stop,
+    as_if_killed_before_commit,
+    assert_same_rows,
+    data_files,
+    final_plan,
+    folders_opened,
+    make_table,
+    response,
+    rows_of,
+    run_sql,
+    stop,
+)
 
 # The cut-off line is made up for the test.
 LINES = [
@@ -48,7 +64,8 @@ def exported(lake):
 
 def test_landed_lines_come_back_unchanged(spark, lake, awkward):
     land_lines(awkward.lines, lake.bronze)
-    assert_same_rows(read_lines(spark, lake.bronze), awkward.lines.drop("fetched_at"))
+    whole = read_lines(spark, lake.bronze).where("NOT damaged").drop("file", "damaged")
+    assert_same_rows(whole, awkward.lines.drop("fetched_at"))
 
 
 def test_only_the_chosen_bronze_folders_are_opened(spark, landed):
@@ -68,13 +85,22 @@ def test_bare_responses_are_read_from_route_folders(spark, lake, tmp_path):
         "raw/year=2023/route=LHR-CDG/month=1/b.json": response("2023-01-02"),
         "raw/year=2021/route=LHR-CDG/month=1/c.json": response("2021-01-02"),
         "raw/year=2023/route=LHR-AMS/month=1/d.json.gz": "no gzip file",
+        "raw/year=2023/route=LHR-AMS/month=2/e.json": "",
         "raw/notes.txt": "filed nowhere",
     }
     for name, text in files.items():
         Path(tmp_path, name).parent.mkdir(parents=True, exist_ok=True)
         Path(tmp_path, name).write_text(text)
-    assert read_route_folders(spark, str(tmp_path / "raw")).count() == 4
-    silver.build_verified(lake, route_folders=str(tmp_path / "raw"))
+    for _ in range(2):
+        silver.build_verified(lake, route_folders=RouteFolders(str(tmp_path / "raw")))
+    assert rows_of(silver.account_for_files(lake), "file", "status", "responses", "skipped_lines", "quotes") == [
+        ("feed-2024/route:LHR-CDG/Month=07/a.json", "loaded", 1, 1, 1),
+        ("notes.txt", "misfiled", 0, 0, 0),
+        ("year=2021/route=LHR-CDG/month=1/c.json", "other_year", 0, 0, 0),
+        ("year=2023/route=LHR-AMS/month=1/d.json.gz", "unreadable", 0, 0, 0),
+        ("year=2023/route=LHR-AMS/month=2/e.json", "loaded", 0, 0, 0),
+        ("year=2023/route=LHR-CDG/month=1/b.json", "loaded", 1, 0, 1),
+    ]
     assert rows_of(lake.verified.read(), "route_label", "departure_date", "economy") == [
         ("LHR-CDG", "2023-01-02", "55.10"),
         ("LHR-CDG", "2024-07-14", "55.10"),
@@ -87,9 +113,31 @@ def test_every_line_is_either_stored_or_quarantined(lake, awkward):
     assert_same_rows(stored, awkward.lines.select("line_id"))
 
 
+def test_lines_damaged_on_disk_are_quarantined_with_their_text_and_file(landed):
+    # The damage is made up for the test.
+    record = '{"line_id":90,"route_label":"LHR-CDG","payload":"{}"}'
+    damaged = [record[:-9], record * 2, "<html>busy</html>", response("2024-07-20"), ""]
+    Path(landed.bronze, "year=2024/month=07/stray.json").write_text("".join(f"{line}\n" for line in [*damaged, record]))
+    for routes in (["LHR-CDG"], None):
+        silver.consolidate(landed, routes)
+        held = landed.quarantine.read().where("reason = 'damaged_record' AND file LIKE '%/month=07/stray.json'")
+        assert rows_of(held, "payload") == [(line,) for line in sorted(damaged)]
+    on_disk = sum(len(file.read_text().splitlines()) for file in Path(landed.bronze).glob("year=2024/*/[ps]*.json"))
+    assert landed.cumulative.read().count() + landed.quarantine.read().count() == on_disk == 12
+
+
+def test_a_reload_without_a_usable_line_still_replaces_its_route(spark, lake):
+    silver.store_responses(lake, make_table(spark, "bronze_lines", LINES))
+    for label, left in (("LHR-CDG", ["BCN-FCO", "LHR-AMS"]), ("BCN-FCO", ["LHR-AMS"]), ("LHR-AMS", [])):
+        silver.store_responses(lake, make_table(spark, "bronze_lines", [{"route_label": label, "payload": "<html>"}]))
+        assert sorted(row.route_label for row in lake.cumulative.read().collect()) == left
+
+
 def test_unquoted_amounts_keep_their_digits_and_repeated_members_their_last_value(spark):
     metrics = '[{"amount":1.005},{"amount":1e2},{"amount":7,"amount":8},{"amount":12345678.994}]'
-    lines = make_table(spark, "bronze_lines", [{"payload": f'{{"data":[{{"priceMetrics":{metrics}}}]}}'}])
+    plain = spark.newSession()
+    assert plain.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    lines = make_table(plain, "bronze_lines", [{"payload": f'{{"data":[{{"priceMetrics":{metrics}}}]}}'}])
     assert rows_of(flatten_quotes(parse_lines(lines), []), *FARES) == [("1.01", None, "8.00", "12345678.99")]
 
 
@@ -123,10 +171,10 @@ def test_a_stopped_run_resumes_and_a_second_run_changes_nothing(landed, lookups,
         first = run_all_layers(landed, lookups, run_id="nightly")
     counts = {"cumulative": 5, "quarantine": 1, "verified": 4, "enriched": 4, "fact_flight": 4, "fact_flight_export": 4}
     assert rows_of(first, "table_name", "row_count") == sorted(counts.items())
-    keys = rows_of(landed.dim_holiday.read())
+    keys, export_files = rows_of(landed.dim_holiday.read()), data_files(landed.export.path)
 
     assert rows_of(run_all_layers(landed, lookups), "table_name", "row_count") == sorted(counts.items())
-    assert exported(landed) == EXPORTED
+    assert exported(landed) == EXPORTED and data_files(landed.export.path) == export_files
     assert rows_of(landed.dim_holiday.read()) == keys
     assert rows_of(landed.gate_report.read().where("status = 'failed'"), "route_label", "reason") == [
         ("BCN-FCO", "duplicate_rows")
@@ -139,6 +187,36 @@ def test_a_stopped_run_resumes_and_a_second_run_changes_nothing(landed, lookups,
     ]
 
 
+def test_the_finished_tasks_of_killed_writes_are_never_published(spark, lake, lookups):
+    tables = [lake.cumulative, lake.quarantine, lake.verified, lake.enriched, lake.fact, lake.export]
+    tables += [lake.dim_date, lake.dim_airport, lake.dim_holiday, lake.dim_currency]
+
+    def run() -> list:
+        land_new_lines(make_table(spark, "bronze_lines", LINES), lake.bronze)
+        run_all_layers(lake, lookups)
+        stored = [read_lines(spark, lake.bronze), *(table.read() for table in tables)]
+        return [rows_of(rows.drop("file", "quote_list")) for rows in stored]
+
+    clean = run()
+    for folder in (lake.bronze, *(table.path for table in tables)):
+        as_if_killed_before_commit(folder)
+    assert run() == clean
+
+
+def test_a_lake_of_orc_tables_exports_the_same_parquet(spark, landed, lookups):
+    lake = Lake(spark, landed.root, "orc")
+    run_all_layers(lake, lookups)
+    assert {file.suffix for table in (lake.cumulative, lake.fact) for file in data_files(table.path)} == {".orc"}
+    assert exported(lake) == EXPORTED
+
+
+def test_dimensions_take_one_pass_and_the_fact_is_not_sorted(small):
+    enriched = enrich_holidays(small.quotes, small.lookups)
+    members = star.dimension_members(enriched)
+    assert final_plan(members).count("FileScan parquet [origin") == 1
+    assert "SortAggregate" not in final_plan(star.flight_fact(enriched, members, small.lookups.airports))
+
+
 def test_runs_route_by_route_add_up_to_one_run_misfiled_quotes_included(landed, lookups):
     run_all_layers(landed, lookups, routes=["LHR-CDG"])
     assert exported(landed) == EXPORTED[1:]
@@ -188,14 +266,25 @@ def test_the_integrity_check_sees_repeated_and_missing_members(spark, lake, look
     assert rows_of(faults, "dimension", "repeated_members", "missing_members") == [("currency", 0, 1), ("date", 1, 0)]
 
 
+def test_the_export_follows_new_and_corrected_rows_and_suits_a_plain_reader(spark, lake, lookups):
+    def load(*rows: dict) -> set[Path]:
+        gold.load_star_schema(lake, enrich_holidays(make_table(spark, "fare_quotes", rows), lookups), lookups.airports)
+        gold.export_fact(lake)
+        return data_files(lake.export.path)
+
+    assert load({}, {"origin": None}, {"origin": ""}) < load({"economy": 60})
+    route = pq.read_table(lake.export.path, filters=[("origin", "=", "LHR"), ("destination", "=", "CDG")])
+    assert_same_rows(route, lake.fact.read(["LHR-CDG"]))
+
+    lake.fact.replace_routes(lake.fact.read().where("economy = 60"))
+    totals = rows_of(gold.export_fact(lake), "origin", "economy_total")
+    assert totals == [(None, "50.00"), ("", "50.00"), ("LHR", "60.00")]
+
+
 def test_an_export_that_differs_from_the_fact_is_reported(spark, lake, lookups, monkeypatch):
     gold.load_star_schema(lake, enrich_holidays(make_table(spark, "fare_quotes", [{}]), lookups), lookups.airports)
-    gold.export_fact(lake)
-    assert spark.read.parquet(lake.export.path).drop("bucket").dtypes == lake.fact.read().dtypes
-    copy = lake.export.replace_routes
-    monkeypatch.setattr(
-        lake.export, "replace_routes", lambda fact: copy(fact.withColumn("currency_code", F.lit("eur")))
-    )
+    copy = lake.export.append
+    monkeypatch.setattr(lake.export, "append", lambda fact: copy(fact.withColumn("currency_code", F.lit("eur"))))
     with pytest.raises(gold.ReconciliationError, match="LHR-CDG"):
         gold.export_fact(lake)
 
