@@ -11,7 +11,7 @@ from fareloom.functions.money import rounded_mean
 from fareloom.functions.routes import clean_airport_code, clean_fare_class
 from fareloom.operators.joins import broadcast_if_small, join_by_key
 from fareloom.operators.ordered import first_per_key, last_per_key
-from fareloom.schema import FARE_COLUMNS, FARES, MONEY, QUOTE_FIELDS, ROUTE, ROUTE_CLASS, ROUTE_DATE, TICKET, TRIP
+from fareloom.schema import FARES, MONEY, QUOTE_FIELDS, ROUTE, ROUTE_CLASS, ROUTE_DATE, TICKET, TRIP, spelling
 
 QUOTE_DEFAULTS = {"currency_code": "EUR", "one_way": True}
 NEWEST_LAST = ("fetched_at", "quote_id")
@@ -23,11 +23,7 @@ def conform_quotes(quotes: DataFrame) -> DataFrame:
     Names match whatever their case and underscores, and a fare may be named after its class.
     Dates may be text and fares any number; a value that does not convert becomes null.
     """
-
-    def spelling(name: str) -> str:
-        return name.replace("_", "").lower()
-
-    given = {spelling(FARE_COLUMNS.get(name, name)): name for name in quotes.columns}
+    given = {spelling(name): name for name in quotes.columns}
     if absent := [field for field in QUOTE_FIELDS if spelling(field) not in given]:
         raise ValueError(f"the quotes have no column for {absent}")
     renamed = quotes.select(*(F.col(given[spelling(field)]).alias(field) for field in QUOTE_FIELDS))

@@ -35,3 +35,9 @@ HISTORY_YEARS = (2019, 2022, 2023, 2024)
 
 # Days before departure at which prices are forecast.
 HORIZONS = (0, 15, 45, 60, 90)
+
+
+def spelling(name: str) -> str:
+    """What is left of a column's name without case and underscores. A fare may also be named after its class."""
+    letters = name.replace("_", "").lower()
+    return next((fare.replace("_", "") for title, fare in FARE_COLUMNS.items() if title.lower() == letters), letters)
