@@ -1,32 +1,59 @@
 """From watched routes to raw responses in the bronze layer."""
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareloom.jobs.lake import Lake
-from fareloom.operators.joins import without_keys
+from fareloom.operators.joins import join_by_key, without_keys
 from fareloom.operators.paging import as_bronze_lines, pages_to_land, request_grid, request_outcomes
 from fareloom.schema import ROUTE_DATE
 from fareloom.sources.bronze import land_new_lines
+from fareloom.sources.files import StoragePath
 from fareloom.sources.scratch import materialize, scratch_folder
 
-# Turns a table of requests into their pages: ``fetch_pages`` for a live service, ``recorded_pages`` for a log.
+# Turns a table of requests into their pages: ``live_service`` for a real one, ``recorded_pages`` for a log.
 PriceService = Callable[[DataFrame], DataFrame]
 
+SLICE_REQUESTS = 250_000
 
-def ingest_fares(lake: Lake, watches: DataFrame, service: PriceService) -> DataFrame:
+
+def ingest_fares(
+    lake: Lake, watches: DataFrame, service: PriceService, slice_requests: int = SLICE_REQUESTS
+) -> DataFrame:
     """Ask for every watched route and date, land the complete answers, and return the request log.
 
     A request lands all its pages or none, and its failure is logged without stopping the others.
-    Requests are logged as complete only after they have landed, and are then never asked again.
-    So a rerun fetches just what is missing, and pages that landed before a stop are not repeated.
+    Requests are fetched, landed and logged in slices of about ``slice_requests``, and a request that is
+    logged as complete is never asked again. So a stop wastes the calls of one slice at most, and
+    pages that landed before it are not repeated.
     """
     requests = request_grid(watches)
     if lake.request_log.exists():
         logged = lake.request_log.read_candidates(requests)
         requests = without_keys(requests, logged.where(F.col("status") == "complete"), ROUTE_DATE)
+    with scratch_folder(lake.spark) as scratch:
+        for part in _slices(materialize(requests, scratch), slice_requests, scratch):
+            _ingest_slice(lake, part, service)
+    return lake.request_log.read()
+
+
+def _slices(requests: DataFrame, size: int, scratch: StoragePath) -> list[DataFrame]:
+    """In order of departure, so that a slice touches few month folders. A hash deals out the requests of one date."""
+    slices = math.ceil(requests.count() / size)
+    if slices <= 1:
+        return [requests]
+    before = F.sum("count").over(Window.orderBy("departure_date")) - F.col("count")
+    dates = requests.groupBy("departure_date").count().withColumn("before", before)
+    number = F.floor((F.col("before") + F.pmod(F.xxhash64(*ROUTE_DATE), F.col("count"))) / size).alias("slice")
+    numbered = join_by_key(requests, dates, ["departure_date"]).select(*ROUTE_DATE, number)
+    stored = materialize(numbered.orderBy("slice"), scratch)
+    return [stored.where(F.col("slice") == part).drop("slice") for part in range(slices)]
+
+
+def _ingest_slice(lake: Lake, requests: DataFrame, service: PriceService) -> None:
     with scratch_folder(lake.spark) as scratch:
         pages = materialize(service(requests), scratch)
         outcomes = materialize(request_outcomes(requests, pages), scratch)
@@ -35,5 +62,4 @@ def ingest_fares(lake: Lake, watches: DataFrame, service: PriceService) -> DataF
         sizes = landing.groupBy(*ROUTE_DATE).agg(
             F.count("*").cast("int").alias("landed_lines"), F.sum(F.octet_length("payload")).alias("landed_bytes")
         )
-        lake.request_log.upsert(outcomes.join(sizes, list(ROUTE_DATE), "left").fillna(0), ROUTE_DATE)
-    return lake.request_log.read()
+        lake.request_log.upsert(outcomes.join(sizes, list(ROUTE_DATE), "left").fillna(0), ROUTE_DATE, requests)

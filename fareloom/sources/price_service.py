@@ -112,16 +112,28 @@ class HttpPriceClient:
         return self._token
 
 
+def live_service(
+    fetch: PageFetcher, policy: RetryPolicy = RetryPolicy(), connections: int | None = None
+) -> Callable[[DataFrame], DataFrame]:
+    """``fetch_pages`` for one run: however many tables of requests it is given, their time limit counts from now."""
+    started = time.time()
+    return lambda requests: fetch_pages(requests, fetch, policy, connections, started)
+
+
 def fetch_pages(
-    requests: DataFrame, fetch: PageFetcher, policy: RetryPolicy = RetryPolicy(), connections: int | None = None
+    requests: DataFrame,
+    fetch: PageFetcher,
+    policy: RetryPolicy = RetryPolicy(),
+    connections: int | None = None,
+    started: float | None = None,
 ) -> DataFrame:
     """One row per page of each request, fetched by ``connections`` tasks at once.
 
     A page that never arrives, or is not reached in time, becomes a row with an ``error`` and
-    ends its own request only. The time limit counts from this call. Every action on the result
-    calls the service again, so store it before using it twice.
+    ends its own request only. The time limit counts from ``started``, or else from this call. Every
+    action on the result calls the service again, so store it before using it twice.
     """
-    deadline = time.time() + policy.time_limit_seconds
+    deadline = (started or time.time()) + policy.time_limit_seconds
 
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (

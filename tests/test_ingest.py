@@ -65,6 +65,23 @@ def test_a_stop_after_landing_repeats_no_page(spark, lake, small, monkeypatch):
     assert log.groupBy().sum("landed_lines").first()[0] == len(landed) > 0
 
 
+def test_a_stop_in_mid_fetch_wastes_only_its_own_slice(spark, lake):
+    watches = make_table(spark, "watched_routes", [{"end_date": "2024-07-12", "origin": code} for code in "ABC"])
+    asked = []
+
+    def service(requests):
+        asked.append(set(rows_of(requests)))
+        if len(asked) == 2:
+            raise Stop
+        return failing_at_first({})(requests)
+
+    with pytest.raises(Stop):
+        ingest_fares(lake, watches, service, slice_requests=4)
+    log = ingest_fares(lake, watches, service)
+    assert asked[0] and asked[0] | asked[2] == set(rows_of(request_grid(watches))) and not asked[0] & asked[2]
+    assert rows_of(log, "status") == [("complete",)] * 9 and read_lines(spark, lake.bronze).count() == 18
+
+
 def test_requests_past_the_time_limit_fail_without_a_call(watches):
     pages = fetch_pages(request_grid(watches), lambda *request: 1 / 0, RetryPolicy(time_limit_seconds=0), connections=1)
     assert rows_of(pages, "error") == [("TimeoutError: the run's time limit has passed",)] * 2
