@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from fareloom.operators.joins import join_by_key
 from fareloom.operators.skew import split_by_group_size
+from fareloom.sources.files import StoragePath
+from fareloom.sources.scratch import materialize
 
 # A band holds at most 10,000 distinct prices in cents.
 PRICE_BAND_WIDTH = 100
@@ -26,26 +28,32 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *ext
     return _extreme_per_key(F.max, rows, key, order, extras)
 
 
+def in_even_blocks(rows: DataFrame, order: Sequence[str], folder: StoragePath) -> DataFrame:
+    """Cut the rows, in the given order, into blocks of about equally many, numbered as ``_block``.
+
+    The cuts come from a sample, so the rows are stored: every later reading must see the same blocks.
+    """
+    blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(rows.repartitionByRange(blocks, *order).withColumn("_block", F.spark_partition_id()), folder)
+
+
 def distinct_with_preceding_max(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], block: Column, value: str, name: str
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], value: str, name: str, folder: StoragePath
 ) -> DataFrame:
-    """Each distinct row with the largest ``value`` among its key's earlier rows; null on the first.
+    """Each distinct row with the largest ``value`` among its key's earlier rows; null on the first."""
+    return _distinct_with_running(rows, key, order, F.col(value), F.max, F.greatest, name, folder)
 
-    A large group is cut by ``block``, which must never fall as ``order`` rises. Blocks are sorted
-    separately, each starting from the maximum of those before it. Keys and blocks must not be null.
-    """
-    groups = split_by_group_size(rows, key)
-    small = groups.small.distinct().withColumn(name, F.max(value).over(_rows_before(groups.key, order)))
 
-    blocks = groups.large.distinct().withColumn("_block", block)
-    carried = (
-        blocks.groupBy(*key, "_block")
-        .agg(F.max(value).alias("_carried"))
-        .withColumn("_carried", F.max("_carried").over(_rows_before(key, ["_block"])))
-    )
-    in_block = F.max(value).over(_rows_before([*key, "_block"], order))
-    large = blocks.join(carried, [*key, "_block"], "left").withColumn(name, F.greatest("_carried", in_block))
-    return small.unionByName(large.drop("_block", "_carried")).select(*rows.columns, name)
+def distinct_with_positions(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], folder: StoragePath
+) -> DataFrame:
+    """Each distinct row with its ``position`` among its key's rows, from 0."""
+
+    def add(first: Column, second: Column) -> Column:
+        return F.zeroifnull(first) + F.zeroifnull(second)
+
+    counted = _distinct_with_running(rows, key, order, F.lit(1), F.sum, add, "position", folder)
+    return counted.fillna(0, "position")
 
 
 def with_price_ranks(histogram: DataFrame, key: Sequence[str], price: str = "price") -> DataFrame:
@@ -106,6 +114,32 @@ def with_lowest_as_of(
     return join_by_key(probes, answers, [*key, day])
 
 
+def _distinct_with_running(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    aggregate: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
+    name: str,
+    folder: StoragePath,
+) -> DataFrame:
+    """Each distinct row with an aggregate over its key's earlier rows. Keys must not be null.
+
+    A large group is cut into blocks by row count. They are sorted apart, each starting from the total of those before.
+    """
+    groups = split_by_group_size(rows, key)
+    result = groups.small.distinct().withColumn(name, aggregate(value).over(_rows_before(groups.key, order)))
+    if groups.large_count:
+        blocks = in_even_blocks(groups.large.distinct(), [*key, *order], folder)
+        totals = blocks.groupBy(*key, "_block").agg(aggregate(value).alias("_carried"))
+        carried = totals.withColumn("_carried", aggregate(F.col("_carried")).over(_rows_before(key, ["_block"])))
+        in_block = blocks.withColumn(name, aggregate(value).over(_rows_before([*key, "_block"], order)))
+        large = in_block.join(carried, [*key, "_block"]).withColumn(name, combine(F.col("_carried"), F.col(name)))
+        result = result.unionByName(large.drop("_block", "_carried"))
+    return result.select(*rows.columns, name)
+
+
 def _extreme_per_key(
     pick: Callable[[Column], Column],
     rows: DataFrame,

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareloom.sources.bronze import FILE_SCHEMA, as_lines
+from fareloom.sources.bronze import TEXT_SCHEMA, as_lines
 from fareloom.sources.files import StoragePath
 from fareloom.sources.inputs import ARRIVAL_TIMES, Inputs
 from fareloom.streaming.job import StreamJob
@@ -19,15 +19,18 @@ MIN_REPLAY_PARTS = 3
 def arriving_files(
     spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int | None = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """The Parquet files that appear anywhere under ``folder``, oldest first, at most ``batch_bytes`` at a time."""
+    """The Parquet files that appear anywhere under ``folder``, oldest first, at most ``batch_bytes`` at a time.
+
+    The limit only bounds the work of one batch. No job's tables depend on how its feed is cut or ordered.
+    """
     limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
     return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(folder)
 
 
 def arriving_lines(spark: SparkSession, bronze_folder: str) -> DataFrame:
     """The raw lines that ingestion lands in a bronze folder, which must hold a first load already."""
-    reader = spark.readStream.schema(FILE_SCHEMA).options(mode="DROPMALFORMED", maxBytesPerTrigger=MAX_BATCH_BYTES)
-    return as_lines(reader.json(bronze_folder))
+    reader = spark.readStream.schema(TEXT_SCHEMA).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return as_lines(reader.text(bronze_folder))
 
 
 class Replay:
@@ -51,7 +54,7 @@ class Replay:
         else:
             # One empty batch lets a job create its tables.
             rows.write.parquet(self._inbox.path)
-        # The files within a part are in no order of time, so a part must not be cut into batches.
+        # The files within a part are in no order of time, and rows that keep their order cost least.
         self.stream = arriving_files(data.spark, self._inbox.path, rows.schema, batch_bytes=None)
 
     @property

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fareloom.operators.joins import without_keys
+from fareloom.schema import ROUTE
 from fareloom.sources.scratch import materialize, scratch_folder
 from fareloom.sources.tables import BucketedTable, DateTable, RouteTable
 
@@ -35,7 +36,7 @@ class StreamJob:
 
     def upsert(self, name: str, aggregate: DataFrame, key: Sequence[str], date: str) -> StreamJob:
         """Keep the table ``name`` equal to a streaming aggregate, writing the groups that change."""
-        table = self.date_table(name, date)
+        table = self.date_table(name, date, [column for column in key if column != date])
 
         def write(changed: DataFrame, _: int) -> None:
             if not table.exists():
@@ -56,8 +57,8 @@ class StreamJob:
         self._readers[name] = table.read
         return table
 
-    def date_table(self, name: str, date: str) -> DateTable:
-        table = DateTable(self.spark, f"{self.folder}/{name}", date)
+    def date_table(self, name: str, date: str, by: Sequence[str] = ROUTE) -> DateTable:
+        table = DateTable(self.spark, f"{self.folder}/{name}", date, by)
         self._readers[name] = table.read
         return table
 
@@ -90,7 +91,7 @@ def unseen_rows(batch: DataFrame, seen: DateTable, id_column: str) -> DataFrame:
     ``dropDuplicates`` would keep every id in state for ever, and send all copies to one task.
     """
     fresh = batch.distinct()
-    return without_keys(fresh, seen.read_candidates(batch), [id_column]) if seen.exists() else fresh
+    return without_keys(fresh, seen.read_days_of(batch), [id_column]) if seen.exists() else fresh
 
 
 def add_batch_once(

@@ -1,6 +1,6 @@
 """Continuous jobs on the feed of price observations.
 
-Their tables are bucketed by date, so a batch rewrites the trips that are still on sale and leaves
+Their tables have a folder per month, so a batch rewrites the months that are still on sale and leaves
 the rest of the history alone.
 """
 
@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from fareloom.functions.dates import month_start
 from fareloom.functions.money import mean_of, mean_price
 from fareloom.operators.history import is_dated, is_priced
+from fareloom.operators.joins import join_by_key, with_keys
 from fareloom.operators.ordered import distinct_with_preceding_max, last_per_key
 from fareloom.schema import MONEY, ROUTE_CLASS_MONTH, TRIP
+from fareloom.session import run_together
+from fareloom.sources.files import StoragePath
 from fareloom.sources.scratch import materialize, scratch_folder
 from fareloom.sources.tables import DateTable
 from fareloom.streaming.job import ARRIVAL_DAY, StreamJob, add_batch_once, unseen_rows
 
-NEWEST_LAST = ("booking_date", "received_at", "observation_id")
+RECEIPT = ("received_at", "observation_id")
+NEWEST_LAST = ("booking_date", *RECEIPT)
 WEEK = ("week_start", "origin", "fare_class")
 
 
@@ -33,19 +37,32 @@ def keep_price_board(observations: DataFrame, folder: str) -> StreamJob:
 def alert_on_price_drops(observations: DataFrame, folder: str, drop_percent: int = 10) -> StreamJob:
     """Append to ``alerts`` each price that is ``drop_percent`` or more below its trip's last one.
 
-    The feed must arrive in order of receipt. A row booked before one already seen is stale and
-    ignored, so the last price that counts is simply that of the newest row so far: the board's,
-    or an earlier one in the batch. Alerts are stored before the board moves on, so a stop between
-    the two loses none.
+    Rows count in order of receipt. A row booked before one received earlier is stale and ignored, so
+    the last price that counts is simply that of the newest row so far: the board's, or an earlier one
+    in the batch. Alerts are stored before the board moves on, so a stop between the two loses none.
+
+    A row that is delivered after one received later can change alerts already raised. Those of its
+    trip are then worked out again from ``offers``, so the table is the same however the feed is cut.
     """
     job = StreamJob(observations.sparkSession, folder)
-    board, alerts = job.date_table("price_board", "departure_date"), job.date_table("alerts", "booking_date")
+    offers, board, alerts = (job.date_table(name, "departure_date") for name in ("offers", "price_board", "alerts"))
+
+    def append_alerts(batch: DataFrame, posted: DataFrame, scratch: StoragePath) -> None:
+        raised = _price_drops(batch.union(posted.select(batch.columns)), drop_percent, scratch)
+        alerts.append_new(materialize(raised, scratch), [*TRIP, "observation_id"])
 
     def raise_alerts(batch: DataFrame, _: int) -> None:
         posted = board.read_candidates(batch) if board.exists() else batch.limit(0)
         with scratch_folder(job.spark) as scratch:
-            raised = materialize(_price_drops(batch, posted, drop_percent), scratch)
-            alerts.append_new(raised, ["booking_date", "observation_id"])
+            steps = [
+                lambda: materialize(_overtaken_trips(batch, posted), scratch),
+                lambda: offers.append(batch),
+                lambda: append_alerts(batch, posted, scratch),
+            ]
+            overtaken, *_ = run_together(job.spark, steps)
+            if not overtaken.isEmpty():
+                history = with_keys(offers.read_candidates(overtaken), overtaken, TRIP)
+                alerts.upsert(_price_drops(history, drop_percent, scratch), TRIP, scope=overtaken)
         _post_to_board(board, batch)
 
     return job.each_batch("alerts", _offers(observations), raise_alerts)
@@ -62,7 +79,7 @@ def keep_monthly_averages(observations: DataFrame, folder: str) -> StreamJob:
 
     def update(batch: DataFrame, batch_id: int) -> None:
         counted.append(unseen_rows(batch, counted, "observation_id").withColumn("batch_id", F.lit(batch_id)))
-        fresh = counted.read_candidates(batch).where(F.col("batch_id") == batch_id)
+        fresh = counted.read_days_of(batch).where(F.col("batch_id") == batch_id)
         totals = _summed_months(fresh.withColumns({"observations": F.lit(1), "price_total": F.col("price")}))
         add_batch_once(averages, totals, ROUTE_CLASS_MONTH, batch_id, _summed_months)
 
@@ -109,16 +126,19 @@ def _summed_months(totals: DataFrame) -> DataFrame:
     )
 
 
-def _price_drops(batch: DataFrame, posted: DataFrame, drop_percent: int) -> DataFrame:
-    """The batch's offers that are newer than all before them, posted ones included, and cheaper by enough."""
-    offer = F.struct(*NEWEST_LAST, "price").alias("offer")
-    # A busy trip is cut into the hours in which its rows were received, after a block for its posted row.
-    hour = F.unix_date(F.to_date("received_at")) * 24 + F.hour("received_at")
-    rows = batch.select(*TRIP, offer, hour.alias("hour")).union(posted.select(*TRIP, offer, F.lit(-(2**31))))
-    in_order = ["hour", "offer.received_at", "offer.observation_id"]
+def _overtaken_trips(batch: DataFrame, posted: DataFrame) -> DataFrame:
+    """The trips with a row in the batch that was received before their posted one."""
+    last = posted.select(*TRIP, F.struct(*RECEIPT).alias("posted"))
+    return join_by_key(batch, last, TRIP, "inner").where(F.struct(*RECEIPT) < F.col("posted")).select(*TRIP).distinct()
+
+
+def _price_drops(offers: DataFrame, drop_percent: int, scratch: StoragePath) -> DataFrame:
+    """The offers that are newer than all received before them, and cheaper by enough than the newest of those."""
+    rows = offers.select(*TRIP, F.struct(*NEWEST_LAST, "price").alias("offer"))
+    in_order = [f"offer.{name}" for name in RECEIPT]
     price, previous_price = F.col("offer.price"), F.col("previous.price")
     return (
-        distinct_with_preceding_max(rows, TRIP, in_order, F.col("hour"), "offer", "previous")
+        distinct_with_preceding_max(rows, TRIP, in_order, "offer", "previous", scratch)
         .where((F.col("offer") > F.col("previous")) & (price * 100 <= previous_price * (100 - drop_percent)))
         .select(
             "offer.observation_id",

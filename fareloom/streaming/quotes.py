@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.conditions import all_present
 from fareloom.operators.holidays import enrich_holidays
+from fareloom.operators.joins import join_by_key
 from fareloom.operators.responses import flatten_quotes, parse_lines
 from fareloom.operators.star import with_airport_names
 from fareloom.schema import FARES, QUOTE_FIELDS, ROUTE, ROUTE_DATE
-from fareloom.sources.bronze import LINE_KEY
+from fareloom.sources.bronze import LINE_KEY, with_origin
 from fareloom.sources.lookups import Lookups
 from fareloom.sources.scratch import materialize, scratch_folder
 from fareloom.streaming.job import ARRIVAL_DAY, StreamJob, add_batch_once, unseen_rows
@@ -18,10 +19,10 @@ ROUTE_HOLIDAY = ("is_holiday_route", "holiday_name")
 
 def flatten_arriving_lines(lines: DataFrame, folder: str) -> StreamJob:
     """Append the quotes of raw lines to ``quotes``, and unreadable lines to ``quarantine``."""
-    parsed = parse_lines(lines)
+    parsed = parse_lines(with_origin(lines))
     flat = flatten_quotes(parsed, ["line_id", "route_label"])
     quotes = flat.select("line_id", "quote_no", "route_label", *QUOTE_FIELDS)
-    unreadable = parsed.where(~F.col("is_response")).select(*LINE_KEY, "reason", "payload")
+    unreadable = parsed.where(~F.col("is_response")).select(*LINE_KEY, "reason", "payload", "file")
     return StreamJob(lines.sparkSession, folder).append("quotes", quotes).append("quarantine", unreadable)
 
 
@@ -43,16 +44,17 @@ def track_route_quality(quotes: DataFrame, folder: str) -> StreamJob:
 
     A date is repeated from its second-earliest fetch on, and a late row can move that time back.
     So ``route_dates`` keeps a fixed-size summary per route and date that can absorb rows in any
-    order, and the status is derived afresh from the buckets that a batch has changed.
+    order. A route's status moves on by what has changed on the dates of the batch; no other date is read.
     """
     job = StreamJob(quotes.sparkSession, folder)
-    dates, status = job.route_table("route_dates"), job.route_table("route_status")
+    dates, status = job.date_table("route_dates", "departure_date"), job.route_table("route_status")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with scratch_folder(job.spark) as scratch:
             arrived = materialize(_merged_dates(_as_date_summaries(batch, batch_id)), scratch)
             add_batch_once(dates, arrived, ROUTE_DATE, batch_id, _merged_dates)
-            status.replace_routes(materialize(_route_status(dates.read_candidates(arrived)), scratch))
+            changes = materialize(_route_status(_date_changes(arrived, dates.read_candidates(arrived))), scratch)
+            add_batch_once(status, changes, ROUTE, batch_id, _route_status)
 
     return job.each_batch("route_status", quotes.select(*ROUTE_DATE, *FARES, "fetched_at"), update)
 
@@ -86,12 +88,19 @@ def _merged_dates(summaries: DataFrame) -> DataFrame:
     )
 
 
-def _route_status(dates: DataFrame) -> DataFrame:
-    failed_at = F.min(F.least("incomplete_at", "second_at"))
-    return dates.groupBy(*ROUTE).agg(
-        F.sum("rows").alias("total_rows"),
-        F.count_if(F.col("rows") > 1).alias("duplicate_dates"),
-        F.sum("incomplete_rows").alias("incomplete_rows"),
+def _date_changes(arrived: DataFrame, dates: DataFrame) -> DataFrame:
+    """What each date of a batch adds to its route's status, given the ``dates`` that already include the batch."""
+    failed_at = F.least("incomplete_at", "second_at").alias("failed_at")
+    so_far = join_by_key(arrived, dates.select(*ROUTE_DATE, F.col("rows").alias("all_rows"), failed_at), ROUTE_DATE)
+    newly_repeated = (F.col("all_rows") > 1) & (F.col("all_rows") - F.col("rows") <= 1)
+    return so_far.withColumns({"total_rows": F.col("rows"), "duplicate_dates": newly_repeated.cast("int")})
+
+
+def _route_status(parts: DataFrame) -> DataFrame:
+    failed_at = F.min("failed_at")
+    return parts.groupBy(*ROUTE).agg(
+        *(F.sum(name).alias(name) for name in ("total_rows", "duplicate_dates", "incomplete_rows")),
         F.when(failed_at.isNull(), "passed").otherwise("failed").alias("status"),
         failed_at.alias("failed_at"),
+        F.max("batch_id").alias("batch_id"),
     )

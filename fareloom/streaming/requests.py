@@ -1,39 +1,29 @@
 """Continuous jobs on the tickets that people submit."""
 
-from bisect import bisect_left
-from collections.abc import Iterator
 from dataclasses import replace
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.money import from_cents, to_cents
 from fareloom.models.forecast import Forecaster
 from fareloom.operators.history import is_priced
-from fareloom.operators.joins import broadcast_if_small, join_by_key
-from fareloom.operators.ordered import first_per_key
+from fareloom.operators.joins import broadcast_if_small, join_by_key, with_keys
+from fareloom.operators.ordered import distinct_with_positions, first_per_key, with_lowest_as_of
 from fareloom.schema import TICKET, TRIP
-from fareloom.session import run_together
+from fareloom.sources.files import StoragePath
 from fareloom.sources.scratch import materialize, scratch_folder
 from fareloom.streaming.job import ARRIVAL_DAY, StreamJob, unseen_rows
 
-MICROS_PER_DAY = 86_400_000_000
-TRIP_DAY = (*TRIP, "day")
-MATCH_COLUMNS = ("request_id", "asked_at", "asked_cents", "observation_id", "offered_at", "offer_cents")
-
 
 def score_arriving_requests(requests: DataFrame, forecaster: Forecaster, folder: str) -> StreamJob:
     """Append one verdict per request to ``verdicts``, however often the request is delivered.
 
-    The forecaster's lookups are computed once, here, so a batch neither runs a model nor reads the history.
+    The forecaster's curves are computed once, here, so a batch neither runs a model nor reads the history.
     """
     job = StreamJob(requests.sparkSession, folder)
-    verdicts = job.date_table("verdicts", ARRIVAL_DAY)
-    changes, base_prices = run_together(
-        job.spark, [lambda: materialize(forecaster.changes), lambda: materialize(forecaster.base_prices)]
-    )
-    prepared = replace(forecaster, changes=changes, base_prices=broadcast_if_small(base_prices))
+    verdicts = job.date_table("verdicts", ARRIVAL_DAY, ["request_id"])
+    prepared = replace(forecaster, changes=materialize(forecaster.changes))
 
     def append(batch: DataFrame, _: int) -> None:
         judged = prepared.verdicts(unseen_rows(batch, verdicts, "request_id")).withColumn("scored", F.isnull("reason"))
@@ -47,93 +37,69 @@ def match_cheaper_offers(requests: DataFrame, observations: DataFrame, folder: s
     """Keep in ``matches`` the first cheaper offer received for each request's trip within some days of asking.
 
     A stream-stream join would pair every request of a busy trip with every offer, and would need
-    a watermark that drops late rows. Instead both feeds go into one ``events`` table bucketed by
-    day. A batch searches only the trip-days it touches, and replaces a match only by an earlier
+    a watermark that drops late rows. Instead both feeds go into one ``events`` table. A batch
+    searches only its own trips on the days within reach, and replaces a match only by an earlier
     one, so either feed may run ahead by any amount.
     """
     job = StreamJob(requests.sparkSession, folder)
-    events, matches = job.date_table("events", "day"), job.date_table("matches", ARRIVAL_DAY)
+    events, matches = job.date_table("events", "day"), job.date_table("matches", ARRIVAL_DAY, ["request_id"])
 
     def earliest(candidates: DataFrame) -> DataFrame:
         return first_per_key(candidates, ["request_id"], ["received_at", "observation_id"])
 
-    def match(batch: DataFrame, batch_id: int) -> None:
-        events.append(batch.distinct().withColumn("batch_id", F.lit(batch_id)))
+    def match(batch: DataFrame, _: int) -> None:
+        events.append(batch)
         reach = F.explode(F.sequence(F.date_sub("day", within_days), F.date_add("day", within_days)))
-        nearby = events.read_candidates(batch.select("day").distinct().select(reach.alias("day")))
-        found = earliest(_first_cheaper_per_day(nearby, F.col("batch_id") == batch_id, within_days))
+        nearby = events.read_days_of(batch.select("day").distinct().select(reach.alias("day")))
         with scratch_folder(job.spark) as scratch:
-            matches.merge(materialize(found, scratch), lambda stored, new: earliest(stored.unionByName(new)))
+            touched = with_keys(nearby, materialize(batch.select(*TRIP).distinct(), scratch), TRIP)
+            found = materialize(earliest(_cheaper_offers(touched, within_days, scratch)), scratch)
+            matches.merge(found, lambda stored, new: earliest(stored.unionByName(new)))
 
-    asks = _as_events(requests, "request_id", "submitted_at", is_offer=False)
-    offers = _as_events(observations, "observation_id", "received_at", is_offer=True)
+    asks = _as_events(requests, "request_id", "submitted_at", is_request=True)
+    offers = _as_events(observations, "observation_id", "received_at", is_request=False)
     return job.each_batch("matches", asks.union(offers), match)
 
 
-def _as_events(rows: DataFrame, id_column: str, time_column: str, is_offer: bool) -> DataFrame:
+def _as_events(rows: DataFrame, id_column: str, time_column: str, is_request: bool) -> DataFrame:
     return rows.where(is_priced()).select(
         *TRIP,
         F.to_date(time_column).alias("day"),
-        F.lit(is_offer).alias("is_offer"),
+        F.lit(is_request).alias("is_request"),
         F.col(id_column).alias("id"),
-        F.timestamp_diff("microsecond", _epoch(), F.col(time_column)).alias("at"),
+        F.col(time_column).alias("at"),
         to_cents(F.col("price")).alias("cents"),
     )
 
 
-def _first_cheaper_per_day(events: DataFrame, is_new: Column, within_days: int) -> DataFrame:
-    """For each request and day of its waiting period, that day's first cheaper offer after the request."""
-    waits = F.explode(F.sequence(F.lit(0), F.when(F.col("is_offer"), 0).otherwise(within_days)))
-    spread = events.withColumn("waited", waits).withColumn("day", F.date_add("day", "waited"))
-    promising = (
-        spread.groupBy(*TRIP_DAY)
-        .agg(
-            F.bool_or(is_new).alias("changed"),
-            F.min(F.when(F.col("is_offer"), F.col("cents"))).alias("lowest_offer"),
-            F.max(F.when(~F.col("is_offer"), F.col("cents"))).alias("highest_ask"),
-        )
-        .where(F.col("changed") & (F.col("lowest_offer") < F.col("highest_ask")))
-    )
-    swept = (
-        join_by_key(spread, promising, TRIP_DAY, "left_semi")
-        .select(F.to_json(F.struct(*TRIP_DAY)).alias("trip_day"), "is_offer", "id", "at", "cents")
-        .repartition("trip_day")
-        .sortWithinPartitions("trip_day", F.desc("at"), "is_offer", F.desc("id"))
-        .mapInPandas(_sweep_backwards, ", ".join(f"{name} bigint" for name in MATCH_COLUMNS))
-    )
-    return swept.where(F.col("offered_at") - F.col("asked_at") <= within_days * MICROS_PER_DAY).select(
-        "request_id",
-        "observation_id",
-        _from_micros("offered_at").alias("received_at"),
-        from_cents(F.col("offer_cents")).alias("offer_price"),
-        from_cents(F.col("asked_cents") - F.col("offer_cents")).alias("saving"),
-        F.to_date(_from_micros("asked_at")).alias(ARRIVAL_DAY),
-    )
-
-
-def _sweep_backwards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walk each trip-day from its end, remembering only the offers that no earlier one undercuts or equals.
+def _cheaper_offers(events: DataFrame, within_days: int, scratch: StoragePath) -> DataFrame:
+    """For each request a few later and cheaper offers, among which is its first.
 
-    Those form a staircase of rising prices and ever earlier times, so a request's first cheaper
-    offer is the dearest step below its price.
+    A trip's events are numbered in order of time and halved again and again. Every request and later
+    offer are parted by exactly one halving. Within it, time no longer matters, and a running minimum over
+    the prices gives each request of the first half the earliest cheaper offer of the second. So a trip
+    of ``n`` events costs ``n log n`` rows, and no task holds more of it than one row per price.
     """
-    current, staircase = None, []
-    for batch in batches:
-        found = []
-        for trip_day, is_offer, row_id, at, cents in batch.itertuples(index=False, name=None):
-            if trip_day != current:
-                current, staircase = trip_day, []
-            cheaper = bisect_left(staircase, cents, key=lambda offer: offer[-1])
-            if is_offer:
-                staircase[cheaper:] = [(row_id, at, cents)]
-            elif cheaper:
-                found.append((row_id, at, cents, *staircase[cheaper - 1]))
-        yield pd.DataFrame(found, columns=MATCH_COLUMNS, dtype="int64")
-
-
-def _epoch() -> Column:
-    return F.lit("1970-01-01").cast("timestamp_ntz")
-
-
-def _from_micros(name: str) -> Column:
-    return F.timestamp_add("microsecond", F.col(name), _epoch())
+    is_request, cents = F.col("is_request"), F.col("cents")
+    undercut = F.min(F.when(~is_request, cents)) < F.max(F.when(is_request, cents))
+    trips = events.groupBy(*TRIP).agg(undercut.alias("undercut"), F.length(F.bin(F.count("*") - 1)).alias("halvings"))
+    promising = broadcast_if_small(materialize(trips.where("undercut").drop("undercut"), scratch))
+    # An offer at the very moment of a request is not later, so it is numbered first.
+    in_order = ["at", "is_request", "id"]
+    numbered = distinct_with_positions(join_by_key(events, promising, TRIP, "inner"), TRIP, in_order, scratch)
+
+    halved = materialize(numbered, scratch).withColumn("level", F.explode(F.sequence(F.lit(1), "halvings")))
+    halved = halved.withColumn("part", F.expr("shiftright(position, level)"))
+    in_second_half = F.getbit("position", F.col("level") - 1) == 1
+    asks = halved.where(is_request & ~in_second_half).withColumn("limit", cents - 1)
+    offers = halved.where(~is_request & in_second_half).withColumn("limit", cents)
+    offers = offers.withColumn("offer", F.struct("at", "id", "cents"))
+    answered = with_lowest_as_of(asks, offers, [*TRIP, "level", "part"], "limit", "offer")
+    return answered.where(F.col("offer.at") <= F.timestamp_add("day", F.lit(within_days), "at")).select(
+        F.col("id").alias("request_id"),
+        F.col("offer.id").alias("observation_id"),
+        F.col("offer.at").alias("received_at"),
+        from_cents(F.col("offer.cents")).alias("offer_price"),
+        from_cents(cents - F.col("offer.cents")).alias("saving"),
+        F.col("day").alias(ARRIVAL_DAY),
+    )

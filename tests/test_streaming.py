@@ -1,5 +1,6 @@
 """Continuous jobs under disorder, redelivery and restarts. In-order runs are compared with SQL elsewhere."""
 
+import random
 from collections.abc import Callable
 from functools import partial
 
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 from fareloom.jobs.training import fit_models
 from fareloom.models.forecast import Forecaster
 from fareloom.models.forest import ForestSettings
+from fareloom.operators import ordered
 from fareloom.operators.cleansing import distinct_tickets
 from fareloom.plans import streams_sql
 from fareloom.sources.tables import BucketedTable
 from fareloom.streaming import prices, quotes, requests
 from fareloom.streaming.feeds import arriving_files
 from fareloom.streaming.job import StreamJob
-from tests.support import Stop, assert_same_rows, make_table, rows_of, run_sql
+from tests.support import Stop, as_if_killed_before_commit, assert_same_rows, make_table, rows_of, run_sql
 
 
 @pytest.fixture
@@ -39,7 +41,7 @@ def deliver(spark, tmp_path):
 def drain_with_a_stop(monkeypatch):
     """Kill the job just after its first table has taken the batch, so that the batch comes again."""
 
-    def drain(job: StreamJob, after: str = "merge") -> StreamJob:
+    def drain(job: StreamJob, after: str = "merge", uncommitted: str | None = None) -> StreamJob:
         write = getattr(BucketedTable, after)
 
         def write_and_stop(*args, **kwargs):
@@ -49,6 +51,8 @@ def drain_with_a_stop(monkeypatch):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
             patch.setattr(BucketedTable, after, write_and_stop)
             job.drain()
+        if uncommitted:
+            as_if_killed_before_commit(f"{job.folder}/{uncommitted}")
         job.drain()
         return job
 
@@ -92,6 +96,52 @@ def test_alerts_survive_a_boundary_within_one_instant_and_redelivery(awkward, de
     assert_same_rows(job.read("alerts"), run_sql(streams_sql.STREAM_PRICE_DROP_ALERTS, awkward.folder))
 
 
+def test_alerts_are_the_same_when_a_size_limit_cuts_the_feed_out_of_order(spark, awkward, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    awkward.observations.repartition(3).write.parquet(inbox)
+    job = prices.alert_on_price_drops(arriving_files(spark, inbox, awkward.observations.schema, 1), str(tmp_path))
+    job.drain()
+    assert len(list(tmp_path.glob("checkpoints/alerts/commits/[0-9]"))) == 3
+    assert_same_rows(job.read("alerts"), run_sql(streams_sql.STREAM_PRICE_DROP_ALERTS, awkward.folder))
+
+
+@pytest.mark.parametrize(
+    ("define", "feeds", "table", "sql"),
+    [
+        (prices.alert_on_price_drops, ["fare_observations"], "alerts", streams_sql.STREAM_PRICE_DROP_ALERTS),
+        (
+            requests.match_cheaper_offers,
+            ["deal_requests", "fare_observations"],
+            "matches",
+            streams_sql.STREAM_CHEAPER_FARE_MATCHES,
+        ),
+    ],
+    ids=["alerts", "matches"],
+)
+def test_one_busy_hour_of_one_trip_is_split(spark, deliver, tmp_path, monkeypatch, define, feeds, table, sql):
+    draw, blocks, cut = random.Random(3), [], ordered.in_even_blocks
+
+    def row(number: int) -> dict:
+        time = f"2024-06-25 12:0{draw.randrange(3)}"
+        origin = "HOT" if number % 3 == 0 else str(number % 50)
+        return {"origin": origin, "price": draw.randint(50, 400), "received_at": time, "submitted_at": time}
+
+    def cut_and_note(*arguments) -> DataFrame:
+        rows = cut(*arguments)
+        blocks.append(rows.toPandas())
+        return rows
+
+    monkeypatch.setattr(ordered, "in_even_blocks", cut_and_note)
+    batches = [make_table(spark, feed, map(row, range(2400))) for feed in feeds]
+    for feed, batch in zip(feeds, batches):
+        batch.write.parquet(str(tmp_path / f"{feed}.parquet"))
+    job = deliver(define, *batches)
+    job.drain()
+    assert_same_rows(job.read(table), run_sql(sql, str(tmp_path)))
+    [hot] = blocks
+    assert set(hot.origin) == {"HOT"} and hot["_block"].value_counts().max() < len(hot) / 4
+
+
 def test_either_feed_may_run_ahead_of_the_other(awkward, deliver, drain_with_a_stop):
     asked, offered = scrambled(awkward.requests), scrambled(awkward.observations)
     deliver(requests.match_cheaper_offers, asked[0], offered[0].limit(0)).drain()
@@ -113,9 +163,9 @@ def test_an_offer_matches_from_just_after_the_request_to_exactly_seven_days(spar
 
 
 def test_redelivered_quotes_are_enriched_once(awkward, deliver, drain_with_a_stop):
-    for batch in (scrambled(awkward.quotes)[0], awkward.quotes):
+    for batch, uncommitted in ((scrambled(awkward.quotes)[0], "enriched"), (awkward.quotes, None)):
         job = deliver(partial(quotes.enrich_arriving_quotes, lookups=awkward.lookups), batch)
-        drain_with_a_stop(job, after="append")
+        drain_with_a_stop(job, "append", uncommitted)
     assert_same_rows(job.read("enriched"), run_sql(streams_sql.STREAM_ENRICH_QUOTES, awkward.folder))
 
 
@@ -138,7 +188,7 @@ def test_a_running_job_picks_up_new_files_and_quarantines_unreadable_lines(spark
 
 def test_streamed_verdicts_equal_batch_verdicts(awkward, deliver):
     models = fit_models(awkward.observations, awkward.lookups, ForestSettings(trees=5))
-    forecaster = Forecaster.of(models, awkward.observations, awkward.lookups)
+    forecaster = Forecaster.of(models, awkward.lookups)
     for batch in (scrambled(awkward.requests)[0], awkward.requests):
         job = deliver(partial(requests.score_arriving_requests, forecaster=forecaster), batch)
         job.drain()
