@@ -1,7 +1,5 @@
 """Covering a route with separate economy tickets through other airports."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from fareloom.functions.conditions import all_present
 from fareloom.functions.dates import month_start
 from fareloom.functions.money import from_cents, to_cents
 from fareloom.operators.history import is_priced
-from fareloom.operators.joins import join_by_key
+from fareloom.operators.joins import join_by_key, union_batches, with_keys
 from fareloom.operators.ordered import first_per_key
 from fareloom.schema import MONEY, ROUTE
 from fareloom.sources.scratch import materialize, scratch_folder
@@ -27,7 +25,7 @@ def cheaper_connections(quotes: DataFrame) -> DataFrame:
     the classic bound for listing triangles: a spoke's leg to a hub costs only the spoke's degree.
     """
     usable = all_present(*MARKET) & (F.col("origin") != F.col("destination")) & (F.col("economy") > 0)
-    legs = quotes.where(usable).groupBy(*ROUTE, *MARKET).agg(F.min("economy").alias("fare"))
+    legs = materialize(quotes.where(usable).groupBy(*ROUTE, *MARKET).agg(F.min("economy").alias("fare")))
 
     # A leg as seen from each of its ends: leaving its origin, and arriving at its destination.
     end = [*MARKET, "airport", "leaving"]
@@ -69,7 +67,8 @@ def cheapest_chains(observations: DataFrame, min_hub_legs: int = MIN_HUB_LEGS) -
 
     Shortest paths from every origin and month are relaxed together, one leg per step, until no
     chain improves. Only chains that improved in the last step are extended, and only while they
-    could still undercut a direct fare. Every step is written to shared storage.
+    could still undercut a direct fare. A step stores only its improvements, and looks only at the
+    known chains of the origins and months that are still searching.
 
     Extending every chain that reaches a hub would pair all its arrivals with all its departures.
     So a chain from any other airport stops at its first hub, and is completed at the end from
@@ -79,14 +78,15 @@ def cheapest_chains(observations: DataFrame, min_hub_legs: int = MIN_HUB_LEGS) -
     fares = observations.where(usable).groupBy(*ROUTE, month_start().alias("month_start"))
     with scratch_folder(observations.sparkSession) as scratch:
         lowest = materialize(fares.agg(to_cents(F.min("price")).alias("cents")), scratch)
-        chains = legs = materialize(_with_search_bounds(lowest, min_hub_legs), scratch)
+        legs = materialize(_with_search_bounds(lowest, min_hub_legs), scratch)
         may_go_on = (F.col("cents") < F.col("reach")) & (F.col("from_hub") | ~F.col("at_hub"))
-        for length in count(1):
-            frontier = chains.where((F.col("legs") == length) & may_go_on)
-            if frontier.isEmpty():
-                break
-            known = chains.unionByName(_extended(frontier, legs))
-            chains = materialize(first_per_key(known, LEG, ["cents", "legs"]), scratch)
+        steps = [legs]
+        while not (frontier := steps[-1].where(may_go_on)).isEmpty():
+            searching = frontier.select("origin", "month_start").distinct()
+            known = with_keys(union_batches(steps), searching, searching.columns)
+            best = first_per_key(known.unionByName(_extended(frontier, legs)), LEG, ["cents", "legs"])
+            steps.append(materialize(best.where(F.col("legs") > len(steps)), scratch))
+        chains = materialize(first_per_key(union_batches(steps), LEG, ["cents", "legs"]), scratch)
         return materialize(_best_per_leg(legs, chains))
 
 
