@@ -4,7 +4,7 @@ An airport's holidays are those of its country. A null or unlisted airport simpl
 """
 
 import datetime
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +13,18 @@ from fareloom.functions.conditions import all_present
 from fareloom.functions.dates import SUNDAY, date_if_real, easter_sunday, weekday_of_month
 from fareloom.operators.joins import broadcast_if_small
 from fareloom.schema import ROUTE
-from fareloom.sources.lookups import Lookups, builtin_airports, builtin_holiday_rules
+from fareloom.sources.lookups import (
+    SUBSTITUTING_COUNTRIES,
+    Lookups,
+    builtin_airports,
+    builtin_holiday_rules,
+    builtin_one_offs,
+)
 from fareloom.sources.scratch import materialize
 
 COUNTRY_DATE = ("country_code", "holiday_date")
 END_NAMES = ("origin_holiday_name", "destination_holiday_name")
+OBSERVED = "(observed)"
 
 
 def holiday_calendar(rules: DataFrame, years: Iterable[int], extra_dates: DataFrame | None = None) -> DataFrame:
@@ -51,12 +58,57 @@ def holiday_calendar(rules: DataFrame, years: Iterable[int], extra_dates: DataFr
     )
 
 
+def complete_calendar(
+    rules: DataFrame, years: Iterable[int], one_offs: DataFrame, substituting: Sequence[str] | None = None
+) -> DataFrame:
+    """The rules' calendar with one-off holidays, whose names prevail, and days marked ``is_substitute``.
+
+    A fixed or one-off holiday on a weekend earns the next weekday that is still free. That holds in the
+    ``substituting`` countries, by default in all, unless their names show that they list such days already.
+    """
+    years = list(years)
+    fixed_dates = holiday_calendar(rules.where(F.col("rule_kind") == "fixed"), years).select(*COUNTRY_DATE)
+    name, earns = F.coalesce("one_off", "holiday_name"), F.isnotnull("one_off") | F.isnotnull("is_fixed")
+    days = (
+        holiday_calendar(rules, years)
+        .join(one_offs.select(*COUNTRY_DATE, F.col("holiday_name").alias("one_off")), list(COUNTRY_DATE), "full")
+        .join(fixed_dates.withColumn("is_fixed", F.lit(True)), list(COUNTRY_DATE), "left")
+        .select("country_code", F.struct("holiday_date", name.alias("holiday_name"), earns.alias("earns")).alias("day"))
+    )
+    # Substitutes are handed out in order, so each country's calendar is gathered; the years bound its length.
+    countries = days.groupBy("country_code").agg(F.sort_array(F.collect_list("day")).alias("days"))
+    applies = ~F.exists("days", lambda day: day["holiday_name"].contains(OBSERVED))
+    if substituting is not None:
+        applies &= F.col("country_code").isin(list(substituting))
+    holidays = F.transform("days", lambda day: _calendar_day(day["holiday_date"], day["holiday_name"], False))
+    owed = F.filter("days", lambda day: applies & day["earns"] & _on_weekend(day["holiday_date"]))
+    calendar = holidays.cast("array<struct<holiday_date: date, holiday_name: string, is_substitute: boolean>>")
+    return countries.select("country_code", F.inline(F.aggregate(owed, calendar, _with_substitute)))
+
+
 def builtin_lookups(spark: SparkSession, years: Iterable[int]) -> Lookups:
     """The built-in airports with their countries' holidays in ``years``, worked out once."""
-    holidays = holiday_calendar(builtin_holiday_rules(spark), years)
+    holidays = complete_calendar(builtin_holiday_rules(spark), years, builtin_one_offs(spark), SUBSTITUTING_COUNTRIES)
     return Lookups(builtin_airports(spark), materialize(holidays))
 
 
+class BuiltinLookups:
+    """Stands in for ``Lookups`` in the jobs, with a built-in calendar that grows to the years that it meets."""
+
+    def __init__(self, spark: SparkSession):
+        self.airports = builtin_airports(spark)
+        self._years: set[int] = set()
+        self._lookups: Lookups | None = None
+
+    def covering(self, rows: DataFrame) -> Lookups:
+        year = F.year("departure_date")
+        years = set(rows.where(year.between(1, 9999)).agg(F.collect_set(year)).first()[0])
+        if self._lookups is None or not years <= self._years:
+            self._years |= years
+            self._lookups = builtin_lookups(self.airports.sparkSession, sorted(self._years))
+        return self._lookups
+
+
 def airport_calendar(lookups: Lookups) -> DataFrame:
     """One row per airport and holiday of its country."""
     holidays = broadcast_if_small(lookups.holidays)
@@ -89,7 +141,7 @@ def with_calendar_value(rows: DataFrame, airports: DataFrame, calendar: DataFram
 def enrich_holidays(rows: DataFrame, lookups: Lookups) -> DataFrame:
     """Add the six holiday columns. The flags are never null and the row count does not change."""
     name = F.coalesce(*END_NAMES)
-    return with_calendar_value(rows, *lookups, "holiday_name").select(
+    return with_calendar_value(rows, *lookups.covering(rows), "holiday_name").select(
         *rows.columns,
         *(F.isnotnull(f"{end}_holiday_name").alias(f"is_{end}_holiday") for end in ROUTE),
         *END_NAMES,
@@ -139,6 +191,21 @@ def with_holiday_offset(rows: DataFrame, lookups: Lookups, reach_days: int = 7)
     return near.select(*rows.columns, F.least("origin_nearest", "destination_nearest")["offset"].alias("offset_days"))
 
 
+def _on_weekend(date: Column) -> Column:
+    return F.weekday(date) >= 5
+
+
+def _calendar_day(date: Column, name: Column, is_substitute: bool) -> Column:
+    return F.struct(date.alias("holiday_date"), name.alias("holiday_name"), F.lit(is_substitute).alias("is_substitute"))
+
+
+def _with_substitute(calendar: Column, day: Column) -> Column:
+    """The calendar with the first free weekday after ``day``. The search has more weekdays than the calendar days."""
+    after = F.sequence(day["holiday_date"], F.date_add(day["holiday_date"], 2 * F.size(calendar) + 2))
+    free = F.filter(F.array_except(after, calendar["holiday_date"]), lambda date: ~_on_weekend(date))
+    return F.array_append(calendar, _calendar_day(free[0], F.concat(day["holiday_name"], F.lit(f" {OBSERVED}")), True))
+
+
 def _shifted(date: Column, days: Column) -> Column:
     """``date`` moved by ``days``; null if that leaves the years 1 to 9999."""
     within = days.between(F.datediff(F.lit("0001-01-01"), date), F.datediff(F.lit("9999-12-31"), date))

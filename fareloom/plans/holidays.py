@@ -1,14 +1,18 @@
 """Holiday calendars, and what holidays do to departures and prices."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.jobs.lake import Lake
+from fareloom.jobs.restatement import corrected_rows, restate_holidays
 from fareloom.jobs.silver import build_enriched
 from fareloom.operators import holidays, trends
 from fareloom.schema import ROUTE_DATE
 from fareloom.sources.inputs import Inputs
+from fareloom.sources.lookups import Lookups
+
+CALENDAR_YEARS = range(2019, 2026)
 
 
 def holiday_departures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,13 +29,22 @@ def verified_to_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.enriched.read().drop("fetched_at")
 
 
-def holiday_calendar_from_rules(
-    spark: SparkSession, data_dir: str, years: Iterable[int] = range(2019, 2026)
-) -> DataFrame:
+def holiday_calendar_from_rules(spark: SparkSession, data_dir: str, years: Sequence[int] = CALENDAR_YEARS) -> DataFrame:
     """The holidays of the countries that publish rules instead of dates."""
     return holidays.holiday_calendar(Inputs(spark, data_dir).table("holiday_rules"), years)
 
 
+def restate_enriched_holidays(spark: SparkSession, data_dir: str, years: Sequence[int] = CALENDAR_YEARS) -> DataFrame:
+    """Enrich quotes from rules alone, correct the table for one-off and substitute days, and list what changed."""
+    data, lake = Inputs(spark, data_dir), Lake.new(spark)
+    airports, rules = data.table("airports"), data.table("holiday_rules")
+    by_rules = Lookups(airports, lake.holiday_calendar.write(holidays.holiday_calendar(rules, years)))
+    lake.enriched.append(holidays.enrich_holidays(data.quotes.distinct(), by_rules))
+    lookups = restate_holidays(lake, airports, rules, data.table("holiday_dates"), years)
+    names = [*holidays.END_NAMES, "holiday_name", "previous_holiday_name"]
+    return corrected_rows(lake, lookups).select("quote_id", *ROUTE_DATE, *names, "is_substitute")
+
+
 def route_holiday_calendar(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """For every quoted route, the dates of a year that are a holiday at either end."""
     data = Inputs(spark, data_dir)

@@ -1,5 +1,7 @@
 """Airport and holiday lookups, with built-in rows for five European hubs."""
 
+import datetime
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,10 @@ class Lookups(NamedTuple):
     airports: DataFrame
     holidays: DataFrame
 
+    def covering(self, rows: DataFrame) -> "Lookups":
+        """Lookups for the departures in ``rows``. A given calendar is all there is."""
+        return self
+
 
 def _fixed(month: int, day: int, sunday_shift: int | None = None) -> dict:
     return {"rule_kind": "fixed", "rule_month": month, "rule_day": day, "sunday_shift": sunday_shift}
@@ -41,7 +47,7 @@ def _monday(month: int, week_no: int) -> dict:
     return {"rule_kind": "weekday", "rule_month": month, "day_of_week": 2, "week_no": week_no}
 
 
-# Nationwide holidays of the built-in airports' countries (England for GB), without substitute days.
+# Nationwide holidays of the built-in airports' countries (England for GB).
 BUILTIN_HOLIDAYS = (
     ("New Year's Day", "GB FR NL ES IT", _fixed(1, 1)),
     ("Epiphany", "ES IT", _fixed(1, 6)),
@@ -73,17 +79,47 @@ BUILTIN_HOLIDAYS = (
     ("Saint Stephen's Day", "IT", _fixed(12, 26)),
 )
 
+# The years in which an English bank holiday was moved, and the moved and one-off days since 2000.
+MOVED_YEARS = {"May Day": (2020,), "Spring Bank Holiday": (2002, 2012, 2022)}
+BUILTIN_ONE_OFFS = (
+    ("GB", "2002-06-03", "Golden Jubilee"),
+    ("GB", "2002-06-04", "Spring Bank Holiday"),
+    ("GB", "2011-04-29", "Royal Wedding"),
+    ("GB", "2012-06-04", "Spring Bank Holiday"),
+    ("GB", "2012-06-05", "Diamond Jubilee"),
+    ("GB", "2020-05-08", "May Day"),
+    ("GB", "2022-06-02", "Spring Bank Holiday"),
+    ("GB", "2022-06-03", "Platinum Jubilee"),
+    ("GB", "2022-09-19", "State Funeral"),
+    ("GB", "2023-05-08", "Coronation"),
+)
+# Of the built-in countries, those that make up nationwide for a holiday on a weekend.
+SUBSTITUTING_COUNTRIES = ("GB",)
+
 
 def builtin_airports(spark: SparkSession) -> DataFrame:
     names = ("iata_code", "airport_name", "country_code")
     return literal_table(spark, AIRPORTS_SCHEMA, (dict(zip(names, airport)) for airport in BUILTIN_AIRPORTS))
 
 
+def builtin_one_offs(spark: SparkSession) -> DataFrame:
+    rows = (
+        {"country_code": country, "holiday_date": datetime.date.fromisoformat(date), "holiday_name": name}
+        for country, date, name in BUILTIN_ONE_OFFS
+    )
+    return literal_table(spark, HOLIDAY_DATES_SCHEMA, rows)
+
+
 def builtin_holiday_rules(spark: SparkSession) -> DataFrame:
+    def usual_years(name: str) -> list[dict]:
+        spans = pairwise([None, *MOVED_YEARS.get(name, ()), None])
+        return [{"first_year": after and after + 1, "last_year": before and before - 1} for after, before in spans]
+
     rules = [
-        {"country_code": country, "holiday_name": name, **rule}
+        {"country_code": country, "holiday_name": name, **rule, **years}
         for name, countries, rule in BUILTIN_HOLIDAYS
         for country in countries.split()
+        for years in usual_years(name)
     ]
     numbered = [{"rule_id": number, **rule} for number, rule in enumerate(rules, 1)]
     return literal_table(spark, HOLIDAY_RULES_SCHEMA, numbered)

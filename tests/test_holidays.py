@@ -1,6 +1,13 @@
-from fareloom.operators.holidays import airport_calendar, enrich_holidays, holiday_calendar
+import datetime
+
+import pytest
+
+from fareloom.jobs.restatement import corrected_rows, restate_holidays
+from fareloom.operators.holidays import BuiltinLookups, airport_calendar, enrich_holidays, holiday_calendar
+from fareloom.plans.holidays import CALENDAR_YEARS, restate_enriched_holidays
 from fareloom.schema import ROUTE_DATE
-from tests.support import make_table, rows_of
+from fareloom.sources.lookups import Lookups
+from tests.support import Stop, make_table, rows_of, stop
 
 # Route and date, then the flags of both ends, the route's flag and its holiday.
 DEPARTURES = [
@@ -48,3 +55,63 @@ def test_absurd_rules_give_nothing(spark):
         {"rule_kind": "weekday", "rule_month": 1, "day_of_week": -huge, "week_no": huge},
     ]
     assert holiday_calendar(make_table(spark, "holiday_rules", rules), [2024]).isEmpty()
+
+
+def test_the_built_in_calendar_has_substitute_one_off_and_moved_days_in_any_year(spark):
+    days = {
+        "2021-12-27": "Christmas Day (observed)",
+        "2021-12-28": "Boxing Day (observed)",
+        "2022-05-30": None,
+        "2022-06-02": "Spring Bank Holiday",
+        "2023-05-08": "Coronation",
+        "2024-07-15": None,
+    }
+    lookups = BuiltinLookups(spark)
+    for expected in (days, {"1998-12-25": "Christmas Day", "2077-07-14": "National Day"}):
+        quotes = make_table(spark, "fare_quotes", [{"departure_date": date} for date in expected])
+        assert dict(rows_of(enrich_holidays(quotes, lookups), "departure_date", "holiday_name")) == expected
+
+
+@pytest.mark.parametrize("tables", ["medium", "awkward"])
+def test_restated_holidays_match_brute_force(spark, request, tables):
+    data = request.getfixturevalue(tables)
+    rules = data.table("holiday_rules")
+    by_rules, fixed = (holiday_calendar(some, CALENDAR_YEARS) for some in (rules, rules.where("rule_kind = 'fixed'")))
+    old, fixed, one_offs = ({row[:2]: row[2] for row in some.collect()} for some in (by_rules, fixed, data.lookups[1]))
+    new, substitutes = old | one_offs, set()
+    listing_their_own = {country for (country, _), name in new.items() if "(observed)" in name}
+    for country, date in sorted(fixed | one_offs):
+        if date.weekday() >= 5 and country not in listing_their_own:
+            free = date
+            while free.weekday() >= 5 or (country, free) in new:
+                free += datetime.timedelta(1)
+            new[country, free] = f"{new[country, date]} (observed)"
+            substitutes.add((country, free))
+
+    countries, expected = dict(rows_of(data.lookups.airports, "iata_code", "country_code")), set()
+    for quote in data.quotes.collect():
+        ends = [(countries.get(code), quote.departure_date) for code in (quote.origin, quote.destination)]
+        before, after = ([calendar.get(end) for end in ends] for calendar in (old, new))
+        if before != after:
+            names = *after, after[0] or after[1], before[0] or before[1]
+            expected.add((*quote[:4], *names, not substitutes.isdisjoint(ends)))
+    assert sorted(map(tuple, restate_enriched_holidays(spark, data.folder).collect())) == sorted(expected) != []
+
+
+def test_a_stopped_or_repeated_correction_ends_with_the_same_table(spark, lake, lookups, monkeypatch):
+    # 14 July 2024 is a Sunday.
+    rules = make_table(spark, "holiday_rules", [{"rule_kind": "fixed", "rule_month": 7, "rule_day": 14}])
+    quotes = make_table(spark, "fare_quotes", [{"departure_date": f"2024-07-{day}"} for day in (14, 15, 16)])
+    lake.enriched.create(enrich_holidays(quotes, Lookups(lookups.airports, holiday_calendar(rules, [2024]))))
+    calendar = lookups.airports, rules, make_table(spark, "holiday_dates", [])
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(lake.enriched, "merge", stop)
+        restate_holidays(lake, *calendar)
+    for _ in range(2):
+        changed = corrected_rows(lake, restate_holidays(lake, *calendar))
+        assert rows_of(changed, "quote_id", "previous_holiday_name", "is_substitute") == [(2, None, True)]
+    assert rows_of(lake.enriched.read(), "quote_id", "is_holiday_route", "holiday_name") == [
+        (1, 1, "Feast"),
+        (2, 1, "Feast (observed)"),
+        (3, 0, None),
+    ]
