@@ -1,5 +1,6 @@
-"""All layers in one restartable job."""
+"""All layers in one restartable job, and the whole system around them."""
 
+import datetime
 import logging
 import uuid
 from collections.abc import Sequence
@@ -7,11 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.jobs import gold, silver
+from fareloom.jobs import gold, silver, training
+from fareloom.jobs.ingest import PriceService, ingest_fares
 from fareloom.jobs.lake import Lake
-from fareloom.operators.joins import union_batches
-from fareloom.schema import HISTORY_YEARS
+from fareloom.operators.joins import join_by_key, union_batches
+from fareloom.schema import HISTORY_YEARS, ROUTE_CLASS
+from fareloom.sources.exports import RouteExport
 from fareloom.sources.lookups import Lookups
+from fareloom.sources.route_folders import RouteFolders
 from fareloom.sources.tables import RouteTable
 
 log = logging.getLogger(__name__)
@@ -24,7 +28,7 @@ def run_all_layers(
     lookups: Lookups,
     routes: Sequence[str] | None = None,
     years: Sequence[int] = HISTORY_YEARS,
-    route_folders: str | None = None,
+    route_folders: RouteFolders | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
     """Take the given routes and years from bronze files to the export, and return the run's log.
@@ -51,7 +55,7 @@ def run_all_layers(
         gold.build_gold(lake, lookups.airports, routes)
         return [lake.fact]
 
-    def export() -> list[RouteTable]:
+    def export() -> list[RouteExport]:
         # The fact goes by a quote's own airports, which can differ from the label it was filed under.
         gold.export_fact(lake, changed=None if routes is None else lake.enriched.read(routes))
         return [lake.export]
@@ -68,7 +72,30 @@ def run_all_layers(
     return _entries(lake, run_id).orderBy("finished_at")
 
 
-def _row_count(table: RouteTable, routes: Sequence[str] | None) -> DataFrame:
+def run_to_verdicts(
+    lake: Lake,
+    watches: DataFrame,
+    service: PriceService,
+    requests: DataFrame,
+    as_of: datetime.date,
+    lookups: Lookups,
+    years: Sequence[int] = HISTORY_YEARS,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Fetch the watched routes, build every layer, train on the fact, and store a verdict for each request.
+
+    ``history_rows`` tells on how many fares of its route and class a verdict rests. Models and
+    verdicts are stored as whole versions, so like the layers they can simply be made again after a stop.
+    """
+    ingest_fares(lake, watches, service)
+    run_all_layers(lake, lookups, years=years, run_id=run_id)
+    models = training.train_on_fact(lake.fact.read(), as_of, lake.models)
+    evidence = models.base_prices.groupBy(*ROUTE_CLASS).agg(F.sum("observations").alias("history_rows"))
+    verdicts = training.score_requests(requests, lake.models, lookups)
+    return lake.verdicts.write(join_by_key(verdicts, evidence, ROUTE_CLASS).fillna(0, "history_rows"))
+
+
+def _row_count(table: RouteTable | RouteExport, routes: Sequence[str] | None) -> DataFrame:
     name = table.path.rpartition("/")[2]
     return table.read(routes).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
 

@@ -1,5 +1,6 @@
 """Groups of routes whose prices move alike before departure, and so share their booking advice."""
 
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -15,6 +16,8 @@ from fareloom.schema import HORIZONS, ROUTE, ROUTE_CLASS, ROUTE_CLASS_MONTH
 from fareloom.session import run_together
 from fareloom.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 PROFILE = {horizon: f"change_{horizon}" for horizon in HORIZONS}
 MAX_ITERATIONS = 300
 
@@ -36,7 +39,8 @@ def cluster_routes(observations: DataFrame, clusters: int = 3, starts: int = 4,
     """Each route's profile with its k-means ``cluster_id``.
 
     K-means can settle on a poor grouping, such as one that spends a cluster on a single odd
-    route, so it runs from several starts at once and the tightest result is kept.
+    route, so it runs from several starts at once and the tightest result is kept. If that one has
+    not settled within ``MAX_ITERATIONS``, a warning says so.
     """
     profiles = materialize(route_profiles(observations))
     if profiles.drop(*ROUTE).distinct().limit(2).count() < 2:
@@ -47,4 +51,7 @@ def cluster_routes(observations: DataFrame, clusters: int = 3, starts: int = 4,
         for start in range(starts)
     )
     fitted = run_together(observations.sparkSession, (partial(run.fit, points) for run in runs))
-    return min(fitted, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    best = min(fitted, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= MAX_ITERATIONS:
+        log.warning("the route clusters have not settled after %d iterations; routes may still move", MAX_ITERATIONS)
+    return best.transform(points).drop("features")

@@ -1,5 +1,6 @@
 """Model inputs and labels. Training and scoring derive their features through the same code."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from fareloom.functions.conditions import is_known_class
 from fareloom.functions.dates import date_parts, lead_days
 from fareloom.functions.hashing import keyed_draw
-from fareloom.operators.history import priced_rows, with_pct_change
+from fareloom.operators.history import priced_rows, quotes_as_observations, with_pct_change
 from fareloom.operators.holidays import with_holiday_flag
 from fareloom.operators.joins import join_by_key
 from fareloom.sources.lookups import Lookups
@@ -37,6 +38,13 @@ def labelled_history(observations: DataFrame, lookups: Lookups) -> DataFrame:
     return with_trip_features(with_pct_change(history), lookups)
 
 
+def labelled_fact(fact: DataFrame, as_of: datetime.date) -> DataFrame:
+    """Each usable fare of the flight fact as ``labelled_history`` gives it, with lead time counted from ``as_of``."""
+    flagged = fact.withColumn("holiday_flag", F.col("is_holiday_route"))
+    fares = priced_rows(quotes_as_observations(flagged, F.lit(as_of), "holiday_flag"), "booking_date", "holiday_flag")
+    return with_pct_change(fares).withColumns({"days_until_departure": lead_days(), **date_parts()})
+
+
 def with_data_split(
     rows: DataFrame, key: Sequence[str] = ("observation_id",), train_share: float = TRAIN_SHARE, seed: int = SEED
 ) -> DataFrame:

@@ -12,9 +12,9 @@ from fareloom.functions.dates import date_parts, lead_days, month_start, nearest
 from fareloom.functions.money import clip, deal_verdict, mean_of, relative_change
 from fareloom.models.forest import FareModels
 from fareloom.operators.cleansing import ticket_faults
-from fareloom.operators.history import base_price_lookup, pooled_mean, price_totals, priced_history
+from fareloom.operators.history import pooled_mean, price_totals, priced_history
 from fareloom.operators.holidays import with_holiday_flag
-from fareloom.operators.joins import join_by_key
+from fareloom.operators.joins import broadcast_if_small, join_by_key
 from fareloom.schema import FARE_CLASSES, HORIZONS, ROUTE_CLASS, ROUTE_CLASS_MONTH
 from fareloom.sources.lookups import Lookups
 
@@ -55,11 +55,11 @@ class Forecaster:
     rules: ForecastRules = ForecastRules()
 
     @classmethod
-    def of(
-        cls, models: FareModels, observations: DataFrame, lookups: Lookups, rules: ForecastRules = ForecastRules()
-    ) -> "Forecaster":
-        changes = change_curves(observations.sparkSession, models, rules)
-        return cls(changes, base_price_lookup(observations), lookups, rules)
+    def of(cls, models: FareModels, lookups: Lookups, rules: ForecastRules = ForecastRules()) -> "Forecaster":
+        if models.base_prices is None:
+            raise ValueError("the models come without base prices; train them again")
+        changes = change_curves(models.base_prices.sparkSession, models, rules)
+        return cls(changes, broadcast_if_small(models.base_prices), lookups, rules)
 
     def curves(self, tickets: DataFrame) -> DataFrame:
         """One row per horizon for each ticket that can be judged."""
@@ -80,7 +80,7 @@ class Forecaster:
         )
 
     def verdicts(self, tickets: DataFrame) -> DataFrame:
-        """Add ``base_price``, ``optimal_price``, ``best_horizon`` and ``verdict``, or else a ``reason``."""
+        """Add the ``optimal_price``, what it is made of and the ``verdict``, or else a ``reason``."""
         if self.rules.optimal == "nearest":
             own_horizon = nearest_horizon(lead_days(), self.rules.horizons)
             best = F.get(F.filter("curve", lambda point: point["horizon_days"] == own_horizon), 0)
@@ -89,6 +89,8 @@ class Forecaster:
         optimal_price = _price(best["forecasted_increase"])
         answers = {
             "base_price": F.col("base_price"),
+            "holiday_flag": F.col("holiday_flag"),
+            "predicted_change": best["predicted_change"],
             "optimal_price": optimal_price,
             "best_horizon": best["horizon_days"],
             "verdict": deal_verdict(F.col("price"), optimal_price),
@@ -100,7 +102,7 @@ class Forecaster:
         described = with_holiday_flag(tickets, self.lookups).withColumns(date_parts())
         key = [*ROUTE_CLASS, "dep_month"]
         priced = join_by_key(described, self.base_prices.select(*key, "base_price"), key)
-        faults = ticket_faults() | {"no_history": F.isnull("base_price"), "no_model": F.isnull("cheapest")}
+        faults = ticket_faults() | {"no_history": F.isnull("base_price")}
         forecast = priced.join(F.broadcast(self.changes), list(DEPARTURE_KIND), "left")
         return forecast.withColumn("reason", first_reason(faults))
 
@@ -108,7 +110,7 @@ class Forecaster:
 def change_curves(spark: SparkSession, models: FareModels, rules: ForecastRules) -> DataFrame:
     """The forecast ``curve`` and its ``cheapest`` point for each class, month, weekday and holiday flag.
 
-    That is at most 4 x 12 x 7 x 2 = 672 rows. Of equally cheap points, the smaller horizon wins.
+    That is 4 x 12 x 7 x 2 = 672 rows. Of equally cheap points, the smaller horizon wins.
     """
     axes = {
         "fare_class": list(FARE_CLASSES),
@@ -125,7 +127,7 @@ def change_curves(spark: SparkSession, models: FareModels, rules: ForecastRules)
         F.col("days_until_departure").alias("horizon_days"),
         "predicted_change",
     )
-    predicted = models.predict(grid.where(F.col("fare_class").isin(list(models.pipelines))))
+    predicted = models.predict_or_zero(grid)
     curves = predicted.groupBy(*DEPARTURE_KIND).agg(F.sort_array(F.collect_list(point)).alias("curve"))
     return curves.withColumn("cheapest", F.get("curve", 0))
 

@@ -28,6 +28,7 @@ from fareloom.sources.tables import Versions
 # Bootstrap samples depend on partitioning, so it follows the data alone, to give the same forest on any cluster.
 CELLS_PER_TASK = 8000
 CELL = ("fare_class", *FEATURES)
+BASE_PRICES = "base_prices"
 
 
 @dataclass(frozen=True)
@@ -40,9 +41,14 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class FareModels:
-    """The pipeline (imputation, scaling, forest) of each fare class that had training rows."""
+    """The pipeline (imputation, scaling, forest) of each fare class that had training rows.
+
+    ``base_prices`` are the price levels of the same history. They are saved with the pipelines, so
+    that judging tickets never has to read the history.
+    """
 
     pipelines: Mapping[str, PipelineModel]
+    base_prices: DataFrame | None = None
 
     def forest(self, fare_class: str) -> Forest:
         return self.pipelines[fare_class].stages[-1]
@@ -60,10 +66,17 @@ class FareModels:
             rows = pipeline.transform(rows).select(*columns, own.alias(name))
         return rows
 
+    def predict_or_zero(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted_change``. A class without a model is expected to cost its average."""
+        return self.predict(rows).fillna(0.0, "predicted_change")
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the models as the folder's next version, each under its class's name."""
         with Versions(spark, folder).new() as version:
-            run_together(spark, (partial(model.save, (version / name).path) for name, model in self.pipelines.items()))
+            writes = [partial(model.save, (version / name).path) for name, model in self.pipelines.items()]
+            if self.base_prices is not None:
+                writes.append(partial(self.base_prices.write.parquet, (version / BASE_PRICES).path))
+            run_together(spark, writes)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FareModels:
@@ -73,16 +86,21 @@ class FareModels:
             raise FileNotFoundError(f"no saved models in {folder}")
         names = [name for name in FARE_CLASSES if (version / name).exists()]
         loaded = run_together(spark, (partial(load_pipeline, spark, (version / name).path) for name in names))
-        return cls(dict(zip(names, loaded)))
+        prices = version / BASE_PRICES
+        return cls(dict(zip(names, loaded)), spark.read.parquet(prices.path) if prices.exists() else None)
 
 
-def training_cells(labelled: DataFrame, *extra: str) -> DataFrame:
-    """Labelled rows reduced to ``rows`` and ``label_total`` per class, features and ``extra`` columns.
+def cell_totals() -> list[Column]:
+    """Aggregates: the number of ``rows`` and their ``label_total``.
 
     Labels are summed as decimals, so the cells, and with them the forests, do not depend on row order.
     """
-    label = F.col("pct_change").cast("decimal(22,9)")
-    return labelled.groupBy(*CELL, *extra).agg(F.count("*").alias("rows"), F.sum(label).alias("label_total"))
+    return [F.count("*").alias("rows"), F.sum(F.col("pct_change").cast("decimal(22,9)")).alias("label_total")]
+
+
+def training_cells(labelled: DataFrame, *extra: str) -> DataFrame:
+    """Labelled rows reduced to their ``cell_totals`` per class, features and ``extra`` columns."""
+    return labelled.groupBy(*CELL, *extra).agg(*cell_totals())
 
 
 def fit_forests(cells: DataFrame, candidates: Sequence[ForestSettings] = (ForestSettings(),)) -> list[FareModels]:

@@ -8,7 +8,7 @@ from fareloom.functions.dates import month_start
 from fareloom.functions.money import mean_cents, mean_of, mean_price, relative_change
 from fareloom.operators.responses import unpivot_fares
 from fareloom.operators.skew import distinct_with_group_totals
-from fareloom.schema import FARES, ROUTE, ROUTE_CLASS, ROUTE_CLASS_MONTH, ROUTE_DATE, TRIP
+from fareloom.schema import FARES, QUOTE_FIELDS, ROUTE, ROUTE_CLASS, ROUTE_CLASS_MONTH, ROUTE_DATE, TRIP
 
 
 def is_priced() -> Column:
@@ -21,14 +21,15 @@ def is_dated() -> Column:
     return is_priced() & all_present("booking_date")
 
 
-def quotes_as_observations(quotes: DataFrame, booking_date: Column) -> DataFrame:
-    """Wide quotes, such as the flight fact, as a history to train on.
+def quotes_as_observations(quotes: DataFrame, booking_date: Column, *extra: str) -> DataFrame:
+    """Wide quotes, such as the flight fact, as a history to train on, keeping the ``extra`` columns.
 
-    A quote does not say when it was on offer, so the caller gives a column or a fixed date.
-    Equal offers get equal ids and so count once.
+    A quote does not say when it was on offer, so the caller gives a column or a fixed date. An id
+    stands for one fare of one whole quote: equal fares of different quotes all count, and copies once.
     """
-    offers = unpivot_fares(quotes.withColumn("booking_date", booking_date), [*ROUTE_DATE, "booking_date"])
-    return offers.withColumn("observation_id", F.xxhash64(*offers.columns))
+    whole = {"booking_date": booking_date, "quote": F.xxhash64(F.to_json(F.struct(*QUOTE_FIELDS)))}
+    offers = unpivot_fares(quotes.withColumns(whole), [*ROUTE_DATE, *whole, *extra])
+    return offers.withColumn("observation_id", F.xxhash64("quote", "fare_class", "booking_date")).drop("quote")
 
 
 def priced_rows(observations: DataFrame, *extra: str) -> DataFrame:
@@ -106,7 +107,11 @@ def quote_deviations(quotes: DataFrame) -> DataFrame:
 def base_price_lookup(observations: DataFrame) -> DataFrame:
     """Twelve base prices per route and class: each calendar month's mean, else the overall mean."""
     history = priced_history(observations.where(is_known_class()))
-    months = price_totals(history, *ROUTE_CLASS, F.month("departure_date").alias("dep_month"))
+    return base_prices_of(price_totals(history, *ROUTE_CLASS, F.month("departure_date").alias("dep_month")))
+
+
+def base_prices_of(months: DataFrame) -> DataFrame:
+    """The ``base_price_lookup`` of a history, from its ``price_totals`` per route, class and ``dep_month``."""
     own = F.struct("observations", mean_of(F.col("price_total"), F.col("observations")).alias("mean"))
     routes = months.groupBy(*ROUTE_CLASS).agg(
         F.map_from_entries(F.collect_list(F.struct("dep_month", own))).alias("up_to_twelve_months"),

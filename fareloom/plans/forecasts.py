@@ -1,29 +1,51 @@
 """Training the fare models, using them and judging them. Each query fits models of its own."""
 
+import datetime
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.jobs import training
+from fareloom.jobs.full_run import run_to_verdicts
 from fareloom.jobs.lake import Lake
 from fareloom.models import evaluation
 from fareloom.models.curve_clusters import cluster_routes
-from fareloom.models.features import labelled_history, with_trip_features
-from fareloom.models.forecast import Forecaster
+from fareloom.models.drift import feature_drift
+from fareloom.models.features import labelled_fact, labelled_history, with_trip_features
+from fareloom.models.forecast import Forecaster, ForecastRules
 from fareloom.models.forest import CELL, FareModels
 from fareloom.operators.cleansing import distinct_tickets
+from fareloom.operators.history import base_price_lookup
+from fareloom.operators.paging import recorded_pages
+from fareloom.plans.warehouse import lake_with_star_schema
+from fareloom.schema import TRIP
 from fareloom.sources.inputs import Inputs
 
+# The fact has no booking dates, so lead times count from the day on which its history begins.
+HISTORY_START = datetime.date(2019, 1, 1)
+VERDICT = ("reason", "base_price", "optimal_price", "best_horizon", "verdict")
+
 
 def train_fare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save one forest per fare class, and return every observation's label and prediction."""
     data = Inputs(spark, data_dir)
     models = training.train_models(data.observations, data.lookups, Lake.new(spark).models)
-    predicted = training.predict_history(models, data.observations, data.lookups)
+    predicted = training.predict_labelled(models, labelled_history(data.observations, data.lookups))
     return predicted.select("observation_id", "fare_class", "data_split", "pct_change", "predicted_change")
 
 
+def train_from_flight_fact(spark: SparkSession, data_dir: str, as_of: datetime.date = HISTORY_START) -> DataFrame:
+    """Store the flight fact, train and save the forests on it, and return every fare's label and prediction."""
+    lake = lake_with_star_schema(Inputs(spark, data_dir))
+    models = training.train_on_fact(lake.fact.read(), as_of, lake.models)
+    return training.predict_labelled(models, labelled_fact(lake.fact.read(), as_of)).select(
+        *TRIP, "price", "days_until_departure", "holiday_flag", "pct_change", "data_split", "predicted_change"
+    )
+
+
 def predict_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's predicted change at its own lead time, from the fitted models and from their stored copies."""
     data, folder = Inputs(spark, data_dir), Lake.new(spark).models
@@ -35,14 +57,37 @@ def predict_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_price_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request's forecast price at 0, 15, 45, 60 and 90 days before departure."""
     data = Inputs(spark, data_dir)
-    forecaster = training.saved_forecaster(trained_model_folder(data), data.observations, data.lookups)
+    forecaster = training.saved_forecaster(trained_model_folder(data), data.lookups)
     return forecaster.curves(distinct_tickets(data.requests))
 
 
 def score_deal_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request judged 'Good Deal' or 'Not a Good Deal' against its lowest forecast price."""
     data = Inputs(spark, data_dir)
-    return training.score_requests(data.requests, trained_model_folder(data), data.observations, data.lookups)
+    verdicts = training.score_requests(data.requests, trained_model_folder(data), data.lookups)
+    return verdicts.select("request_id", "price", *VERDICT)
+
+
+def score_deal_requests_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request judged against the forecast at the horizon nearest to its own lead time."""
+    data, rules = Inputs(spark, data_dir), ForecastRules(optimal="nearest")
+    verdicts = training.score_requests(data.requests, trained_model_folder(data), data.lookups, rules)
+    forecast = [F.col("best_horizon").alias("horizon_days"), "holiday_flag", "base_price", "predicted_change"]
+    return verdicts.select("request_id", "price", "reason", *forecast, "optimal_price", "verdict")
+
+
+def watchlist_to_verdicts_run(spark: SparkSession, data_dir: str, as_of: datetime.date = HISTORY_START) -> DataFrame:
+    """The whole system in one job: fetch the watched routes, build every layer, train, and judge the requests."""
+    data = Inputs(spark, data_dir)
+    watches, service = data.table("watched_routes"), partial(recorded_pages, calls=data.table("api_calls"))
+    verdicts = run_to_verdicts(Lake.new(spark), watches, service, data.requests, as_of, data.lookups)
+    return verdicts.select("request_id", "price", "history_rows", *VERDICT)
+
+
+def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each year's requests differ from the models' history, feature by feature, to tell when to retrain."""
+    data = Inputs(spark, data_dir)
+    return feature_drift(data.requests, data.observations, data.lookups)
 
 
 def fare_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +106,7 @@ def tune_fare_models(spark: SparkSession, data_dir: str, validation_year: int =
     """Choose each class's tree depth on held-out departures, save the winners, and return all errors."""
     data = Inputs(spark, data_dir)
     report, best = evaluation.choose_depths(labelled_history(data.observations, data.lookups), validation_year)
-    best.save(spark, Lake.new(spark).models)
+    replace(best, base_prices=base_price_lookup(data.observations)).save(spark, Lake.new(spark).models)
     return report
 
 
@@ -71,7 +116,7 @@ def backtest_deal_verdicts(spark: SparkSession, data_dir: str, year: int = 2024)
     start, end = (F.make_date(F.lit(number), F.lit(1), F.lit(1)) for number in (year, year + 1))
     departure = F.col("departure_date")
     earlier = data.observations.where(departure < start)
-    forecaster = Forecaster.of(training.fit_models(earlier, data.lookups), earlier, data.lookups)
+    forecaster = Forecaster.of(training.fit_models(earlier, data.lookups), data.lookups)
     in_year = (departure >= start) & (departure < end)
     verdicts = forecaster.verdicts(distinct_tickets(data.requests.where(in_year)))
     return evaluation.verdicts_in_hindsight(verdicts, data.observations.where(in_year))

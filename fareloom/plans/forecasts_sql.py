@@ -1,6 +1,6 @@
 """The columns of ``fareloom.plans.forecasts`` that do not depend on a fitted model, in DuckDB SQL."""
 
-from fareloom.plans.shared_sql import CLASSES, DATED, MONTHLY, PRICED, TICKETS, with_holidays
+from fareloom.plans.shared_sql import CLASSES, DATED, FARES, MONTHLY, PRICED, QUOTE_FIELDS, TICKETS, TRIP, with_holidays
 
 _LABELS = f"""{PRICED}, labels AS (
     SELECT *, price / avg(price) OVER ({MONTHLY}) - 1 AS pct_change, year(departure_date) AS dep_year
@@ -79,3 +79,38 @@ SELECT origin, destination,
     {", ".join(f"avg(change) FILTER (horizon_days = {days}) AS change_{days}" for days in (0, 15, 45, 60, 90))}
 FROM changes GROUP BY ALL HAVING count(DISTINCT horizon_days) = 5
 """
+
+_FACT = f"(SELECT DISTINCT {QUOTE_FIELDS} FROM fare_quotes)"
+
+FACT_LABELS = f"""
+WITH {with_holidays(_FACT)}, fares AS (
+    SELECT *, unnest(list_value{CLASSES}) AS fare_class, unnest([{FARES}]) AS price FROM enriched
+)
+SELECT {TRIP}, price, CAST(departure_date - DATE '2019-01-01' AS INTEGER) AS days_until_departure,
+    is_holiday_route AS holiday_flag, price / avg(price) OVER ({MONTHLY}) - 1 AS pct_change
+FROM fares WHERE price > 0 AND origin IS NOT NULL AND destination IS NOT NULL AND departure_date IS NOT NULL
+"""
+
+# Observations stand beside the requests as the rows without a year of submission.
+REQUEST_FEATURE_DRIFT = f"""
+WITH sides AS (
+    SELECT DISTINCT *, CAST(year(submitted_at) AS INTEGER) AS submit_year FROM deal_requests
+    UNION ALL SELECT DISTINCT *, NULL FROM fare_observations
+), {with_holidays("sides")}, binned AS (
+    SELECT fare_class, submit_year,
+        unnest(['days_until_departure', 'month', 'day_of_week', 'holiday_flag']) AS feature,
+        unnest([5, 12, 7, 2]) AS bins,
+        unnest([len([edge FOR edge IN [7, 30, 52, 75] IF departure_date - booking_date > edge]),
+            month(departure_date) - 1, dayofweek(departure_date), is_holiday_route]) AS own_bin
+    FROM enriched WHERE price > 0 AND booking_date <= departure_date AND fare_class IN {CLASSES}
+        AND origin IS NOT NULL AND destination IS NOT NULL
+), shares AS (
+    SELECT fare_class, submit_year, feature, bin, count(*) AS total,
+        (count(*) FILTER (bin = own_bin) + 0.5) / (count(*) + max(bins) / 2) AS share
+    FROM (SELECT *, unnest(range(bins)) AS bin FROM binned) GROUP BY ALL
+)
+SELECT fare_class, r.submit_year, feature, r.total AS request_rows, h.total AS history_rows,
+    sum((r.share - h.share) * ln(r.share / h.share)) AS drift_index
+FROM shares r JOIN shares h USING (fare_class, feature, bin)
+WHERE r.submit_year IS NOT NULL AND h.submit_year IS NULL GROUP BY ALL
+"""

@@ -67,7 +67,7 @@ def stream_cheaper_fare_matches(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_score_deal_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict for each ticket as it is submitted, from models saved beforehand."""
     data = Inputs(spark, data_dir)
-    forecaster = saved_forecaster(trained_model_folder(data), data.observations, data.lookups)
+    forecaster = saved_forecaster(trained_model_folder(data), data.lookups)
     job = _backfilled(data, partial(requests.score_arriving_requests, forecaster=forecaster), "deal_requests")
     return job.read("verdicts")
 

@@ -7,7 +7,7 @@ import pytest
 
 from fareloom.plans import forecasts, forecasts_sql, streams
 from fareloom.plans.catalog import named_queries
-from fareloom.schema import FARE_CLASSES
+from fareloom.schema import FARE_CLASSES, HORIZONS
 from tests.support import assert_same_rows, run_sql
 
 
@@ -15,6 +15,7 @@ from tests.support import assert_same_rows, run_sql
 def checked(spark, medium):
     """A query's result in pandas, once the columns that the given SQL states have been found equal."""
     queries = [query for query in named_queries().values() if query.__module__ == forecasts.__name__]
+    queries.remove(forecasts.request_feature_drift)
     with ThreadPoolExecutor(3) as pool:
         results = {
             query: pool.submit(lambda run=query: run(spark, medium.folder).toArrow())
@@ -46,6 +47,32 @@ def test_every_class_beats_its_mean_on_held_out_rows(checked):
         assert own.predicted_change.between(own.label.min(), own.label.max()).all()
 
 
+def test_models_of_the_fact_beat_its_mean_on_held_out_rows(checked):
+    for _, own in checked(forecasts.train_from_flight_fact, forecasts_sql.FACT_LABELS).groupby("fare_class"):
+        train, test = own[own.data_split == "train"], own[own.data_split == "test"]
+        assert len(train) / len(own) == pytest.approx(0.8, abs=0.03)
+        assert (test.label - test.predicted_change).abs().mean() < 0.95 * (test.label - train.label.mean()).abs().mean()
+
+
+def test_the_nearest_policy_takes_the_curves_point_at_the_tickets_own_lead_time(checked):
+    verdicts = checked(forecasts.score_deal_requests_nearest, forecasts_sql.REQUEST_REASONS)
+    assert verdicts[verdicts.reason.notna()].iloc[:, 3:].isna().all(axis=None)
+    leads = checked(forecasts.predict_with_saved_models)[["request_id", "days_until_departure"]]
+    scored = verdicts[verdicts.reason.isna()].merge(leads).merge(checked(forecasts.forecast_price_curves))
+    assert len(scored) == verdicts.reason.isna().sum() and (scored.optimal_price == scored.predicted_price).all()
+    nearest = [min(HORIZONS, key=lambda days: abs(days - lead)) for lead in scored.days_until_departure]
+    assert list(scored.horizon_days) == nearest
+    assert_verdicts_follow_prices(scored)
+
+
+def test_the_whole_system_judges_exactly_the_tickets_with_a_history(checked):
+    rows = checked(forecasts.watchlist_to_verdicts_run, "SELECT DISTINCT request_id, price FROM deal_requests")
+    scored = rows[rows.reason.isna()]
+    assert (scored.history_rows > 0).all() and (rows[rows.reason == "no_history"].history_rows == 0).all()
+    assert (scored.optimal_price / scored.base_price).between(0.5, 1.5).all()
+    assert_verdicts_follow_prices(scored)
+
+
 def test_stored_models_predict_what_fitted_ones_do(checked):
     rows = checked(forecasts.predict_with_saved_models, forecasts_sql.REQUEST_FEATURES)
     assert rows.predicted_change.equals(rows.reloaded_change)

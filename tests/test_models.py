@@ -10,12 +10,13 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from fareloom.jobs import training
-from fareloom.models import evaluation
+from fareloom.models import curve_clusters, evaluation
 from fareloom.models.curve_clusters import cluster_routes
 from fareloom.models.features import labelled_history, with_data_split, with_trip_features
 from fareloom.models.forecast import Forecaster, ForecastRules
 from fareloom.models.forest import FareModels, ForestSettings
 from fareloom.operators.cleansing import distinct_tickets
+from fareloom.operators.history import base_price_lookup
 from fareloom.plans.features import train_test_split
 from fareloom.schema import FARE_CLASSES, HORIZONS, TRIP
 from tests.support import day, make_table, rows_of
@@ -50,9 +51,9 @@ def planted(spark):
     return make_table(spark, "fare_observations", rows + [{"fare_class": "First", "departure_date": "2024-01-01"}])
 
 
-def formula_models(formula: str) -> FareModels:
+def formula_models(formula: str, history) -> FareModels:
     stage = SQLTransformer(statement=f"SELECT *, double({formula}) AS _prediction FROM __THIS__")
-    return FareModels({"Economy": PipelineModel([stage])})
+    return FareModels({"Economy": PipelineModel([stage])}, base_price_lookup(history))
 
 
 def test_the_split_is_even_and_survives_a_growing_history(spark, medium):
@@ -103,6 +104,18 @@ def test_one_undated_row_or_none_is_enough_to_train(spark, lookups, tmp_path):
     assert not FareModels.load(spark, str(tmp_path)).pipelines
 
 
+def test_a_class_with_history_but_no_training_row_is_forecast_at_its_average(spark, lookups):
+    rows = with_data_split(make_table(spark, "fare_observations", [{"fare_class": "First"}] * 30))
+    history = rows.where("data_split = 'test'").drop("data_split")
+    models = training.fit_models(history, lookups, FEW_TREES)
+    predicted = training.predict_labelled(models, labelled_history(history, lookups))
+    assert not models.pipelines and set(rows_of(predicted, "predicted_change")) == {(0.0,)}
+    ticket = make_table(spark, "deal_requests", [{"fare_class": "First", "price": 99}])
+    forecaster = Forecaster.of(models, lookups)
+    assert rows_of(forecaster.curves(ticket), "horizon_days", "predicted_price") == [(days, 100) for days in HORIZONS]
+    assert rows_of(forecaster.verdicts(ticket), "reason", "verdict") == [(None, "Good Deal")]
+
+
 def test_a_backtest_sees_only_earlier_years(planted, lookups):
     labelled = labelled_history(planted, lookups)
     report = {
@@ -131,9 +144,9 @@ def test_tuning_keeps_the_depth_with_the_lowest_error(spark, planted, lookups, t
 
 
 def test_forecasts_and_verdicts_by_hand(spark, lookups):
-    models = formula_models("CASE days_until_departure WHEN 0 THEN 0.45 WHEN 60 THEN 0 WHEN 90 THEN 0.1 ELSE -0.25 END")
+    formula = "CASE days_until_departure WHEN 0 THEN 0.45 WHEN 60 THEN 0 WHEN 90 THEN 0.1 ELSE -0.25 END"
     seen = [{"price": 80}, {"price": 120}, {"departure_date": "2019-01-01", "price": 400}, {"fare_class": "First"}]
-    history = make_table(spark, "fare_observations", seen)
+    models = formula_models(formula, make_table(spark, "fare_observations", seen))
     cases = [
         ({"price": "74.99"}, (None, 75.0, 15, "Good Deal")),
         ({"price": 75, "booking_date": "2024-05-13"}, (None, 75.0, 15, "Not a Good Deal")),
@@ -144,19 +157,19 @@ def test_forecasts_and_verdicts_by_hand(spark, lookups):
         ({"booking_date": "2025-01-01", "fare_class": "x"}, ("booked_after_departure", None, None, None)),
         ({"fare_class": "economy"}, ("unknown_class", None, None, None)),
         ({"origin": "AMS"}, ("no_history", None, None, None)),
-        ({"fare_class": "First"}, ("no_model", None, None, None)),
+        ({"fare_class": "First"}, (None, 100.0, 0, "Not a Good Deal")),
     ]
     tickets = make_table(spark, "deal_requests", [ticket for ticket, _ in cases])
-    forecaster = Forecaster.of(models, history, lookups)
+    forecaster = Forecaster.of(models, lookups)
     verdicts = rows_of(forecaster.verdicts(tickets), "request_id", "reason", "optimal_price", "best_horizon", "verdict")
     assert [row[1:] for row in verdicts] == [expected for _, expected in cases]
 
     curves = forecaster.curves(tickets)
-    assert curves.count() == 4 * 5
+    assert curves.count() == 5 * 5
     on_holiday = dict(rows_of(curves.where("request_id = 3"), "horizon_days", "predicted_price"))
     assert on_holiday == pytest.approx({0: 150, 15: 85, 45: 85, 60: 110, 90: 120})
 
-    nearest = Forecaster.of(models, history, lookups, ForecastRules(optimal="nearest")).verdicts(tickets)
+    nearest = Forecaster.of(models, lookups, ForecastRules(optimal="nearest")).verdicts(tickets)
     assert rows_of(nearest.where("request_id = 2"), "optimal_price", "best_horizon", "verdict") == [
         (100, 60, "Good Deal")
     ]
@@ -164,17 +177,18 @@ def test_forecasts_and_verdicts_by_hand(spark, lookups):
 
 def test_looked_up_forecasts_equal_running_the_model_on_each_ticket(medium, models, model_folder):
     tickets = distinct_tickets(medium.requests)
-    curves = Forecaster.of(models, medium.observations, medium.lookups).curves(tickets)
+    curves = Forecaster.of(models, medium.lookups).curves(tickets)
     described = with_trip_features(tickets, medium.lookups).join(curves, ["request_id", "fare_class", "holiday_flag"])
     direct = models.predict(described.withColumn("days_until_departure", F.col("horizon_days")), "direct").toPandas()
     assert len(direct) > 10_000 and (direct.direct == direct.predicted_change).all()
-    scored = training.score_requests(medium.requests, model_folder, medium.observations, medium.lookups)
+    scored = training.score_requests(medium.requests, model_folder, medium.lookups)
+    assert not any("fare_observations" in file for file in scored.inputFiles())
     optimal = dict(rows_of(scored.where("reason IS NULL"), "request_id", "optimal_price"))
     assert optimal == direct.groupby("request_id").predicted_price.min().to_dict()
 
 
 def test_hindsight_matches_brute_force(awkward):
-    verdicts = Forecaster.of(formula_models("-0.5"), awkward.observations, awkward.lookups).verdicts(
+    verdicts = Forecaster.of(formula_models("-0.5", awkward.observations), awkward.lookups).verdicts(
         distinct_tickets(awkward.requests)
     )
     offers = defaultdict(list)
@@ -205,3 +219,9 @@ def test_each_of_a_few_distinct_profiles_gets_its_own_cluster(spark, routes):
     ]
     clustered = cluster_routes(make_table(spark, "fare_observations", [*rows, {"origin": "one horizon"}]))
     assert rows_of(clustered, "cluster_id") == [(cluster,) for cluster in range(routes)]
+
+
+def test_clusters_that_have_not_settled_are_reported(small, monkeypatch, caplog):
+    monkeypatch.setattr(curve_clusters, "MAX_ITERATIONS", 1)
+    cluster_routes(small.observations, starts=1)
+    assert "not settled" in caplog.text
