@@ -16,14 +16,15 @@ from pyspark.sql.types import StructType
 from fareloom.functions.routes import route_label
 from fareloom.jobs import gold, silver, training
 from fareloom.jobs.current_fares import merge_latest_quotes
-from fareloom.jobs.full_run import run_all_layers
-from fareloom.jobs.ingest import ingest_fares
+from fareloom.jobs.full_run import run_all_layers, run_to_verdicts
+from fareloom.jobs.ingest import PriceService, ingest_fares
 from fareloom.jobs.lake import Lake
+from fareloom.jobs.migration import convert_tables
+from fareloom.jobs.restatement import corrected_rows, restate_holidays
 from fareloom.models.forecast import Forecaster, ForecastRules
 from fareloom.models.forest import ForestSettings
 from fareloom.operators.cleansing import conform_quotes
-from fareloom.operators.history import quotes_as_observations
-from fareloom.operators.holidays import builtin_lookups
+from fareloom.operators.holidays import BuiltinLookups, enrich_holidays
 from fareloom.operators.paging import recorded_pages
 from fareloom.operators.quality import schema_problems
 from fareloom.plans.catalog import named_queries
@@ -33,12 +34,13 @@ from fareloom.sources.inputs import SCHEMAS, Inputs
 from fareloom.sources.jdbc import Database
 from fareloom.sources.literals import literal_table
 from fareloom.sources.lookups import Lookups
-from fareloom.sources.price_service import HttpPriceClient, fetch_pages
-from fareloom.sources.tables import read_table, select_routes
+from fareloom.sources.price_service import HttpPriceClient, live_service
+from fareloom.sources.route_folders import EXACT_PATHS, LOOSE_PATHS, RouteFolders
+from fareloom.sources.tables import RouteTable, read_table, select_routes
 from fareloom.streaming import prices, quotes, requests
 from fareloom.streaming.feeds import arriving_files, arriving_lines
 
-BUILTIN_HOLIDAY_YEARS = range(2000, 2051)
+TABLE_FORMATS = ["parquet", "orc"]
 
 # Each continuous job with the feeds it reads, in the order that --inbox names them.
 STREAM_JOBS = {
@@ -58,6 +60,10 @@ OPTIONS = {
     "routes": {"nargs": "+", "metavar": "AAA-BBB", "help": "routes to process (default: all)"},
     "years": {"nargs": "+", "type": int, "default": HISTORY_YEARS, "help": "folder years (default: %(default)s)"},
     "route-folders": {"help": "load bare responses from <year>/route=AAA-BBB/month=MM folders under this one"},
+    "exact-folders": {"action": "store_true", "help": "accept only raw/fares-YYYY/route:AAA-BBB/Month=MM"},
+    "table-format": {"choices": TABLE_FORMATS, "default": "parquet", "help": "file format of new route tables"},
+    "tables": {"required": True, "nargs": "+", "help": "folders of stored route tables"},
+    "formats": {"required": True, "nargs": 2, "choices": TABLE_FORMATS, "metavar": ("OLD", "NEW")},
     "reprice-seed": {"type": int, "help": "replace the real fares by made-up ones drawn with this seed"},
     "lookups": {"help": "folder with airports.parquet and holiday_dates.parquet (default: five built-in airports)"},
     "run-id": {"help": "name of the run; that of a stopped run resumes it"},
@@ -71,7 +77,7 @@ OPTIONS = {
     "format": {"default": "parquet", "help": "any format that the session can read (default: %(default)s)"},
     "jdbc-url": {"required": True, "help": "database; set FARELOOM_DB_USER and FARELOOM_DB_PASSWORD if it needs them"},
     "table": {"required": True, "help": "database table"},
-    "history": {"help": "table of price observations, or of wide quotes with --as-of"},
+    "history": {"required": True, "help": "table of price observations, or of wide quotes with --as-of"},
     "as-of": {"type": datetime.date.fromisoformat, "help": "day on which the wide quotes were on offer"},
     "models": {"help": "model folder"},
     "max-depth": {"type": int, "default": ForestSettings.max_depth, "help": "tree depth (default: %(default)s)"},
@@ -92,26 +98,20 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Ask the price service for the watched routes and land its answers."""
-    if args.calls:
-        service = partial(recorded_pages, calls=_input(spark, args.calls, "api_calls"))
-    elif args.prices_url and args.token_url:
-        client = HttpPriceClient(args.prices_url, args.token_url, _secret("CLIENT_ID"), _secret("CLIENT_SECRET"))
-        service = partial(fetch_pages, fetch=client, connections=args.connections)
-    else:
-        raise SystemExit("give --calls, or both --prices-url and --token-url")
-    return ingest_fares(Lake(spark, args.lake), _watches(spark, args), service).groupBy("status", "error").count()
+    outcomes = ingest_fares(_lake(spark, args), _watches(spark, args), _service(spark, args))
+    return outcomes.groupBy("status", "error").count()
 
 
 def verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge, flatten and check raw responses, and store the clean routes."""
-    lake = Lake(spark, args.lake)
-    silver.build_verified(lake, args.routes, args.years, args.route_folders, args.reprice_seed)
+    lake = _lake(spark, args)
+    silver.build_verified(lake, args.routes, args.years, _route_folders(args), args.reprice_seed)
     return lake.gate_report.read(args.routes).groupBy("status", "reason").count()
 
 
 def import_quotes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check flat quotes from another tool, and store the clean routes as verified."""
-    lake = Lake(spark, args.lake)
+    lake = _lake(spark, args)
     imported = conform_quotes(read_table(spark, args.quotes, fmt=args.format))
     silver.verify_quotes(lake, imported.select(route_label().alias("route_label"), "*"))
     return lake.gate_report.read().groupBy("status", "reason").count()
@@ -119,54 +119,81 @@ def import_quotes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def enrich(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add holidays to the verified quotes."""
-    silver.build_enriched(Lake(spark, args.lake), _lookups(spark, args), args.routes)
+    silver.build_enriched(_lake(spark, args), _lookups(spark, args), args.routes)
 
 
 def star(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the dimensions and the flight fact."""
-    lake = Lake(spark, args.lake)
+    lake = _lake(spark, args)
     gold.build_gold(lake, _lookups(spark, args).airports, args.routes)
     return gold.check_star_schema(lake)
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Export the fact to plain Parquet and check the copy."""
-    lake = Lake(spark, args.lake)
+    lake = _lake(spark, args)
     return gold.export_fact(lake, lake.fact.read(args.routes) if args.routes else None)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run every layer from raw responses to the export."""
-    lake = Lake(spark, args.lake)
-    return run_all_layers(lake, _lookups(spark, args), args.routes, args.years, args.route_folders, args.run_id)
+    lake = _lake(spark, args)
+    return run_all_layers(lake, _lookups(spark, args), args.routes, args.years, _route_folders(args), args.run_id)
+
+
+def run_all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fetch the watched routes, run every layer, train on the fact and judge a table of tickets."""
+    if not args.as_of:
+        raise SystemExit("give --as-of")
+    tickets, lookups = _input(spark, args.requests, "deal_requests", "submitted_at"), _lookups(spark, args)
+    watches, service = _watches(spark, args), _service(spark, args)
+    return run_to_verdicts(_lake(spark, args), watches, service, tickets, args.as_of, lookups, args.years, args.run_id)
+
+
+def restate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Correct the enriched table for the holiday rules, one-off dates and substitute days of a data folder."""
+    data, lake = Inputs(spark, args.data), _lake(spark, args)
+    lookups = restate_holidays(lake, *map(data.table, ("airports", "holiday_rules", "holiday_dates")))
+    return corrected_rows(lake, lookups)
+
+
+def convert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move stored route tables to another file format."""
+    convert_tables([RouteTable(spark, path) for path in args.tables], *args.formats)
 
 
 def merge_quotes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge refetched quotes into the current fares."""
-    merge_latest_quotes(Lake(spark, args.lake), _input(spark, args.quotes, "fare_quotes"))
+    merge_latest_quotes(_lake(spark, args), _input(spark, args.quotes, "fare_quotes"))
 
 
 def load_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the exported fact to a database table."""
-    gold.load_export(Lake(spark, args.lake), _database(spark, args), args.table, args.routes)
+    gold.load_export(_lake(spark, args), _database(spark, args), args.table, args.routes)
 
 
 def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Extract the training history from a database table."""
-    return training.extract_history(Lake(spark, args.lake), _database(spark, args), args.table)
+    return training.extract_history(_lake(spark, args), _database(spark, args), args.table)
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train and save one model per fare class."""
     settings = ForestSettings(max_depth=args.max_depth)
-    training.train_models(_history(spark, args), _lookups(spark, args), args.models, settings)
+    lookups, folder = _lookups(spark, args), _model_folder(args)
+    if args.as_of:
+        fact = enrich_holidays(conform_quotes(read_table(spark, args.history)), lookups)
+        training.train_on_fact(fact, args.as_of, folder, settings)
+    else:
+        history = _input(spark, args.history, "fare_observations", "received_at")
+        training.train_models(history, lookups, folder, settings)
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Judge a table of tickets with the saved models."""
     tickets = _input(spark, args.requests, "deal_requests", "submitted_at")
     rules = ForecastRules(optimal=args.optimal)
-    return training.score_requests(tickets, args.models, _history(spark, args), _lookups(spark, args), rules)
+    return training.score_requests(tickets, _model_folder(args), _lookups(spark, args), rules)
 
 
 def check_ticket(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -205,19 +232,22 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 COMMANDS: dict[Command, str] = {
     ingest: "lake watches routes dates calls prices-url token-url connections",
-    verify: "lake routes years route-folders reprice-seed",
-    import_quotes: "lake quotes format",
-    enrich: "lake routes lookups",
-    star: "lake routes lookups",
+    verify: "lake routes years route-folders exact-folders reprice-seed table-format",
+    import_quotes: "lake quotes format table-format",
+    enrich: "lake routes lookups table-format",
+    star: "lake routes lookups table-format",
     export: "lake routes",
-    run: "lake routes years route-folders lookups run-id",
-    merge_quotes: "lake quotes",
+    run: "lake routes years route-folders exact-folders lookups run-id table-format",
+    run_all: "lake watches routes dates calls prices-url token-url connections requests as-of years lookups run-id",
+    restate: "lake data output",
+    convert: "tables formats",
+    merge_quotes: "lake quotes table-format",
     load_database: "lake jdbc-url table routes connections",
     extract: "lake jdbc-url table connections",
     train: "history as-of models lookups max-depth",
-    score: "requests history as-of models lookups optimal output",
-    check_ticket: "ticket history as-of models lookups optimal",
-    stream: "job inbox folder every lookups history as-of models optimal",
+    score: "requests models lookups optimal output",
+    check_ticket: "ticket models lookups optimal",
+    stream: "job inbox folder every lookups models optimal",
     query: "name data output",
 }
 
@@ -269,21 +299,37 @@ def _watches(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return literal_table(spark, SCHEMAS["watched_routes"], watches)
 
 
-def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if not (args.history and args.models):
-        raise SystemExit("give --history and --models")
-    if args.as_of:
-        return quotes_as_observations(read_table(spark, args.history), F.lit(args.as_of))
-    return _input(spark, args.history, "fare_observations", "received_at")
+def _service(spark: SparkSession, args: argparse.Namespace) -> PriceService:
+    if args.calls:
+        return partial(recorded_pages, calls=_input(spark, args.calls, "api_calls"))
+    if not (args.prices_url and args.token_url):
+        raise SystemExit("give --calls, or both --prices-url and --token-url")
+    client = HttpPriceClient(args.prices_url, args.token_url, _secret("CLIENT_ID"), _secret("CLIENT_SECRET"))
+    return live_service(client, connections=args.connections)
+
+
+def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
+    return Lake(spark, args.lake, getattr(args, "table_format", "parquet"))
+
+
+def _route_folders(args: argparse.Namespace) -> RouteFolders | None:
+    pattern = EXACT_PATHS if args.exact_folders else LOOSE_PATHS
+    return RouteFolders(args.route_folders, pattern) if args.route_folders else None
+
+
+def _model_folder(args: argparse.Namespace) -> str:
+    if not args.models:
+        raise SystemExit("give --models")
+    return args.models
 
 
 def _forecaster(spark: SparkSession, args: argparse.Namespace) -> Forecaster:
     rules = ForecastRules(optimal=args.optimal)
-    return training.saved_forecaster(args.models, _history(spark, args), _lookups(spark, args), rules)
+    return training.saved_forecaster(_model_folder(args), _lookups(spark, args), rules)
 
 
-def _lookups(spark: SparkSession, args: argparse.Namespace) -> Lookups:
-    return Inputs(spark, args.lookups).lookups if args.lookups else builtin_lookups(spark, BUILTIN_HOLIDAY_YEARS)
+def _lookups(spark: SparkSession, args: argparse.Namespace) -> Lookups | BuiltinLookups:
+    return Inputs(spark, args.lookups).lookups if args.lookups else BuiltinLookups(spark)
 
 
 def _database(spark: SparkSession, args: argparse.Namespace) -> Database:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fareloom.jobs import gold
 from fareloom.jobs.current_fares import merge_latest_quotes
 from fareloom.jobs.lake import Lake
+from fareloom.jobs.migration import convert_tables, describe_response_tables, load_responses
 from fareloom.operators.holidays import enrich_holidays
 from fareloom.operators.joins import join_by_key
 from fareloom.operators.star import HOLIDAY_KEY
@@ -36,6 +37,17 @@ def upsert_latest_quotes(spark: SparkSession, data_dir: str, periods: Periods =
     return lake.current_fares.read()
 
 
+def migrate_route_tables(spark: SparkSession, data_dir: str, periods: Periods = TWO_QUARTERS) -> DataFrame:
+    """Control totals of a nested and a flat route table that were moved from Parquet to ORC after their first load."""
+    lake = Lake.new(spark)
+    first, *later = loads_of(Inputs(spark, data_dir).responses, periods)
+    load_responses(lake, first)
+    convert_tables([lake.cumulative, lake.flat], "parquet", "orc")
+    for load in later:
+        load_responses(lake, load)
+    return describe_response_tables(lake)
+
+
 def dim_date(spark: SparkSession, data_dir: str, periods: Periods = TWO_QUARTERS) -> DataFrame:
     """The date dimension: each departure date once, however many routes and loads share it."""
     lake = Lake.new(spark)
@@ -66,7 +78,7 @@ def dim_holiday(spark: SparkSession, data_dir: str, periods: Periods = TWO_QUART
 
 
 def loads_of(quotes: DataFrame, periods: Periods) -> list[DataFrame]:
-    """The quotes fetched in each period."""
+    """The rows fetched in each period."""
 
     def fetched(start: str | None, end: str | None) -> DataFrame:
         since = quotes.where(F.col("fetched_at") >= start) if start else quotes

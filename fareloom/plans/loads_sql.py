@@ -1,6 +1,7 @@
 """The results of ``fareloom.plans.loads`` in DuckDB SQL."""
 
-from fareloom.plans.shared_sql import QUOTE_FIELDS, with_holidays
+from fareloom.plans.shared_sql import FARES, QUOTE_FIELDS, with_holidays
+from fareloom.plans.silver_sql import FLATTEN_RESPONSES
 
 LOADS = """loads AS (
     SELECT *, CASE WHEN fetched_at < TIMESTAMP '2025-04-01' THEN 1 ELSE 2 END AS load_no FROM fare_quotes
@@ -38,3 +39,16 @@ SELECT departure_date AS holiday_date, origin_holiday_name, destination_holiday_
     min(load_no) AS load_no
 FROM enriched WHERE holiday_name IS NOT NULL GROUP BY ALL
 """
+
+MIGRATE_ROUTE_TABLES = f"""
+WITH responses AS (SELECT *, fetched_at >= TIMESTAMP '2025-04-01' AS is_later FROM nested_responses), held AS (
+    SELECT 'flat' AS table_name, * FROM responses
+    UNION ALL SELECT 'cumulative', * FROM responses QUALIFY is_later = max(is_later) OVER (PARTITION BY route_label)
+)
+SELECT table_name, route_label,
+    CASE table_name WHEN 'flat' THEN count(*) ELSE count(DISTINCT response_id) END AS stored_rows,
+    count(quote_no) AS quotes, CAST(sum(list_sum([{FARES}])) AS DECIMAL(24, 2)) AS fare_total,
+    max(fetched_at) AS last_fetched_at
+FROM held LEFT JOIN ({FLATTEN_RESPONSES}) USING (response_id)
+WHERE table_name = 'cumulative' OR quote_no IS NOT NULL GROUP BY table_name, route_label
+"""

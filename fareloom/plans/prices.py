@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.jobs.lake import Lake
 from fareloom.models.fare_index import fit_fare_index
-from fareloom.operators import connections, history, outliers, sketches, trends
+from fareloom.operators import connections, history, outliers, round_trips, sketches, trends
 from fareloom.sources.inputs import Inputs
 
 
@@ -63,6 +63,11 @@ def one_stop_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     return connections.cheaper_connections(Inputs(spark, data_dir).quotes)
 
 
+def cheapest_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every outbound fare with its cheapest return within four weeks, and each month's best pair."""
+    return round_trips.cheapest_round_trips(Inputs(spark, data_dir).quotes)
+
+
 def cheapest_route_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cheapest way to cover each route in a month with any chain of economy tickets."""
     return connections.cheapest_chains(Inputs(spark, data_dir).observations)

@@ -113,3 +113,26 @@ WHERE a.fare + b.fare < d.fare
 QUALIFY row_number() OVER (
     PARTITION BY d.origin, d.destination, d.departure_date, d.currency_code ORDER BY via_fare, via_airport) = 1
 """
+
+CHEAPEST_ROUND_TRIPS = f"""
+WITH newest AS (
+    SELECT * FROM fare_quotes
+    WHERE one_way AND origin <> destination AND departure_date IS NOT NULL AND currency_code IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY origin, destination, departure_date, currency_code ORDER BY fetched_at DESC, quote_id DESC) = 1
+), legs AS (
+    SELECT * FROM (SELECT *, unnest(list_value{CLASSES}) AS fare_class, unnest([{FARES}]) AS fare FROM newest)
+    WHERE fare > 0
+), pairs AS (
+    SELECT o.origin, o.destination, o.departure_date, o.currency_code, o.fare_class, o.fare AS outbound_fare,
+        CAST(count(*) AS INTEGER) AS return_options,
+        first(r.departure_date ORDER BY r.fare, r.departure_date) AS return_date, min(r.fare) AS return_fare
+    FROM legs o JOIN legs r ON r.origin = o.destination AND r.destination = o.origin AND r.fare_class = o.fare_class
+        AND r.currency_code = o.currency_code AND r.departure_date - o.departure_date BETWEEN 1 AND 28
+    GROUP BY ALL
+)
+SELECT *, CAST(outbound_fare + return_fare AS DECIMAL(13, 2)) AS total_fare, row_number() OVER (
+    PARTITION BY origin, destination, currency_code, fare_class, date_trunc('month', departure_date)
+    ORDER BY outbound_fare + return_fare, departure_date) = 1 AS is_cheapest
+FROM pairs
+"""

@@ -1,5 +1,7 @@
 """The commands, run one after another as a user would."""
 
+from pathlib import Path
+
 import pytest
 
 from fareloom import cli
@@ -28,8 +30,8 @@ def test_from_watched_routes_to_a_verdict(spark, lake, stored, tmp_path, capsys)
         cli.main(["load-database", "--lake", lake.root, "--jdbc-url", database.url, "--table", "fact"])
         assert rows_of(database.read("fact"), "holiday_name") == [(None,), (None,), ("National Day",)]
 
-    models = ["--history", lake.fact.path, "--as-of", "2024-06-01", "--models", lake.models]
-    cli.main(["train", *models])
+    models = ["--models", lake.models]
+    cli.main(["train", "--history", lake.fact.path, "--as-of", "2024-06-01", *models])
     capsys.readouterr()
     cli.main(["check-ticket", *models, "--ticket", "LHR", "CDG", "2025-07-14", "Economy", "2025-06-01", "60.00"])
     assert "|Good Deal|" in capsys.readouterr().out
@@ -39,6 +41,24 @@ def test_from_watched_routes_to_a_verdict(spark, lake, stored, tmp_path, capsys)
     assert rows_of(spark.read.parquet(output), "request_id", "verdict") == [(1, "Good Deal"), (2, "Not a Good Deal")]
 
 
+def test_the_whole_system_in_one_command_gives_the_same_verdicts_again(spark, lake, stored):
+    # Sunday is a holiday. Every fare is 55.10, so the forecast is that, or a tenth more on the holiday.
+    dates = ["2024-07-12", "2024-07-13", "2024-07-14"]
+    calls = [{"departure_date": date, "payload": response(date)} for date in dates]
+    calls += [{"destination": "AMS", "departure_date": dates[0], "payload": response(*dates[:1] * 2, route="LHR-AMS")}]
+    tickets = [{"price": 56}, {"price": 56, "departure_date": dates[-1]}, {"destination": "AMS"}, {"price": 0}]
+    command = ["run-all", "--lake", lake.root, "--routes", "LHR-CDG", "LHR-AMS", "--dates", dates[0], dates[-1]]
+    command += ["--calls", stored("api_calls", calls), "--requests", stored("deal_requests", tickets)]
+    for _ in range(2):
+        cli.main([*command, "--as-of", "2024-01-01"])
+        assert rows_of(lake.verdicts.read(), "request_id", "history_rows", "reason", "optimal_price", "verdict") == [
+            (1, 3, None, 55.1, "Not a Good Deal"),
+            (2, 3, None, pytest.approx(60.61), "Good Deal"),
+            (3, 0, "no_history", None, None),
+            (4, 3, "bad_price", None, None),
+        ]
+
+
 def test_quotes_from_another_tool_are_renamed_typed_and_checked(spark, lake, tmp_path):
     spark.sql(
         """SELECT * FROM VALUES
@@ -63,10 +83,13 @@ def test_landed_lines_are_flattened_continuously(spark, lake, tmp_path):
     for month in (7, 8):
         line = {"folder_month": month, "payload": response(f"2024-0{month}-01")}
         land_lines(make_table(spark, "bronze_lines", [line, line | {"payload": ""}]), lake.bronze)
+        # The cut-off record is made up for the test.
+        Path(lake.bronze, f"year=2024/month=0{month}/cut.json").write_text('{"line_id":9,"route_la')
         cli.main(["stream", "--job", "flatten", "--inbox", lake.bronze, "--folder", str(tmp_path / "job")])
     quotes, quarantine = (read_table(spark, str(tmp_path / "job" / name)) for name in ("quotes", "quarantine"))
     assert rows_of(quotes, "departure_date") == [("2024-07-01",), ("2024-08-01",)]
-    assert rows_of(quarantine, "folder_year", "folder_month") == [(2024, 7), (2024, 8)]
+    rejects = [(2024, month, reason) for month in (7, 8) for reason in ("blank", "damaged_record")]
+    assert rows_of(quarantine, "folder_year", "folder_month", "reason") == rejects
 
 
 def test_named_queries_are_listed_and_run(small, capsys):
