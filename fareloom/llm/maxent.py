@@ -110,11 +110,12 @@ class MaxEnt:
         """Observed and expected count of each weight's feature. Their difference is the likelihood's gradient."""
         observed, expected = np.zeros((2, len(TEMPLATES), self.weights[0].size), np.float32)
         for _, rows, outcome, _, odds in self._choices(tokens):
-            odds /= np.einsum("ij->i", odds)[:, None]
+            # Arrays that were sent to a task carry a copy of their type, on which np.add.at is ten times slower.
+            chances = (odds / np.einsum("ij->i", odds)[:, None]).ravel().view(np.float32)
             within_row, ones = np.tile(np.arange(WIDTH), len(odds)), np.ones(len(odds), np.float32)
             for seen, foreseen, first in zip(observed, expected, rows * WIDTH):
                 np.add.at(seen, first + outcome, ones)
-                np.add.at(foreseen, np.repeat(first, WIDTH) + within_row, odds.ravel())
+                np.add.at(foreseen, np.repeat(first, WIDTH) + within_row, chances)
         return observed.reshape(self.weights.shape), expected.reshape(self.weights.shape)
 
     def learn(self, batches: Iterator[Words]) -> int:
