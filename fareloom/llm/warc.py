@@ -268,4 +268,5 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     key = spare_name(records, "response")
     stored = materialize(records.drop("original").withColumn(key, F.coalesce("refers_to", "record_id")))
     responses = stored.where(F.col("record_type") == "response").groupBy(key)
-    return look_up(stored, materialize(responses.agg(F.max(F.struct(*columns)).alias("original"))), [key])
+    originals = materialize(responses.agg(F.max(F.struct(*columns)).alias("original")))
+    return look_up(stored, originals, [key]).drop(key)
