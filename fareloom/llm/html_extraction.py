@@ -22,7 +22,7 @@ from fareloom.llm.html_layouts import ARTICLE_LETTER, example_layouts
 
 MAX_TRAINING_PAGES = 200
 MAX_TRAINING_PAGE_BYTES = 250_000
-EXAMPLE_LAYOUTS = 700
+EXAMPLE_LAYOUTS = 1200
 MIN_MARKED_SHARE = 0.8
 
 

@@ -25,11 +25,14 @@ def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
 def set_aside(forest: Forest) -> np.ndarray:
     """Whether a node lies in something named as furniture or comments.
 
-    An element with the title and much of the page is a wrapper, even if it is called ``has-sidebar``.
+    An element that holds much of the page and its title, or on an untitled page most of it and further
+    furniture, is only a wrapper, even if it is a form or is called ``has-sidebar``.
     """
-    chars = forest.subtree_sum(forest.chars)
-    wrapper = (forest.subtree_sum(forest.has(TITLE)) > 0) & (3 * chars > chars[forest.roots][forest.page])
-    return forest.path_count(forest.has(FURNITURE | COMMENTS) & ~wrapper) > 0
+    root, named = forest.roots[forest.page], forest.has(FURNITURE | COMMENTS)
+    chars, titles = forest.subtree_sum(forest.chars), forest.subtree_sum(forest.has(TITLE))
+    surrounds = forest.has(FURNITURE) & (forest.subtree_sum(forest.has(FURNITURE)) > 1) & (2 * chars > chars[root])
+    wrapper = np.where(titles[root] > 0, (titles > 0) & (3 * chars > chars[root]), surrounds)
+    return forest.path_count(named & ~wrapper) > 0
 
 
 def _best_of_page(forest: Forest, scores: np.ndarray) -> np.ndarray:
@@ -69,12 +72,14 @@ def node_features(forest: Forest) -> np.ndarray:
     prose = (forest.chars - forest.link_chars) * ~aside
     marks = np.array([text.count(".") + text.count(",") for text in forest.texts])
 
-    # The core is the element whose own paragraphs hold the most prose; the title is the last one before its end.
+    # The core is the element whose own paragraphs hold the most prose. The title is the last one before its end,
+    # or else the first one after.
     is_paragraph = forest.has(PARAGRAPH | TITLE | HEADING | LIST) | (runs == 1)
     container = np.where(is_paragraph[block], parent[block], block)
     own_prose = np.bincount(container, prose, len(parent))
     core = _best_of_page(forest, own_prose)
-    title = _best_of_page(forest, forest.nodes * (forest.has(TITLE) & ~aside & (forest.nodes < forest.end[core])))
+    precedence = np.where(forest.nodes < forest.end[core], forest.nodes + 1, 1)
+    title = _best_of_page(forest, precedence * (forest.has(TITLE) & ~aside))
 
     densities = [
         np.log1p(chars),
@@ -93,6 +98,8 @@ def node_features(forest: Forest) -> np.ndarray:
         _share(total(marks), chars),
         _share(own_prose[container], own_prose[core]),
         title != root,
+        *(inside[title] for inside in regions[1:]),
+        _share(total(prose), total(prose)[root])[parent[title]],
         *densities,
         *(density[parent[block]] for density in densities),
         *(statistic[block] for statistic in siblings),

@@ -63,7 +63,8 @@ class _Layout:
         return self.box(name + self.some(0.4, lambda: self.text(3, 15), self.menu, self.form), "header", "header")
 
     def notice(self) -> str:
-        return self.box(self.text(6, 60) + self.some(0.4, self.link, lambda: "<button>oo</button>"), "notice")
+        message = self.several(1, 3, lambda: self.text(6, 60))
+        return self.box(message + self.some(0.4, self.link, lambda: "<button>oo</button>"), "notice")
 
     def advert(self) -> str:
         content = self.link(12) if self.chance(0.3) else self.text(3, 40) + self.some(0.4, self.link)
@@ -77,10 +78,12 @@ class _Layout:
         return self.box(f"{pitch}<form>{fields}</form>", "form")
 
     def related(self) -> str:
+        frame = self.random.choice(["<article>{}</article>", "<div>{}</div>", '<div class="post">{}</div>'])
+
         def teaser() -> str:
-            return self.box(f"<h3>{self.link(9)}</h3>{self.text(8, 40)}", self.random.choice(["", "post"]), "article")
+            return frame.format(f"<h3>{self.link(9)}</h3>{self.text(8, 40)}")
 
-        entries = self.links(10) if self.chance(0.7) else self.several(2, 4, teaser)
+        entries = self.links(10) if self.chance(0.65) else self.several(2, 4, teaser)
         return self.box(self.some(0.6, self.heading) + entries, "related")
 
     def sidebar(self) -> str:
@@ -93,6 +96,8 @@ class _Layout:
         reply, tag = self.some(0.4, self.link), self.random.choice(["div", "article", "li"])
         name = self.random.choice(["comment", "", "text"])
         thread = self.several(1, 7, lambda: self.box(author + self.text(5, 120) + reply, name, tag))
+        if self.chance(0.25):
+            thread = self.several(1, 5, lambda: f"<p>{self.words(8, 100)}</p>")
         return self.box(self.some(0.7, self.heading) + thread + self.some(0.3, self.form), "comments", "section")
 
     def footer(self) -> str:
@@ -126,7 +131,7 @@ class _Layout:
         return self.several(1, most_passages, lambda: self.passage() + self.some(0.08, self.random.choice(intruders)))
 
     def article(self) -> str:
-        tag = self.random.choice(["h1"] * 5 + ["h2"])
+        tag = self.random.choice(["h1"] * 8 + ["h2", "h2", "div"])
         title = self.some(0.9, lambda: f"<{tag}>{self.words(2, 14, ARTICLE_LETTER)}</{tag}>")
         title += self.some(0.25, lambda: f'<div class="byline">{self.words(2, 8)}</div>')
         if self.chance(0.25):
@@ -145,16 +150,28 @@ class _Layout:
         if self.chance(0.5):
             middle = self.box(middle, self.random.choice(["main", ""]), "main")
         columns = [self.some(0.25, self.sidebar), middle, self.some(0.4, self.sidebar)]
-        middle = f"<table><tr><td>{'<td>'.join(columns)}</table>" if self.chance(0.1) else "".join(columns)
-        if self.chance(0.4):
-            middle = self.box(middle, self.random.choice(["", "", "content", "has-sidebar"]))
         top = self.some(0.25, self.notice) + self.some(0.6, self.masthead, self.menu) + self.some(0.3, self.advert)
         bottom = self.some(0.15, self.comments, self.advert, self.form) + self.some(0.85, self.footer)
-        page = top + middle + bottom + self.some(0.15, self.notice)
-        return self.box(page) if self.chance(0.3) else page
+        middle = "".join(columns)
+        if self.chance(0.4):
+            middle = self.box(middle, self.random.choice(["", "", "content", "has-sidebar"]))
+        frames = ["{}"] * 8 + ["<div>{}</div>", "<div>{}</div>", "<form>{}</form>", '<div class="has-sidebar">{}</div>']
+        return self.random.choice(frames).format(top + middle + bottom + self.some(0.15, self.notice))
+
+    def table_page(self) -> str:
+        def cell(*parts: Callable[[], str]) -> str:
+            return f"<td>{self.random.choice([*parts, lambda: self.text(3, 30)])()}"
+
+        title = f"<b>{self.words(2, 12, ARTICLE_LETTER)}</b><br>"
+        article = self.article() if self.chance(0.4) else title + self.body(16)
+        middle = f"{cell(self.links, self.menu)}<td>{article}{self.some(0.7, lambda: cell(self.sidebar))}"
+        return f"<table><tr>{cell(self.masthead)}<tr>{middle}<tr>{cell(self.footer)}</table>"
+
+    def fragment(self) -> str:
+        return self.several(1, 4, self.passage)
 
 
 def example_layouts(count: int) -> list[str]:
-    """Always the same pages. One in twenty is a bare fragment, with nothing around its text."""
-    layouts = map(_Layout, range(count))
-    return [layout.several(1, 4, layout.passage) if layout.chance(0.05) else layout.page() for layout in layouts]
+    """Always the same pages. Some are laid out as a table, and a few are bare text with nothing around it."""
+    kinds = [_Layout.page] * 17 + [_Layout.table_page] * 2 + [_Layout.fragment]
+    return [kinds[seed % len(kinds)](_Layout(seed)) for seed in range(count)]
