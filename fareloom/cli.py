@@ -10,7 +10,6 @@ from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareloom.functions.routes import route_label

@@ -17,13 +17,15 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> StoragePath:
-    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
+    """The session's checkpoint folder. Only a local session may fall back to one that lasts as long as it does."""
     context = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not path:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="fareloom-"))
+        temporary = OwnFolder(spark, tempfile.mkdtemp(prefix="fareloom-"))
+        temporary.remove_at_exit()
+        context.setCheckpointDir(temporary.path)
         path = context.getCheckpointDir()
     return StoragePath(spark, path)
 
