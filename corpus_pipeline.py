@@ -14,7 +14,7 @@ from fareloom.llm.decontamination import drop_contaminated
 from fareloom.llm.pseudonyms import pseudonymized
 from fareloom.llm.queries import fit_quality_classifier, packing_layout, pseudonym_key, read_table, read_texts
 from fareloom.llm.simhash import drop_near_duplicates
-from fareloom.sources.scratch import materialize, new_folder
+from fareloom.sources.scratch import new_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,17 +56,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents.
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to the documents of ``sf_dir`` and return the last result.
 
-    Each result is written as Parquet under ``spark.checkpoint.dir`` and read again, so a lost executor
-    repeats only its own tasks. A stage's files are removed once the next has written its own.
+    Each result is written as Parquet to ``<folder>/<stage>`` and read again, so a lost executor repeats
+    only its own tasks and every stage can be audited. The texts to train on are those of ``pseudonyms``.
+    By default ``folder`` is a new one under ``spark.checkpoint.dir``.
     """
-    docs, previous = read_texts(spark, sf_dir, "documents", "*"), None
+    folder = folder or new_folder(spark, "corpus").path
+    docs = read_texts(spark, sf_dir, "documents", "*")
     for name, stage in STAGES:
-        folder = new_folder(spark, name)
-        docs = materialize(stage(spark, docs, sf_dir), folder)
-        if previous:
-            previous.remove()
-        previous = folder
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
