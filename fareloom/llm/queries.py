@@ -5,6 +5,8 @@ The folder holds ``<name>.parquet`` for ``documents`` (doc_id, text, lang, sourc
 from the fifth of the documents that a query marks as ``held_out``, so those rows measure them fairly.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from fareloom.llm.warc import read_archives, resolve_revisits, write_archives
 from fareloom.sources.files import StoragePath
 from fareloom.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 CLASSIFIER_FOLD, LANGUAGE_MODEL_FOLD = 0, 1
 KEY_SETTING = "spark.fareloom.pseudonyms.secret"
 # Known to everyone, so its pseudonyms protect nothing. It lets the queries be tried on sample data.
@@ -41,7 +45,10 @@ def read_texts(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, DEMONSTRATION_KEY)
+    key = spark.conf.get(KEY_SETTING, DEMONSTRATION_KEY)
+    if key == DEMONSTRATION_KEY:
+        log.warning("%s is not set, so anyone can reverse these pseudonyms", KEY_SETTING)
+    return key
 
 
 def fit_quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:

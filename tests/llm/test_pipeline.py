@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from fareloom.llm.__main__ import main
 from fareloom.sources.scratch import materialize
 from tests.llm.support import ODD_ROWS, assert_only_replaced, documents, in_order, prose, table, with_clashing_columns
 
@@ -27,8 +28,15 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
-def test_only_clean_documents_are_packed(spark, folder):
-    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder).collect()) == [*range(30), 63]
+def test_only_clean_documents_are_packed(spark, folder, tmp_path):
+    packed = corpus_pipeline.run(spark, folder, str(tmp_path))
+    for result in (packed, spark.read.parquet(str(tmp_path / "pseudonyms"))):
+        assert sorted(row.doc_id for row in result.collect()) == [*range(30), 63]
+
+
+def test_a_single_job_runs_from_the_command_line(spark, folder, tmp_path):
+    main(["benchmark-overlap", "--data", folder, "--output", str(tmp_path / "overlap")])
+    assert spark.read.parquet(str(tmp_path / "overlap")).where("contaminated").first().doc_id == 62
 
 
 def test_each_stage_makes_its_own_decision_on_odd_rows_and_keeps_the_columns(spark, folder):
