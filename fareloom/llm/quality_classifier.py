@@ -118,7 +118,7 @@ def train_quality_classifier(
     counts once, and a document with both labels counts once for each. Without any example, every text
     scores one half.
     """
-    marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label"))
+    marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).try_cast("double").alias("label"))
     marks = marks.where(F.col("id").isNotNull() & F.col("label").isin(0, 1))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     measures = map_texts(lambda: lambda batch: text_features(batch).tolist(), "array<double>", "text")
