@@ -80,6 +80,7 @@ def test_a_lake_without_bronze_files_gives_empty_tables(lake):
 
 
 def test_bare_responses_are_read_from_route_folders(spark, lake, tmp_path):
+    # The broken line and the broken file are made up for the test.
     files = {
         "raw/feed-2024/route:LHR-CDG/Month=07/a.json": response("2024-07-14") + "\nnot json\n",
         "raw/year=2023/route=LHR-CDG/month=1/b.json": response("2023-01-02"),
@@ -127,6 +128,7 @@ def test_lines_damaged_on_disk_are_quarantined_with_their_text_and_file(landed):
 
 
 def test_a_reload_without_a_usable_line_still_replaces_its_route(spark, lake):
+    # The HTML line is made up for the test.
     silver.store_responses(lake, make_table(spark, "bronze_lines", LINES))
     for label, left in (("LHR-CDG", ["BCN-FCO", "LHR-AMS"]), ("BCN-FCO", ["LHR-AMS"]), ("LHR-AMS", [])):
         silver.store_responses(lake, make_table(spark, "bronze_lines", [{"route_label": label, "payload": "<html>"}]))
