@@ -14,12 +14,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from fareloom.llm.batches import text_slices
+from fareloom.llm.batches import Words, text_slices
 from fareloom.llm.columns import text_of
 from fareloom.llm.vocabularies import read_vocabulary
 from fareloom.sources.scratch import materialize
@@ -34,8 +35,8 @@ PIECE_FIELDS = "piece int, start bigint, length bigint, ids binary"
 
 REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED_WORD = 64
-# Latin letters, but for the dotted capital I, whose lower case ends in a mark.
-LETTERS_THEN_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]*)([!-/:-@\[-`{-~]*)")
+MARK_AFTER_LETTER = re.compile(rb"[!-/:-@\[-`{-~](?<=[a-z].)")
+LATIN_WORD = re.compile("[a-zÀ-ÖØ-öø-ÿ]+")
 # Byte-level vocabularies write a printable byte as its Latin-1 character, and the others as U+0100 onwards.
 UNPRINTABLE = [code for code in range(256) if chr(code) == " " or not chr(code).isprintable()]
 BYTE_ALPHABET = "".join(chr(256 + UNPRINTABLE.index(code) if code in UNPRINTABLE else code) for code in range(256))
@@ -50,7 +51,8 @@ class _Encoder(dict):
     """Token ids of texts, remembered word by word.
 
     A byte-level tokenizer that lower-cases, drops white space and parts letters from punctuation gives a
-    word the same ids wherever it stands, so only new words need tokenizing. Any other is given whole texts.
+    word the same ids wherever it stands, so only new words need tokenizing. Any other tokenizer, and any
+    text that spells one of its special tokens, is tokenized whole.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -58,37 +60,48 @@ class _Encoder(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
-        reserved = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        reserves_words = any(map(LETTERS_THEN_MARKS.fullmatch, reserved))
-        self.wordwise = not reserves_words and self._by_words(PROBE) == self._whole(PROBE)
+        self.special = [token.content.encode().lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.wordwise = self._by_words([PROBE.lower()]) == [self._whole(PROBE)]
 
-    def encode(self, text: bytes) -> bytes:
-        return self._by_words(text) if self.wordwise else self._whole(text)
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        if not self.wordwise:
+            return list(map(self._whole, texts))
+        lowered = [text.lower() for text in texts]
+        usual = zip(texts, lowered, self._by_words(lowered))
+        return [self._whole(text) if any(map(lower.__contains__, self.special)) else ids for text, lower, ids in usual]
 
     def _whole(self, text: bytes) -> bytes:
         return _id_bytes(self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
-    def _by_words(self, text: bytes) -> bytes:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        return b"".join(map(self.__getitem__, text.split()))
+    def _by_words(self, lowered: list[bytes]) -> list[bytes]:
+        # Frequent words turn up early, so the latest are forgotten first.
+        while len(self) > REMEMBERED_WORDS:
+            self.popitem()
+        words = Words.of([MARK_AFTER_LETTER.sub(rb" \g<0>", text) for text in lowered])
+        ids = pa.array([self[word] for word in words.distinct.to_numpy(zero_copy_only=False)], pa.large_binary())
+        by_text = pa.LargeListArray.from_arrays(words.text.searchsorted(range(len(lowered) + 1)), ids.take(words.index))
+        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(word) > LONGEST_REMEMBERED_WORD:
-            return self._whole(word)
-        parts = LETTERS_THEN_MARKS.fullmatch(word.decode(errors="replace"))
-        letters, marks = parts.groups() if parts else ("", "")
-        if not letters:
-            ids = self._whole(word)
-        elif (lower := letters.lower().encode()) != word:
-            ids = self[lower] + self[marks.encode()]
-        else:
-            spelled, _ = codecs.charmap_decode(word, "strict", BYTE_ALPHABET)
+        if word.isalpha():
+            ids = _id_bytes([token.id for token in self.model.tokenize(word.decode())])
+        elif LATIN_WORD.fullmatch(letters := word.decode(errors="replace")):
+            spelled, _ = codecs.charmap_decode(letters.lower().encode(), "strict", BYTE_ALPHABET)
             ids = _id_bytes([token.id for token in self.model.tokenize(spelled)])
-        self[word] = ids
+        else:
+            ids = self._whole(word)
+        if len(word) <= LONGEST_REMEMBERED_WORD:
+            self[word] = ids
         return ids
 
 
+def _encoder_of(shipped: dict) -> _Encoder:
+    """A Python worker keeps a broadcast value from task to task, and with it the words that it has met."""
+    if "encoder" not in shipped:
+        shipped["encoder"] = _Encoder(shipped["tokenizer"])
+    return shipped["encoder"]
+
+
 def tokenize_pieces(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -104,14 +117,15 @@ def tokenize_pieces(
     alone. A long text gives as many full pieces as it needs. Repeated rows each give their pieces, a
     null id is passed on, and no rows give no rows.
     """
-    tokenizer_json, piece_bytes = read_vocabulary(tokenizer_file), capacity * ID_BYTES
+    shipped = docs.sparkSession.sparkContext.broadcast({"tokenizer": read_vocabulary(tokenizer_file)})
+    piece_bytes = capacity * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(tokenizer_json)
+        encoder = _encoder_of(shipped.value)
         for batch, texts in text_slices(batches):
             pieces = []
-            for row, text in enumerate(texts):
-                ids = encoder.encode(text) + _id_bytes([end_id])
+            for row, ids in enumerate(encoder.encode(texts)):
+                ids += _id_bytes([end_id])
                 pieces += [(row, at // ID_BYTES, ids[at : at + piece_bytes]) for at in range(0, len(ids), piece_bytes)]
             rows, starts, contents = zip(*pieces)
             yield pa.record_batch(
