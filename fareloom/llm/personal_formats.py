@@ -13,6 +13,8 @@ DIGIT, NUMBER, CHARACTER, DATE_PART = r"\d", r"\d+", "[A-Za-z0-9]", r"\d+|[A-Za-
 MONTHS = "January February March April May June July August September October November December".split()
 # The 73,049 days of the years 1900 to 2099 are exactly 17 periods of 4,297 days.
 FIRST_DAY, PERIODS, PERIOD_DAYS = "1900-01-01", 17, 4297
+# Every value of every format has one of these, and none spans two lines.
+TELLTALE = r"[\d@_]|AKIA"
 
 
 @dataclass(frozen=True)

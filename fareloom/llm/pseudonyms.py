@@ -13,9 +13,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.llm.columns import let, with_fields
+from fareloom.llm.columns import let, text_of, with_fields
 from fareloom.llm.feistel import permute
-from fareloom.llm.personal_formats import Format, matches, personal_formats, replace_matches
+from fareloom.llm.personal_formats import TELLTALE, Format, matches, personal_formats, replace_matches
 
 # A value is no part of a longer word or dotted number, but a date may run on into its time of day.
 BEFORE = r"(?<![A-Za-z\d])(?<!\d\.)"
@@ -52,12 +52,21 @@ def pseudonymized(text: Column, key: str, day_first: bool = False, restore: bool
     def replace(value: Column) -> Column:
         return let(_format_number(formats, value), lambda number: _replacement(formats, value, number, digest, restore))
 
-    def rewrite(found: Column) -> Column:
-        new_text = F.when(F.size(found) > 0, replace_matches(text, candidates, found["pseudonym"])).otherwise(text)
-        replaced = F.filter(found, lambda one: one["kind"].isNotNull())
+    def rewrite(line: Column) -> Column:
+        def with_replacements(found: Column) -> Column:
+            new = F.when(F.size(found) > 0, replace_matches(line, candidates, found["pseudonym"])).otherwise(line)
+            return F.struct(new.alias("line"), found.alias("found"))
+
+        # Most lines cannot hold a value, and seeing that costs far less than the full search.
+        searched = F.when(line.rlike(TELLTALE), line).otherwise("")
+        return let(F.transform(matches(searched, candidates), replace), with_replacements)
+
+    def joined(lines: Column) -> Column:
+        new_text = F.when(text.isNotNull(), F.array_join(lines["line"], "\n"))
+        replaced = F.filter(F.flatten(lines["found"]), lambda one: one["kind"].isNotNull())
         return F.struct(new_text.alias("text"), replaced.alias("pseudonyms"))
 
-    return let(F.transform(matches(F.coalesce(text, F.lit("")), candidates), replace), rewrite)
+    return let(F.transform(F.split(text_of(text), "\n"), rewrite), joined)
 
 
 def pseudonymize(
