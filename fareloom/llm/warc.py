@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fareloom.llm.batches import SLICE_BYTES, text_slices
-from fareloom.llm.columns import look_up, spare_name, text_of
+from fareloom.llm.columns import look_up, text_of
 from fareloom.llm.warc_records import (
     DamagedRecord,
     chunked_response,
@@ -26,6 +26,7 @@ from fareloom.llm.warc_records import (
     record_bytes,
     whole_number,
 )
+from fareloom.operators.joins import join_by_key
 from fareloom.sources.files import StoragePath
 from fareloom.sources.scratch import materialize
 
@@ -262,11 +263,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
     """Add ``original``: a struct of the ``columns`` of the response that holds each record's payload.
 
-    That is the record itself for a response, and null for a revisit whose response is not among the
-    records. The records are stored once on the way, so select only what is needed beforehand.
+    That is the record itself unless it is a revisit, and null for a revisit whose response is not among
+    the records. The records are stored once on the way, so select only what is needed beforehand.
     """
-    key = spare_name(records, "response")
-    stored = materialize(records.drop("original").withColumn(key, F.coalesce("refers_to", "record_id")))
-    responses = stored.where(F.col("record_type") == "response").groupBy(key)
-    originals = materialize(responses.agg(F.max(F.struct(*columns)).alias("original")))
-    return look_up(stored, originals, [key]).drop(key)
+    stored, is_revisit = materialize(records.drop("original")), F.col("record_type").eqNullSafe("revisit")
+    whole, revisits = stored.where(~is_revisit).withColumn("original", F.struct(*columns)), stored.where(is_revisit)
+    originals = whole.groupBy(F.col("record_id").alias("refers_to")).agg(F.max("original").alias("original"))
+    return whole.union(join_by_key(revisits, originals.where(F.col("refers_to").isNotNull()), ["refers_to"]))
