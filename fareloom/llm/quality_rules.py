@@ -151,7 +151,7 @@ def apply_quality_rules(
 
     size = spare_name(docs, "size")
     measured = with_fields(keyed.withColumn(size, F.length(text)), text_measures(text))
-    joined = look_up(measured, doomed.toDF(host, digest, removed), [host, digest])
+    joined = join_by_key(measured, doomed.toDF(host, digest, removed), [host, digest])
 
     lost, words = F.col(removed), F.col("n_words")
     base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
