@@ -36,6 +36,8 @@ PIECE_FIELDS = "piece int, start bigint, length bigint, ids binary"
 REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED_WORD = 64
 MARK_AFTER_LETTER = re.compile(rb"[!-/:-@\[-`{-~](?<=[a-z].)")
+# The first bytes of combining accents. Some fuse with a small letter but not with its capital.
+COMBINING = (b"\xcc", b"\xcd")
 LATIN_WORD = re.compile("[a-zÀ-ÖØ-öø-ÿ]+")
 # Byte-level vocabularies write a printable byte as its Latin-1 character, and the others as U+0100 onwards.
 UNPRINTABLE = [code for code in range(256) if chr(code) == " " or not chr(code).isprintable()]
@@ -52,7 +54,7 @@ class _Encoder(dict):
 
     A byte-level tokenizer that lower-cases, drops white space and parts letters from punctuation gives a
     word the same ids wherever it stands, so only new words need tokenizing. Any other tokenizer, and any
-    text that spells one of its special tokens, is tokenized whole.
+    text that has a combining accent or spells one of its special tokens, is tokenized whole.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -60,7 +62,8 @@ class _Encoder(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
-        self.special = [token.content.encode().lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = [*COMBINING, *(token.content.encode().lower() for token in added)]
         self.wordwise = self._by_words([PROBE.lower()]) == [self._whole(PROBE)]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:

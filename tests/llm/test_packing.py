@@ -40,6 +40,7 @@ def sequence_lengths(rows: list, capacity: int) -> dict[int, int]:
 def test_pieces_hold_the_ids_that_the_tokenizer_gives_whole_texts(spark, file):
     draw = random.Random(1)
     rows = ODD_ROWS + [{"doc_id": number, "text": "".join(draw.choices(FRAGMENTS, k=12))} for number in range(900)]
+    rows += [{"doc_id": 900, "text": "T\N{COMBINING DIAERESIS} aJ\N{COMBINING CARON}"}]
     pieces = tokenize_pieces(with_clashing_columns(documents(spark, rows)), tokenizer_file=file)
     assert in_order(pieces.collect()) == plain_pieces(rows, 4096, file)
 
