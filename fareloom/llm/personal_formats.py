@@ -9,8 +9,29 @@ from pyspark.sql import functions as F
 from fareloom.llm.columns import let
 from fareloom.llm.feistel import field
 
-DIGIT, NUMBER, CHARACTER, DATE_PART = r"\d", r"\d+", "[A-Za-z0-9]", r"\d+|[A-Za-z]+"
+DIGIT, NUMBER, CHARACTER, ORDINAL = r"\d", r"\d+", "[A-Za-z0-9]", "(?:st|nd|rd|th)"
+DATE_PART = rf"\d+{ORDINAL}?|[A-Z][a-z]+"
 MONTHS = "January February March April May June July August September October November December".split()
+SHORT_MONTHS = [month[:3] for month in MONTHS]
+# The length of an international bank account number (ISO 13616), with the countries that use it.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL",
+    24: "AD CZ ES MD PK RO SA SE SK TN",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL AZ CY HU LB PL",
+    29: "BR EG QA UA",
+    30: "JO KW MU",
+    31: "MT",
+}
 # The 73,049 days of the years 1900 to 2099 are exactly 17 periods of 4,297 days.
 FIRST_DAY, PERIODS, PERIOD_DAYS = "1900-01-01", 17, 4297
 # Every value of every format has one of these, and none spans two lines.
@@ -70,7 +91,22 @@ def _write_numbers(value: Column, numbers: Column) -> Column:
     return replace_matches(value, NUMBER, F.zip_with(matches(value, NUMBER), numbers, _padded_like))
 
 
-def _card() -> Format:
+def _between(before: str, inner: Format, after: str = "") -> Format:
+    """Values of ``inner`` together with the text around them, which stays as it is."""
+
+    def part(value: Column, group: int) -> Column:
+        return F.regexp_extract(value, f"^({before})({inner.pattern})({after})$", group)
+
+    return Format(
+        inner.kind,
+        f"(?:{before})(?:{inner.pattern})(?:{after})",
+        lambda value: inner.fields(part(value, 2)),
+        lambda value, numbers: F.concat(part(value, 1), inner.write(part(value, 2), numbers), part(value, 3)),
+        lambda value: inner.valid(part(value, 2)),
+    )
+
+
+def _card(pattern: str) -> Format:
     def check_digit(digits: Column) -> Column:
         """Luhn's: every other digit from the right counts as the digit sum of its double."""
         doubled = F.lit([sum(divmod(2 * digit, 10)) for digit in range(10)])
@@ -82,13 +118,24 @@ def _card() -> Format:
 
     return Format(
         "card",
-        r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+        pattern,
         lambda value: _digit_fields(body(value), fixed=1),
         lambda value, numbers: replace_matches(value, DIGIT, F.array_append(numbers, check_digit(numbers))),
         lambda value: check_digit(body(value)) == F.right(value, F.lit(1)).cast("int"),
     )
 
 
+def _cards() -> list[Format]:
+    """Of five groups of four digits, such as a year and a card number, either the first or the last four count."""
+    first, group, no_more = r"[2-6]\d{3}", r"[ -]\d{4}", r"(?! \d{4}|[./-]\d)"
+    in_fours = _card(f"{first}(?:{group}){{3}}")
+    return [
+        _between("", in_fours, group + no_more),
+        _between(f"{first}[ -]", in_fours, no_more),
+        _card(rf"{first}(?:\d{{9,15}}|(?:{group}){{3}}|[ -]\d{{6}}[ -]\d{{4,5}})"),
+    ]
+
+
 def _iban() -> Format:
     def remainder(value: Column) -> Column:
         """By 97, of the account with its first four characters moved to the end and letters read as 10 to 35."""
@@ -102,9 +149,15 @@ def _iban() -> Format:
     def with_check_digits(value: Column) -> Column:
         return F.overlay(value, check_digits(value), 3)
 
+    # Only its country's length tells where an account ends if another number follows it.
+    of_known_length = "|".join(
+        rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    )
+    of_any_length = r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2}(?: ?[A-Z\d]{3}\d){0,5}(?: ?\d{1,3}|[A-Z\d]{1,22})?"
     return Format(
         "iban",
-        r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2}(?: ?[A-Z\d]{3}\d){0,5}(?: ?\d{1,3}|[A-Z\d]{1,22})?",
+        rf"(?=[A-Z]{{2}}\d)(?:{of_known_length}|{of_any_length})",
         lambda value: _digit_fields(_from(_digits(value), 2), fixed=0),
         lambda value, numbers: let(_write_last_digits(value, numbers), with_check_digits),
         lambda value: check_digits(value) == F.substring(value, 3, 2),
@@ -112,15 +165,16 @@ def _iban() -> Format:
 
 
 def _phones() -> list[Format]:
+    def national_digit(digit: Column, place: Column) -> Column:
+        """No issued area code or exchange starts with 0 or 1, so issued and unissued numbers are kept apart."""
+        leading = F.when(digit < 2, field(digit, 0, 2)).otherwise(field(digit, 2, 8))
+        return F.when(place.isin(0, 3), leading).otherwise(field(digit, 0, 10))
+
     def north_american(value: Column) -> Column:
-        """The ten national digits. Neither the area code nor the exchange starts with 0 or 1."""
-        return F.transform(
-            F.slice(_digits(value), -10, 10),
-            lambda digit, place: F.when(place.isin(0, 3), field(digit, 2, 8)).otherwise(field(digit, 0, 10)),
-        )
+        return F.transform(F.slice(_digits(value), -10, 10), national_digit)
 
     code = r"[2-9]\d\d"
-    national = rf"(?:\+?1[ .-]?)?(?:\({code}\) ?|{code}[ .-]){code}[ .-]\d{{4}}|\+1 ?{code}{code}\d{{4}}"
+    national = rf"\+1(?:[ .()-]{{0,2}}\d){{10}}|(?:1[ .-]?)?(?:\(\d{{3}}\) ?\d{{3}}|{code}[ .-]{code})[ .-]\d{{4}}"
     international = r"\+[1-9](?:[ .()-]{0,2}\d){7,14}"
     return [
         Format("phone", national, north_american, _write_last_digits),
@@ -152,10 +206,11 @@ def _ip_address() -> Format:
 
 
 def _date(pattern: str, order: str) -> Format:
-    """Dates whose year, month and day come in ``order``. A month may be an English name."""
+    """Dates whose year, month and day come in ``order``. In English, a month may be a name and a day an ordinal."""
 
     def as_number(part: Column) -> Column:
-        return F.coalesce(part.try_cast("int"), F.array_position(F.lit(MONTHS), part)).cast("string")
+        month = F.array_position(F.lit(SHORT_MONTHS), F.left(part, F.lit(3)))
+        return F.coalesce(F.regexp_substr(part, F.lit(NUMBER)), month.cast("string"))
 
     def day_number(value: Column) -> Column:
         parts = F.transform(matches(value, DATE_PART), as_number)
@@ -166,7 +221,13 @@ def _date(pattern: str, order: str) -> Format:
         return F.array(field(F.floor(day / PERIOD_DAYS), 0, PERIODS), field(day % PERIOD_DAYS, 0, PERIOD_DAYS))
 
     def like(old: Column, number: Column) -> Column:
-        return F.when(old.rlike(DIGIT), _padded_like(old, number)).otherwise(F.get(F.lit(MONTHS), number - 1))
+        ending = F.when(number.isin(1, 21, 31), "st").when(number.isin(2, 22), "nd").when(number.isin(3, 23), "rd")
+        return (
+            F.when(old.isin(MONTHS), F.get(F.lit(MONTHS), number - 1))
+            .when(old.isin(SHORT_MONTHS), F.get(F.lit(SHORT_MONTHS), number - 1))
+            .when(old.rlike(ORDINAL), F.concat(number.cast("string"), ending.otherwise("th")))
+            .otherwise(_padded_like(old, number))
+        )
 
     def write(value: Column, numbers: Column) -> Column:
         date = F.date_add(F.lit(FIRST_DAY), numbers[0] * PERIOD_DAYS + numbers[1])
@@ -181,32 +242,37 @@ def _date(pattern: str, order: str) -> Format:
 
 
 def _dates(day_first: bool) -> list[Format]:
-    year, month = r"(?:19|20)\d\d", f"(?=[A-S])(?:{'|'.join(MONTHS)})"
-    ymd = _date(rf"{year}[-/.]\d\d[-/.]\d\d", "ymd")
-    dmy = _date(rf"\d\d?(?:[-/.]\d\d?[-/.]| {month} ){year}", "dmy")
-    mdy = _date(rf"(?:\d\d?[-/]\d\d?[-/]|{month} \d\d?, ){year}", "mdy")
+    year, month, day = r"(?:19|20)\d\d", f"(?=[A-S])(?:{'|'.join(MONTHS + SHORT_MONTHS)})", rf"\d\d?{ORDINAL}?"
+    ymd = _date(rf"{year}(?:[-/.]\d\d[-/.]\d\d|-\d\d?-\d\d?|/\d\d?/\d\d?)", "ymd")
+    dmy = _date(rf"(?:\d\d?[-/.]\d\d?[-/.]|{day}(?: of | |-){month}(?:,? |-)){year}", "dmy")
+    mdy = _date(rf"(?:\d\d?[-/]\d\d?[-/]|{month} {day},? ){year}", "mdy")
     return [ymd, dmy, mdy] if day_first else [ymd, mdy, dmy]
 
 
-def _characters(kind: str, before: str, private: str, after: str = "") -> Format:
-    """Values with a ``private`` part in which digits stay digits, and letters stay letters of the same case."""
+def _characters(kind: str, pattern: str, lowest_digit: str = "0", last_letter: str = "Z") -> Format:
+    """Values in which digits stay digits, and letters stay letters of the same case."""
+    character = f"[{lowest_digit}-9A-{last_letter}a-{last_letter.lower()}]"
 
-    def part(value: Column, group: int) -> Column:
-        return F.regexp_extract(value, f"^({before})({private})({after})$", group)
+    def as_field(one: Column) -> Column:
+        def within(first: str, last: str) -> Column:
+            return field(F.ascii(F.upper(one)), ord(first), ord(last) - ord(first) + 1)
 
-    def as_field(character: Column) -> Column:
-        code = F.ascii(F.upper(character))
-        return F.when(code < ord("A"), field(code, ord("0"), 10)).otherwise(field(code, ord("A"), 26))
+        return F.when(one < "A", within(lowest_digit, "9")).otherwise(within("A", last_letter))
 
     def like(old: Column, code: Column) -> Column:
         return F.when(old >= "a", F.lower(F.char(code))).otherwise(F.char(code))
 
     def write(value: Column, numbers: Column) -> Column:
-        characters = F.zip_with(matches(part(value, 2), CHARACTER), numbers, like)
-        return F.concat(part(value, 1), replace_matches(part(value, 2), CHARACTER, characters), part(value, 3))
+        return replace_matches(value, character, F.zip_with(matches(value, character), numbers, like))
+
+    return Format(kind, pattern, lambda value: F.transform(matches(value, character), as_field), write)
+
 
-    pattern = f"(?:{before})(?:{private})(?:{after})"
-    return Format(kind, pattern, lambda value: F.transform(matches(part(value, 2), CHARACTER), as_field), write)
+def _ipv6_address() -> Format:
+    """Global and link-local addresses. Zeros stay, so an address is the same value with or without them written."""
+    group = r":\p{XDigit}{1,4}"
+    private = f"(?:{group}){{7}}|(?:{group}){{0,5}}:(?:{group}){{1,6}}"
+    return _between(r"[23]\p{XDigit}{3}|[Ff][Ee]80", _characters("ip_address", private, "1", "F"))
 
 
 def personal_formats(day_first: bool = False) -> list[Format]:
@@ -215,15 +281,16 @@ def personal_formats(day_first: bool = False) -> list[Format]:
     domain = r"@(?:[A-Za-z\d-]{1,63}+\.){1,8}[A-Za-z]{2,24}"
     assignment = r"""(?i:password|passwd|secret|token|api_?key)["']? ?[=:] ?["']?"""
     return [
-        _characters("email", "", mailbox, domain),
-        _characters("secret", assignment, r"""(?=[^\s"']{0,255}\d)[^\s"']{6,256}"""),
+        _between("", _characters("email", mailbox), domain),
+        _between(assignment, _characters("secret", r"""(?=[^\s"']{0,255}\d)[^\s"']{6,256}""")),
         # The published prefixes of cloud access keys and of code-hosting tokens.
-        _characters("secret", "AKIA", r"[A-Z\d]{16}"),
-        _characters("secret", "gh[opsu]_", r"[A-Za-z\d]{36}"),
+        _between("AKIA", _characters("secret", r"[A-Z\d]{16}")),
+        _between("gh[opsu]_", _characters("secret", r"[A-Za-z\d]{36}")),
         _iban(),
-        _card(),
+        *_cards(),
         _social_security_number(),
         _ip_address(),
+        _ipv6_address(),
         *_phones(),
         *_dates(day_first),
     ]

@@ -77,9 +77,10 @@ def pseudonymize(
     What fails its validation, such as 30 February or a wrong check digit, is left as it is, as is all
     other text; names and street addresses are not recognised. ``day_first`` says how to read 03/04/2020.
 
-    Whoever has the key, or can read the query plan, can get the values back with ``restore``. The
-    exception is a date that was valid only in the other order of day and month: its pseudonym may be
-    valid in both.
+    Whoever has the key, or can read the query plan, can get the values back with ``restore``, though a
+    date may come back padded or with its month spelled out. The exception is a value that was valid only
+    in a second reading, such as the other order of day and month or the last four of five groups of
+    digits: its pseudonym may be valid in both.
 
     Texts of any length are read whole, and each row is treated alone, so repeated rows stay equal.
     A null text stays null and an empty one empty, with no pseudonyms. No rows give no rows.
