@@ -6,14 +6,20 @@ their names. Every stage reads texts of any length whole, passes nulls in other
 no rows for no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.llm.columns import spare_name, with_record
 from fareloom.llm.decontamination import drop_contaminated
+from fareloom.llm.packing import assemble_sequences, fill_layout, tokenize_pieces
 from fareloom.llm.pseudonyms import pseudonymized
 from fareloom.llm.queries import fit_quality_classifier, packing_layout, pseudonym_key, read_table, read_texts
 from fareloom.llm.simhash import drop_near_duplicates
+from fareloom.session import build_session
+from fareloom.sources.files import OwnFolder, StoragePath
 from fareloom.sources.scratch import new_folder
 
 
@@ -56,16 +62,56 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+def _publish(rows: DataFrame, root: StoragePath, name: str) -> None:
+    """Write under a hidden name and then rename, so that a result which exists is whole."""
+    draft = OwnFolder.create(root, "_draft")
+    try:
+        rows.write.parquet((draft / name).path)
+        (draft / name).move_to(root / name)
+    finally:
+        draft.remove()
+
+
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the documents of ``sf_dir`` and return the last result.
 
     Each result is written as Parquet to ``<folder>/<stage>`` and read again, so a lost executor repeats
     only its own tasks and every stage can be audited. The texts to train on are those of ``pseudonyms``.
     By default ``folder`` is a new one under ``spark.checkpoint.dir``.
+
+    A folder that holds results is refused, since they may be of other documents. With ``resume``, they
+    are taken as they are and a stopped run goes on from its first unfinished stage.
     """
-    folder = folder or new_folder(spark, "corpus").path
+    root = StoragePath(spark, folder) if folder else new_folder(spark, "corpus")
+    finished = [name for name, _ in STAGES if (root / name).exists()]
+    if finished and not (resume and finished == [name for name, _ in STAGES[: len(finished)]]):
+        raise FileExistsError(f"{root.path} holds {finished}; resume a stopped run or choose a new folder")
     docs = read_texts(spark, sf_dir, "documents", "*")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if name not in finished:
+            _publish(stage(spark, docs, sf_dir), root, name)
+        docs = spark.read.parquet((root / name).path)
     return docs
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The token ids of each sequence that a finished run laid out, and the offsets at which its pieces begin."""
+    texts, layout = (spark.read.parquet(f"{folder}/{name}") for name, _ in STAGES[-2:])
+    return assemble_sequences(fill_layout(layout, tokenize_pieces(texts)))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of input tables")
+    parser.add_argument("--output", required=True, help="folder for each stage's result and for 'sequences'")
+    parser.add_argument("--resume", action="store_true", help="go on with a stopped run of the same input and key")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    root = StoragePath(spark, args.output)
+    run(spark, args.data, args.output, args.resume)
+    if not (root / "sequences").exists():
+        _publish(training_sequences(spark, args.output), root, "sequences")
+
+
+if __name__ == "__main__":
+    main()

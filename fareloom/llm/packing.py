@@ -23,6 +23,7 @@ from tokenizers import Tokenizer
 from fareloom.llm.batches import Words, text_slices
 from fareloom.llm.columns import text_of
 from fareloom.llm.vocabularies import read_vocabulary
+from fareloom.operators.joins import join_by_key
 from fareloom.sources.scratch import materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -214,6 +215,23 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int =
     return placed.select("row.*", "sequence_id", "offset")
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Add ``ids_crc32``, which stands for a piece's ``ids`` in a layout."""
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def fill_layout(layout: DataFrame, pieces: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """Give the ``ids`` of ``pieces`` to the rows of a layout that was packed with only their checksums.
+
+    Pieces are matched by id, number, length and checksum. Null ids match each other, and a repeated piece
+    fills each of its places. Reading the result fails if a place has no piece, as when a text has changed.
+    """
+    key = [id_column, "piece", "length", "ids_crc32"]
+    filled = join_by_key(layout.drop("ids"), with_checksums(pieces).select(*key, "ids").dropDuplicates(key), key)
+    missing = F.raise_error(F.concat_ws(" ", F.lit("the layout does not fit the text of document"), id_column))
+    return filled.withColumn("ids", F.coalesce("ids", missing))
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids`` end to end, and the ``offsets`` at which its pieces begin."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")

@@ -15,7 +15,7 @@ from fareloom.llm.decontamination import find_overlap
 from fareloom.llm.html_extraction import train_text_extractor
 from fareloom.llm.language_id import train_language_identifier
 from fareloom.llm.language_model import train_language_model
-from fareloom.llm.packing import pack_pieces, tokenize_pieces
+from fareloom.llm.packing import pack_pieces, tokenize_pieces, with_checksums
 from fareloom.llm.pseudonyms import pseudonymize
 from fareloom.llm.quality_classifier import QualityClassifier, train_quality_classifier
 from fareloom.llm.quality_rules import apply_quality_rules
@@ -58,7 +58,7 @@ def fit_quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassif
 
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its token ids."""
-    return pack_pieces(tokenize_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_pieces(with_checksums(tokenize_pieces(docs)).drop("ids"))
 
 
 def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,18 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from tokenizers import Tokenizer
 
 from fareloom.llm import queries
-from fareloom.llm.packing import TOKENIZER_FILE, SumOfSquares, assemble_sequences, pack_pieces, tokenize_pieces
+from fareloom.llm.packing import (
+    TOKENIZER_FILE,
+    SumOfSquares,
+    assemble_sequences,
+    fill_layout,
+    pack_pieces,
+    tokenize_pieces,
+)
 from fareloom.llm.vocabularies import read_vocabulary
 from tests.llm.support import ODD_ROWS, assert_only_replaced, documents, in_order, table, with_clashing_columns
 
@@ -89,5 +97,14 @@ def test_assembled_sequences_give_back_every_piece(spark):
         assert row.offset in sequences[row.sequence_id].offsets
 
 
+def test_a_layout_is_filled_only_from_the_texts_that_it_was_made_for(spark):
+    docs = documents(spark, ODD_ROWS)
+    layout = queries.packing_layout(docs)
+    filled = fill_layout(layout, tokenize_pieces(docs)).select("doc_id", "piece", "start", "length", "ids")
+    assert in_order(filled.collect()) == plain_pieces(ODD_ROWS, 4096)
+    with pytest.raises(SparkRuntimeException, match="does not fit the text of document 1003"):
+        fill_layout(layout, tokenize_pieces(docs.replace("one", "two", "text"))).collect()
+
+
 def test_no_documents_give_no_rows(spark):
     assert queries.packing_layout(documents(spark, [])).collect() == []

@@ -4,8 +4,10 @@ import pytest
 
 import corpus_pipeline
 from fareloom.llm.__main__ import main
+from fareloom.llm.packing import tokenize_pieces
 from fareloom.sources.scratch import materialize
 from tests.llm.support import ODD_ROWS, assert_only_replaced, documents, in_order, prose, table, with_clashing_columns
+from tests.support import Stop, data_files, stop
 
 ITEM, ADDRESS = prose(500, 30), "jo.doe42@mail.example.com"
 GOOD = [{"doc_id": number, "text": prose(100 + number, 60 + 10 * number)} for number in range(30)]
@@ -34,6 +36,27 @@ def test_only_clean_documents_are_packed(spark, folder, tmp_path):
         assert sorted(row.doc_id for row in result.collect()) == [*range(30), 63]
 
 
+def test_a_stopped_run_resumes_and_ends_with_the_ids_of_the_kept_texts(spark, folder, tmp_path, monkeypatch):
+    command = ["--data", folder, "--output", str(tmp_path)]
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(corpus_pipeline, "drop_contaminated", stop)
+        corpus_pipeline.main(command)
+    finished = data_files(tmp_path)
+    with pytest.raises(FileExistsError, match="near_duplicates"):
+        corpus_pipeline.main(command)
+    for _ in range(2):
+        corpus_pipeline.main([*command, "--resume"])
+    assert finished < data_files(tmp_path) and not list(tmp_path.glob("_*"))
+
+    texts, sequences = (spark.read.parquet(str(tmp_path / name)) for name in ("pseudonyms", "sequences"))
+    pieces = [
+        row.ids[4 * start : 4 * end]
+        for row in sequences.collect()
+        for start, end in zip(row.offsets, [*row.offsets[1:], 4096])
+    ]
+    assert len(pieces) == 31 and sorted(pieces) == sorted(row.ids for row in tokenize_pieces(texts).collect())
+
+
 def test_a_single_job_runs_from_the_command_line(spark, folder, tmp_path):
     main(["benchmark-overlap", "--data", folder, "--output", str(tmp_path / "overlap")])
     assert spark.read.parquet(str(tmp_path / "overlap")).where("contaminated").first().doc_id == 62
