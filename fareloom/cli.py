@@ -19,7 +19,7 @@ from fareloom.jobs.full_run import run_all_layers, run_to_verdicts
 from fareloom.jobs.ingest import PriceService, ingest_fares
 from fareloom.jobs.lake import Lake
 from fareloom.jobs.migration import convert_tables
-from fareloom.jobs.restatement import corrected_rows, restate_holidays
+from fareloom.jobs.restatement import corrected_rows, restate_holidays, restate_star_schema
 from fareloom.models.forecast import Forecaster, ForecastRules
 from fareloom.models.forest import ForestSettings
 from fareloom.operators.cleansing import conform_quotes
@@ -150,9 +150,11 @@ def run_all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def restate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Correct the enriched table for the holiday rules, one-off dates and substitute days of a data folder."""
+    """Correct the enriched and gold tables for the holiday rules, one-off dates and substitute days of a data folder."""
     data, lake = Inputs(spark, args.data), _lake(spark, args)
     lookups = restate_holidays(lake, *map(data.table, ("airports", "holiday_rules", "holiday_dates")))
+    if lake.fact.exists():
+        restate_star_schema(lake, lookups)
     return corrected_rows(lake, lookups)
 
 

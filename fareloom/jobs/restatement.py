@@ -1,16 +1,19 @@
-"""Correcting the stored enriched table after the holiday calendar has changed."""
+"""Correcting the stored enriched table and star schema after the holiday calendar has changed."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.jobs.gold import export_fact, load_holidays
 from fareloom.jobs.lake import Lake
 from fareloom.operators.holidays import END_NAMES, complete_calendar, enrich_holidays, with_calendar_value
 from fareloom.operators.joins import broadcast_if_small, join_by_key
 from fareloom.schema import HOLIDAY_FIELDS, ROUTE_DATE
+from fareloom.sources.files import StoragePath
 from fareloom.sources.lookups import Lookups
 from fareloom.sources.scratch import materialize, scratch_folder
+from fareloom.sources.tables import RouteTable
 
 
 def restate_holidays(
@@ -26,16 +29,31 @@ def restate_holidays(
     years = years or stored.agg(F.collect_set(F.year("departure_date"))).first()[0]
     lookups = Lookups(airports, lake.holiday_calendar.write(complete_calendar(rules, years, one_offs)))
 
-    before = [F.struct(*END_NAMES).alias("before"), F.col("holiday_name").alias("previous_holiday_name")]
-    differing = enrich_holidays(stored.select(*key, *before), lookups).where(F.struct(*END_NAMES) != F.col("before"))
     with scratch_folder(lake.spark) as scratch:
         previous = F.max("previous_holiday_name").alias("previous_holiday_name")
-        changed = materialize(differing.groupBy(*key).agg(previous), scratch)
+        changed = materialize(_outdated(stored, key, lookups).groupBy(*key).agg(previous), scratch)
         lake.holiday_corrections.upsert(changed, key)
-        lake.enriched.merge(stored, lambda rows, _: enrich_holidays(rows.drop(*HOLIDAY_FIELDS), lookups), changed)
+        _enrich_again(lake.enriched, changed, lookups)
     return lookups
 
 
+def restate_star_schema(lake: Lake, lookups: Lookups) -> None:
+    """Give the fact, and its export if there is one, the holidays of ``lookups``.
+
+    New holidays reach their dimension before the fact uses them, and those no longer used keep their
+    keys. Only buckets and export files with a changed row are rewritten. A correction that is stopped
+    or repeated ends with the same tables.
+    """
+    with scratch_folder(lake.spark) as scratch:
+        changed = materialize(_outdated(lake.fact.read(), ROUTE_DATE, lookups).distinct(), scratch)
+        if not changed.isEmpty():
+            load_holidays(lake, changed)
+            _enrich_again(lake.fact, changed, lookups)
+    # A stopped correction may have left the export's folder without any file.
+    if StoragePath(lake.spark, lake.export.path).exists():
+        export_fact(lake)
+
+
 def corrected_rows(lake: Lake, lookups: Lookups) -> DataFrame:
     """The stored rows that were corrected, with their ``previous_holiday_name`` and whether a day ``is_substitute``."""
     corrections = lake.holiday_corrections.read()
@@ -45,5 +63,16 @@ def corrected_rows(lake: Lake, lookups: Lookups) -> DataFrame:
     return flagged.select(*rows.columns, at_either_end.alias("is_substitute"))
 
 
+def _outdated(stored: DataFrame, key: Sequence[str], lookups: Lookups) -> DataFrame:
+    """For each row whose holidays differ from the calendar's: its key, the right ones and ``previous_holiday_name``."""
+    before = [F.struct(*END_NAMES).alias("before"), F.col("holiday_name").alias("previous_holiday_name")]
+    again = enrich_holidays(stored.select(*key, *before), lookups)
+    return again.where(F.struct(*END_NAMES) != F.col("before")).drop("before")
+
+
+def _enrich_again(table: RouteTable, changed: DataFrame, lookups: Lookups) -> None:
+    table.merge(table.read(), lambda rows, _: enrich_holidays(rows.drop(*HOLIDAY_FIELDS), lookups), changed)
+
+
 def _departure_key(lake: Lake) -> list[str]:
     return list(dict.fromkeys([*lake.enriched.layout().by, *ROUTE_DATE]))

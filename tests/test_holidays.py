@@ -2,12 +2,14 @@ import datetime
 
 import pytest
 
-from fareloom.jobs.restatement import corrected_rows, restate_holidays
+from fareloom import cli
+from fareloom.jobs import gold
+from fareloom.jobs.restatement import corrected_rows, restate_holidays, restate_star_schema
 from fareloom.operators.holidays import BuiltinLookups, airport_calendar, enrich_holidays, holiday_calendar
 from fareloom.plans.holidays import CALENDAR_YEARS, restate_enriched_holidays
 from fareloom.schema import ROUTE_DATE
 from fareloom.sources.lookups import Lookups
-from tests.support import Stop, make_table, rows_of, stop
+from tests.support import Stop, assert_same_rows, data_files, make_table, rows_of, stop
 
 # Route and date, then the flags of both ends, the route's flag and its holiday.
 DEPARTURES = [
@@ -115,3 +117,47 @@ def test_a_stopped_or_repeated_correction_ends_with_the_same_table(spark, lake,
         (2, 1, "Feast (observed)"),
         (3, 0, None),
     ]
+
+
+@pytest.fixture
+def exported_lake(spark, lake, lookups):
+    """Three departures from 14 July 2024, of which the first is a holiday."""
+    quotes = make_table(spark, "fare_quotes", [{"departure_date": f"2024-07-{day}"} for day in (14, 15, 16)])
+    lake.enriched.create(enrich_holidays(quotes, lookups))
+    gold.build_gold(lake, lookups.airports)
+    gold.export_fact(lake)
+    return lake
+
+
+def test_a_correction_of_the_star_schema_survives_a_stop_before_each_write(spark, exported_lake, lookups, monkeypatch):
+    lake, fair = exported_lake, {"country_code": "GB", "holiday_date": "2024-07-16", "holiday_name": "Fair"}
+    moved = Lookups(lookups.airports, make_table(spark, "holiday_dates", [fair]))
+    [old_member] = rows_of(lake.dim_holiday.read(), "holiday_name", "holiday_key")
+    for table, write in ((lake.dim_holiday, "append"), (lake.fact, "merge"), (lake.export, "append")):
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            patch.setattr(table, write, stop)
+            restate_star_schema(lake, moved)
+    restate_star_schema(lake, moved)
+    assert rows_of(lake.export.read(), "departure_date", "is_holiday_route", "holiday_name") == [
+        ("2024-07-14", 0, None),
+        ("2024-07-15", 0, None),
+        ("2024-07-16", 1, "Fair"),
+    ]
+    assert_same_rows(lake.export.read(), lake.fact.read())
+    new_member, kept_member = rows_of(lake.dim_holiday.read(), "holiday_name", "holiday_key")
+    assert new_member[0] == "Fair" and kept_member == old_member
+
+    files = data_files(lake.root)
+    restate_star_schema(lake, moved)
+    assert data_files(lake.root) == files
+
+
+def test_the_restate_command_corrects_every_layer(spark, exported_lake, lookups, tmp_path):
+    rules = make_table(spark, "holiday_rules", [{"rule_kind": "fixed", "rule_month": 7, "rule_day": 14}])
+    tables = {"airports": lookups.airports, "holiday_rules": rules}
+    for name, rows in (tables | {"holiday_dates": make_table(spark, "holiday_dates", [])}).items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    cli.main(["restate", "--lake", exported_lake.root, "--data", str(tmp_path)])
+    expected = [("2024-07-14", "Feast"), ("2024-07-15", "Feast (observed)"), ("2024-07-16", None)]
+    for table in (exported_lake.enriched, exported_lake.fact, exported_lake.export):
+        assert rows_of(table.read(), "departure_date", "holiday_name") == expected
