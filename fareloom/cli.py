@@ -150,7 +150,7 @@ def run_all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def restate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Correct the enriched and gold tables for the holiday rules, one-off dates and substitute days of a data folder."""
+    """Correct the enriched and gold tables for a data folder's holiday rules, one-off dates and substitute days."""
     data, lake = Inputs(spark, args.data), _lake(spark, args)
     lookups = restate_holidays(lake, *map(data.table, ("airports", "holiday_rules", "holiday_dates")))
     if lake.fact.exists():
