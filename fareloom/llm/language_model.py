@@ -2,39 +2,51 @@
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token per text.
 Every token of the training texts is counted, in a table that grows with the corpus. A bounded number
-of frequent words travels with the tasks, which takes all hot keys out of the shuffle; the other words
-find their counts by a join. ``maxent`` describes the model.
+of frequent words travels with the tasks, which takes all hot keys out of the shuffle. The other words
+are hashed into as many classes as the corpus calls for. One model chooses a frequent word or a class;
+each class has a stored model of its own that chooses among its words, and meets its tokens in a
+shuffle. So every word is foreseen from its history, however rare. ``maxent`` describes these models.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareloom.llm.batches import Words, text_slices
+from fareloom.llm.batches import Words, group_starts, text_slices
 from fareloom.llm.columns import text_of
-from fareloom.llm.maxent import CELLS, CONTEXT_WORDS, MaxEnt, cells_of, choose_cells
+from fareloom.llm.maxent import REACH, MaxEnt, histories, table_rows, word_hashes
 from fareloom.sources.scratch import materialize
 
 SMOOTHING = 0.5
 FREQUENT_WORDS = 262_144
 LONGEST_FREQUENT_WORD = 64
-HASH_ROWS = 16_384
+CLASS_TOKENS = 262_144
+CLASS_STEP_TOKENS = 65_536
+NO_CLASS = -1
 MIXING_STEPS = 2
 WEIGHT_BLOCKS = 256
+HISTORY = [f"back_{back}" for back in range(1, REACH + 1)]
 COUNTS = "token binary, count bigint"
 UPDATES = "block bigint, tokens bigint, change binary"
-PARTS = "token binary, tokens bigint, lift double, log_counts double"
+RARE_TOKENS = ", ".join(["word_class bigint", "token binary", *(f"{name} int" for name in HISTORY)])
+CLASS_MODELS = "word_class bigint, model binary"
+SUMS = "copies bigint, tokens bigint, known bigint, log_counts double, lift double"
+PARTS = f"{RARE_TOKENS}, tokens bigint, log_counts double, lift double"
 
 
 def _tokens(texts: list[bytes]) -> Words:
+    # Arrow would otherwise keep what earlier slices freed, where the weight tables cannot use it.
+    pa.default_memory_pool().release_unused()
     return Words.of([text.lower() for text in texts], ends=True)
 
 
@@ -45,7 +57,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _frequent_words(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` short words, most frequent first. A histogram gives the cut, so nothing is ranked."""
+    """At most ``limit`` of the most frequent short words, in byte order. A histogram gives the cut."""
     short = vocabulary.where(F.length("token") <= LONGEST_FREQUENT_WORD)
     bands = short.groupBy(F.floor(8 * F.log2("count"))).agg(F.min("count"), F.count("*")).collect()
     chosen, words = F.lit(False), 0
@@ -53,26 +65,40 @@ def _frequent_words(vocabulary: DataFrame, limit: int) -> pa.Table:
         words += size
         if words <= limit:
             chosen = F.col("count") >= lowest
-    return short.where(chosen).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+    return short.where(chosen).toArrow().sort_by("token")
 
 
-def _cell_masses(vocabulary: DataFrame, cell_starts: np.ndarray) -> np.ndarray:
-    """The smoothed counts of the whole vocabulary, added up by cell."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        masses = np.zeros(CELLS)
-        for batch in batches:
-            masses += np.bincount(cells_of(batch["token"], cell_starts), batch["count"].to_numpy() + SMOOTHING, CELLS)
-        yield pa.record_batch({"cell": np.arange(CELLS), "mass": masses})
-
-    totals = dict(vocabulary.mapInArrow(add_up, "cell bigint, mass double").groupBy("cell").sum("mass").collect())
-    return np.array([totals.get(cell, 0.0) for cell in range(CELLS)])
-
-
-def _learn_locally(batches: Iterator[pa.RecordBatch], model: MaxEnt) -> Iterator[pa.RecordBatch]:
-    own = replace(model, weights=model.weights.copy())
-    if tokens := own.learn(_tokens(texts) for _, texts in text_slices(batches)):
-        change = (own.weights - model.weights).astype(np.float16).ravel()
+@dataclass(frozen=True)
+class ContextModel:
+    """The model that travels with the tasks. Its outcomes are the frequent ``words``, then the classes of the rest."""
+
+    words: pa.Array
+    classes: int
+    maxent: MaxEnt
+
+    def encode(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The history and the outcome of each token."""
+        hashes = word_hashes(tokens.distinct)
+        rank = pc.index_in(tokens.distinct, self.words).fill_null(-1).to_numpy()
+        outcomes = np.where(rank >= 0, rank, len(self.words) + hashes % self.classes)
+        return histories(tokens, hashes), outcomes[tokens.index]
+
+    def lifts(self, tokens: Words) -> np.ndarray:
+        """For each token, log10 of how much likelier its history makes it or, if it is rare, its class."""
+        return self.maxent.lifts(*self.encode(tokens))
+
+    def rare_tokens(self, tokens: Words, history: np.ndarray, outcomes: np.ndarray) -> dict:
+        """The ``RARE_TOKENS`` columns of the tokens whose outcome is a class."""
+        rare = np.flatnonzero(outcomes >= len(self.words))
+        columns = {"word_class": outcomes[rare] - len(self.words), "token": tokens.distinct.take(tokens.index[rare])}
+        return columns | dict(zip(HISTORY, history.take(rare, axis=1)))
+
+
+def _learn_locally(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    model = shared.value
+    own = replace(model.maxent, weights=model.maxent.weights.copy())
+    if tokens := own.learn(model.encode(_tokens(texts)) for _, texts in text_slices(batches)):
+        change = (own.weights - model.maxent.weights).astype(np.float16).ravel()
         blocks = [block.tobytes() for block in np.array_split(change, WEIGHT_BLOCKS)]
         yield pa.record_batch({"block": range(WEIGHT_BLOCKS), "tokens": [tokens] * WEIGHT_BLOCKS, "change": blocks})
 
@@ -89,44 +115,154 @@ def _average_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"block": [block], "tokens": [tokens], "change": [mean]})
 
 
-def _mix(model: MaxEnt, texts: DataFrame) -> MaxEnt:
+def _mix(model: ContextModel, texts: DataFrame) -> ContextModel:
     """Let every task take gradient steps on its own texts, and move the weights by their mean change."""
-    changes = texts.mapInArrow(partial(_learn_locally, model=model), UPDATES)
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast(model)
+    # Each task reports a whole table, which grows with the corpus, so there is only one task per core.
+    changes = texts.coalesce(context.defaultParallelism).mapInArrow(partial(_learn_locally, shared=shared), UPDATES)
     blocks = sorted(changes.repartition("block").mapInArrow(_average_changes, UPDATES).collect())
+    shared.destroy()
     if not blocks:
         return model
     change = np.frombuffer(b"".join(block.change for block in blocks), np.float16)
-    return replace(model, weights=model.weights + change.reshape(model.weights.shape))
+    weights = model.maxent.weights + change.reshape(model.maxent.weights.shape)
+    return replace(model, maxent=replace(model.maxent, weights=weights))
+
+
+def _pack_class(word_class: int, **arrays: pa.Array | np.ndarray) -> pa.RecordBatch:
+    """A ``CLASS_MODELS`` row. A nested column in its place would slow down every token row that travels with it."""
+    lists = {name: pa.LargeListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
+    batch, sink = pa.record_batch(lists), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as writer:
+        writer.write(batch)
+    return pa.record_batch({"word_class": [word_class], "model": [sink.getvalue().to_pybytes()]})
+
+
+def _unpack_class(stored: bytes) -> list[pa.Array]:
+    return [column.values for column in pa.ipc.open_stream(stored).read_next_batch().columns]
+
+
+def _list_words(members: pa.Table) -> pa.Table:
+    [members] = members.sort_by("token").combine_chunks().to_batches()
+    return pa.table(_pack_class(members["word_class"][0].as_py(), words=members["token"], counts=members["count"]))
+
+
+def _by_class(models: DataFrame, tokens: DataFrame, key: Column) -> DataFrame:
+    """Rows dealt out by ``key``: for each class its model, then its tokens in a repeatable, mixed order."""
+    place = F.when(F.col("model").isNull(), 1 + F.pmod(F.xxhash64("token", *HISTORY), F.lit(2**31))).otherwise(0)
+    rows = tokens.unionByName(models, allowMissingColumns=True).repartition(key)
+    return rows.withColumn("place", F.shiftleft("word_class", 32) + place).sortWithinPartitions("place").drop("place")
+
+
+def _steps(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, rows = [], 0
+    for piece in pieces:
+        held.append(piece.drop_columns("model"))
+        rows += len(piece)
+        while rows >= CLASS_STEP_TOKENS:
+            joined = pa.concat_batches(held)
+            yield joined[:CLASS_STEP_TOKENS]
+            held, rows = [joined[CLASS_STEP_TOKENS:]], rows - CLASS_STEP_TOKENS
+    if rows:
+        yield pa.concat_batches(held)
+
 
+def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes | None, Iterator[pa.RecordBatch]]]:
+    """Each class of ``_by_class`` with its model, which may be null, and its tokens in batches of bounded size."""
+    pieces = (
+        batch[start:stop]
+        for batch in filter(len, batches)
+        for start, stop in pairwise([*group_starts(batch, ["word_class"]), len(batch)])
+    )
+    for word_class, own in groupby(pieces, lambda piece: piece["word_class"][0].as_py()):
+        first = next(own)
+        model = first["model"][0].as_py()
+        yield word_class, model, _steps(chain([first[1:] if model else first], own))
 
-def _score_parts(batches: Iterator[pa.RecordBatch], model: MaxEnt, frequent: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Per text, one row without a token for all its frequent words, and one row for each of its other words."""
-    log_counts = np.log10(frequent["count"].to_numpy() + SMOOTHING)
+
+def _encode_rare(tokens: pa.RecordBatch, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The history of each token, and its place among the words of its class or else -1."""
+    history = np.stack([tokens[name].to_numpy() for name in HISTORY])
+    return history, pc.index_in(tokens["token"], words).fill_null(-1).to_numpy()
+
+
+def _list_rare_tokens(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    model = shared.value
+    for _, texts in text_slices(batches):
+        tokens = _tokens(texts)
+        yield pa.record_batch(model.rare_tokens(tokens, *model.encode(tokens)))
+
+
+def _learn_classes(batches: Iterator[pa.RecordBatch], hash_rows: int | None) -> Iterator[pa.RecordBatch]:
+    for word_class, stored, steps in _classes(batches):
+        words, counts = _unpack_class(stored)
+        model = MaxEnt.untrained(counts.to_numpy() + SMOOTHING, hash_rows or table_rows(counts.sum().as_py()))
+        model.learn(_encode_rare(tokens, words) for tokens in steps)
+        yield _pack_class(word_class, words=words, counts=counts, weights=model.weights.astype(np.float16).ravel())
+
+
+def _score_parts(
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, log_counts: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Per text, one row without a class for all its frequent words, and one row for each of its other tokens."""
+    model = shared.value
     for batch, texts in text_slices(batches):
-        tokens, keys = _tokens(texts), batch.select(["id", "hash"])
-        lifts = model.lifts(tokens)
-        rank = pc.index_in(tokens.distinct, frequent["token"]).fill_null(-1).to_numpy()[tokens.index]
-        common, names = rank >= 0, ["id", "hash", "token", "tokens", "lift", "log_counts"]
+        tokens, keys = _tokens(texts), {name: batch[name] for name in ("id", "hash")}
+        history, outcomes = model.encode(tokens)
+        lifts, common = model.maxent.lifts(history, outcomes), outcomes < len(model.words)
 
-        per_text = partial(np.bincount, tokens.text[common], minlength=len(texts))
-        sums = [per_text(weights=values).astype(float) for values in (lifts[common], log_counts[rank[common]])]
-        yield pa.record_batch([*keys.columns, pa.nulls(len(texts), pa.binary()), per_text(), *sums], names)
+        text = tokens.text[~common]
+        rare = {name: key.take(text) for name, key in keys.items()} | model.rare_tokens(tokens, history, outcomes)
+        unset = {"tokens": pa.nulls(len(text), pa.int64()), "log_counts": pa.nulls(len(text), pa.float64())}
+        parts = pa.record_batch(rare | unset | {"lift": lifts[~common]})
+        yield parts
 
-        if not common.all():
-            pairs = tokens.text[~common] * len(tokens.distinct) + tokens.index[~common]
-            pairs, index, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-            text, word = np.divmod(pairs, len(tokens.distinct))
-            sums = [np.bincount(index, lifts[~common]), pa.nulls(len(pairs), pa.float64())]
-            yield pa.record_batch([*keys.take(text).columns, tokens.distinct.take(word), counts, *sums], names)
+        per_text = partial(np.bincount, tokens.text[common], minlength=len(texts))
+        sums = {
+            "word_class": np.full(len(texts), NO_CLASS),
+            "tokens": per_text(),
+            "log_counts": per_text(weights=log_counts[outcomes[common]]).astype(float),
+            "lift": per_text(weights=lifts[common]).astype(float),
+        }
+        yield pa.record_batch({field.name: pa.nulls(len(texts), field.type) for field in parts.schema} | keys | sums)
+
+
+def _score_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn parts into ``SUMS``. A rare token gains its count and its lift within its class; an unknown has neither."""
+    for word_class, stored, steps in _classes(batches):
+        if stored:
+            words, counts, weights = _unpack_class(stored)
+            masses = counts.to_numpy() + SMOOTHING
+            model = MaxEnt.with_weights(masses, weights.to_numpy())
+        for parts in steps:
+            ones, known, lifts = np.ones(len(parts), np.int64), np.zeros(len(parts), bool), np.zeros(len(parts))
+            if word_class == NO_CLASS:
+                sums = [ones, parts["tokens"], parts["tokens"], parts["log_counts"], parts["lift"]]
+            else:
+                log_counts = np.full(len(parts), math.log10(SMOOTHING))
+                if stored:
+                    history, outcomes = _encode_rare(parts, words)
+                    known = outcomes >= 0
+                    log_counts[known] = np.log10(masses[outcomes[known]])
+                    within = model.lifts(history.compress(known, axis=1), outcomes[known])
+                    lifts[known] = parts["lift"].to_numpy()[known] + within
+                sums = [0 * ones, ones, known * ones, log_counts, lifts]
+            names = ["id", "hash", "copies", "tokens", "known", "log_counts", "lift"]
+            yield pa.record_batch([parts["id"], parts["hash"], *sums], names)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A stored table of every ``token`` and its ``count``, its most frequent rows, and the context weights."""
+    """A stored table of every ``token`` and its ``count``, its most frequent rows, and the context weights.
+
+    ``class_models`` is a stored table with the words and weights of each class of rare words.
+    """
 
     vocabulary: DataFrame
     frequent: pa.Table
-    context: MaxEnt
+    context: ContextModel
+    class_models: DataFrame
     train_tokens: int
     distinct_tokens: int
 
@@ -140,24 +276,26 @@ class LanguageModel:
         """
         text = text_of(text_column)
         rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("hash"), text.alias("text"))
-        schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(PARTS)])
-        parts = rows.mapInArrow(partial(_score_parts, model=self.context, frequent=self.frequent), schema)
-
-        # Rows without a token get a key with a space, which spreads them over the join and matches no word.
-        wanted = F.coalesce("token", F.concat_ws(" ", F.lit(""), "id", "hash").cast("binary"))
-        counted = parts.join(self.vocabulary.withColumnRenamed("token", "word"), wanted == F.col("word"), "left")
-        known = F.col("token").isNull() | F.col("count").isNotNull()
-        log_counts = F.coalesce("log_counts", F.col("tokens") * F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING))
+        part_schema, sum_schema = (
+            StructType([*rows.drop("text").schema, *StructType.fromDDL(columns)]) for columns in (PARTS, SUMS)
+        )
+        log_counts = np.log10(self.frequent["count"].to_numpy() + SMOOTHING)
+        shared = docs.sparkSession.sparkContext.broadcast(self.context)
+        parts = rows.mapInArrow(partial(_score_parts, shared=shared, log_counts=log_counts), part_schema)
+
+        # Rows without a class need no model, so they are spread over all tasks.
+        key = F.when(F.col("word_class") == NO_CLASS, F.xxhash64("id", "hash")).otherwise(F.col("word_class"))
+        counted = _by_class(self.class_models, parts, key).mapInArrow(_score_classes, sum_schema)
         log_total = math.log10(self.train_tokens + SMOOTHING * (self.distinct_tokens + 1))
-        base = log_counts - F.col("tokens") * log_total
+        base = F.col("log_counts") - F.col("tokens") * log_total
 
         # Rows with the same id and text were added up together, and are parted again at the end.
-        copies = F.count_if(F.col("token").isNull())
+        copies = F.sum("copies")
         scores = counted.groupBy(F.col("id").alias(id_column), "hash").agg(
             (F.sum("tokens") / copies).cast("bigint").alias("n_tokens"),
-            (F.sum(F.when(known, F.col("tokens"))) / copies).cast("bigint").alias("n_known"),
+            (F.sum("known") / copies).cast("bigint").alias("n_known"),
             (F.sum(base) / copies).alias("base_score"),
-            (F.sum(base + F.when(known, F.col("lift")).otherwise(0)) / copies).alias("score"),
+            (F.sum(base + F.col("lift")) / copies).alias("score"),
             copies.alias("copies"),
         )
         return scores.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("hash", "copies")
@@ -166,7 +304,7 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame,
     text_column: str = "text",
-    hash_rows: int = HASH_ROWS,
+    hash_rows: int | None = None,
     mixing_steps: int = MIXING_STEPS,
     frequent_words: int = FREQUENT_WORDS,
 ) -> LanguageModel:
@@ -175,21 +313,33 @@ def train_language_model(
     The texts are dealt to ``mixing_steps`` shares. For each share, every task takes gradient steps from
     the same weights, and the changes are averaged in a shuffle (McDonald et al., "Distributed Training
     Strategies for the Structured Perceptron", 2010). ``score`` therefore varies a little with the
-    partitioning; the counts and ``base_score`` do not. ``hash_rows`` is the size of each template's table
-    and ``frequent_words`` the most counts that are sent to the tasks. Nothing else is collected.
+    partitioning; the counts and ``base_score`` do not. ``hash_rows`` is the size of each template's table,
+    which otherwise follows the number of tokens. ``frequent_words`` is the most words that are sent to
+    the tasks. The others are learned class by class, and neither they nor their weights are collected.
 
     Null reads as an empty text and a repeated row counts again. From no rows, every token is unknown.
     """
     texts = docs.select(text_of(text_column).alias("text"))
     counts = texts.mapInArrow(_count_tokens, COUNTS).groupBy("token").agg(F.sum("count").alias("count"))
     vocabulary = materialize(counts)
-    train_tokens, distinct_tokens = vocabulary.agg(F.sum("count"), F.count("*")).first()
+    train_tokens, distinct_tokens = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
     frequent = _frequent_words(vocabulary, frequent_words)
-    words = frequent["token"].combine_chunks()
-    cell_starts = choose_cells(words, frequent["count"].to_numpy())
-    context_words = pa.array(words[:CONTEXT_WORDS].to_pylist(), pa.binary())
-    model = MaxEnt.untrained(cell_starts, _cell_masses(vocabulary, cell_starts), context_words, hash_rows)
+    frequent_counts = frequent["count"].to_numpy()
+    classes = max(1, math.ceil((train_tokens - frequent_counts.sum()) / CLASS_TOKENS))
+    lowest = int(frequent_counts.min(initial=train_tokens + 1))
+    rare = vocabulary.where((F.length("token") > LONGEST_FREQUENT_WORD) | (F.col("count") < lowest))
+    by_class = rare.withColumn("word_class", F.pmod(F.xxhash64("token"), F.lit(classes))).groupBy("word_class")
+    class_masses = dict(by_class.agg(F.sum(F.col("count") + SMOOTHING)).collect())
+
+    masses = np.append(frequent_counts + SMOOTHING, [class_masses.get(number, 0.0) for number in range(classes)])
+    maxent = MaxEnt.untrained(masses, hash_rows or table_rows(train_tokens))
+    model = ContextModel(frequent["token"].combine_chunks(), classes, maxent)
     for share in range(mixing_steps):
         model = _mix(model, texts.where(F.pmod(F.xxhash64("text"), F.lit(mixing_steps)) == share))
-    return LanguageModel(vocabulary, frequent, model, train_tokens or 0, distinct_tokens)
+
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    rare_tokens = texts.mapInArrow(partial(_list_rare_tokens, shared=shared), RARE_TOKENS)
+    lessons = _by_class(by_class.applyInArrow(_list_words, CLASS_MODELS), rare_tokens, F.col("word_class"))
+    class_models = materialize(lessons.mapInArrow(partial(_learn_classes, hash_rows=hash_rows), CLASS_MODELS))
+    return LanguageModel(vocabulary, frequent, model, class_models, train_tokens, distinct_tokens)

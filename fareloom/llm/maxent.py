@@ -2,32 +2,36 @@
 
     P(word | history) = P(class | history) * P(word | class, history)
 
-Both factors are softmaxes: the unigram share of an outcome, times the exponential of the weights that
+Every factor is a softmax: the unigram share of an outcome, times the exponential of the weights that
 the history's features give it. With all weights zero, the model is the unigram model.
 
-The vocabulary is cut, in byte order, into cells of about equal frequency, and ``WIDTH`` neighbouring
-cells form a class. A frequent word fills a cell alone; rare words that begin alike share one, and so
-share weights. Each softmax thus has ``WIDTH`` terms, however large the vocabulary is.
+The outcomes are cut, in their given order, into ``WIDTH`` classes of about equal frequency, and each
+class is cut again until every outcome stands alone. Each softmax thus has ``WIDTH`` terms, however
+large the vocabulary is. In a history, every word stands for itself by the hash of all its bytes.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 
 from fareloom.llm.batches import Words
 
 # Sixteen single-precision weights are as long as a cache line.
 WIDTH = 16
-CELLS = WIDTH * WIDTH
 # How many words back each feature looks: a bigram, a trigram and two skip-grams.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
-# In a history, so many of the most frequent words stand for themselves and the others for their cell.
-CONTEXT_WORDS = 700
-TEXT_START = CELLS
+REACH = max(map(max, TEMPLATES))
+TEXT_START = 0
+SPARK_HASH_SEED = 42
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+HALF = np.uint64(32)
+HASH_ROWS = 16_384
+ROWS_PER_ROOT_TOKEN = 8
 CHUNK_TOKENS = 8192
 
 STEP_SIZE = 0.35
@@ -35,100 +39,132 @@ PRIOR_STRENGTH = 3.0
 WEIGHT_LIMIT = 8.0
 
 
-def _sort_keys(words: pa.Array) -> np.ndarray:
-    """The first eight bytes of each word, as numbers that sort like the words."""
-    return words.to_numpy(zero_copy_only=False).astype("S8").view(">u8").astype(np.uint64)
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """What Spark's ``xxhash64`` gives for each word."""
+    hashes = map(xxhash.xxh64_intdigest, words.to_numpy(zero_copy_only=False), repeat(SPARK_HASH_SEED))
+    return np.fromiter(hashes, np.uint64, len(words)).view(np.int64)
 
 
-def choose_cells(words: pa.Array, counts: np.ndarray) -> np.ndarray:
-    """The sort key at which each cell starts. The empty word, which ends a text, has the first to itself."""
-    keys, index = np.unique(_sort_keys(words), return_inverse=True)
-    reached = np.cumsum(np.bincount(index, counts)) * (CELLS - 2) // max(counts.sum(), 1)
-    return np.union1d(np.array([0, 1], np.uint64), keys[np.diff(reached, prepend=0) > 0])
+def histories(tokens: Words, hashes: np.ndarray) -> np.ndarray:
+    """Row ``n - 1`` has, for each token, the hash of the word ``n`` places before it in its text."""
+    symbols = (hashes >> 32).astype(np.int32)[tokens.index]
+    earlier = np.full((REACH, len(symbols)), TEXT_START, np.int32)
+    for back, row in enumerate(earlier, 1):
+        np.copyto(row[back:], symbols[:-back], where=tokens.text[back:] == tokens.text[:-back])
+    return earlier
 
 
-def cells_of(words: pa.Array, cell_starts: np.ndarray) -> np.ndarray:
-    return np.searchsorted(cell_starts, _sort_keys(words), side="right") - 1
+def table_rows(tokens: int) -> int:
+    """The size of each template's table for so many training tokens. It has no upper bound."""
+    return HASH_ROWS + ROWS_PER_ROOT_TOKEN * math.isqrt(tokens)
+
+
+def _features(history: np.ndarray) -> np.ndarray:
+    """For each template and token, a hash of the words that the template looks at."""
+    features = np.zeros((len(TEMPLATES), history.shape[1]), np.uint64)
+    for feature, distances in zip(features, TEMPLATES):
+        for back in distances:
+            feature ^= history[back - 1].view(np.uint32)
+            feature *= HASH_MULTIPLIER
+            feature ^= feature >> HALF
+    return features
+
+
+def _class_tree(masses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``paths`` and ``shares`` of a ``MaxEnt`` whose outcomes have these positive masses."""
+    paths, shares, softmaxes = [], [], 0
+    undecided, parents = np.arange(len(masses)), np.zeros(len(masses), np.int64)
+    while len(undecided):
+        _, first, node, sizes = np.unique(parents, return_index=True, return_inverse=True, return_counts=True)
+        own = masses[undecided] / np.bincount(node, masses[undecided])[node]
+        by_mass = ((np.cumsum(own) - own / 2 - node) * WIDTH).astype(np.int64).clip(0, WIDTH - 1)
+        slots = node * WIDTH + np.where(sizes[node] <= WIDTH, np.arange(len(node)) - first[node], by_mass)
+        paths.append(np.full(len(masses), -1, np.int32))
+        paths[-1][undecided] = softmaxes * WIDTH + slots
+        shares.append(np.bincount(slots, own, len(sizes) * WIDTH).astype(np.float32))
+        softmaxes += len(sizes)
+        shared = np.bincount(slots)[slots] > 1
+        undecided, parents = undecided[shared], slots[shared]
+    return np.array(paths), np.concatenate(shares).reshape(-1, WIDTH)
 
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """Softmax 0 chooses the class and softmax ``1 + c`` the cell within class ``c``.
+    """A tree of softmaxes with a leaf for each outcome.
 
+    ``paths`` has, per level and outcome, ``softmax * WIDTH + choice``, or -1 below the outcome's leaf.
     ``shares`` has a row of unigram shares per softmax. ``weights`` has a table per template, in which
     a feature and a softmax are hashed to one row of ``WIDTH`` weights.
     """
 
-    cell_starts: np.ndarray
-    context_words: pa.Array
+    paths: np.ndarray
     shares: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, cell_starts: np.ndarray, masses: np.ndarray, context_words: pa.Array, rows: int) -> "MaxEnt":
-        by_class = masses.reshape(WIDTH, WIDTH) + 1e-12
-        shares = np.vstack([by_class.sum(axis=1), by_class])
-        shares = (shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(cell_starts, context_words, shares, np.zeros((len(TEMPLATES), rows, WIDTH), np.float32))
-
-    def _features(self, tokens: Words, cells: np.ndarray) -> np.ndarray:
-        """For each template and token, a hash of the words that the template looks at."""
-        rank = pc.index_in(tokens.distinct, self.context_words).fill_null(-1).to_numpy()
-        symbols = np.where(rank >= 0, TEXT_START + 1 + rank, cells).astype(np.uint64)[tokens.index]
-        features = np.zeros((len(TEMPLATES), len(symbols)), np.uint64)
-        for feature, distances in zip(features, TEMPLATES):
-            for back in distances:
-                earlier = np.full_like(symbols, TEXT_START)
-                np.copyto(earlier[back:], symbols[:-back], where=tokens.text[back:] == tokens.text[:-back])
-                feature[:] = (feature * HASH_MULTIPLIER >> np.uint64(32)) ^ earlier
-        return features.view(np.int64)
-
-    def _choices(self, tokens: Words) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Both softmaxes of each chunk of tokens: its place, weight rows, outcomes, their shares, and all odds."""
-        cells = cells_of(tokens.distinct, self.cell_starts)
-        features = self._features(tokens, cells)
-        for start in range(0, len(tokens.index), CHUNK_TOKENS):
-            chunk = slice(start, start + CHUNK_TOKENS)
-            word_class, member = np.divmod(cells[tokens.index[chunk]], WIDTH)
-            for softmax, outcome in ((np.zeros_like(word_class), word_class), (1 + word_class, member)):
-                rows = (features[:, chunk] * (WIDTH + 1) + softmax) % self.weights.shape[1]
+    def untrained(cls, masses: np.ndarray, rows: int) -> "MaxEnt":
+        return cls.with_weights(masses, np.zeros((len(TEMPLATES), rows, WIDTH), np.float32))
+
+    @classmethod
+    def with_weights(cls, masses: np.ndarray, weights: np.ndarray) -> "MaxEnt":
+        return cls(*_class_tree(masses + 1e-12), weights.astype(np.float32).reshape(len(TEMPLATES), -1, WIDTH))
+
+    def _choices(self, history: np.ndarray, outcomes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Each level of each chunk of tokens: their places, weight rows, choices, those choices' shares, all odds."""
+        for start in range(0, len(outcomes), CHUNK_TOKENS):
+            features = _features(history[:, start : start + CHUNK_TOKENS])
+            places = start + np.arange(features.shape[1])
+            for level in self.paths:
+                slots = level.take(outcomes.take(places))
+                going_on = np.flatnonzero(slots >= 0)
+                if not len(going_on):
+                    break
+                places, slots, features = places.take(going_on), slots.take(going_on), features.take(going_on, axis=1)
+                softmax = slots // WIDTH
+                mixed = (features ^ softmax.astype(np.uint64) * HASH_MULTIPLIER) * HASH_MULTIPLIER >> HALF
+                rows = (mixed * np.uint64(self.weights.shape[1]) >> HALF).view(np.int64)
                 odds = self.weights[0].take(rows[0], axis=0)
                 for table, row in zip(self.weights[1:], rows[1:]):
                     odds += table.take(row, axis=0)
                 np.exp(odds, out=odds)
                 odds *= self.shares.take(softmax, axis=0)
-                yield chunk, rows, outcome, self.shares[softmax, outcome], odds
+                yield places, rows, slots - softmax * WIDTH, self.shares.take(slots), odds
 
-    def lifts(self, tokens: Words) -> np.ndarray:
-        """For each token, log10 of its probability in its context over its unigram probability."""
-        lifts = np.zeros(len(tokens.index))
-        for chunk, _, outcome, share, odds in self._choices(tokens):
-            lifts[chunk] += np.log10(odds[np.arange(len(odds)), outcome] / share / np.einsum("ij->i", odds))
+    def lifts(self, history: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+        """For each token, log10 of its outcome's probability in its context over its unigram probability."""
+        lifts = np.zeros(len(outcomes))
+        for places, _, choice, share, odds in self._choices(history, outcomes):
+            lifts[places] += np.log10(odds[np.arange(len(odds)), choice] / share / np.einsum("ij->i", odds))
         return lifts
 
-    def _feature_counts(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
+    def _feature_counts(self, history: np.ndarray, outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Observed and expected count of each weight's feature. Their difference is the likelihood's gradient."""
         observed, expected = np.zeros((2, len(TEMPLATES), self.weights[0].size), np.float32)
-        for _, rows, outcome, _, odds in self._choices(tokens):
-            # Arrays that were sent to a task carry a copy of their type, on which np.add.at is ten times slower.
-            chances = (odds / np.einsum("ij->i", odds)[:, None]).ravel().view(np.float32)
-            within_row, ones = np.tile(np.arange(WIDTH), len(odds)), np.ones(len(odds), np.float32)
-            for seen, foreseen, first in zip(observed, expected, rows * WIDTH):
-                np.add.at(seen, first + outcome, ones)
-                np.add.at(foreseen, np.repeat(first, WIDTH) + within_row, chances)
+        pairs = WIDTH // 2
+        within_row, ones = np.tile(np.arange(pairs), CHUNK_TOKENS), np.ones(CHUNK_TOKENS, np.float32)
+        for _, rows, choice, _, odds in self._choices(history, outcomes):
+            # Read as complex numbers, the chances are added two at a time.
+            chances = (odds / np.einsum("ij->i", odds)[:, None]).ravel().view(np.complex64)
+            for seen, foreseen, row in zip(observed, expected.view(np.complex64), rows):
+                np.add.at(seen, row * WIDTH + choice, ones[: len(row)])
+                np.add.at(foreseen, np.repeat(row * pairs, pairs) + within_row[: len(chances)], chances)
         return observed.reshape(self.weights.shape), expected.reshape(self.weights.shape)
 
-    def learn(self, batches: Iterator[Words]) -> int:
-        """Take one gradient step per batch, changing the weights in place, and return the number of tokens.
+    def _step(self, history: np.ndarray, outcomes: np.ndarray, curvatures: np.ndarray) -> None:
+        counts = self._feature_counts(history, outcomes)
+        for table, curvature, observed, expected in zip(self.weights, curvatures, *counts):
+            table += STEP_SIZE * np.log((observed + curvature) / (expected + curvature))
+            np.clip(table, -WEIGHT_LIMIT, WEIGHT_LIMIT, out=table)
+            curvature += STEP_SIZE * np.minimum(observed, expected)
+
+    def learn(self, batches: Iterable[tuple[np.ndarray, np.ndarray]]) -> int:
+        """Take one gradient step per batch of histories and outcomes, in place, and return the number of tokens.
 
         A step is the gradient over the curvature seen so far. Taking it as a logarithm of a ratio,
         as iterative scaling does, keeps a text that repeats one word from throwing a weight far off.
         """
-        curvature, tokens = np.full_like(self.weights, PRIOR_STRENGTH), 0
-        for batch in batches:
-            observed, expected = self._feature_counts(batch)
-            step = STEP_SIZE * np.log((observed + curvature) / (expected + curvature))
-            np.clip(self.weights + step, -WEIGHT_LIMIT, WEIGHT_LIMIT, out=self.weights)
-            curvature += STEP_SIZE * np.minimum(observed, expected)
-            tokens += len(batch.index)
+        curvatures, tokens = np.full_like(self.weights, PRIOR_STRENGTH), 0
+        for history, outcomes in batches:
+            self._step(history, outcomes, curvatures)
+            tokens += len(outcomes)
         return tokens

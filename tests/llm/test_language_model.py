@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from fareloom.llm import queries
+from fareloom.llm import language_model, queries
 from fareloom.llm.batches import Words
 from fareloom.llm.language_model import train_language_model
 from tests.llm.support import ODD_ROWS, documents, in_order, with_clashing_columns
@@ -67,6 +67,31 @@ def test_a_word_is_foreseen_across_another(spark, model):
     assert right.score - right.base_score > wrong.score - wrong.base_score + 0.5
 
 
+@pytest.mark.parametrize("frequent_words", [language_model.FREQUENT_WORDS, 801])
+def test_uncommon_words_that_begin_alike_foresee_each_other(spark, frequent_words):
+    # Made-up texts: 800 words are more frequent than those of the pairs, which differ only in their last letter.
+    common = " ".join(f"w{number}" for number in range(800))
+    right = ["departure-a destination-a", "departure-b destination-b"]
+    wrong = ["departure-a destination-b", "departure-b destination-a"]
+    model = train_language_model(documents(spark, [common] * 100 + right * 40), frequent_words=frequent_words)
+    scores = [row.score for row in sorted(model.score(documents(spark, right + wrong)).collect())]
+    assert min(scores[:2]) > max(scores[2:]) + 0.3
+
+
+def test_the_scores_of_all_next_words_add_up_to_one_over_several_classes(spark, training, monkeypatch):
+    monkeypatch.setattr(language_model, "CLASS_TOKENS", 2000)
+    model = train_language_model(documents(spark, training[:200] + [""] * 3000), frequent_words=5)
+    assert model.class_models.count() > 1 and b"" in model.frequent["token"].to_pylist()
+    texts = [b"open " + token for token, _ in model.vocabulary.collect()]
+    rows = sorted(model.score(documents(spark, [text.decode() for text in texts])).collect())
+    words = Words.of(texts, ends=True)
+    lifts, known = model.context.lifts(words), 0
+    for number, (row, (_, count)) in enumerate(zip(rows, model.vocabulary.collect())):
+        own = lifts[words.text == number]
+        known += (count + 0.5) * 10 ** (row.score - row.base_score - (own.sum() - own[1]))
+    assert (known + 0.5) / (model.train_tokens + 0.5 * (model.distinct_tokens + 1)) == pytest.approx(1, abs=1e-5)
+
+
 def test_held_out_documents_are_likelier_than_under_unigrams(spark, medium):
     docs = queries.read_table(spark, medium.folder, "documents").collect()
     learned = [row for row in docs if zlib.crc32(str(row.doc_id).encode()) % 5 != 1]
