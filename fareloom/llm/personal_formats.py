@@ -276,13 +276,13 @@ def _ipv6_address() -> Format:
 
 
 def personal_formats(day_first: bool = False) -> list[Format]:
-    """All formats, in the order in which they are tried. No pattern repeats anything without a bound."""
+    """All formats, in the order in which they are tried. Only a credential has no bound, and it never backtracks."""
     mailbox = r"[\w\xC0-ɏ][\w\xC0-ɏ.%+-]{0,63}+"
     domain = r"@(?:[A-Za-z\d-]{1,63}+\.){1,8}[A-Za-z]{2,24}"
     assignment = r"""(?i:password|passwd|secret|token|api_?key)["']? ?[=:] ?["']?"""
     return [
         _between("", _characters("email", mailbox), domain),
-        _between(assignment, _characters("secret", r"""(?=[^\s"']{0,255}\d)[^\s"']{6,256}""")),
+        _between(assignment, _characters("secret", r"""(?=[^\s"'\d]*+\d)[^\s"']{6,}+""")),
         # The published prefixes of cloud access keys and of code-hosting tokens.
         _between("AKIA", _characters("secret", r"[A-Z\d]{16}")),
         _between("gh[opsu]_", _characters("secret", r"[A-Za-z\d]{36}")),
