@@ -8,7 +8,7 @@ from fareloom.functions.routes import route_label
 from fareloom.operators.joins import join_by_key
 from fareloom.operators.ordered import first_per_key
 from fareloom.schema import ROUTE, ROUTE_DATE
-from fareloom.sources.price_service import PAGE_COLUMNS, RetryPolicy
+from fareloom.sources.price_service import PAGE_COLUMNS, RetryPolicy, replay_calls
 
 PAGE = (*ROUTE_DATE, "page_no")
 HTTP_OK = 200
@@ -31,6 +31,22 @@ def recorded_pages(requests: DataFrame, calls: DataFrame, policy: RetryPolicy =
     return asked.withColumn("error", F.lit(None).cast("string")).select(*PAGE_COLUMNS)
 
 
+def replayed_pages(requests: DataFrame, calls: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """Page and retry as a live fetch does, with each attempt answered by what a log of calls has for it."""
+    logged = calls.withColumns(
+        {
+            "refused": ~F.col("http_status").eqNullSafe(HTTP_OK),
+            "logged_attempt": F.col("attempt_no"),
+            # An attempt that is numbered below 1 counts as the first.
+            "attempt_no": F.greatest("attempt_no", F.lit(1)),
+        }
+    )
+    attempts = first_per_key(logged, [*PAGE, "attempt_no"], ["refused", "logged_attempt", "call_id"])
+    answer = ["page_no", "attempt_no", "http_status", "has_next", "payload"]
+    answers = attempts.groupBy(*ROUTE_DATE).agg(F.collect_list(F.struct(*answer)).alias("calls"))
+    return replay_calls(requests.select(*ROUTE_DATE).join(answers, list(ROUTE_DATE), "left"), policy)
+
+
 def request_outcomes(requests: DataFrame, pages: DataFrame) -> DataFrame:
     """Follow each request from page 1: its ``status``, how many ``pages`` arrived, and any ``error``.
 

@@ -2,9 +2,11 @@
 
 import datetime
 import json
+import math
 import time
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass, field, replace
 from http import HTTPStatus
 from http.client import HTTPException
 from itertools import count, islice
@@ -149,6 +151,42 @@ def fetch_pages(
     return requests.select(*ROUTE_DATE).repartition(tasks, *ROUTE_DATE).mapInPandas(fetch_partition, PAGES_SCHEMA)
 
 
+def replay_calls(requests: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """``fetch_pages`` for requests that carry their logged ``calls``, one for each page and attempt.
+
+    Waiting changes no logged answer, so a replay has neither waits nor a time limit.
+    """
+    at_once = replace(policy, interval_seconds=0)
+
+    def replay_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (
+            row
+            for batch in batches
+            for *request, calls in batch.itertuples(index=False, name=None)
+            for row in _follow_pages(tuple(request), _logged_service([] if calls is None else calls), at_once, math.inf)
+        )
+        while pages := list(islice(rows, PAGES_PER_BATCH)):
+            yield pd.DataFrame(pages, columns=PAGE_COLUMNS)
+
+    return requests.select(*ROUTE_DATE, "calls").mapInPandas(replay_partition, PAGES_SCHEMA)
+
+
+def _logged_service(calls: Iterable[Mapping]) -> PageFetcher:
+    """Answers one request: the n-th call for a page gets what was logged for its attempt n."""
+    answers, attempts = {(call["page_no"], call["attempt_no"]): call for call in calls}, Counter()
+
+    def fetch(origin: str, destination: str, date: datetime.date, page: int) -> Page:
+        attempts[page] += 1
+        call = answers.get((page, attempts[page]))
+        if call is None or pd.isna(call["http_status"]):
+            raise TimeoutError("no answer")
+        if call["http_status"] != HTTPStatus.OK:
+            raise ConnectionError(f"status {int(call['http_status'])}")
+        return Page(call["payload"], bool(call["has_next"]))
+
+    return fetch
+
+
 def _follow_pages(request: tuple, fetch: PageFetcher, policy: RetryPolicy, deadline: float) -> Iterator[tuple]:
     for page_no in count(1):
         try:
