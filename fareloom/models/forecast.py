@@ -14,7 +14,7 @@ from fareloom.models.forest import FareModels
 from fareloom.operators.cleansing import ticket_faults
 from fareloom.operators.history import pooled_mean, price_totals, priced_history
 from fareloom.operators.holidays import with_holiday_flag
-from fareloom.operators.joins import broadcast_if_small, join_by_key
+from fareloom.operators.joins import broadcast_if_few, join_by_key
 from fareloom.schema import FARE_CLASSES, HORIZONS, ROUTE_CLASS, ROUTE_CLASS_MONTH
 from fareloom.sources.lookups import Lookups
 
@@ -59,7 +59,7 @@ class Forecaster:
         if models.base_prices is None:
             raise ValueError("the models come without base prices; train them again")
         changes = change_curves(models.base_prices.sparkSession, models, rules)
-        return cls(changes, broadcast_if_small(models.base_prices), lookups, rules)
+        return cls(changes, broadcast_if_few(models.base_prices), lookups, rules)
 
     def curves(self, tickets: DataFrame) -> DataFrame:
         """One row per horizon for each ticket that can be judged."""

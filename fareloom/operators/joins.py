@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 # For a stored table this is its compressed size, which can be a small part of its size in memory.
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
+BROADCAST_LIMIT_ROWS = 250_000
 COPIES_PER_CHUNK = 1000
 
 
@@ -21,6 +22,15 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if size <= BROADCAST_LIMIT_BYTES else lookup
 
 
+def broadcast_if_few(lookup: DataFrame) -> DataFrame:
+    """Count a lookup of narrow rows, and ask for a broadcast if they are few, or else for a shuffle join.
+
+    This is for lookups whose known size misleads: it leaves out the rows that ``explode`` makes, and
+    repeated keys are stored in next to nothing. Spark trusts that size too, so it is not left to choose.
+    """
+    return F.broadcast(lookup) if lookup.count() <= BROADCAST_LIMIT_ROWS else lookup.hint("merge")
+
+
 def join_by_key(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows to a lookup with one row per key. Null keys match each other.
 

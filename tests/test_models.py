@@ -19,7 +19,8 @@ from fareloom.operators.cleansing import distinct_tickets
 from fareloom.operators.history import base_price_lookup
 from fareloom.plans.features import train_test_split
 from fareloom.schema import FARE_CLASSES, HORIZONS, TRIP
-from tests.support import day, make_table, rows_of
+from fareloom.sources.scratch import materialize
+from tests.support import day, final_plan, make_table, rows_of
 
 FEW_TREES = ForestSettings(trees=5)
 
@@ -225,3 +226,16 @@ def test_clusters_that_have_not_settled_are_reported(small, monkeypatch, caplog)
     monkeypatch.setattr(curve_clusters, "MAX_ITERATIONS", 1)
     cluster_routes(small.observations, starts=1)
     assert "not settled" in caplog.text
+
+
+@pytest.mark.parametrize("stored", [False, True])
+@pytest.mark.parametrize(("routes", "join"), [(10, "BroadcastHashJoin"), (30_000, "SortMergeJoin")])
+def test_base_prices_are_broadcast_only_for_few_routes(spark, lookups, routes, join, stored):
+    origins = spark.range(routes).select(F.col("id").cast("string").alias("origin"))
+    history = materialize(origins.crossJoin(make_table(spark, "fare_observations", [{}]).drop("origin")))
+    prices = base_price_lookup(history)
+    forecaster = Forecaster.of(FareModels({}, materialize(prices) if stored else prices), lookups)
+    verdicts = forecaster.verdicts(make_table(spark, "deal_requests", [{"origin": "7", "price": 99}]))
+    [price_join] = [line for line in final_plan(verdicts).splitlines() if "Join" in line and "_lookup_origin" in line]
+    assert join in price_join
+    assert rows_of(verdicts, "base_price", "verdict") == [(100.0, "Good Deal")]
