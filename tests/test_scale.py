@@ -118,3 +118,27 @@ def test_a_hub_does_not_pair_all_its_arrivals_and_departures(spark):
     one_stop = cheaper_connections(fares.withColumnRenamed("price", "economy"))
     assert one_stop.where("via_airport = 'hub' AND saving = 30").count() == 49_999
     assert cheapest_chains(fares).where("legs = 2 AND best_fare = 20").count() == 49_999
+
+
+def rows_per_task(rows) -> list[int]:
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize("count", [1_000_000, 4_000_000])
+def test_the_rows_of_a_task_do_not_grow_with_the_input(spark, settings, count):
+    settings({"spark.sql.shuffle.partitions": 2})
+    groups = skew.split_by_group_size(spark.range(count).select((F.col("id") % 50_000).alias("key")), ["key"])
+    sizes = rows_per_task(groups.small)
+    assert sum(sizes) == count and max(sizes) < 300_000
+
+
+def test_a_group_that_alone_overfills_a_task_is_large(spark, settings):
+    settings({"spark.sql.shuffle.partitions": 2})
+    rows = spark.range(1_000_000).select(F.when(F.col("id") >= 400_000, F.col("id") % 1000).alias("key"))
+    groups = skew.split_by_group_size(rows, ["key"])
+    assert (groups.large_count, groups.large.count(), groups.small.count()) == (1, 400_000, 600_000)
+
+
+def test_no_rows_give_no_groups(spark):
+    groups = skew.split_by_group_size(spark.range(10).where("id < 0"), ["id"])
+    assert (groups.large_count, groups.large.count(), groups.small.count()) == (0, 0, 0)
