@@ -37,6 +37,10 @@ class StoragePath:
         """The path from the root of its file system, without scheme or host."""
         return self._system.makeQualified(self._place).toUri().getPath()
 
+    def uri(self) -> str:
+        """The whole address, with scheme and host."""
+        return self._system.makeQualified(self._place).toUri().toASCIIString()
+
     def names(self, prefix: str) -> list[str]:
         """Sorted names of the folder's entries that start with ``prefix``; none if the folder is absent."""
         if not self.exists():

@@ -1,17 +1,14 @@
 """Bare service responses that another tool filed in folders by year, route and month."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions.conditions import first_reason
-from fareloom.sources.bronze import select_lines
+from fareloom.sources.file_trees import read_files
 from fareloom.sources.files import StoragePath
-from fareloom.sources.literals import literal_table
-from fareloom.sources.scratch import materialize
 
 # Patterns that find the year, route and month in a file's path below the root.
 # Any depth and case, such as feed/year=2024/route=LHR-CDG/month=7/, with "=" or ":".
@@ -37,35 +34,19 @@ class RouteFolders:
         The others are 'misfiled', of an 'other_year' or 'unreadable'; files of other routes are not
         listed. A file is read whole or not at all, and only once: the texts are kept in ``scratch``.
         """
-        root = StoragePath(spark, self.root)
-        paths = [self.root] if root.holds_data() else []
-
-        def below_root(uri: str) -> Column:
-            decoded = F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
-            return F.regexp_replace(decoded, rf"\A[^/]*(//[^/]*)?{re.escape(root.absolute().rstrip('/'))}/", "")
-
-        reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
-        whole, file = reader.text(paths, wholetext=True), below_root("_metadata.file_path").alias("file")
-        texts = materialize(select_lines(self._filed(whole.select(file, "value")), routes, years), scratch)
-
-        # A scan has no row for a file that is empty or unreadable. The listing has both, and sizes tell them apart.
-        listed = literal_table(spark, "uri string", ({"uri": uri} for uri in whole.inputFiles()))
-        has_bytes = reader.format("binaryFile").load(paths).where("length > 0").select(file, "length")
-        files = self._filed(listed.select(below_root("uri").alias("file"))).join(has_bytes, "file", "left")
-        files = files.join(texts.select("file", F.lit(True).alias("was_read")), "file", "left")
-        if routes is not None:
-            files = files.where(F.col("route_label").isin(list(routes)) | F.isnull("route_label"))
+        year, label, month = (F.nullif(F.regexp_extract("file", self.pattern, part), F.lit("")) for part in (1, 2, 3))
+        filing = dict(zip(FILING, (label, year.cast("int"), month.cast("int"))))
+        of_routes = F.lit(True) if routes is None else label.isin(list(routes))
+        of_years = filing["folder_year"].isin(list(years))
+        texts = read_files(StoragePath(spark, self.root), of_routes & of_years, scratch)
+        files = texts.where(of_routes | label.isNull()).withColumns(filing)
         status = {
             "misfiled": F.isnull("route_label"),
-            "other_year": ~F.col("folder_year").isin(list(years)),
-            "unreadable": F.isnotnull("length") & F.isnull("was_read"),
+            "other_year": ~of_years,
+            "unreadable": F.isnull("text"),
             "loaded": F.lit(True),
         }
 
-        lines = texts.select(*FILING, "file", F.explode(F.split("value", r"[\r\n]+")).alias("payload"))
+        lines = files.select(*FILING, "file", F.explode(F.split("text", r"[\r\n]+")).alias("payload"))
         lines = lines.where(F.col("payload").rlike(r"(?U)\S")).withColumn("line_id", F.xxhash64("file", "payload"))
         return files.select("file", *FILING, first_reason(status).alias("status")), lines
-
-    def _filed(self, files: DataFrame) -> DataFrame:
-        year, label, month = (F.nullif(F.regexp_extract("file", self.pattern, part), F.lit("")) for part in (1, 2, 3))
-        return files.withColumns(dict(zip(FILING, (label, year.cast("int"), month.cast("int")))))
