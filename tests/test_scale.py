@@ -9,8 +9,8 @@ from fareloom.operators import joins, skew
 from fareloom.operators.connections import cheaper_connections, cheapest_chains
 from fareloom.operators.holidays import enrich_holidays
 from fareloom.operators.responses import parse_lines
-from fareloom.plans import features, holidays, prices, quality, silver, streams, tickets
-from tests.support import assert_same_rows, final_plan, run_sql, sql_of
+from fareloom.plans import features, forecasts, holidays, prices, quality, silver, streams, tickets
+from tests.support import Stop, assert_same_rows, final_plan, run_sql, sql_of
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -142,3 +142,25 @@ def test_a_group_that_alone_overfills_a_task_is_large(spark, settings):
 def test_no_rows_give_no_groups(spark):
     groups = skew.split_by_group_size(spark.range(10).where("id < 0"), ["id"])
     assert (groups.large_count, groups.large.count(), groups.small.count()) == (0, 0, 0)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        quality.error_fare_outliers,
+        tickets.request_price_percentile,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_whole_groups_are_dealt_to_tasks_of_bounded_size(spark, medium, settings, monkeypatch, query):
+    settings({"spark.sql.shuffle.partitions": 2, "spark.fareloom.taskRows": 2000})
+    sizes = []
+
+    def measure_and_stop(small, *_):
+        sizes.extend(rows_per_task(small))
+        raise Stop
+
+    monkeypatch.setattr(skew, "Groups", measure_and_stop)
+    with pytest.raises(Stop):
+        query(spark, medium.folder)
+    assert sum(sizes) > 20_000 and max(sizes) < 6000
