@@ -149,6 +149,7 @@ def test_no_rows_give_no_groups(spark):
     [
         quality.error_fare_outliers,
         tickets.request_price_percentile,
+        forecasts.train_from_flight_fact,
     ],
     ids=lambda query: query.__name__,
 )
