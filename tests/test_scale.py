@@ -150,6 +150,7 @@ def test_no_rows_give_no_groups(spark):
         quality.error_fare_outliers,
         tickets.request_price_percentile,
         forecasts.train_from_flight_fact,
+        forecasts.fare_feature_importance,
         prices.booking_curve,
         prices.robust_base_prices,
     ],
