@@ -151,6 +151,7 @@ def test_no_rows_give_no_groups(spark):
         tickets.request_price_percentile,
         forecasts.train_from_flight_fact,
         forecasts.fare_feature_importance,
+        forecasts.predict_with_saved_models,
         prices.booking_curve,
         prices.robust_base_prices,
     ],
