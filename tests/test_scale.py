@@ -154,6 +154,7 @@ def test_no_rows_give_no_groups(spark):
         forecasts.predict_with_saved_models,
         forecasts.train_fare_models,
         forecasts.backtest_fare_models,
+        forecasts.tune_fare_models,
         prices.booking_curve,
         prices.robust_base_prices,
     ],
