@@ -158,6 +158,7 @@ def test_no_rows_give_no_groups(spark):
         prices.booking_curve,
         features.trip_features,
         prices.robust_base_prices,
+        forecasts.forecast_price_curves,
     ],
     ids=lambda query: query.__name__,
 )
