@@ -159,6 +159,7 @@ def test_no_rows_give_no_groups(spark):
         features.trip_features,
         prices.robust_base_prices,
         forecasts.forecast_price_curves,
+        forecasts.score_deal_requests,
     ],
     ids=lambda query: query.__name__,
 )
