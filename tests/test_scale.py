@@ -160,6 +160,7 @@ def test_no_rows_give_no_groups(spark):
         prices.robust_base_prices,
         forecasts.forecast_price_curves,
         forecasts.score_deal_requests,
+        forecasts.score_deal_requests_nearest,
     ],
     ids=lambda query: query.__name__,
 )
