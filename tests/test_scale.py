@@ -161,6 +161,7 @@ def test_no_rows_give_no_groups(spark):
         forecasts.forecast_price_curves,
         forecasts.score_deal_requests,
         forecasts.score_deal_requests_nearest,
+        streams.stream_score_deal_requests,
     ],
     ids=lambda query: query.__name__,
 )
