@@ -2,13 +2,13 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.money import from_cents, to_cents
 from fareloom.models.forecast import Forecaster
 from fareloom.operators.history import is_priced
-from fareloom.operators.joins import broadcast_if_small, join_by_key, with_keys
+from fareloom.operators.joins import broadcast_if_few, join_by_key
 from fareloom.operators.ordered import distinct_with_positions, first_per_key, with_lowest_as_of
 from fareloom.schema import TICKET, TRIP
 from fareloom.sources.files import StoragePath
@@ -52,8 +52,10 @@ def match_cheaper_offers(requests: DataFrame, observations: DataFrame, folder: s
         reach = F.explode(F.sequence(F.date_sub("day", within_days), F.date_add("day", within_days)))
         nearby = events.read_days_of(batch.select("day").distinct().select(reach.alias("day")))
         with scratch_folder(job.spark) as scratch:
-            touched = with_keys(nearby, materialize(batch.select(*TRIP).distinct(), scratch), TRIP)
-            found = materialize(earliest(_cheaper_offers(touched, within_days, scratch)), scratch)
+            touched = broadcast_if_few(materialize(batch.select(*TRIP).distinct(), scratch))
+            asked = materialize(join_by_key(nearby.where("is_request"), touched, TRIP, "left_semi"), scratch)
+            offered = _offers_in_reach(nearby.where("NOT is_request"), asked, within_days, scratch)
+            found = materialize(earliest(_cheaper_offers(asked.union(offered), within_days, scratch)), scratch)
             matches.merge(found, lambda stored, new: earliest(stored.unionByName(new)))
 
     asks = _as_events(requests, "request_id", "submitted_at", is_request=True)
@@ -72,6 +74,28 @@ def _as_events(rows: DataFrame, id_column: str, time_column: str, is_request: bo
     )
 
 
+def _offers_in_reach(offers: DataFrame, asks: DataFrame, within_days: int, scratch: StoragePath) -> DataFrame:
+    """The offers without those that are too early, too late or too dear for all requests around them.
+
+    Time is cut into periods so long that a request is open in at most two. An offer is compared with
+    one summary of the requests open in its trip and period, so most never enter the costlier search.
+    """
+
+    def period(days_later: int) -> Column:
+        return F.floor((F.unix_date("day") + days_later) / (within_days + 1))
+
+    open_asks = asks.withColumn("period", F.explode(F.sequence(period(0), period(within_days))))
+    demand = open_asks.groupBy(*TRIP, "period").agg(
+        F.min("at").alias("opens"),
+        F.timestamp_add("day", F.lit(within_days), F.max("at")).alias("closes"),
+        F.max("cents").alias("dearest"),
+    )
+    demand = broadcast_if_few(materialize(demand, scratch))
+    compared = join_by_key(offers.withColumn("period", period(0)), demand, [*TRIP, "period"], "inner")
+    in_reach = compared.where("at > opens AND at <= closes AND cents < dearest")
+    return materialize(in_reach.select(*offers.columns), scratch)
+
+
 def _cheaper_offers(events: DataFrame, within_days: int, scratch: StoragePath) -> DataFrame:
     """For each request a few later and cheaper offers, among which is its first.
 
@@ -83,7 +107,7 @@ def _cheaper_offers(events: DataFrame, within_days: int, scratch: StoragePath) -
     is_request, cents = F.col("is_request"), F.col("cents")
     undercut = F.min(F.when(~is_request, cents)) < F.max(F.when(is_request, cents))
     trips = events.groupBy(*TRIP).agg(undercut.alias("undercut"), F.length(F.bin(F.count("*") - 1)).alias("halvings"))
-    promising = broadcast_if_small(materialize(trips.where("undercut").drop("undercut"), scratch))
+    promising = broadcast_if_few(materialize(trips.where("undercut").drop("undercut"), scratch))
     # An offer at the very moment of a request is not later, so it is numbered first.
     in_order = ["at", "is_request", "id"]
     numbered = distinct_with_positions(join_by_key(events, promising, TRIP, "inner"), TRIP, in_order, scratch)

@@ -162,6 +162,23 @@ def test_an_offer_matches_from_just_after_the_request_to_exactly_seven_days(spar
     assert rows_of(job.read("matches"), "request_id", "saving") == [(2, "1.00"), (3, "1.00")]
 
 
+def test_offers_that_no_request_could_take_stay_out_of_the_search(spark, deliver, monkeypatch):
+    number, searched = requests.distinct_with_positions, []
+
+    def count_and_number(rows: DataFrame, *arguments) -> DataFrame:
+        searched.append(rows.count())
+        return number(rows, *arguments)
+
+    monkeypatch.setattr(requests, "distinct_with_positions", count_and_number)
+    early, late, dear = ("2024-06-25 11:00", 50), ("2024-07-02 13:00", 50), ("2024-06-26 12:00", 100)
+    offers = [{"received_at": time, "price": price} for time, price in [early, late, dear] * 100]
+    offered = make_table(spark, "fare_observations", [*offers, {"received_at": "2024-07-01 12:00", "price": 90}])
+    job = deliver(requests.match_cheaper_offers, make_table(spark, "deal_requests", [{}]), offered)
+    job.drain()
+    assert rows_of(job.read("matches"), "request_id", "observation_id", "saving") == [(1, 301, "10.00")]
+    assert searched == [2]
+
+
 def test_redelivered_quotes_are_enriched_once(awkward, deliver, drain_with_a_stop):
     for batch, uncommitted in ((scrambled(awkward.quotes)[0], "enriched"), (awkward.quotes, None)):
         job = deliver(partial(quotes.enrich_arriving_quotes, lookups=awkward.lookups), batch)
