@@ -1,5 +1,7 @@
 """The price history, and the averages that labels and forecasts are measured against."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from fareloom.functions.conditions import all_present, is_known_class
 from fareloom.functions.dates import month_start
 from fareloom.functions.money import mean_cents, mean_of, mean_price, relative_change
 from fareloom.operators.responses import unpivot_fares
-from fareloom.operators.skew import distinct_with_group_totals
+from fareloom.operators.skew import distinct_with_group_totals, split_by_group_size
 from fareloom.schema import FARES, QUOTE_FIELDS, ROUTE, ROUTE_CLASS, ROUTE_CLASS_MONTH, ROUTE_DATE, TRIP
 
 
@@ -106,14 +108,19 @@ def quote_deviations(quotes: DataFrame) -> DataFrame:
 
 def base_price_lookup(observations: DataFrame) -> DataFrame:
     """Twelve base prices per route and class: each calendar month's mean, else the overall mean."""
-    history = priced_history(observations.where(is_known_class()))
-    return base_prices_of(price_totals(history, *ROUTE_CLASS, F.month("departure_date").alias("dep_month")))
+    rows = priced_rows(observations.where(is_known_class())).withColumn("dep_month", F.month("departure_date"))
+    groups = split_by_group_size(rows, ROUTE_CLASS)
+    small, large = (price_totals(part.distinct(), *groups.key, "dep_month") for part in (groups.small, groups.large))
+    return base_prices_of(small, groups.key).union(base_prices_of(large))
+
 
+def base_prices_of(months: DataFrame, key: Sequence[str] = ROUTE_CLASS) -> DataFrame:
+    """The ``base_price_lookup`` of a history, from its ``price_totals`` per route, class and ``dep_month``.
 
-def base_prices_of(months: DataFrame) -> DataFrame:
-    """The ``base_price_lookup`` of a history, from its ``price_totals`` per route, class and ``dep_month``."""
+    ``key`` may add a hash of route and class by which the rows are partitioned already, to save a shuffle.
+    """
     own = F.struct("observations", mean_of(F.col("price_total"), F.col("observations")).alias("mean"))
-    routes = months.groupBy(*ROUTE_CLASS).agg(
+    routes = months.groupBy(*key).agg(
         F.map_from_entries(F.collect_list(F.struct("dep_month", own))).alias("up_to_twelve_months"),
         mean_of(F.sum("price_total"), F.sum("observations")).alias("route_mean"),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fareloom.operators import joins, skew
 from fareloom.operators.connections import cheaper_connections, cheapest_chains
+from fareloom.operators.history import base_price_lookup
 from fareloom.operators.holidays import enrich_holidays
 from fareloom.operators.responses import parse_lines
 from fareloom.plans import features, forecasts, holidays, prices, quality, silver, streams, tickets
@@ -139,6 +140,36 @@ def test_a_group_that_alone_overfills_a_task_is_large(spark, settings):
     assert (groups.large_count, groups.large.count(), groups.small.count()) == (1, 400_000, 600_000)
 
 
+def repeated_observations(spark, origin: str):
+    """40,000 July prices of 10 and 30. Those of 10 are delivered twice."""
+    numbers = spark.range(60_000).selectExpr("id % 40000 AS observation_id")
+    return numbers.selectExpr(
+        "observation_id",
+        f"string({origin}) AS origin",
+        "'BBB' AS destination",
+        "DATE '2024-07-10' AS departure_date",
+        "'Economy' AS fare_class",
+        "CAST(IF(observation_id < 20000, 10, 30) AS decimal(12,2)) AS price",
+    )
+
+
+def test_base_prices_are_totalled_in_tasks_of_bounded_size(spark, settings):
+    settings({"spark.sql.shuffle.partitions": 2, skew.TASK_ROWS_SETTING: 4000})
+    lookup = base_price_lookup(repeated_observations(spark, "observation_id % 1000"))
+    sizes = [size for _, size in lookup.groupBy(F.spark_partition_id()).sum("observations").collect()]
+    assert sum(sizes) == 40_000 and max(sizes) < 6000
+
+
+def test_a_busy_route_gets_the_same_base_prices_as_the_others(spark, settings):
+    settings({skew.LARGE_GROUP_SETTING: 1000})
+    lookup = base_price_lookup(repeated_observations(spark, "least(observation_id % 100, 1)"))
+    assert sorted(lookup.select("origin", "dep_month", "observations", "base_price").collect()) == [
+        (origin, month, rows if month == 7 else 0, 20)
+        for origin, rows in (("0", 400), ("1", 39_600))
+        for month in range(1, 13)
+    ]
+
+
 def test_no_rows_give_no_groups(spark):
     groups = skew.split_by_group_size(spark.range(10).where("id < 0"), ["id"])
     assert (groups.large_count, groups.large.count(), groups.small.count()) == (0, 0, 0)
