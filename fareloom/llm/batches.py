@@ -67,15 +67,14 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Itera
 
 
 @dataclass(frozen=True)
-class Words:
-    """The words of some texts. Word ``i`` is ``distinct[index[i]]`` and belongs to text number ``text[i]``."""
+class Tokens:
+    """The ``words`` of some texts in their order, repeats included. Word ``i`` belongs to text number ``text[i]``."""
 
-    distinct: pa.Array
-    index: np.ndarray
+    words: pa.Array
     text: np.ndarray
 
     @classmethod
-    def of(cls, texts: Sequence[bytes], ends: bool = False) -> "Words":
+    def of(cls, texts: Sequence[bytes], ends: bool = False) -> "Tokens":
         """Split at ASCII white space. With ``ends``, an empty word closes each text."""
         closed = [text + b" " if text else text for text in map(bytes.strip, texts)]
         lists = pc.ascii_split_whitespace(pa.array(closed, pa.large_binary()).view(pa.large_string()))
@@ -83,9 +82,20 @@ class Words:
         if not ends:
             real = pc.not_equal(words, "")
             words, text = words.filter(real), text.filter(real)
-        encoded = words.dictionary_encode()
-        return cls(encoded.dictionary.cast(pa.binary()), encoded.indices.to_numpy(), text.to_numpy())
+        return cls(words.view(pa.large_binary()), text.to_numpy())
 
-    def counts(self) -> np.ndarray:
-        """How often each distinct word occurs."""
-        return np.bincount(self.index, minlength=len(self.distinct))
+
+@dataclass(frozen=True)
+class Words:
+    """The words of some texts. Word ``i`` is ``distinct[index[i]]`` and belongs to text number ``text[i]``."""
+
+    distinct: pa.Array
+    index: np.ndarray
+    text: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[bytes], ends: bool = False) -> "Words":
+        """Split at ASCII white space. With ``ends``, an empty word closes each text."""
+        tokens = Tokens.of(texts, ends)
+        encoded = tokens.words.dictionary_encode()
+        return cls(encoded.dictionary.cast(pa.binary()), encoded.indices.to_numpy(), tokens.text)

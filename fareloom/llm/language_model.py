@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareloom.llm.batches import Words, group_starts, text_slices
+from fareloom.llm.batches import Tokens, Words, group_starts, text_slices
 from fareloom.llm.columns import text_of
 from fareloom.llm.maxent import REACH, MaxEnt, histories, table_rows, word_hashes
+from fareloom.llm.word_list import WordList
 from fareloom.sources.scratch import materialize
 
 SMOOTHING = 0.5
@@ -44,16 +45,16 @@ SUMS = "copies bigint, tokens bigint, known bigint, log_counts double, lift doub
 PARTS = f"{RARE_TOKENS}, tokens bigint, log_counts double, lift double"
 
 
-def _tokens(texts: list[bytes]) -> Words:
+def _tokens(texts: list[bytes]) -> Tokens:
     # Arrow would otherwise keep what earlier slices freed, where the weight tables cannot use it.
     pa.default_memory_pool().release_unused()
-    return Words.of([text.lower() for text in texts], ends=True)
+    return Tokens.of([text.lower() for text in texts], ends=True)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, texts in text_slices(batches):
-        tokens = _tokens(texts)
-        yield pa.record_batch({"token": tokens.distinct, "count": tokens.counts()})
+        distinct, counts = _tokens(texts).words.value_counts().flatten()
+        yield pa.record_batch({"token": distinct.cast(pa.binary()), "count": counts})
 
 
 def _frequent_words(vocabulary: DataFrame, limit: int) -> pa.Table:
@@ -72,31 +73,33 @@ def _frequent_words(vocabulary: DataFrame, limit: int) -> pa.Table:
 class ContextModel:
     """The model that travels with the tasks. Its outcomes are the frequent ``words``, then the classes of the rest."""
 
-    words: pa.Array
+    words: WordList
+    hashes: np.ndarray
     classes: int
     maxent: MaxEnt
 
-    def encode(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The history and the outcome of each token."""
-        hashes = word_hashes(tokens.distinct)
-        rank = pc.index_in(tokens.distinct, self.words).fill_null(-1).to_numpy()
-        outcomes = np.where(rank >= 0, rank, len(self.words) + hashes % self.classes)
-        return histories(tokens, hashes), outcomes[tokens.index]
+    def encode(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """The history and the outcome of each token. Only rare words are hashed; the others have their ``hashes``."""
+        outcomes = self.words.find(tokens.words)
+        hashes, rare = np.append(self.hashes, 0).take(outcomes), np.flatnonzero(outcomes < 0)
+        hashes[rare] = word_hashes(tokens.words.take(rare))
+        outcomes[rare] = len(self.words) + hashes[rare] % self.classes
+        return histories(tokens, hashes), outcomes
 
     def lifts(self, tokens: Words) -> np.ndarray:
         """For each token, log10 of how much likelier its history makes it or, if it is rare, its class."""
-        return self.maxent.lifts(*self.encode(tokens))
+        return self.maxent.lifts(*self.encode(Tokens(tokens.distinct.take(tokens.index), tokens.text)))
 
-    def rare_tokens(self, tokens: Words, history: np.ndarray, outcomes: np.ndarray) -> dict:
+    def rare_tokens(self, tokens: Tokens, history: np.ndarray, outcomes: np.ndarray) -> dict:
         """The ``RARE_TOKENS`` columns of the tokens whose outcome is a class."""
         rare = np.flatnonzero(outcomes >= len(self.words))
-        columns = {"word_class": outcomes[rare] - len(self.words), "token": tokens.distinct.take(tokens.index[rare])}
+        columns = {"word_class": outcomes[rare] - len(self.words), "token": tokens.words.take(rare).cast(pa.binary())}
         return columns | dict(zip(HISTORY, history.take(rare, axis=1)))
 
 
 def _learn_locally(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     model = shared.value
-    own = replace(model.maxent, weights=model.maxent.weights.copy())
+    own = replace(model.maxent)
     if tokens := own.learn(model.encode(_tokens(texts)) for _, texts in text_slices(batches)):
         change = (own.weights - model.maxent.weights).astype(np.float16).ravel()
         blocks = [block.tobytes() for block in np.array_split(change, WEIGHT_BLOCKS)]
@@ -334,7 +337,8 @@ def train_language_model(
 
     masses = np.append(frequent_counts + SMOOTHING, [class_masses.get(number, 0.0) for number in range(classes)])
     maxent = MaxEnt.untrained(masses, hash_rows or table_rows(train_tokens))
-    model = ContextModel(frequent["token"].combine_chunks(), classes, maxent)
+    words = frequent["token"].combine_chunks()
+    model = ContextModel(WordList(words), word_hashes(words), classes, maxent)
     for share in range(mixing_steps):
         model = _mix(model, texts.where(F.pmod(F.xxhash64("text"), F.lit(mixing_steps)) == share))
 

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from fareloom.llm.batches import Words
+from fareloom.llm.batches import Tokens
 
 # Sixteen single-precision weights are as long as a cache line.
 WIDTH = 16
@@ -33,6 +33,8 @@ HALF = np.uint64(32)
 HASH_ROWS = 16_384
 ROWS_PER_ROOT_TOKEN = 8
 CHUNK_TOKENS = 8192
+CHUNK_ROWS = 2048
+HELD_CHOICES = 200_000
 
 STEP_SIZE = 0.35
 PRIOR_STRENGTH = 3.0
@@ -45,9 +47,9 @@ def word_hashes(words: pa.Array) -> np.ndarray:
     return np.fromiter(hashes, np.uint64, len(words)).view(np.int64)
 
 
-def histories(tokens: Words, hashes: np.ndarray) -> np.ndarray:
+def histories(tokens: Tokens, hashes: np.ndarray) -> np.ndarray:
     """Row ``n - 1`` has, for each token, the hash of the word ``n`` places before it in its text."""
-    symbols = (hashes >> 32).astype(np.int32)[tokens.index]
+    symbols = (hashes >> 32).astype(np.int32)
     earlier = np.full((REACH, len(symbols)), TEXT_START, np.int32)
     for back, row in enumerate(earlier, 1):
         np.copyto(row[back:], symbols[:-back], where=tokens.text[back:] == tokens.text[:-back])
@@ -59,6 +61,15 @@ def table_rows(tokens: int) -> int:
     return HASH_ROWS + ROWS_PER_ROOT_TOKEN * math.isqrt(tokens)
 
 
+def _aligned(table: np.ndarray) -> np.ndarray:
+    """A single-precision copy in which each row fills one cache line. NumPy would let it straddle two."""
+    room = np.empty(table.size + WIDTH, np.float32)
+    start = -room.ctypes.data // room.itemsize % WIDTH
+    copy = room[start : start + table.size].reshape(table.shape)
+    copy[...] = table
+    return copy
+
+
 def _features(history: np.ndarray) -> np.ndarray:
     """For each template and token, a hash of the words that the template looks at."""
     features = np.zeros((len(TEMPLATES), history.shape[1]), np.uint64)
@@ -94,68 +105,106 @@ class MaxEnt:
 
     ``paths`` has, per level and outcome, ``softmax * WIDTH + choice``, or -1 below the outcome's leaf.
     ``shares`` has a row of unigram shares per softmax. ``weights`` has a table per template, in which
-    a feature and a softmax are hashed to one row of ``WIDTH`` weights.
+    a feature and a softmax are hashed to one row of ``WIDTH`` weights. A model has its own copy of both.
     """
 
     paths: np.ndarray
     shares: np.ndarray
     weights: np.ndarray
 
+    def __post_init__(self) -> None:
+        for name in ("shares", "weights"):
+            object.__setattr__(self, name, _aligned(getattr(self, name)))
+
+    def __reduce__(self) -> tuple:
+        return MaxEnt, (self.paths, self.shares, self.weights)
+
     @classmethod
     def untrained(cls, masses: np.ndarray, rows: int) -> "MaxEnt":
         return cls.with_weights(masses, np.zeros((len(TEMPLATES), rows, WIDTH), np.float32))
 
     @classmethod
     def with_weights(cls, masses: np.ndarray, weights: np.ndarray) -> "MaxEnt":
-        return cls(*_class_tree(masses + 1e-12), weights.astype(np.float32).reshape(len(TEMPLATES), -1, WIDTH))
+        return cls(*_class_tree(masses + 1e-12), weights.reshape(len(TEMPLATES), -1, WIDTH))
 
     def _choices(self, history: np.ndarray, outcomes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Each level of each chunk of tokens: their places, weight rows, choices, those choices' shares, all odds."""
+        """Each level of each chunk of tokens: their places, weight rows, entries of ``paths`` and all odds."""
         for start in range(0, len(outcomes), CHUNK_TOKENS):
             features = _features(history[:, start : start + CHUNK_TOKENS])
             places = start + np.arange(features.shape[1])
             for level in self.paths:
                 slots = level.take(outcomes.take(places))
-                going_on = np.flatnonzero(slots >= 0)
-                if not len(going_on):
-                    break
-                places, slots, features = places.take(going_on), slots.take(going_on), features.take(going_on, axis=1)
-                softmax = slots // WIDTH
-                mixed = (features ^ softmax.astype(np.uint64) * HASH_MULTIPLIER) * HASH_MULTIPLIER >> HALF
-                rows = (mixed * np.uint64(self.weights.shape[1]) >> HALF).view(np.int64)
+                if slots.min() < 0:
+                    going_on = np.flatnonzero(slots >= 0)
+                    if not len(going_on):
+                        break
+                    places, slots, features = (each.take(going_on, axis=-1) for each in (places, slots, features))
+                softmax = (slots // WIDTH).astype(np.int64)
+                rows = self._rows(features, softmax)
                 odds = self.weights[0].take(rows[0], axis=0)
                 for table, row in zip(self.weights[1:], rows[1:]):
                     odds += table.take(row, axis=0)
                 np.exp(odds, out=odds)
                 odds *= self.shares.take(softmax, axis=0)
-                yield places, rows, slots - softmax * WIDTH, self.shares.take(slots), odds
+                yield places, rows, slots, odds
+
+    def _rows(self, features: np.ndarray, softmax: np.ndarray) -> np.ndarray:
+        """For each template and token, the row of weights that its feature and its softmax are hashed to."""
+        rows = features ^ softmax.view(np.uint64) * HASH_MULTIPLIER
+        for factor in (HASH_MULTIPLIER, np.uint64(self.weights.shape[1])):
+            rows *= factor
+            rows >>= HALF
+        return rows.view(np.int64)
 
     def lifts(self, history: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
         """For each token, log10 of its outcome's probability in its context over its unigram probability."""
         lifts = np.zeros(len(outcomes))
-        for places, _, choice, share, odds in self._choices(history, outcomes):
-            lifts[places] += np.log10(odds[np.arange(len(odds)), choice] / share / np.einsum("ij->i", odds))
+        for places, _, slots, odds in self._choices(history, outcomes):
+            chosen = odds.take(np.arange(0, odds.size, WIDTH) + (slots & (WIDTH - 1)))
+            lift = np.log10(chosen / self.shares.take(slots) / np.einsum("ij->i", odds))
+            np.add.at(lifts, places, lift.astype(float))
         return lifts
 
-    def _feature_counts(self, history: np.ndarray, outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Observed and expected count of each weight's feature. Their difference is the likelihood's gradient."""
-        observed, expected = np.zeros((2, len(TEMPLATES), self.weights[0].size), np.float32)
-        pairs = WIDTH // 2
-        within_row, ones = np.tile(np.arange(pairs), CHUNK_TOKENS), np.ones(CHUNK_TOKENS, np.float32)
-        for _, rows, choice, _, odds in self._choices(history, outcomes):
-            # Read as complex numbers, the chances are added two at a time.
-            chances = (odds / np.einsum("ij->i", odds)[:, None]).ravel().view(np.complex64)
-            for seen, foreseen, row in zip(observed, expected.view(np.complex64), rows):
-                np.add.at(seen, row * WIDTH + choice, ones[: len(row)])
-                np.add.at(foreseen, np.repeat(row * pairs, pairs) + within_row[: len(chances)], chances)
-        return observed.reshape(self.weights.shape), expected.reshape(self.weights.shape)
+    def _chances(self, history: np.ndarray, outcomes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Weight rows, choices and chances of up to ``HELD_CHOICES`` softmaxes at a time, in arrays that are reused.
+
+        The chances have a row for each pair of neighbouring terms, read as one complex number to be added at once.
+        """
+        rows, choices = np.empty((len(TEMPLATES), HELD_CHOICES), np.int64), np.empty(HELD_CHOICES, np.int8)
+        chances, held = np.empty((WIDTH // 2, HELD_CHOICES), np.complex64), 0
+        for _, own_rows, slots, odds in self._choices(history, outcomes):
+            if held + len(slots) > HELD_CHOICES:
+                yield rows[:, :held], choices[:held], chances[:, :held]
+                held = 0
+            odds /= np.einsum("ij->i", odds)[:, None]
+            own = slice(held, held + len(slots))
+            rows[:, own], choices[own], chances[:, own] = own_rows, slots & (WIDTH - 1), odds.view(np.complex64).T
+            held = own.stop
+        yield rows[:, :held], choices[:held], chances[:, :held]
+
+    def _feature_counts(self, history: np.ndarray, outcomes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per template, each weight's observed and expected count. Their difference is the likelihood's gradient.
+
+        Expected counts are added up column by column: a column stays in the processor's cache, unlike a whole table.
+        """
+        observed = np.zeros((len(TEMPLATES), self.weights[0].size), np.float32)
+        expected = np.zeros((len(TEMPLATES), WIDTH // 2, self.weights.shape[1]), np.complex64)
+        for rows, choices, chances in self._chances(history, outcomes):
+            for seen, columns, row in zip(observed, expected, rows):
+                np.add.at(seen, row * WIDTH + choices, np.float32(1))
+                for column, chance in zip(columns, chances):
+                    np.add.at(column, row, chance)
+        for seen, columns in zip(observed, expected):
+            yield seen.reshape(-1, WIDTH), columns.T.copy().view(np.float32)
 
     def _step(self, history: np.ndarray, outcomes: np.ndarray, curvatures: np.ndarray) -> None:
         counts = self._feature_counts(history, outcomes)
-        for table, curvature, observed, expected in zip(self.weights, curvatures, *counts):
-            table += STEP_SIZE * np.log((observed + curvature) / (expected + curvature))
-            np.clip(table, -WEIGHT_LIMIT, WEIGHT_LIMIT, out=table)
-            curvature += STEP_SIZE * np.minimum(observed, expected)
+        for *arrays, own in zip(self.weights, curvatures, counts):
+            for start in range(0, len(arrays[0]), CHUNK_ROWS):
+                table, curvature, observed, expected = (array[start : start + CHUNK_ROWS] for array in (*arrays, *own))
+                table += STEP_SIZE * np.log((observed + curvature) / (expected + curvature))
+                np.clip(table, -WEIGHT_LIMIT, WEIGHT_LIMIT, out=table)
+                curvature += STEP_SIZE * np.minimum(observed, expected)
 
     def learn(self, batches: Iterable[tuple[np.ndarray, np.ndarray]]) -> int:
         """Take one gradient step per batch of histories and outcomes, in place, and return the number of tokens.

@@ -62,6 +62,18 @@ def test_the_probabilities_of_all_next_tokens_add_up_to_one(model, history):
     assert (known + 0.5) / (model.train_tokens + 0.5 * (model.distinct_tokens + 1)) == pytest.approx(1, abs=1e-5)
 
 
+def test_frequent_words_are_not_hashed_again_for_every_batch(model, monkeypatch):
+    word_hashes, hashed = language_model.word_hashes, []
+
+    def recording(words):
+        hashed.extend(words.to_pylist())
+        return word_hashes(words)
+
+    monkeypatch.setattr(language_model, "word_hashes", recording)
+    model.context.lifts(Words.of([b"open one shut up unseen down"]))
+    assert hashed == [b"unseen"]
+
+
 def test_a_word_is_foreseen_across_another(spark, model):
     right, wrong = sorted(model.score(documents(spark, ["open unseen shut", "open unseen down"])).collect())
     assert right.score - right.base_score > wrong.score - wrong.base_score + 0.5
