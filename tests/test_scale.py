@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fareloom.operators import joins, skew
+from fareloom.operators import joins, skew, star
 from fareloom.operators.connections import cheaper_connections, cheapest_chains
 from fareloom.operators.history import base_price_lookup
 from fareloom.operators.holidays import enrich_holidays
 from fareloom.operators.responses import parse_lines
 from fareloom.plans import features, forecasts, holidays, prices, quality, silver, streams, tickets
+from fareloom.schema import FARES, QUOTE_FIELDS
+from fareloom.sources.scratch import materialize
 from tests.support import Stop, assert_same_rows, final_plan, run_sql, sql_of
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -170,6 +172,36 @@ def test_a_busy_route_gets_the_same_base_prices_as_the_others(spark, settings):
     ]
 
 
+def repeated_quotes(spark, origin: str):
+    """40,000 different quotes of one departure day, a tenth of them without a currency. Half are delivered twice."""
+    numbers = spark.range(60_000).selectExpr("id % 40000 AS quote_id")
+    return numbers.selectExpr(
+        f"string({origin}) AS origin",
+        "'BBB' AS destination",
+        "DATE '2024-07-10' AS departure_date",
+        "IF(quote_id % 10 > 0, 'EUR', NULL) AS currency_code",
+        "true AS one_way",
+        *(f"CAST(quote_id AS decimal(12,2)) AS {fare}" for fare in FARES),
+    )
+
+
+def fact_of(quotes, lookups):
+    enriched = enrich_holidays(quotes, lookups)
+    return star.flight_fact(enriched, materialize(star.dimension_members(enriched)), lookups.airports)
+
+
+def test_the_fact_drops_copies_in_tasks_of_bounded_size(spark, lookups, settings):
+    settings({"spark.sql.shuffle.partitions": 2, skew.TASK_ROWS_SETTING: 4000})
+    sizes = rows_per_task(fact_of(repeated_quotes(spark, "quote_id % 1000"), lookups))
+    assert sum(sizes) == 40_000 and max(sizes) < 6000
+
+
+def test_the_fact_holds_each_quote_of_busy_and_quiet_routes_once(spark, lookups, settings):
+    settings({skew.LARGE_GROUP_SETTING: 1000})
+    quotes = repeated_quotes(spark, "nullif(least(quote_id % 100, 2), 0)")
+    assert_same_rows(fact_of(quotes, lookups).select(*QUOTE_FIELDS), quotes.select(*QUOTE_FIELDS).distinct())
+
+
 def test_no_rows_give_no_groups(spark):
     groups = skew.split_by_group_size(spark.range(10).where("id < 0"), ["id"])
     assert (groups.large_count, groups.large.count(), groups.small.count()) == (0, 0, 0)
