@@ -88,10 +88,12 @@ def aggregate_in_bounded_tasks(
     """
     rows = rows.withColumn(GROUP, F.xxhash64(*group))
     is_large, large_count, small_rows = _find_large_groups(rows)
-    parts = [in_bounded_tasks(rows.where(~is_large), small_rows, *key)]
+    # Spark leaves a constant column out of a grouping, and would then shuffle again. A hash of the key stays in.
+    small = rows.where(~is_large).withColumn(GROUP, F.xxhash64(*key))
+    parts = [in_bounded_tasks(small, small_rows, GROUP)]
     if large_count:
         parts.append(rows.where(is_large))
-    return union_batches(part.groupBy(*key).agg(*aggregates) for part in parts)
+    return union_batches(part.groupBy(GROUP, *key).agg(*aggregates).drop(GROUP) for part in parts)
 
 
 def _find_large_groups(rows: DataFrame) -> tuple[Column, int, int]:
