@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -84,6 +85,20 @@ class StreamJob:
         return self
 
 
+def append_and_aggregate(table: BucketedTable, batch: DataFrame, *aggregates: Column) -> dict:
+    """Append the batch and return named aggregates over it, which must be small, from the same pass.
+
+    Every action on a batch reads all columns of its files again, however little it asks for.
+    """
+    seen = Observation()
+    table.append(batch.observe(seen, *aggregates))
+    try:
+        return seen.get
+    except Py4JJavaError:
+        # Spark drops the observation from a plan that turns out to have no rows.
+        return batch.agg(*aggregates).first().asDict()
+
+
 def unseen_rows(batch: DataFrame, seen: DateTable, id_column: str) -> DataFrame:
     """Each row of the batch once, unless ``seen`` has its id, however long ago it first came.
 

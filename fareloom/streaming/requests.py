@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from fareloom.functions.money import from_cents, to_cents
 from fareloom.models.forecast import Forecaster
 from fareloom.operators.history import is_priced
-from fareloom.operators.joins import broadcast_if_few, join_by_key
+from fareloom.operators.joins import BROADCAST_LIMIT_ROWS, broadcast_if_few, join_by_key
 from fareloom.operators.ordered import distinct_with_positions, first_per_key, with_lowest_as_of
 from fareloom.schema import TICKET, TRIP
 from fareloom.sources.files import StoragePath
+from fareloom.sources.literals import literal_table
 from fareloom.sources.scratch import materialize, scratch_folder
-from fareloom.streaming.job import ARRIVAL_DAY, StreamJob, unseen_rows
+from fareloom.streaming.job import ARRIVAL_DAY, StreamJob, append_and_aggregate, unseen_rows
 
 
 def score_arriving_requests(requests: DataFrame, forecaster: Forecaster, folder: str) -> StreamJob:
@@ -48,12 +49,15 @@ def match_cheaper_offers(requests: DataFrame, observations: DataFrame, folder: s
         return first_per_key(candidates, ["request_id"], ["received_at", "observation_id"])
 
     def match(batch: DataFrame, _: int) -> None:
-        events.append(batch)
+        is_first = not events.exists()
+        size, day_numbers = F.count("*").alias("rows"), F.collect_set(F.unix_date("day")).alias("days")
+        arrived = append_and_aggregate(events, batch, size, day_numbers)
+        days = literal_table(job.spark, "day date", ({"day": day} for day in arrived["days"]))
         reach = F.explode(F.sequence(F.date_sub("day", within_days), F.date_add("day", within_days)))
-        nearby = events.read_days_of(batch.select("day").distinct().select(reach.alias("day")))
+        nearby = events.read_days_of(days.select(reach.alias("day")))
+        asked = nearby.where("is_request")
         with scratch_folder(job.spark) as scratch:
-            touched = broadcast_if_few(materialize(batch.select(*TRIP).distinct(), scratch))
-            asked = materialize(join_by_key(nearby.where("is_request"), touched, TRIP, "left_semi"), scratch)
+            asked = materialize(asked if is_first else _on_trips_of(asked, batch, arrived["rows"]), scratch)
             offered = _offers_in_reach(nearby.where("NOT is_request"), asked, within_days, scratch)
             found = materialize(earliest(_cheaper_offers(asked.union(offered), within_days, scratch)), scratch)
             matches.merge(found, lambda stored, new: earliest(stored.unionByName(new)))
@@ -74,6 +78,13 @@ def _as_events(rows: DataFrame, id_column: str, time_column: str, is_request: bo
     )
 
 
+def _on_trips_of(asks: DataFrame, batch: DataFrame, batch_rows: int) -> DataFrame:
+    """The requests for the trips of a batch. It has no more trips than rows, so those need not be counted."""
+    trips = batch.select(*TRIP).distinct()
+    trips = F.broadcast(trips) if batch_rows <= BROADCAST_LIMIT_ROWS else trips.hint("merge")
+    return join_by_key(asks, trips, TRIP, "left_semi")
+
+
 def _offers_in_reach(offers: DataFrame, asks: DataFrame, within_days: int, scratch: StoragePath) -> DataFrame:
     """The offers without those that are too early, too late or too dear for all requests around them.
 
@@ -108,9 +119,10 @@ def _cheaper_offers(events: DataFrame, within_days: int, scratch: StoragePath) -
     undercut = F.min(F.when(~is_request, cents)) < F.max(F.when(is_request, cents))
     trips = events.groupBy(*TRIP).agg(undercut.alias("undercut"), F.length(F.bin(F.count("*") - 1)).alias("halvings"))
     promising = broadcast_if_few(materialize(trips.where("undercut").drop("undercut"), scratch))
+    searched = materialize(join_by_key(events, promising, TRIP, "inner"), scratch)
     # An offer at the very moment of a request is not later, so it is numbered first.
     in_order = ["at", "is_request", "id"]
-    numbered = distinct_with_positions(join_by_key(events, promising, TRIP, "inner"), TRIP, in_order, scratch)
+    numbered = distinct_with_positions(searched, TRIP, in_order, scratch)
 
     halved = materialize(numbered, scratch).withColumn("level", F.explode(F.sequence(F.lit(1), "halvings")))
     halved = halved.withColumn("part", F.expr("shiftright(position, level)"))

@@ -64,6 +64,16 @@ def scrambled(rows: DataFrame) -> list[DataFrame]:
     return rows.randomSplit([1.0, 1.0], seed=1)
 
 
+def rows_read_from_feeds(job: StreamJob) -> int:
+    """Process what has arrived. Spark counts a batch's rows again for each pass over it."""
+    [query] = job.start("100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return sum(progress.numInputRows for progress in query.recentProgress)
+
+
 @pytest.mark.parametrize(
     ("define", "feed", "table", "sql"),
     [
@@ -151,6 +161,25 @@ def test_either_feed_may_run_ahead_of_the_other(awkward, deliver, drain_with_a_s
     assert_same_rows(job.read("matches"), expected)
 
 
+def test_matching_reads_its_first_batch_once_and_later_ones_twice(spark, deliver):
+    asked, offered = make_table(spark, "deal_requests", [{}] * 10), make_table(spark, "fare_observations", [{}] * 90)
+    assert rows_read_from_feeds(deliver(requests.match_cheaper_offers, asked, offered)) == 100
+    assert rows_read_from_feeds(deliver(requests.match_cheaper_offers, asked, offered)) == 200
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 1000], ids=["shuffled", "broadcast"])
+def test_matching_carries_on_past_unusable_batches_and_copies(spark, deliver, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(requests, "BROADCAST_LIMIT_ROWS", broadcast_limit)
+    unusable = [{"origin": None}, {"departure_date": None}, {"fare_class": None}, {"price": None}, {"price": 0}]
+    offer = {"observation_id": 9, "booking_date": None, "received_at": "2024-07-01 12:00", "price": 90}
+    nothing = (unusable, [offer | row | {"observation_id": number} for number, row in enumerate(unusable)])
+    for asks, offers in (nothing, ([{"request_id": 8}] * 2, []), nothing, ([], [offer] * 2)):
+        batches = make_table(spark, "deal_requests", asks), make_table(spark, "fare_observations", offers)
+        job = deliver(requests.match_cheaper_offers, *batches)
+        job.drain()
+    assert rows_of(job.read("matches"), "request_id", "observation_id", "saving") == [(8, 9, "10.00")]
+
+
 def test_an_offer_matches_from_just_after_the_request_to_exactly_seven_days(spark, deliver):
     times = ["2024-06-25 12:00", "2024-06-25 12:00:00.000001", "2024-07-02 12:00", "2024-07-02 12:00:00.000001"]
     asked = make_table(spark, "deal_requests", [{"origin": time} for time in times])
