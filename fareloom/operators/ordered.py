request_market_price: shuffle the price history once

Symptom: Looking up market prices shuffled 326 MB for 0.06 GB of input.
Evidence: The history was shuffled by trip and day (154 MB), which removed under 1% of its rows, and then again by trip (136 MB). The answers were shuffled once more to join them back to the tickets.
Fix: Count each trip's rows first. Tickets of small trips are sorted in among their offers in one shuffle, over as many tasks as the rows need, and need no join. Trips too large for one task are still reduced by day first.
Effect: at 1 GB of input CPU 656 -> 546 s, shuffle 3.26 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.57 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 436 -> 101 MB; at 6 GB of input CPU 2686 -> 2010 s, shuffle 19.28 -> 9.65 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 3.42 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 704 -> 553 s, shuffle 3.33 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.56 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 436 -> 134 MB.

@@ -95,14 +95,46 @@ def histogram_median(histogram: DataFrame, key: Sequence[str], price: str) -> Da
 
 
 def with_lowest_as_of(
-    probes: DataFrame, events: DataFrame, key: Sequence[str], day: str, value: str, after: bool = False
+    probes: DataFrame,
+    events: DataFrame,
+    key: Sequence[str],
+    day: str,
+    value: str,
+    after: bool = False,
+    sparse: bool = False,
 ) -> DataFrame:
     """Give each probe the lowest ``value`` among its key's events up to and including its day.
 
     With ``after``, look at the events of later days instead. Both sides are reduced to one row
     per key and day and merged into a single timeline, so no probe is ever paired with all of its
     events, and a window is no longer than the calendar. Events must have no null key or day.
+
+    ``sparse`` is for events that seldom share a key and day, so that reducing them only adds a shuffle.
+    The keys are then counted first, and only the groups that are too large for a task are reduced.
     """
+    look_up = _lowest_by_group_size if sparse else _lowest_by_day
+    return look_up(probes, events, key, day, value, after)
+
+
+def _lowest_by_group_size(
+    probes: DataFrame, events: DataFrame, key: Sequence[str], day: str, value: str, after: bool
+) -> DataFrame:
+    """Probes of small groups are sorted in among the events whole, so one shuffle answers them without a join."""
+    asked = probes.withColumn("_asked", F.lit(True))
+    groups = split_by_group_size(events.select(*key, day, value).unionByName(asked, allowMissingColumns=True), key)
+    # A probe follows exactly the events that count for it, so one without a day comes first.
+    order = [F.desc_nulls_first(day), F.desc_nulls_last("_asked")] if after else [day, "_asked"]
+    answered = groups.small.withColumn(value, F.min(value).over(_rows_before(groups.key, order)))
+    result = answered.where("_asked").select(*probes.columns, value)
+    if groups.large_count:
+        large = groups.large.where("_asked").select(*probes.columns), groups.large.where("_asked IS NULL")
+        result = result.unionByName(_lowest_by_day(*large, key, day, value, after))
+    return result
+
+
+def _lowest_by_day(
+    probes: DataFrame, events: DataFrame, key: Sequence[str], day: str, value: str, after: bool
+) -> DataFrame:
     asked = probes.where(F.col(day).isNotNull()).select(*key, day, F.lit(True).alias("_asked"))
     merged = events.select(*key, day, value).unionByName(asked, allowMissingColumns=True)
     timeline = _aggregate_by_sorting(merged, [*key, day], F.min(value).alias(value), F.max("_asked").alias("_asked"))

@@ -23,7 +23,7 @@ def market_prices(requests: DataFrame, observations: DataFrame) -> DataFrame:
     # The lowest of these is the latest booking day's cheapest offer.
     offer = F.struct((-F.unix_date("booking_date")).alias("minus_day"), "price", "observation_id")
     offers = observations.where(is_dated()).withColumn("offer", offer)
-    matched = with_lowest_as_of(distinct_tickets(requests), offers, TRIP, "booking_date", "offer")
+    matched = with_lowest_as_of(distinct_tickets(requests), offers, TRIP, "booking_date", "offer", sparse=True)
     return matched.select(
         "request_id",
         "offer.observation_id",

@@ -9,11 +9,13 @@ from fareloom.operators import joins, skew, star
 from fareloom.operators.connections import cheaper_connections, cheapest_chains
 from fareloom.operators.history import base_price_lookup
 from fareloom.operators.holidays import enrich_holidays
+from fareloom.operators.ordered import with_lowest_as_of
 from fareloom.operators.responses import parse_lines
+from fareloom.operators.tickets import market_prices
 from fareloom.plans import features, forecasts, holidays, prices, quality, silver, streams, tickets
 from fareloom.schema import FARES, QUOTE_FIELDS
 from fareloom.sources.scratch import materialize
-from tests.support import Stop, assert_same_rows, final_plan, run_sql, sql_of
+from tests.support import Stop, assert_same_rows, final_plan, make_table, rows_of, run_sql, sql_of
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -72,6 +74,7 @@ def test_without_large_groups_the_history_is_shuffled_once(spark, medium, query)
         prices.booking_curve,
         quality.error_fare_outliers,
         tickets.request_price_percentile,
+        tickets.request_market_price,
         features.trip_features,
         streams.stream_price_drop_alerts,
     ],
@@ -82,6 +85,39 @@ def test_large_groups_get_the_same_results(spark, awkward, settings, query):
     assert_same_rows(query(spark, awkward.folder), run_sql(sql_of(query), awkward.folder))
 
 
+def test_market_prices_take_one_shuffle_besides_that_of_the_tickets(spark, medium):
+    plan = final_plan(tickets.request_market_price(spark, medium.folder))
+    assert plan.count("ShuffleQueryStage") == 2 and "Join" not in plan
+
+
+@pytest.mark.parametrize("large_group_rows", [1, 1000], ids=["large", "small"])
+def test_market_prices_with_nulls_ties_copies_and_no_rows(spark, settings, large_group_rows):
+    settings({skew.LARGE_GROUP_SETTING: large_group_rows})
+    odd = [{"price": None}, {"origin": None}, {"booking_date": None}]
+    other_days = [{"booking_date": "2024-06-24"}, {"booking_date": "2024-06-27", "price": 50}]
+    asked = make_table(spark, "deal_requests", [*odd, *other_days, *[{"request_id": 6}] * 2])
+    tied = [{"observation_id": number} for number in (7, 6, 6)]
+    offered = make_table(spark, "fare_observations", [*odd, {"price": 0}, {"price": 120}, *tied])
+    assert rows_of(market_prices(asked, offered)) == [
+        (1, 6, "100.00", 0, None),
+        *((number, None, None, None, None) for number in (2, 3, 4)),
+        (5, 6, "100.00", 2, True),
+        (6, 6, "100.00", 0, False),
+    ]
+    assert rows_of(market_prices(asked, offered.limit(0)), "market_price") == [(None,)] * 6
+    assert market_prices(asked.limit(0), offered).isEmpty()
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_a_sparse_lookup_still_reduces_its_hot_key_and_gives_the_same_answers(lopsided, after):
+    rows = lopsided.withColumn("day", F.pmod(F.hash("id"), F.lit(40)))
+    probes = rows.where("id % 97 = 0").selectExpr("id", "nullif(key, 1) AS key", "nullif(day, 20) AS day")
+    events = rows.withColumnRenamed("id", "lowest")
+    answered = with_lowest_as_of(probes, events, ["key"], "day", "lowest", after, sparse=True)
+    assert final_plan(answered).count("partial_min(lowest") == 1
+    assert_same_rows(answered, with_lowest_as_of(probes, events, ["key"], "day", "lowest", after))
+
+
 def test_a_hot_key_is_kept_out_of_the_partitioned_rows(lopsided):
     groups = skew.split_by_group_size(lopsided, ["key"])
     assert groups.large_count == 1 and groups.small.where("key = 0").isEmpty()
